@@ -15,6 +15,7 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # The quantifiers are possessive, so that matching takes linear time and no stack.
 _QUOTED = '"(?:[^"]++|"")*+"'
+_CLOSES_FIELD = r'\A(?:[^"]++|"")*+"(?:,|\r?\z)'
 _SIMPLE_FIELD = '(?:"[^",]*+"|[^",]*+)'
 _NEEDLESSLY_QUOTED_ROW = rf"\A{_SIMPLE_FIELD}(?:,{_SIMPLE_FIELD})*+\z"
 
@@ -38,6 +39,14 @@ class Dialect:
         """Whether an outline still has a field whose opening quote was never closed."""
         return outline.contains(QUOTE) & outline.rlike(rf'(?:\A|,){self._padding}"')
 
+    def toggles_quotes(self, line: Column) -> Column:
+        """Whether a line leaves a quoted field open, or closes one that an earlier line left open.
+
+        Such a line has an odd number of quotes. So has one with ``5" disk``, which does neither.
+        """
+        odd = _occurrences(line, QUOTE) % 2 == 1
+        return odd & (line.rlike(_CLOSES_FIELD) | self.ends_in_quotes(self.outline(line)))
+
     def fields(self, row: Column) -> Column:
         """The fields of a complete row, without their quoting."""
         pattern = rf"\G{self._padding}((?:{_QUOTED})?+[^,]*+),"
@@ -57,7 +66,7 @@ MANIFEST_DIALECT = Dialect(skip_leading_spaces=True)
 
 
 def field_count(outline: Column) -> Column:
-    return F.octet_length(outline) - F.octet_length(F.replace(outline, F.lit(","))) + 1
+    return _occurrences(outline, ",") + 1
 
 
 def is_blank(line: Column) -> Column:
@@ -79,6 +88,10 @@ def quoted(text: Column) -> Column:
     return F.concat(F.lit(QUOTE), escaped, F.lit(QUOTE))
 
 
+def _occurrences(text: Column, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
 def _unquoted(field: Column) -> Column:
     content = F.regexp_replace(F.substr(field, F.lit(2)), '"("?)', "$1")
     return F.when(field.startswith(QUOTE), content).otherwise(field)

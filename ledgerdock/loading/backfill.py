@@ -2,15 +2,16 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerdock.errors import VerificationError
-from ledgerdock.loading.checks import check_files
-from ledgerdock.loading.conform import conformed_records
+from ledgerdock.loading.checks import check_headers
 from ledgerdock.loading.outcome import AUDIT_DDL, FileOutcome, Status, audit_table, log_outcome
 from ledgerdock.loading.rules import DEFAULT_RULES, LoadRules
+from ledgerdock.loading.staging import staged_files
 from ledgerdock.runtime.metadata import collect_metadata
 from ledgerdock.sources.csv_scan import CsvScan
 from ledgerdock.sources.landing import LandingFile, LandingSource, data_files, of_files
@@ -33,6 +34,7 @@ class Backfill:
         rules: LoadRules = DEFAULT_RULES,
     ):
         self._spark = spark
+        self._folder = folder
         self._rules = rules
         self._journal = WriteOnceTable(spark, f"{folder}/journal", AUDIT_DDL, key="entry_no")
         self._tables = {
@@ -51,35 +53,36 @@ class Backfill:
         self, source: LandingSource, files: Sequence[LandingFile] | None = None
     ) -> list[FileOutcome]:
         """Load those of the files, by default all the source's, that are not finished yet."""
-        finished = []
-        for outcomes in self.store_pending(source, files):
-            finished += self.record(outcomes)
-        return finished
+        stored = list(self.store_pending(source, files))
+        return self._record(stored) if stored else []
 
     def store_pending(
         self, source: LandingSource, files: Sequence[LandingFile] | None = None
-    ) -> Iterator[list[FileOutcome]]:
-        """Store unfinished files table by table. Each table's outcomes go to :meth:`record`."""
+    ) -> Iterator[FileOutcome]:
+        """Store unfinished files one after another, yielding each. The journal is not written."""
         done = self._finished_ids()
         offered = data_files(source) if files is None else files
         scan = CsvScan(
             source, [f for f in offered if f.table_name in self._tables and f.file_id not in done]
         )
-        checked = check_files(scan, lambda f: self._tables[f.table_name].schema, self._rules)
-        for name, table in self._tables.items():
-            outcomes = [outcome for outcome in checked if outcome.file.table_name == name]
-            absent = [o.file for o in outcomes if o.accepted and not table.has(o.file.file_id)]
-            if absent:
-                records = conformed_records(scan, absent, table.schema, self._rules)
-                staging = table.stage(records.select("row.*", "file_id"))
-                table.publish(staging, [file.file_id for file in absent])
-            if outcomes:
-                yield outcomes
+        outcomes = check_headers(scan, lambda f: self._tables[f.table_name].schema, self._rules)
+        absent = []
+        for outcome in outcomes:
+            if self._tables[outcome.file.table_name].has(outcome.file.file_id):
+                yield replace(outcome, rows_invalid=0)
+            else:
+                absent.append(outcome)
+        with staged_files(scan, absent, self._folder, self._rules) as staged:
+            for file in staged:
+                delivered = file.outcome.file
+                if file.folder:
+                    self._tables[delivered.table_name].adopt(delivered.file_id, file.folder)
+                yield file.outcome
 
-    def record(self, outcomes: list[FileOutcome]) -> list[FileOutcome]:
-        """Verify the stored files of one table, then enter all its outcomes in the journal."""
-        table = self._tables[outcomes[0].file.table_name]
-        stored = of_files(table.read(), [outcome.file for outcome in outcomes])
+    def _record(self, outcomes: list[FileOutcome]) -> list[FileOutcome]:
+        """Verify the stored files, then enter all outcomes in the journal."""
+        ids = reduce(DataFrame.union, [self.read(table).select("file_id") for table in self._tables])
+        stored = of_files(ids, [outcome.file for outcome in outcomes])
         counts = dict(collect_metadata(stored.groupBy("file_id").count(), "files"))
         finished = [_verified(o, counts.get(o.file.file_id, 0)) for o in outcomes]
         entry_no = len(self._journal.keys())

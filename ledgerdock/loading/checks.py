@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -22,24 +23,8 @@ _EXAMPLE_LENGTH = 80
 def check_files(
     scan: CsvScan, schema_of: SchemaLookup, rules: LoadRules = DEFAULT_RULES
 ) -> list[FileOutcome]:
-    """Judge the header and then every value of each file. All files share one pass."""
-    outcomes = check_headers(scan, schema_of, rules)
-    if not any(outcome.accepted for outcome in outcomes):
-        return outcomes
-    example = F.struct(
-        "line_pos",
-        "column_name",
-        "column_type",
-        F.substring("field_text", 1, _EXAMPLE_LENGTH).alias("field_text"),
-    )
-    per_file = (
-        typed_cells(scan, outcomes, rules)
-        .filter(~F.col("valid"))
-        .groupBy("file_id")
-        .agg(F.count_distinct("line_pos").alias("rows_invalid"), F.min(example).alias("first"))
-    )
-    invalid = {row.file_id: row for row in collect_metadata(per_file, "files")}
-    return [_with_values(o, invalid.get(o.file.file_id)) if o.accepted else o for o in outcomes]
+    """Judge the header and then every value of each file, without writing anything."""
+    return check_values(scan, check_headers(scan, schema_of, rules), rules)
 
 
 def check_headers(
@@ -49,6 +34,24 @@ def check_headers(
     return [_by_header(file, schema_of(file), rules) for file in scan.files]
 
 
+def check_values(
+    scan: CsvScan, outcomes: Sequence[FileOutcome], rules: LoadRules = DEFAULT_RULES
+) -> list[FileOutcome]:
+    """Reject those of the accepted files that have an invalid value. All share one pass."""
+    if not any(outcome.accepted for outcome in outcomes):
+        return list(outcomes)
+    # A filter would be pushed below the conversion and repeat it; a generator is not.
+    fault = f"struct(line_pos, column_name, column_type, left(field_text, {_EXAMPLE_LENGTH}) text)"
+    per_file = (
+        typed_cells(scan, outcomes, rules)
+        .selectExpr("file_id", f"explode(if(valid, NULL, array({fault}))) AS fault")
+        .groupBy("file_id")
+        .agg(F.count_distinct("fault.line_pos").alias("rows_invalid"), F.min("fault").alias("first"))
+    )
+    invalid = {row.file_id: row for row in collect_metadata(per_file, "files")}
+    return [_with_values(o, invalid.get(o.file.file_id)) if o.accepted else o for o in outcomes]
+
+
 def typed_cells(
     scan: CsvScan,
     outcomes: Sequence[FileOutcome],
@@ -67,31 +70,30 @@ def typed_cells(
         if field.dataType != StringType() and field.name in outcome.file.places
     ]
     columns = [FileColumn(f, f.places[c.name], c.dataType.simpleString()) for f, c in wanted]
-    types = sorted({field.dataType for _, field in wanted}, key=str)
-
-    def by_type(expression: Callable[[Column, DataType], Column]) -> Column:
-        cases = [
-            F.when(
-                F.col("column_type") == data_type.simpleString(),
-                expression(converted("present_text", data_type, rules), data_type),
-            )
-            for data_type in types
-        ]
-        return F.coalesce(*cases, F.lit(None))
-
-    converts = by_type(lambda value, _: value.isNotNull())
+    types = tuple(sorted({field.dataType for _, field in wanted}, key=str))
     return (
         scan.cells(columns, numbered)
-        .withColumn("present_text", null_if_missing(F.col("field_text"), rules.missing_tokens))
-        .withColumns(
-            {
-                "typed_value": by_type(canonical_text).cast("string"),
-                "valid": F.col("present_text").isNull() | converts,
-            }
-        )
+        .withColumn("present_text", present_text(rules))
+        .withColumn("typed_value", _typed_value(types, rules))
+        .withColumn("valid", F.expr("present_text IS NULL OR typed_value IS NOT NULL"))
     )
 
 
+@cache
+def present_text(rules: LoadRules) -> Column:
+    """A cell's text, or null if its value is missing."""
+    return null_if_missing(F.col("field_text"), rules.missing_tokens)
+
+
+@cache
+def _typed_value(types: tuple[DataType, ...], rules: LoadRules) -> Column:
+    value = F.when(F.lit(False), "")
+    for data_type in types:
+        text = canonical_text(converted("present_text", data_type, rules), data_type)
+        value = value.when(F.col("column_type") == data_type.simpleString(), text)
+    return value
+
+
 def _by_header(file: CsvFile, schema: StructType | None, rules: LoadRules) -> FileOutcome:
     if not file.readable:
         return FileOutcome(file, schema, Status.UNREADABLE, file.defect)
@@ -117,7 +119,7 @@ def _with_values(outcome: FileOutcome, invalid: Row | None) -> FileOutcome:
     first = invalid.first
     error = (
         f"invalid values in {invalid.rows_invalid} of {outcome.rows_read} records, "
-        f"starting with {first.field_text!r} as {first.column_type} in {first.column_name}"
+        f"starting with {first.text!r} as {first.column_type} in {first.column_name}"
     )
     return replace(
         outcome, status=Status.INVALID_VALUES, rows_invalid=invalid.rows_invalid, error=error

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from ledgerdock.functions.conversion import convert
+from ledgerdock.functions.sql_text import identifier
 from ledgerdock.loading.rules import DEFAULT_RULES, LoadRules
 from ledgerdock.sources.csv_scan import CsvFile, CsvScan
 
@@ -19,23 +20,27 @@ def conformed_records(
     rules: LoadRules = DEFAULT_RULES,
     numbered: bool = False,
 ) -> DataFrame:
-    """The files' records, each with a struct ``row`` of the schema's columns.
+    """The files' records, with ``text_<n>`` and ``value_<n>`` for each column of the schema.
 
-    Columns bind by name, so their order in a file and any others do not matter. A value that is
-    missing or invalid is null in ``row``; :func:`text_column` tells the two apart.
+    Columns bind by name, so their order in a file and any others do not matter. They are numbered
+    here because a declared name may be any text; :func:`named_values` gives them names again.
     """
-    aliases = {name: text_column(index) for index, name in enumerate(schema.names)}
-    values = [
-        converted(text_column(index), field.dataType, rules).alias(field.name)
+    texts = {name: f"text_{index}" for index, name in enumerate(schema.names)}
+    values = {
+        f"value_{index}": converted(f"text_{index}", field.dataType, rules)
         for index, field in enumerate(schema)
-    ]
-    records = scan.columns(files, aliases, rules.missing_tokens, numbered)
-    return records.withColumn("row", F.struct(*values))
+    }
+    return scan.columns(files, texts, rules.missing_tokens, numbered).withColumns(values)
 
 
-def text_column(index: int) -> str:
-    """The column with the unconverted text of the schema's column at ``index``, null if missing."""
-    return f"text_{index}"
+def named_values(names: Sequence[str]) -> list[str]:
+    """SQL that selects the typed values of conformed records under the names."""
+    return [f"value_{index} AS {identifier(name)}" for index, name in enumerate(names)]
+
+
+def is_invalid(index: int) -> str:
+    """SQL that tells whether a conformed record has a text there that could not be converted."""
+    return f"(text_{index} IS NOT NULL AND value_{index} IS NULL)"
 
 
 @cache

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from ledgerdock.loading.checks import check_files
-from ledgerdock.loading.conform import conformed_records
+from ledgerdock.loading.conform import conformed_records, named_values
 from ledgerdock.loading.outcome import audit_table, log_outcome
 from ledgerdock.loading.rules import DEFAULT_RULES, LoadRules
 from ledgerdock.runtime.metadata import attach_metadata
@@ -47,7 +47,7 @@ class DeliveredTables:
             origins,
             "file_id bigint, folder_date date, file_no int",
         )
-        values = [f"row.{name} AS {name.lower()}" for name in schema.names]
+        values = named_values([name.lower() for name in schema.names])
         return records.selectExpr("file_id", "folder_date", "file_no", "line_pos", *values)
 
 

@@ -5,10 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from ledgerdock.errors import VerificationError
-from ledgerdock.loading.conform import conformed_records, text_column
+from ledgerdock.loading.conform import conformed_records, is_invalid, named_values
 from ledgerdock.loading.rules import DEFAULT_RULES, LoadRules
 from ledgerdock.runtime.concurrency import run_together
 from ledgerdock.runtime.metadata import attach_metadata, collect_metadata
@@ -57,13 +57,13 @@ def load_with_quarantine(
     )
     reason = F.col("reason")
     judged = materialize(
-        records.withColumn("reason", _reason(schema, reasons or {})).select(
+        records.withColumn("reason", _reason(schema, reasons or {})).selectExpr(
             "file_id",
             "record_no",
-            reason,
+            "reason",
             "line_pos",
-            F.when(reason.isNotNull(), F.col("line_text")).alias("raw_text"),
-            "row",
+            "if(reason IS NULL, NULL, line_text) AS raw_text",
+            f"struct({', '.join(named_values(schema.names))}) AS row",
         ),
         "judged-records",
     )
@@ -83,10 +83,8 @@ def load_with_quarantine(
 def _reason(schema: StructType, reasons: Mapping[str, str]) -> Column:
     reason = F.when(F.col("line_pos") == F.col("open_quote_pos"), CUT_OFF)
     reason = reason.when(F.size("fields") > F.col("header_width"), TOO_MANY_FIELDS)
-    for index, field in enumerate(schema):
-        if field.dataType != StringType():
-            invalid = F.col(text_column(index)).isNotNull() & F.col("row")[field.name].isNull()
-            reason = reason.when(invalid, reasons.get(field.name, f"invalid_{field.name.lower()}"))
+    for index, name in enumerate(schema.names):
+        reason = reason.when(F.expr(is_invalid(index)), reasons.get(name, f"invalid_{name.lower()}"))
     return reason
 
 

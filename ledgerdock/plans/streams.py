@@ -26,9 +26,9 @@ def stream_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, root, output_folder(spark, "file-load"), {"TRANSACTIONS": schema}, archive.ids
     )
     files = archive.files_by_arrival()
-    staged = archive.stage(files)
+    unpacked = archive.unpack(files)
     waves = batched(files, max(1, math.ceil(len(files) / REPLAY_BATCHES)))
-    run_with_restart(watcher.watch, [partial(staged.deliver, wave, root) for wave in waves])
+    run_with_restart(watcher.watch, [partial(unpacked.deliver, wave, root) for wave in waves])
     stored = watcher.tables.read("TRANSACTIONS").select("file_id", *schema.names)
     return stored.toDF(*map(str.lower, stored.columns))
 

@@ -1,5 +1,8 @@
 """Folder operations through Hadoop, so that a path means the same here as it does to Spark."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -67,6 +70,16 @@ class Storage:
         self.make_folder(path)
         self._fs.deleteOnExit(self._path(path))
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """A new folder, hidden from Spark's scans of its parent, that lasts for the block."""
+        path = f"{parent}/_staging-{uuid.uuid4().hex}"
+        self.make_folder(path)
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._path(path), True)
+
     def _existing(self, path: str):
         location = self._path(path)
         if not self._fs.exists(location):

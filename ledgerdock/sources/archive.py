@@ -44,7 +44,7 @@ class LandingArchive:
         arrivals = dict(collect_metadata(self.listing.select("file_id", "arrived_at"), "files"))
         return sorted(self.files, key=lambda file: (arrivals[file.file_id], file.file_id))
 
-    def stage(self, files: Sequence[LandingFile]) -> "StagedFiles":
+    def unpack(self, files: Sequence[LandingFile]) -> "UnpackedFiles":
         """Write the files' texts to scratch storage, from where they can be delivered.
 
         Lines are range-partitioned, so a large file is written by many tasks, as a file in parts.
@@ -60,17 +60,17 @@ class LandingArchive:
             .option("maxRecordsPerFile", 0)
             .text(folder, compression="none", lineSep="\n")
         )
-        return StagedFiles(Storage(self.spark, folder), folder)
+        return UnpackedFiles(Storage(self.spark, folder), folder)
 
     def restored(self, files: Sequence[LandingFile]) -> LandingFolders:
         """Restore the files into a new scratch folder and list it. They keep their ids."""
         root = scratch_folder(self.spark, "landing")
-        self.stage(files).deliver(files, root)
+        self.unpack(files).deliver(files, root)
         return LandingFolders.under(self.spark, root, self.ids)
 
 
 @dataclass(frozen=True)
-class StagedFiles:
+class UnpackedFiles:
     """Archived files that are written out but do not lie under their names yet."""
 
     storage: Storage

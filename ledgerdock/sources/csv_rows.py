@@ -1,18 +1,19 @@
 """Order-dependent work on the lines of a file, without passing the file through one task.
 
 Spark's own CSV reader gives up splitting a file once fields may hold line breaks. Here a file is
-cut into blocks of line positions. Each block is summarized on its own, the small summaries are
-chained in file order, and each block then learns what lies before it.
+cut into blocks of line positions. Each block is counted on its own, the small counts are added up
+in file order, and each block then learns what lies before it.
 """
 
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerdock.functions.csv_text import QUOTE, Dialect
+from ledgerdock.functions.csv_text import Dialect
 
-_BLOCK = ["file_id", "block"]
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 @dataclass(frozen=True)
@@ -22,23 +23,11 @@ class Blocking:
     span: int = 1 << 20
     whole_lines: int = 1 << 16
 
-    def cuts(self, line_count: int) -> bool:
-        return line_count > self.whole_lines
-
-    def block(self) -> Column:
-        return F.expr(f"line_pos div {self.span}")
-
 
 def number_lines(lines: DataFrame, name: str, longest: int, blocking: Blocking) -> DataFrame:
     """Number the rows of each file from 1. No file has more than ``longest`` rows."""
-    if not blocking.cuts(longest):
-        in_file = Window.partitionBy("file_id").orderBy("line_pos")
-        return lines.withColumn(name, F.row_number().over(in_file).cast("bigint"))
-    blocked = lines.withColumn("block", blocking.block())
-    rows_before = F.sum("count").over(_so_far(_blocks_in_file())) - F.col("count")
-    offsets = blocked.groupBy(*_BLOCK).count().select(*_BLOCK, rows_before.alias("rows_before"))
-    number = F.col("rows_before") + F.row_number().over(_lines_in_block())
-    return blocked.join(offsets, _BLOCK).select(*lines.columns, number.alias(name))
+    counted = _with_marks_before(lines.withColumn("mark", F.col("line_pos")), longest, blocking)
+    return counted.selectExpr(*lines.columns, f"marks_before + 1 AS {name}")
 
 
 def join_quoted_lines(
@@ -46,117 +35,54 @@ def join_quoted_lines(
 ) -> DataFrame:
     """Join the lines of each CSV row, giving the row the position of its first line.
 
-    A last row whose quotes never close can be as long as the file. Only its first line is
-    returned, which is enough to tell that the file is cut off, and where.
+    A line continues a row if an odd number of lines before it opened or closed a quoted field,
+    and the last of those began that row. Rows of one line pass by the aggregation.
     """
-    text = F.col("line_text")
-    continued = dialect.outline(F.concat(F.lit(QUOTE), text))
-    effects = lines.withColumns(
-        {
-            "open_from_outside": dialect.ends_in_quotes(dialect.outline(text)),
-            "open_from_inside": ~text.contains(QUOTE) | dialect.ends_in_quotes(continued),
-        }
-    )
-    traced = _trace_blocks(effects, blocking) if blocking.cuts(longest) else _trace_files(effects)
-    cut_off = F.coalesce(F.col("line_pos") > F.col("last_row_end"), F.lit(True))
-    in_order = F.sort_array(F.collect_list(F.struct("line_pos", "line_text")))
-    return (
-        traced.filter(~(cut_off & F.col("starts_open")))
-        .groupBy("file_id", "previous_row_end")
-        .agg(
-            F.min("line_pos").alias("line_pos"),
-            F.array_join(in_order["line_text"], "\n").alias("line_text"),
-        )
-        .drop("previous_row_end")
-    )
-
-
-def _trace_files(effects: DataFrame) -> DataFrame:
-    """Add ``starts_open``, ``previous_row_end`` and ``last_row_end``, one file to a task."""
-    whole_file = Window.partitionBy("file_id")
-    in_file = whole_file.orderBy("line_pos")
-    row_end = _row_end(F.col("open_from_outside"))
-    return _chain(effects, in_file).withColumns(
-        {
-            "starts_open": F.lag("open_from_outside", 1, False).over(in_file),
-            "previous_row_end": F.max(row_end).over(_before(in_file)),
-            "last_row_end": F.max(row_end).over(whole_file),
-        }
-    )
-
-
-def _trace_blocks(effects: DataFrame, blocking: Blocking) -> DataFrame:
-    """The same columns as :func:`_trace_files`, one block to a task."""
-    in_block, in_file = _lines_in_block(), _blocks_in_file()
-    lines = _chain(effects.withColumn("block", blocking.block()), in_block)
-    outside, inside = F.col("open_from_outside"), F.col("open_from_inside")
-    summaries = lines.groupBy(*_BLOCK).agg(
-        F.max_by(outside, "line_pos").alias("open_from_outside"),
-        F.max_by(inside, "line_pos").alias("open_from_inside"),
-        F.max(_row_end(outside)).alias("end_from_outside"),
-        F.max(_row_end(inside)).alias("end_from_inside"),
+    marked = lines.withColumn("mark", _toggle_position(dialect))
+    placed = _with_marks_before(marked, longest, blocking).selectExpr(
+        *lines.columns, "if(marks_before % 2 = 1, last_mark, mark) AS row_pos"
     )
-    entered_open = F.col("entered_open")
-    block_end = F.when(entered_open, F.col("end_from_inside")).otherwise(F.col("end_from_outside"))
-    entries = (
-        _chain(summaries, in_file)
-        .withColumn("entered_open", F.lag(outside, 1, False).over(in_file))
-        .select(
-            *_BLOCK,
-            entered_open,
-            F.max(block_end).over(_before(in_file)).alias("end_before_block"),
-            F.max(block_end).over(Window.partitionBy("file_id")).alias("last_row_end"),
-        )
-    )
-    ends_open = F.when(entered_open, inside).otherwise(outside)
-    end_in_block = F.max(_row_end(ends_open)).over(_before(in_block))
-    return lines.join(entries, _BLOCK).withColumns(
-        {
-            "starts_open": F.coalesce(F.lag(ends_open).over(in_block), entered_open),
-            "previous_row_end": F.coalesce(end_in_block, "end_before_block"),
-        }
+    text_in_order = "sort_array(collect_list(struct(line_pos, line_text))).line_text"
+    joined = (
+        placed.filter("row_pos IS NOT NULL")
+        .groupBy("file_id", "row_pos")
+        .agg(F.array_join(F.expr(text_in_order), "\n"))
     )
+    return placed.filter("row_pos IS NULL").select("file_id", "line_pos", "line_text").union(joined)
 
 
-def _chain(steps: DataFrame, ordered: WindowSpec) -> DataFrame:
-    """Replace each step's effect on the quote state by that of all steps up to it.
-
-    ``open_from_outside`` and ``open_from_inside`` tell whether quotes are open after a step, for
-    either state before it. So a step keeps the state, flips it or resets it, and the state after
-    many steps is that of the last reset, flipped as often as since.
+def _with_marks_before(lines: DataFrame, longest: int, blocking: Blocking) -> DataFrame:
+    """Add ``marks_before`` and ``last_mark``: how many earlier lines of the file have a ``mark``,
+    and the greatest of those marks.
     """
-    outside, inside = F.col("open_from_outside"), F.col("open_from_inside")
-    flipped, reset = F.col("flipped"), F.col("reset")
-    so_far = _so_far(ordered)
-    last_reset = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True)
+    if longest <= blocking.whole_lines:
+        return _marks_within(lines, "file_id")
+    blocked = lines.withColumn("block", F.expr(f"line_pos div {blocking.span}"))
+    earlier_blocks = f"(PARTITION BY file_id ORDER BY block {_EARLIER_ROWS})"
+    carried = blocked.groupBy("file_id", "block").agg(
+        F.expr(f"sum(count(mark)) OVER {earlier_blocks} AS marks_carried"),
+        F.expr(f"max(max(mark)) OVER {earlier_blocks} AS mark_carried"),
+    )
     return (
-        steps.withColumn("flipped", F.count_if(outside & ~inside).over(so_far) % 2 == 1)
-        .withColumn("reset", last_reset.over(so_far))
-        .withColumns(
-            {
-                "open_from_outside": F.coalesce(reset, F.lit(False)) != flipped,
-                "open_from_inside": F.coalesce(reset, F.lit(True)) != flipped,
-            }
+        _marks_within(blocked, "file_id, block")
+        .join(carried, ["file_id", "block"])
+        .selectExpr(
+            *lines.columns,
+            "marks_before + coalesce(marks_carried, 0) AS marks_before",
+            "coalesce(last_mark, mark_carried) AS last_mark",
         )
-        .drop("flipped", "reset")
     )
 
 
-def _row_end(ends_open: Column) -> Column:
-    return F.when(~ends_open, F.col("line_pos"))
-
-
-def _lines_in_block() -> WindowSpec:
-    return Window.partitionBy(*_BLOCK).orderBy("line_pos")
-
-
-def _blocks_in_file() -> WindowSpec:
-    return Window.partitionBy("file_id").orderBy("block")
-
-
-def _so_far(ordered: WindowSpec) -> WindowSpec:
-    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _marks_within(lines: DataFrame, group: str) -> DataFrame:
+    earlier_lines = f"(PARTITION BY {group} ORDER BY line_pos {_EARLIER_ROWS})"
+    return lines.selectExpr(
+        "*",
+        f"count(mark) OVER {earlier_lines} AS marks_before",
+        f"max(mark) OVER {earlier_lines} AS last_mark",
+    )
 
 
-def _before(ordered: WindowSpec) -> WindowSpec:
-    return ordered.rowsBetween(Window.unboundedPreceding, -1)
+@cache
+def _toggle_position(dialect: Dialect) -> Column:
+    return F.when(dialect.toggles_quotes(F.col("line_text")), F.col("line_pos"))

@@ -29,6 +29,7 @@ class CsvFile(LandingFile):
     record_count: int = 0
     most_fields: int = 0
     open_quote_pos: int | None = None
+    unpaired_toggle_pos: int | None = None
     read_error: str | None = None
 
     @cached_property
@@ -205,18 +206,24 @@ class CsvScan:
         return header_unsettled or (file.open_quote_pos is not None and not self._headers_only)
 
     def _join_rows(self, files: list[CsvFile]) -> DataFrame:
-        starts = [(file.file_id, file.first_pos) for file in files]
-        text, is_first = F.col("line_text"), F.col("line_pos") == F.col("first_pos")
-        unmarked = F.when(is_first, csv_text.without_byte_order_mark(text)).otherwise(text)
-        lines = attach_metadata(self.source.lines(files), starts, "file_id long, first_pos long")
-        lines = lines.select("file_id", "line_pos", unmarked.alias("line_text"))
+        """The files' rows. A last row that never closes can be as long as the file, so only its
+        first line is kept, which is enough to tell that the file is cut off, and where.
+        """
+        lines = attach_metadata(
+            self.source.lines(files),
+            [(file.file_id, file.first_pos, file.unpaired_toggle_pos) for file in files],
+            "file_id bigint, first_pos bigint, last_pos bigint",
+        )
+        lines = lines.filter("last_pos IS NULL OR line_pos <= last_pos").select(
+            "file_id", "line_pos", _unmarked("line_text", "line_pos").alias("line_text")
+        )
         return join_quoted_lines(lines, self._dialect, _longest(files), self._blocking)
 
     def _describe(self, files: list[CsvFile], rows: DataFrame) -> list[CsvFile]:
         """Summarize each file, taking every row of ``rows`` for one row of CSV."""
-        outline, aggregates, findings = _description(self._dialect)
-        summary = rows.withColumn("outline", outline).groupBy("file_id").agg(*aggregates)
-        found = collect_metadata(summary.select("file_id", *findings), "files")
+        per_row, per_file, header = _description(self._dialect)
+        summary = rows.withColumns(per_row).groupBy("file_id").agg(*per_file)
+        found = collect_metadata(summary.withColumn("header", header).drop("header_text"), "files")
         by_id = {
             row.file_id: row.asDict() | {"header": row.header and tuple(row.header)}
             for row in found
@@ -249,26 +256,37 @@ def _text(index: int, missing_tokens: tuple[str, ...]) -> Column:
 
 
 @cache
-def _description(dialect: Dialect) -> tuple[Column, list[Column], list[Column]]:
-    """A row's outline, the aggregates per file, and from those the fields of a CsvFile."""
+def _unmarked(text: str, position: str) -> Column:
+    """A line without the byte-order mark that it may have if it is the file's first."""
+    is_first = F.col(position) == F.col("first_pos")
+    return F.when(is_first, csv_text.without_byte_order_mark(F.col(text))).otherwise(F.col(text))
+
+
+@cache
+def _description(dialect: Dialect) -> tuple[dict[str, Column], list[Column], Column]:
+    """What is found per row, the aggregates per file, and the header that follows from those."""
     text, position, outline = F.col("line_text"), F.col("line_pos"), F.col("outline")
-    filled_position = F.when(~csv_text.is_blank(text), position)
-    aggregates = [
-        F.min_by(text, filled_position).alias("header_text"),
-        F.min(filled_position).alias("header_pos"),
-        F.min(position).alias("first_pos"),
-        F.count("*").alias("line_count"),
-        F.greatest(F.count(filled_position) - 1, F.lit(0)).alias("record_count"),
-        F.max(csv_text.field_count(outline)).alias("most_fields"),
-        F.min(F.when(dialect.ends_in_quotes(outline), position)).alias("open_quote_pos"),
-        F.when(~F.every(F.is_valid_utf8(text)), "the file is not UTF-8").alias("read_error"),
-    ]
-    first_row = F.col("header_text")
-    first_row = F.when(
-        F.col("header_pos") == F.col("first_pos"), csv_text.without_byte_order_mark(first_row)
-    ).otherwise(first_row)
+    bare = csv_text.without_byte_order_mark(text)
+    per_row = {
+        "outline": dialect.outline(bare),
+        "filled_pos": F.when(~csv_text.is_blank(text), position),
+        "toggle_pos": F.when(dialect.toggles_quotes(bare), position),
+    }
+    read_error = F.when(~F.every(F.is_valid_utf8(text)), "the file is not UTF-8").when(
+        F.bool_or(outline.contains("\n")), "a stray quote hides where the rows end"
+    )
+    per_file = {
+        "header_text": F.min_by(text, "filled_pos"),
+        "header_pos": F.min("filled_pos"),
+        "first_pos": F.min(position),
+        "line_count": F.count("*"),
+        "record_count": F.greatest(F.count("filled_pos") - 1, F.lit(0)),
+        "most_fields": F.max(csv_text.field_count(outline)),
+        "open_quote_pos": F.min(F.when(dialect.ends_in_quotes(outline), position)),
+        "unpaired_toggle_pos": F.when(F.count("toggle_pos") % 2 == 1, F.max("toggle_pos")),
+        "read_error": read_error,
+    }
+    first_row = _unmarked("header_text", "header_pos")
     complete = ~F.equal_null("header_pos", "open_quote_pos") & ~csv_text.is_blank(first_row)
     header = F.when(complete, dialect.fields(csv_text.without_carriage_return(first_row)))
-    passed_on = "header_pos first_pos line_count record_count most_fields open_quote_pos read_error"
-    findings = [header.alias("header"), *map(F.col, passed_on.split())]
-    return dialect.outline(csv_text.without_byte_order_mark(text)), aggregates, findings
+    return per_row, [value.alias(name) for name, value in per_file.items()], header

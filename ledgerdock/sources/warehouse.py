@@ -23,6 +23,7 @@ from ledgerdock.runtime.workspace import output_folder
 # The catalog folds table names to lower case, so the declared spelling is kept as a property.
 _NAME_PROPERTY = "ledgerdock.name"
 _DECLARED_ON_PROPERTY = "ledgerdock.declared_on"
+_FOLDER_PROPERTY = "ledgerdock.folder"
 
 
 @dataclass(frozen=True)
@@ -57,15 +58,20 @@ class Warehouse:
         self._storage.make_folder(folder)
         columns = ", ".join(
             f"{identifier(name)} {field.dataType.simpleString()}"
-            for name, field in zip(_distinct_ignoring_case(schema.names), schema)
+            for name, field in zip(storable_names(schema), schema)
         )
-        properties = {_NAME_PROPERTY: table, _DECLARED_ON_PROPERTY: str(declared_on or "")}
+        properties = {
+            _NAME_PROPERTY: table,
+            _DECLARED_ON_PROPERTY: str(declared_on or ""),
+            _FOLDER_PROPERTY: folder,
+        }
         settings = ", ".join(f"'{key}' = {string_literal(text)}" for key, text in properties.items())
         if self.has(table):
             self.spark.sql(f"DROP TABLE {self._qualified(table)}")
         self.spark.sql(
             f"CREATE TABLE {self._qualified(table)} ({columns}) USING parquet "
-            f"LOCATION {string_literal(folder)} TBLPROPERTIES ({settings})"
+            f"OPTIONS (recursiveFileLookup true) LOCATION {string_literal(folder)} "
+            f"TBLPROPERTIES ({settings})"
         )
 
     def has(self, table: str) -> bool:
@@ -76,9 +82,18 @@ class Warehouse:
             raise NotLoadedError(f"Table {table} is not in {self.database}. Run the load first.")
         return self.spark.table(self._qualified(table))
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows, given in the table's column order. A job that fails adds none."""
-        rows.write.insertInto(self._qualified(table))
+    def append(self, table: str, staged: str) -> None:
+        """Add a finished folder of Parquet files with the table's columns, in one step.
+
+        The folder is moved into the table's own. A table that was created by other means is
+        inserted into instead.
+        """
+        qualified = self._qualified(table)
+        if folder := self._properties(table).get(_FOLDER_PROPERTY):
+            self._storage.rename(staged, f"{folder}/load-{uuid.uuid4().hex}")
+            self.spark.catalog.refreshTable(qualified)
+        else:
+            self.spark.read.parquet(staged).write.insertInto(qualified)
 
     def count(self, table: str) -> int:
         """The stored rows. Parquet footers answer this, so no data is read."""
@@ -91,15 +106,17 @@ class Warehouse:
         return run_concurrently(self.spark, self._describe, sorted(names))
 
     def _describe(self, table: str) -> StoredTable:
-        qualified = self._qualified(table)
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect())
+        properties = self._properties(table)
         declared_on = properties.get(_DECLARED_ON_PROPERTY)
         return StoredTable(
             properties.get(_NAME_PROPERTY, table),
             date.fromisoformat(declared_on) if declared_on else None,
-            self.spark.table(qualified).schema,
+            self.spark.table(self._qualified(table)).schema,
         )
 
+    def _properties(self, table: str) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._qualified(table)}").collect())
+
     def _qualified(self, table: str) -> str:
         return f"{identifier(self.database)}.{identifier(_catalog_name(table))}"
 
@@ -112,10 +129,10 @@ def _catalog_name(table: str) -> str:
     return f"t_{readable}_{hashlib.sha256(table.encode()).hexdigest()[:16]}"
 
 
-def _distinct_ignoring_case(names: list[str]) -> list[str]:
+def storable_names(schema: StructType) -> list[str]:
     """Spark cannot store columns that differ only in case, so later ones get their number."""
     kept: dict[str, str] = {}
-    for number, name in enumerate(names, start=1):
+    for number, name in enumerate(schema.names, start=1):
         while not name or name.lower() in kept:
             name = f"{name}_{number}"
         kept[name.lower()] = name

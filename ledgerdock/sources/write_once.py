@@ -1,7 +1,6 @@
 """A Parquet table whose partitions are each written once, for jobs that may be run again."""
 
 import uuid
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
@@ -32,7 +31,7 @@ class WriteOnceTable:
         return sorted(int(value) for name, _, value in names if name == self.key)
 
     def has(self, key: int) -> bool:
-        return self._storage.exists(self._path(self.folder, key))
+        return self._storage.exists(self._path(key))
 
     def read(self) -> DataFrame:
         """All partitions that exist now, with the key as the last column."""
@@ -41,30 +40,19 @@ class WriteOnceTable:
 
     def partition(self, key: int) -> DataFrame:
         """The rows of one partition, without the key."""
-        return self.spark.read.schema(self.schema).parquet(self._path(self.folder, key))
+        return self.spark.read.schema(self.schema).parquet(self._path(key))
 
     def write(self, key: int, rows: DataFrame) -> None:
         """Store the rows as a partition, unless it exists already."""
         if not self.has(key):
-            staging = self._staging_folder()
-            rows.to(self.schema).write.parquet(staging)
-            self._storage.rename(staging, self._path(self.folder, key))
+            hidden = f"{self.folder}/_staging-{uuid.uuid4().hex}"
+            rows.to(self.schema).write.parquet(hidden)
+            self.adopt(key, hidden)
 
-    def stage(self, rows: DataFrame) -> str:
-        """Write rows of many keys in one job, still hidden. :meth:`publish` reveals them."""
-        staging = self._staging_folder()
-        rows.write.partitionBy(self.key).parquet(staging)
-        return staging
-
-    def publish(self, staging: str, keys: Iterable[int]) -> None:
-        """Make staged partitions visible, except those that exist already or have no rows."""
-        for key in keys:
-            staged = self._path(staging, key)
-            if self._storage.exists(staged) and not self.has(key):
-                self._storage.rename(staged, self._path(self.folder, key))
-
-    def _staging_folder(self) -> str:
-        return f"{self.folder}/_staging-{uuid.uuid4().hex}"
+    def adopt(self, key: int, staged: str) -> None:
+        """Make a finished folder of Parquet files a partition, unless it exists already."""
+        if not self.has(key):
+            self._storage.rename(staged, self._path(key))
 
-    def _path(self, folder: str, key: int) -> str:
-        return f"{folder}/{self.key}={key}"
+    def _path(self, key: int) -> str:
+        return f"{self.folder}/{self.key}={key}"
