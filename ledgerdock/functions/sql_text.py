@@ -1,12 +1,25 @@
 """Quoting for names and texts that come from delivered files and end up in SQL."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def column_named(name: str) -> Column:
+    """The column with just that name, dots and spaces included."""
+    return F.col(_backquoted(name))
+
 
 def identifier(name: str) -> str:
-    """A name that Spark takes as it stands, dots and spaces included."""
-    return "`" + name.replace("`", "``") + "`"
+    """A name that SQL takes as it stands. Back quotes alone would not stop ``${variable}``."""
+    quoted = _backquoted(name)
+    return f"IDENTIFIER({string_literal(quoted)})" if "${" in name else quoted
 
 
 def string_literal(text: str) -> str:
     """A string literal. The dollar sign is escaped so that no ``${variable}`` is substituted."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
     return f"'{escaped}'"
+
+
+def _backquoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -166,11 +166,15 @@ def audit_sample(transactions: DataFrame, certain_size: int = 5000, seed: int =
     among equal rows, so the sample does not depend on row order, partitioning or task retries.
     """
     chance = F.least(F.abs(F.col("transaction_amount").cast("double")) / certain_size, F.lit(1.0))
+
+    def drawn(copy_no: Column) -> Column:
+        bits = F.xxhash64(F.lit(seed), *TRANSACTION_COLUMNS, copy_no.cast("bigint"))
+        return F.shiftrightunsigned(bits, 11) / float(1 << 53) < chance
+
+    copies = F.col("count")
     counted = postings(transactions).groupBy(*TRANSACTION_COLUMNS).count()
-    bits = F.xxhash64(F.lit(seed), *TRANSACTION_COLUMNS, "copy_no")
-    draw = F.shiftrightunsigned(bits, 11) / float(1 << 53)
     return (
-        repeat_rows(counted, F.col("count"))
-        .filter(draw < chance)
+        repeat_rows(counted.filter((copies > 1) | drawn(F.lit(1))), copies)
+        .filter(drawn(F.col("copy_no")))
         .select(*TRANSACTION_COLUMNS, (1 / chance).alias("weight"))
     )

@@ -14,6 +14,7 @@ from ledgerdock.operators.postings import (
     so_far,
 )
 from ledgerdock.operators.skew import lookup
+from ledgerdock.runtime.workspace import materialize
 
 # An account with more owners than this is not copied once per owner when transfers are sought.
 CROWDED_ACCOUNT_OWNERS = 16
@@ -96,44 +97,35 @@ def unusual_debits(transactions: DataFrame, min_debits: int = 20, factor: int =
     """Debits of more than ``factor`` times their account's exact lower median.
 
     No account's debits are ever sorted together. A histogram over logarithmic bands locates the
-    band that holds the median, and only the distinct sizes in that band are ranked. Accounts whose
-    histogram rules out an unusual debit go no further.
+    band that holds the median. A second scan keeps just the debits in that band and those that
+    may be unusual, and only the distinct sizes of the band are ranked.
     """
-    size = F.col("size")
+    size, median = F.col("size"), F.col("median_size")
     sized = (
         debits(transactions)
         .withColumn("size", negated(F.col("transaction_amount")))
         .withColumn("band", F.floor(F.log2(size) * _BANDS_PER_DOUBLING))
     )
-    account = Window.partitionBy("account_guid")
-    before = F.sum("count").over(so_far(account_history("band"))) - F.col("count")
-    median_bands = (
-        sized.groupBy("account_guid", "band")
-        .agg(F.count("*").alias("count"), F.min(size).alias("least"), F.max(size).alias("most"))
-        .withColumns(
-            {
-                "before": before,
-                "debit_count": F.sum("count").over(account),
-                "largest": F.max("most").over(account),
-            }
-        )
-        .withColumn("place_in_band", F.expr("(debit_count + 1) div 2 - before"))
-        .filter(F.col("place_in_band").between(1, F.col("count")))
-        .filter((F.col("debit_count") >= min_debits) & (F.col("largest") > F.col("least") * factor))
-        .select("account_guid", "band", "place_in_band")
+    lowest_threshold = F.col("least") * factor
+    bands = _median_bands(sized).filter(
+        (F.col("debit_count") >= min_debits) & (F.col("largest") > lowest_threshold)
+    )
+    in_median_band = F.col("band") == F.col("median_band")
+    relevant = materialize(
+        lookup(sized, bands, "account_guid").filter(in_median_band | (size > lowest_threshold)),
+        "debits",
     )
     medians = (
-        sized.groupBy("account_guid", "band", "size")
+        relevant.filter(in_median_band)
+        .groupBy("account_guid", "place_in_band", size)
         .count()
-        .join(median_bands, ["account_guid", "band"])
-        .withColumn("place", F.sum("count").over(so_far(account_history("size"))))
+        .withColumn("place", F.sum("count").over(so_far(account_history(size))))
         .filter("place >= place_in_band")
         .groupBy("account_guid")
         .agg(F.min(size).alias("median_size"))
     )
-    median = F.col("median_size")
     return (
-        lookup(sized, medians, "account_guid")
+        lookup(relevant, medians, "account_guid")
         .filter(size > median * factor)
         .select(
             "account_guid",
@@ -158,11 +150,14 @@ def own_account_transfers(
     with very many owners; such accounts are matched from their partners' side.
     """
     owned = ownerships(accounts)
+    with_several = owned.groupBy("member_guid").count().filter("count > 1")
+    owned = lookup(owned, with_several, "member_guid", "left_semi")
     owners = owned.groupBy("account_guid").agg((F.count("*") > crowded_owners).alias("crowded"))
-    owned = lookup(owned, owners, "account_guid")
-    moves = postings(transactions).distinct()
-    ordinary = owned.filter("NOT crowded").drop("crowded")
-    matches = _matched_by_owner(moves, ordinary).unionByName(_matched_by_partner(moves, owned))
+    owned = materialize(lookup(owned, owners, "account_guid"), "ownerships")
+    moves = postings(transactions)
+    matches = _matched_by_owner(moves, owned.filter("NOT crowded").drop("crowded"))
+    if not owned.filter("crowded").isEmpty():
+        matches = matches.unionByName(_matched_by_partner(moves.distinct(), owned))
     signed, this, other = map(F.col, ("transaction_amount", "account_guid", "other_account"))
     loan_accounts = loans.selectExpr("account_guid AS to_account", "true AS to_loan").distinct()
     transfers = matches.groupBy(
@@ -178,19 +173,36 @@ def own_account_transfers(
     )
 
 
-def _matched_by_owner(moves: DataFrame, owned: DataFrame) -> DataFrame:
-    """Debits with the ``other_account`` of the same ``member_guid`` that has the credit."""
-    owned_moves = moves.join(owned, "account_guid")
+def _median_bands(sized: DataFrame) -> DataFrame:
+    """Per account, the ``median_band``, its ``least`` size and the median's ``place_in_band``."""
+    account = Window.partitionBy("account_guid")
     return (
-        owned_moves.filter("transaction_amount < 0")
-        .join(
-            _mirrored(owned_moves.filter("transaction_amount > 0")),
-            ["member_guid", "post_date", "transaction_amount"],
+        sized.groupBy("account_guid", F.col("band").alias("median_band"))
+        .agg(F.count("*").alias("held"), F.min("size").alias("least"), F.max("size").alias("most"))
+        .withColumns(
+            {
+                "so_far": F.sum("held").over(so_far(account_history("median_band"))),
+                "debit_count": F.sum("held").over(account),
+                "largest": F.max("most").over(account),
+            }
         )
-        .filter("account_guid <> other_account")
+        .withColumn("place_in_band", F.expr("(debit_count + 1) div 2 - (so_far - held)"))
+        .filter("place_in_band BETWEEN 1 AND held")
+        .drop("held", "most", "so_far")
     )
 
 
+def _matched_by_owner(moves: DataFrame, owned: DataFrame) -> DataFrame:
+    """Debits with the ``other_account`` of the same ``member_guid`` that has the credit.
+
+    Only the credits are made distinct. That is enough to keep copies from multiplying.
+    """
+    paid_out = moves.filter("transaction_amount < 0").join(owned, "account_guid")
+    paid_in = moves.filter("transaction_amount > 0").distinct().join(owned, "account_guid")
+    same_move = ["member_guid", "post_date", "transaction_amount"]
+    return paid_out.join(_mirrored(paid_in), same_move).filter("account_guid <> other_account")
+
+
 def _matched_by_partner(moves: DataFrame, owned: DataFrame) -> DataFrame:
     """Postings with a crowded ``other_account`` that shares an owner and has the opposite one."""
     partners = (

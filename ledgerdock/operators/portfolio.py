@@ -12,7 +12,14 @@ from ledgerdock.operators.balances import (
     product_openings,
     product_rows,
 )
-from ledgerdock.operators.postings import activity, creation_dates, ownerships, post_month, so_far
+from ledgerdock.operators.postings import (
+    account_history,
+    activity,
+    creation_dates,
+    ownerships,
+    post_month,
+    so_far,
+)
 from ledgerdock.operators.skew import lookup
 
 
@@ -94,34 +101,46 @@ def member_net_position(
 
 
 def cash_flow_rollup(checking: DataFrame, loans: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Money in and out by product, year and month, with subtotals and a grand total."""
+    """Money in and out by product, year and month, with subtotals and a grand total.
+
+    Each account is marked in its first active month, overall and in each year. Distinct accounts
+    are then plain sums, and the rollup works on one row per product and month.
+    """
     only_one = F.min("product") == F.max("product")
     products = (
         product_rows(checking, loans)
         .groupBy("account_guid")
         .agg(F.when(only_one, F.min("product")).otherwise("both").alias("product"))
     )
+    previous_month = F.col("previous_month")
     months = (
         activity(transactions, post_month().alias("month"))
         .join(products, "account_guid", "left")
-        .withColumns(
-            {
-                "product": F.coalesce("product", F.lit("none")),
-                "post_year": F.year("month"),
-                "post_month": F.month("month"),
-            }
+        .withColumn("previous_month", F.lag("month").over(account_history("month")))
+        .groupBy(
+            F.coalesce("product", F.lit("none")).alias("product"),
+            F.year("month").alias("post_year"),
+            F.month("month").alias("post_month"),
+        )
+        .agg(
+            *[F.sum(name).alias(name) for name in ("posting_count", "credits", "debits")],
+            F.count("*").alias("in_month"),
+            F.count_if(~F.year(previous_month).eqNullSafe(F.year("month"))).alias("new_in_year"),
+            F.count_if(previous_month.isNull()).alias("new_overall"),
         )
     )
     # A rollup of nothing has no grand total, so one row that adds nothing is always there.
     placeholder = transactions.sparkSession.range(1, numPartitions=1).select()
-    grains = F.array(*map(F.lit, ("month", "year", "product", "all")))
+    level = F.bit_count(F.grouping_id())
+    grains = F.lit(["month", "year", "product", "all"])
+    accounts = F.array(*map(total, ("in_month", "new_in_year", "new_overall", "new_overall")))
     return (
         months.unionByName(placeholder, allowMissingColumns=True)
         .rollup("product", "post_year", "post_month")
         .agg(
-            F.get(grains, F.bit_count(F.grouping_id())).alias("grain"),
+            F.get(grains, level).alias("grain"),
             total("posting_count").alias("posting_count"),
-            F.count_distinct("account_guid").alias("account_count"),
+            F.get(accounts, level).alias("account_count"),
             total("credits").alias("credits"),
             total("debits").alias("debits"),
         )

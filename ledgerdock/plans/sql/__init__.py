@@ -1,23 +1,28 @@
 """What the jobs return, stated a second time in plain DuckDB SQL. The tests compare the two.
 
-These statements join first and think later, with no care for scale, so that they are easy to
-check by eye. Each folder's ``_views.sql`` holds the common table expressions that its other files
+These statements take the most direct way, with no care for scale, so that they are easy to check
+by eye. Each folder's ``_views.sql`` holds the common table expressions that its other files
 build on.
 """
 
 from importlib import resources
 
+_ROOT = resources.files(__name__)
 _FOLDERS = ("ledger", "landing")
 _VIEWS = "_views.sql"
 
 
 def plain_sql() -> dict[str, str]:
     """A complete statement for each job that SQL can describe, by the job's name."""
-    statements = {}
-    for folder in (resources.files(__name__) / name for name in _FOLDERS):
-        views = (folder / _VIEWS).read_text(encoding="utf-8")
-        for file in folder.iterdir():
-            if file.name.endswith(".sql") and file.name != _VIEWS:
-                query = file.read_text(encoding="utf-8")
-                statements[file.name.removesuffix(".sql")] = f"{views}SELECT * FROM (\n{query})"
-    return dict(sorted(statements.items()))
+    return {
+        file.name.removesuffix(".sql"): with_views(folder, file.read_text(encoding="utf-8"))
+        for folder in _FOLDERS
+        for file in sorted((_ROOT / folder).iterdir(), key=lambda file: file.name)
+        if file.name.endswith(".sql") and file.name != _VIEWS
+    }
+
+
+def with_views(folder: str, query: str) -> str:
+    """A query with a folder's common table expressions in front of it."""
+    views = (_ROOT / folder / _VIEWS).read_text(encoding="utf-8")
+    return f"{views}SELECT * FROM (\n{query})"

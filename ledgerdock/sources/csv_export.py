@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from ledgerdock.functions.conversion import canonical_text
 from ledgerdock.functions.csv_text import quoted
 from ledgerdock.functions.file_names import CSV_SUFFIX, MANIFEST_NAME
-from ledgerdock.functions.sql_text import identifier
+from ledgerdock.functions.sql_text import column_named
 from ledgerdock.runtime.concurrency import run_concurrently
 from ledgerdock.runtime.storage import Storage
 from ledgerdock.sources.folders import PARTS_MARKER
@@ -37,7 +37,7 @@ def export_tables(tables: Mapping[str, DataFrame], folder: str) -> str:
 
     def export(table: str) -> None:
         frame, path = tables[table], f"{folder}/{table}{CSV_SUFFIX}"
-        texts = [canonical_text(F.col(identifier(f.name)), f.dataType) for f in frame.schema]
+        texts = [canonical_text(column_named(f.name), f.dataType) for f in frame.schema]
         lines = frame.select(F.concat_ws(",", *map(quoted, texts)))
         lines.write.text(path, compression="none", lineSep="\n")
         storage.write_text(f"{path}/{_HEADER_PART}", _csv([frame.columns]))

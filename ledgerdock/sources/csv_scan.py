@@ -30,7 +30,6 @@ class CsvFile(LandingFile):
     most_fields: int = 0
     open_quote_pos: int | None = None
     unpaired_toggle_pos: int | None = None
-    read_error: str | None = None
 
     @cached_property
     def places(self) -> dict[str, int]:

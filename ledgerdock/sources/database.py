@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
 from ledgerdock.errors import ConfigurationError, NotLoadedError, VerificationError
-from ledgerdock.functions.sql_text import identifier
+from ledgerdock.functions.sql_text import column_named
 from ledgerdock.runtime.failures import SPARK_FAILURES, first_line
 
 log = logging.getLogger(__name__)
@@ -54,6 +54,7 @@ class Database:
             "numPartitions": connections,
             "batchsize": 10_000,
             "fetchsize": 10_000,
+            "preferTimestampNTZ": True,
             **(options or {}),
         }
 
@@ -65,7 +66,7 @@ class Database:
         checksum means that the database changed a value, which fails the job.
         """
         expected = _checksum(rows)
-        casts = [F.col(identifier(f.name)).try_cast(self._storable(f.dataType)) for f in rows.schema]
+        casts = [column_named(f.name).try_cast(self._storable(f.dataType)) for f in rows.schema]
         narrowed = rows.select(casts).toDF(*rows.columns)
         if narrowed.dtypes != rows.dtypes and _checksum(narrowed) != expected:
             raise VerificationError(

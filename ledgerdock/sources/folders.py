@@ -7,7 +7,7 @@ holds a ``_PARTS`` marker and numbered parts. Its text is the parts in name orde
 import hashlib
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cache, cached_property
 from itertools import accumulate
@@ -27,6 +27,9 @@ MAX_SPLIT_BYTES = 128 << 20
 # monotonically_increasing_id() counts the rows of a task in its low 33 bits.
 _ROW_IN_TASK_MASK = (1 << 33) - 1
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_CLOSED_NAME = "Spark cannot open a name that starts with _ or . or holds a colon; rename the file"
+
 FileIds = Mapping[tuple[date | None, str], int]
 
 
@@ -43,6 +46,12 @@ class StoredFile:
     def size(self) -> int:
         return sum(part.size for part in self.parts)
 
+    @property
+    def can_be_opened(self) -> bool:
+        """A file in parts may have any name but one with both a colon and a glob character."""
+        trips_globbing = ":" in self.file_name and _GLOB_CHARACTER.search(self.path)
+        return not trips_globbing and all(spark_can_open(part.name) for part in self.parts)
+
 
 class LandingFolders:
     """Delivered files on storage. Build one with :meth:`under`, :meth:`folder` or :meth:`file`.
@@ -100,19 +109,24 @@ class LandingFolders:
 
     @cached_property
     def files(self) -> list[LandingFile]:
-        return listed_files(self.listing)
+        return [
+            file if self.stored[file.file_id].can_be_opened else replace(file, read_error=_CLOSED_NAME)
+            for file in listed_files(self.listing)
+        ]
 
     def lines(self, files: Sequence[LandingFile]) -> DataFrame:
         """Read the files in byte ranges, one task per range."""
         parts = [
             (part.path, file.file_id, offset)
             for file in files
+            if self.stored[file.file_id].can_be_opened
             for part, offset in _with_offsets(self.stored[file.file_id].parts)
-            if part.size and spark_can_open(part.name)
+            if part.size
         ]
         if not parts:
             return self._no_lines
-        text = self._reader.read.text([_literal(path) for path, _, _ in parts], lineSep="\n")
+        escaped = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path, _, _ in parts]
+        text = self._reader.read.text(escaped, lineSep="\n")
         located = attach_metadata(
             text.select(*_line_columns()),
             [(self._storage.uri(path), file_id, offset) for path, file_id, offset in parts],
@@ -204,8 +218,3 @@ def _folder_date(path: str) -> date | None:
 
 def _path_id(path: str) -> int:
     return int.from_bytes(hashlib.sha256(path.encode()).digest()[:8], "big") >> 1
-
-
-def _literal(path: str) -> str:
-    """Escape the characters that Spark would read as a glob pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

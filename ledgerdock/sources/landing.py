@@ -20,13 +20,17 @@ LINES_DDL = "file_id bigint, line_pos bigint, line_text string"
 
 @dataclass(frozen=True)
 class LandingFile:
-    """One delivered file. Only data files have a ``table_name``."""
+    """One delivered file. Only data files have a ``table_name``.
+
+    ``read_error`` says why the file's text cannot be had.
+    """
 
     file_id: int
     folder_date: date | None
     file_name: str
     role: str
     table_name: str | None
+    read_error: str | None = None
 
 
 class LandingSource(Protocol):

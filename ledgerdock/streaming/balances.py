@@ -31,14 +31,14 @@ class AccountBalances(StreamJob):
         openings = self.batch_table("openings", f"{_OPENING_DDL}, copies bigint")
         openings.write(INITIAL_BATCH, product_openings(checking, loans))
         self._openings = openings.partition(INITIAL_BATCH)
-        self._table = UpsertTable(
+        self.balances = UpsertTable(
             self.spark,
             f"{folder}/balances",
             f"{_OPENING_DDL}, current_amount decimal(38,2)",
             key=["product", "account_guid", "opening_amount"],
         )
         untouched = self._openings.withColumn("current_amount", F.col("opening_amount"))
-        self._table.upsert(INITIAL_BATCH, untouched)
+        self.balances.upsert(INITIAL_BATCH, untouched)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return net_by_account(stream)
@@ -51,12 +51,12 @@ class AccountBalances(StreamJob):
             # The state store commits only what is read, and the upsert may skip the batch.
             changed.count()
             rows = self._openings.join(changed, "account_guid").withColumn("current_amount", amount)
-            self._table.upsert(batch_id, rows)
+            self.balances.upsert(batch_id, rows)
         finally:
             changed.unpersist()
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.balances.read()
 
 
 class TotalAssets(StreamJob):
