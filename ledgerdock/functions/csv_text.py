@@ -44,7 +44,7 @@ class Dialect:
 
         Such a line has an odd number of quotes. So has one with ``5" disk``, which does neither.
         """
-        odd = _occurrences(line, QUOTE) % 2 == 1
+        odd = line.contains(QUOTE) & (_occurrences(line, QUOTE) % 2 == 1)
         return odd & (line.rlike(_CLOSES_FIELD) | self.ends_in_quotes(self.outline(line)))
 
     def fields(self, row: Column) -> Column:
@@ -82,12 +82,6 @@ def without_carriage_return(row: Column) -> Column:
     return F.when(row.endswith("\r"), F.left(row, F.length(row) - 1)).otherwise(row)
 
 
-def quoted(text: Column) -> Column:
-    """A text as one quoted field. Null becomes an empty one, so a row is never blank."""
-    escaped = F.replace(F.coalesce(text, F.lit("")), F.lit(QUOTE), F.lit(QUOTE * 2))
-    return F.concat(F.lit(QUOTE), escaped, F.lit(QUOTE))
-
-
 def _occurrences(text: Column, character: str) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
 

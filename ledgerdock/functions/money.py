@@ -42,18 +42,21 @@ def magnitude(amount: Column) -> Column:
 
 
 def times(amount: Column, count: Column, amount_type: DecimalType = MONEY) -> Column:
-    """An amount times a row count, without giving up decimal places.
-
-    A finely scaled amount is multiplied in two pieces, its whole units and its fraction, each of
-    which leaves room for the digits of the count.
-    """
+    """An amount times a row count, without giving up decimal places."""
     if amount_type.scale <= _PLACES_KEPT_BY_PRODUCTS:
         return amount * count
-    fraction = (amount % 1).cast(DecimalType(amount_type.scale, amount_type.scale))
-    units = (amount - fraction).cast(DecimalType(38, 0))
-    factor = count.cast(DecimalType(18, 0))
+    units, fraction = _products(amount, count, amount_type)
     product_type = DecimalType(38, amount_type.scale)
-    return (units * factor).cast(product_type) + (fraction * factor).cast(product_type)
+    return units.cast(product_type) + fraction.cast(product_type)
+
+
+def rounded_total(amount: Column, count: Column, amount_type: DecimalType, places: int) -> Column:
+    """The sum of amounts times counts, rounded once, even where it overflows the amounts' type."""
+    units, fraction = map(F.sum, _products(amount, count, amount_type))
+    towards_zero = F.when(units + fraction < 0, F.ceil(fraction, places + 1)).otherwise(
+        F.floor(fraction, places + 1)
+    )
+    return (units + towards_zero).cast(DecimalType(38, places))
 
 
 def plain_text(amount: Column) -> Column:
@@ -64,3 +67,11 @@ def plain_text(amount: Column) -> Column:
 def grouped_text(amount: Column) -> Column:
     """Two decimals and commas between thousands, as in ``-1,234.50``."""
     return F.format_number(amount.cast(MONEY), 2)
+
+
+def _products(amount: Column, count: Column, amount_type: DecimalType) -> tuple[Column, Column]:
+    """An amount's whole units and its fraction, times a count. Each leaves room for its digits."""
+    places = max(amount_type.scale, 1)
+    fraction = (amount % 1).cast(DecimalType(places, places))
+    factor = count.cast(DecimalType(18, 0))
+    return (amount - fraction).cast(DecimalType(38, 0)) * factor, fraction * factor

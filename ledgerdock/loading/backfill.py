@@ -60,11 +60,8 @@ class Backfill:
         self, source: LandingSource, files: Sequence[LandingFile] | None = None
     ) -> Iterator[FileOutcome]:
         """Store unfinished files one after another, yielding each. The journal is not written."""
-        done = self._finished_ids()
         offered = data_files(source) if files is None else files
-        scan = CsvScan(
-            source, [f for f in offered if f.table_name in self._tables and f.file_id not in done]
-        )
+        scan = CsvScan(source, self._unfinished([f for f in offered if f.table_name in self._tables]))
         outcomes = check_headers(scan, lambda f: self._tables[f.table_name].schema, self._rules)
         absent = []
         for outcome in outcomes:
@@ -72,7 +69,7 @@ class Backfill:
                 yield replace(outcome, rows_invalid=0)
             else:
                 absent.append(outcome)
-        with staged_files(scan, absent, self._folder, self._rules) as staged:
+        with scan, staged_files(scan, absent, self._folder, self._rules) as staged:
             for file in staged:
                 delivered = file.outcome.file
                 if file.folder:
@@ -91,10 +88,12 @@ class Backfill:
             log_outcome(outcome)
         return finished
 
-    def _finished_ids(self) -> set[int]:
-        if not self._journal.keys():
-            return set()
-        return {row.file_id for row in collect_metadata(self.journal().select("file_id"), "files")}
+    def _unfinished(self, files: list[LandingFile]) -> list[LandingFile]:
+        if not files or not self._journal.keys():
+            return files
+        entries = collect_metadata(of_files(self.journal(), files).select("file_id"), "files")
+        finished = {entry.file_id for entry in entries}
+        return [file for file in files if file.file_id not in finished]
 
 
 def _verified(outcome: FileOutcome, rows: int) -> FileOutcome:
@@ -102,6 +101,6 @@ def _verified(outcome: FileOutcome, rows: int) -> FileOutcome:
         return outcome
     if rows != outcome.rows_read:
         raise VerificationError(
-            f"{outcome.file.file_name} has {outcome.rows_read} records, but {rows} are stored."
+            f"{outcome.file.label} has {outcome.rows_read} records, but {rows} are stored."
         )
     return replace(outcome, status=Status.LOADED, rows_before=0, rows_after=rows)

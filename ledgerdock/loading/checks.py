@@ -13,7 +13,8 @@ from ledgerdock.loading.conform import converted
 from ledgerdock.loading.outcome import FileOutcome, Status
 from ledgerdock.loading.rules import DEFAULT_RULES, LoadRules
 from ledgerdock.runtime.metadata import collect_metadata
-from ledgerdock.sources.csv_scan import CsvFile, CsvScan, FileColumn
+from ledgerdock.sources.csv_file import CsvFile
+from ledgerdock.sources.csv_scan import CsvScan, FileColumn
 
 SchemaLookup = Callable[[CsvFile], StructType | None]
 
@@ -23,14 +24,14 @@ _EXAMPLE_LENGTH = 80
 def check_files(
     scan: CsvScan, schema_of: SchemaLookup, rules: LoadRules = DEFAULT_RULES
 ) -> list[FileOutcome]:
-    """Judge the header and then every value of each file, without writing anything."""
+    """Check the header and then every value of each file, without writing anything."""
     return check_values(scan, check_headers(scan, schema_of, rules), rules)
 
 
 def check_headers(
     scan: CsvScan, schema_of: SchemaLookup, rules: LoadRules = DEFAULT_RULES
 ) -> list[FileOutcome]:
-    """Judge each file by what the scan already knows of it, leaving its values aside."""
+    """Check each file by what the scan already knows of it, leaving its values aside."""
     return [_by_header(file, schema_of(file), rules) for file in scan.files]
 
 

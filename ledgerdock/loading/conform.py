@@ -10,7 +10,8 @@ from pyspark.sql.types import DataType, StructType
 from ledgerdock.functions.conversion import convert
 from ledgerdock.functions.sql_text import identifier
 from ledgerdock.loading.rules import DEFAULT_RULES, LoadRules
-from ledgerdock.sources.csv_scan import CsvFile, CsvScan
+from ledgerdock.sources.csv_file import CsvFile
+from ledgerdock.sources.csv_scan import CsvScan
 
 
 def conformed_records(

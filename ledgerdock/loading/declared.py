@@ -4,7 +4,8 @@ from pyspark.sql.types import StructType
 
 from ledgerdock.loading.rules import DEFAULT_RULES, LoadRules
 from ledgerdock.runtime.concurrency import run_together
-from ledgerdock.sources.csv_scan import CsvFile, CsvScan
+from ledgerdock.sources.csv_file import CsvFile
+from ledgerdock.sources.csv_scan import CsvScan
 from ledgerdock.sources.landing import LandingSource, data_files
 from ledgerdock.sources.manifest import Manifest, ManifestScan
 

@@ -8,7 +8,8 @@ from ledgerdock.loading.conform import conformed_records, named_values
 from ledgerdock.loading.outcome import audit_table, log_outcome
 from ledgerdock.loading.rules import DEFAULT_RULES, LoadRules
 from ledgerdock.runtime.metadata import attach_metadata
-from ledgerdock.sources.csv_scan import CsvFile, CsvScan
+from ledgerdock.sources.csv_file import CsvFile
+from ledgerdock.sources.csv_scan import CsvScan
 from ledgerdock.sources.landing import LandingSource, data_files
 from ledgerdock.sources.ledger import DELIVERED_SCHEMAS
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerdock.runtime.metadata import metadata_table
-from ledgerdock.sources.csv_scan import CsvFile
+from ledgerdock.sources.csv_file import CsvFile
 
 log = logging.getLogger(__name__)
 
@@ -66,8 +66,7 @@ class FileOutcome:
 
 
 def log_outcome(outcome: FileOutcome) -> None:
-    file = outcome.file
-    name = f"{file.folder_date}/{file.file_name}" if file.folder_date else file.file_name
+    name = outcome.file.label
     if outcome.error:
         log.warning("%s was skipped: %s", name, outcome.error)
         return

@@ -1,5 +1,6 @@
 """A lenient load that stores the sound records of damaged files and sets the others aside."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,7 +14,11 @@ from ledgerdock.loading.rules import DEFAULT_RULES, LoadRules
 from ledgerdock.runtime.concurrency import run_together
 from ledgerdock.runtime.metadata import attach_metadata, collect_metadata
 from ledgerdock.runtime.workspace import materialize, store
-from ledgerdock.sources.csv_scan import CsvFile, CsvScan
+from ledgerdock.sources.csv_file import CsvFile
+from ledgerdock.sources.csv_scan import CsvScan, Depth
+from ledgerdock.sources.landing import LandingFile, LandingSource
+
+log = logging.getLogger(__name__)
 
 CUT_OFF = "cut_off"
 TOO_MANY_FIELDS = "too_many_fields"
@@ -38,7 +43,8 @@ class QuarantineLoad:
 
 
 def load_with_quarantine(
-    scan: CsvScan,
+    source: LandingSource,
+    offered: Sequence[LandingFile],
     schema: StructType,
     folder: str,
     reasons: Mapping[str, str] | None = None,
@@ -49,11 +55,12 @@ def load_with_quarantine(
     ``reasons`` names the fault of an invalid value, by column; the default is
     ``invalid_<column>``. Fails unless each record ends up in exactly one of the two tables.
     """
-    files = [file for file in scan.files if file.has_columns(schema.names) and not file.read_error]
+    scan = CsvScan(source, offered, depth=Depth.DAMAGED_FILES)
+    files = [file for file in scan.files if _can_be_split(file, schema)]
     records = attach_metadata(
         conformed_records(scan, files, schema, rules, numbered=True),
-        [(file.file_id, len(file.header), file.open_quote_pos) for file in files],
-        "file_id bigint, header_width int, open_quote_pos bigint",
+        [(file.file_id, len(file.header), file.cut_off_pos) for file in files],
+        "file_id bigint, header_width int, cut_off_pos bigint",
     )
     reason = F.col("reason")
     judged = materialize(
@@ -80,8 +87,15 @@ def load_with_quarantine(
     return load
 
 
+def _can_be_split(file: CsvFile, schema: StructType) -> bool:
+    if file.has_columns(schema.names) and not file.read_error:
+        return True
+    log.warning("%s was skipped: %s", file.label, file.read_error or "the header lacks a column")
+    return False
+
+
 def _reason(schema: StructType, reasons: Mapping[str, str]) -> Column:
-    reason = F.when(F.col("line_pos") == F.col("open_quote_pos"), CUT_OFF)
+    reason = F.when(F.col("line_pos") == F.col("cut_off_pos"), CUT_OFF)
     reason = reason.when(F.size("fields") > F.col("header_width"), TOO_MANY_FIELDS)
     for index, name in enumerate(schema.names):
         reason = reason.when(F.expr(is_invalid(index)), reasons.get(name, f"invalid_{name.lower()}"))
@@ -89,13 +103,13 @@ def _reason(schema: StructType, reasons: Mapping[str, str]) -> Column:
 
 
 def _cut_off_tails(scan: CsvScan, files: Sequence[CsvFile]) -> DataFrame:
-    cut = [file for file in files if file.open_quote_pos is not None]
+    cut = [file for file in files if file.cut_off_pos is not None]
     lines = attach_metadata(
         scan.source.lines(cut),
-        [(file.file_id, file.record_count, file.open_quote_pos) for file in cut],
-        "file_id bigint, record_no bigint, open_quote_pos bigint",
+        [(file.file_id, file.record_count, file.cut_off_pos) for file in cut],
+        "file_id bigint, record_no bigint, cut_off_pos bigint",
     )
-    return lines.filter("line_pos > open_quote_pos").select(
+    return lines.filter("line_pos > cut_off_pos").select(
         "file_id",
         "record_no",
         F.lit(CUT_OFF).alias("reason"),
@@ -111,6 +125,6 @@ def _verify(load: QuarantineLoad, files: Sequence[CsvFile]) -> None:
     for file in files:
         if counts.get(file.file_id, 0) != file.record_count:
             raise VerificationError(
-                f"{file.file_name} has {file.record_count} records, but "
+                f"{file.label} has {file.record_count} records, but "
                 f"{counts.get(file.file_id, 0)} were stored or quarantined."
             )

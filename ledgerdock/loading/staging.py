@@ -1,8 +1,11 @@
 """Converting files into Parquet that no reader sees yet, and checking their values on the way."""
 
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import chain
 
 from ledgerdock.loading.checks import check_values
 from ledgerdock.loading.conform import conformed_records, is_invalid, named_values
@@ -10,7 +13,7 @@ from ledgerdock.loading.outcome import FileOutcome, Status
 from ledgerdock.loading.rules import DEFAULT_RULES, LoadRules
 from ledgerdock.runtime.concurrency import run_concurrently
 from ledgerdock.runtime.failures import SPARK_FAILURES, first_line, is_cancellation
-from ledgerdock.runtime.storage import Storage
+from ledgerdock.runtime.storage import Storage, TemporaryFolder
 from ledgerdock.sources.csv_scan import CsvScan
 from ledgerdock.sources.warehouse import storable_names
 
@@ -35,23 +38,17 @@ def staged_files(
     nothing. A record with an invalid value lands in a partition of its own, whose mere presence
     rejects the file. Whatever has not been moved into a table is removed on leaving the block.
     """
-    storage = Storage(scan.spark, near)
     groups: dict[str, list[FileOutcome]] = {}
     for outcome in outcomes:
         if outcome.accepted and outcome.rows_read:
             groups.setdefault(outcome.schema.json(), []).append(outcome)
-    with storage.temporary_folder(near) as root:
-        written = run_concurrently(
-            scan.spark, lambda group: _write_isolated(scan, group, root, rules), groups.values()
-        )
-        staged = {file.outcome.file.file_id: file for files in written for file in files}
-        spoilt = [
-            file.outcome
-            for file in staged.values()
-            if file.folder and storage.exists(f"{file.folder}/{_VALID_PARTITION}=false")
-        ]
+    with TemporaryFolder(scan.spark, near, "staging") as root:
+        write = partial(_write_isolated, scan, root=root, rules=rules)
+        written = chain.from_iterable(run_concurrently(scan.spark, write, groups.values()))
+        staged = {file.outcome.file.file_id: file for file in written}
+        spoilt = [file.outcome for file in staged.values() if not file.folder]
         staged |= {o.file.file_id: StagedFile(o) for o in check_values(scan, spoilt, rules)}
-        yield [_settled(staged.get(o.file.file_id, StagedFile(o))) for o in outcomes]
+        yield [staged.get(o.file.file_id) or _without_rows(o) for o in outcomes]
 
 
 def _write_isolated(
@@ -59,7 +56,7 @@ def _write_isolated(
 ) -> list[StagedFile]:
     """Write a group of files. If that fails, write them one by one, so only the culprit is lost."""
     files, schema = [outcome.file for outcome in group], group[0].schema
-    folder = f"{root}/{files[0].file_id}-{len(files)}"
+    folder = f"{root}/{uuid.uuid4().hex}"
     try:
         rows = conformed_records(scan, files, schema, rules).selectExpr(
             *named_values(storable_names(schema)),
@@ -72,12 +69,24 @@ def _write_isolated(
             raise
         if len(group) > 1:
             return [file for o in group for file in _write_isolated(scan, [o], root, rules)]
-        return [StagedFile(replace(group[0], status=Status.WRITE_FAILED, error=first_line(failure)))]
-    return [StagedFile(o, f"{folder}/{_FILE_PARTITION}={o.file.file_id}") for o in group]
+        return [_failed(group[0], first_line(failure))]
+    storage = Storage(scan.spark, folder)
+    return [_as_written(storage, folder, outcome) for outcome in group]
+
+
+def _as_written(storage: Storage, folder: str, outcome: FileOutcome) -> StagedFile:
+    """A file with the folder of its rows, or without one if some of them are invalid."""
+    partition = f"{folder}/{_FILE_PARTITION}={outcome.file.file_id}/{_VALID_PARTITION}"
+    if storage.exists(f"{partition}=false"):
+        return StagedFile(outcome)
+    if not storage.exists(f"{partition}=true"):
+        return _failed(outcome, "the file lost its records while it was being loaded")
+    return StagedFile(replace(outcome, rows_invalid=0), f"{partition}=true")
+
+
+def _without_rows(outcome: FileOutcome) -> StagedFile:
+    return StagedFile(replace(outcome, rows_invalid=0) if outcome.accepted else outcome)
 
 
-def _settled(file: StagedFile) -> StagedFile:
-    if not file.outcome.accepted:
-        return file
-    folder = file.folder and f"{file.folder}/{_VALID_PARTITION}=true"
-    return StagedFile(replace(file.outcome, rows_invalid=0), folder)
+def _failed(outcome: FileOutcome, error: str) -> StagedFile:
+    return StagedFile(replace(outcome, status=Status.WRITE_FAILED, error=error))

@@ -75,7 +75,7 @@ def _token_counts(
     from_names = roles.select(*_COLUMN, F.lit("name"), F.explode(_triples(F.col("column_name"))))
     return (
         from_cells.union(from_names)
-        .join(roles, _COLUMN)
+        .join(F.broadcast(roles), _COLUMN)
         .groupBy(
             F.when(F.col("known_table").isNull(), F.col("file_id")).alias("file_id"),
             "known_table",
@@ -104,8 +104,9 @@ def _scores(counts: DataFrame) -> DataFrame:
 
 
 def _shares(counts: DataFrame, column: list[str], name: str) -> DataFrame:
+    """Each token's share of its kind. The totals are three rows per column, and so are few."""
     totals = counts.groupBy(*column, "kind").agg(F.sum("count").alias("total"))
-    return counts.join(totals, [*column, "kind"]).select(
+    return counts.join(F.broadcast(totals), [*column, "kind"]).select(
         *column, "kind", "token", (F.col("count") / F.col("total")).alias(name)
     )
 

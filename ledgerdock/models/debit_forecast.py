@@ -1,6 +1,5 @@
 """A forecast of the daily number of debits, against which odd deliveries stand out."""
 
-import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -11,8 +10,6 @@ from ledgerdock.operators.postings import debits
 from ledgerdock.runtime.metadata import metadata_table
 from ledgerdock.runtime.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 # The level of business is the mean of this many days: whole weeks, and about a month.
 LEVEL_DAYS = 28
 
@@ -69,7 +66,6 @@ def forecast_daily_debits(transactions: DataFrame, cutoff: date, days_ahead: int
     errors = [F.avg(F.abs(count - F.col(name))) for name in ("predicted_count", "baseline_count")]
     days = materialize(forecast, "forecast")
     model_error, baseline_error = days.agg(*errors).first()
-    log.info("Debit forecast: held-out error %.2f, baseline's %.2f", model_error, baseline_error)
     return DebitForecast(days, model_error, baseline_error)
 
 

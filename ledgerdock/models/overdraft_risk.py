@@ -1,12 +1,11 @@
 """The chance that a checking account goes overdrawn in the period after a cut-off day."""
 
-import logging
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +14,6 @@ from ledgerdock.operators.checking import daily_balances
 from ledgerdock.operators.postings import starting_balances
 from ledgerdock.runtime.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 # The model learns from this many past periods, each seen from the end of the one before.
 TRAINING_PERIODS = 4
 
@@ -49,21 +46,27 @@ def assess_overdraft_risk(
     examples = materialize(_examples(checking, transactions, cutoff, period_days), "examples")
     counts = [F.count_if(a & b) for a in (is_past, ~is_past) for b in (outcome, ~outcome)]
     past_overdrawn, past_sound, later_overdrawn, later_sound = examples.agg(*counts).first()
-    examples = examples.withColumns(
-        {"features": array_to_vector(F.col("features")), "label": outcome.cast("double")}
-    )
-    current = examples.filter(~is_past)
     if past_overdrawn and past_sound:
-        model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(examples.filter(is_past))
-        scored = model.transform(current).withColumn("risk", vector_to_array("probability")[1])
+        risk = _fitted_risk(examples.filter(is_past))
     else:
-        smoothed_rate = (past_overdrawn + 1) / (past_overdrawn + past_sound + 2)
-        scored = current.withColumn("risk", F.lit(smoothed_rate))
+        risk = F.lit((past_overdrawn + 1) / (past_overdrawn + past_sound + 2))
+    scores = examples.filter(~is_past).select("account_guid", "balance", outcome, risk.alias("risk"))
     auc = None
     if later_overdrawn and later_sound:
-        auc = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(scored)
-    log.info("Overdraft risk after %s: held-out AUC %s", cutoff, auc)
-    return RiskAssessment(scored.select("account_guid", "balance", "went_overdrawn", "risk"), auc)
+        labelled = scores.withColumn("label", outcome.cast("double"))
+        auc = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)
+    return RiskAssessment(scores, auc)
+
+
+def _fitted_risk(examples: DataFrame) -> Column:
+    """Train on the examples, and return the model as a plain expression over ``features``."""
+    training = examples.select(
+        array_to_vector(F.col("features")).alias("features"),
+        F.col("went_overdrawn").cast("double").alias("label"),
+    )
+    model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(training)
+    terms = (F.get("features", n) * float(weight) for n, weight in enumerate(model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
 def _examples(

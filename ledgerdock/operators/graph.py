@@ -64,7 +64,7 @@ def nearest_origins(
 
 
 def _components(edges: DataFrame, edge_count: int, edges_per_task: int) -> DataFrame:
-    """Contract the graph until no edge is left, then hand the final leaders back down.
+    """Shrink the graph until no edge is left, then hand the final leaders back down.
 
     Each node merges into the least node that any task can connect it to. The order of nodes is a
     new hash in every step, which shrinks even a chain by a constant factor (Bögeholz, Brand and

@@ -33,7 +33,7 @@ def table_coverage(declared: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def header_verdicts(headers: DataFrame, declared: DataFrame) -> DataFrame:
-    """Judge each header. Missing columns reject a file, extra ones do not, and order is free."""
+    """Check each header. Missing columns reject a file, extra ones do not, and order is free."""
     header, expected = F.col("header"), F.col("expected")
     missing, extra = F.array_except(expected, header), F.array_except(header, expected)
     verdict = (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.operators.postings import activity, creation_dates
+from ledgerdock.operators.rows import union_by_name
 
 
 def orphan_keys(
@@ -66,7 +67,7 @@ def repeated_keys(
         _repeats("checking", checking, "account_guid"),
         _repeats("loans", loans, "account_guid"),
     ]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), found)
+    return union_by_name(found)
 
 
 def postings_before_opening(accounts: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.operators.postings import TRANSACTION_COLUMNS
+from ledgerdock.operators.rows import ROW_KEY, keyed_by_row
 from ledgerdock.operators.skew import lookup, repeat_rows
 
 MEMBER_DETAILS = ["first_name", "last_name", "dob"]
@@ -71,14 +72,10 @@ def with_new_transactions(stored: DataFrame, additions: DataFrame) -> DataFrame:
 
 def rows_found(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Per ``file_id``, how many of its records the stored table holds, counting copies."""
-    in_files = delivered.groupBy("file_id", *stored.columns).count()
-    in_table = stored.groupBy(*stored.columns).count()
+    in_files = keyed_by_row(delivered, stored.columns).groupBy("file_id", *ROW_KEY).count()
+    in_table = keyed_by_row(stored, stored.columns).groupBy(*ROW_KEY).count()
     return (
-        in_files.alias("files")
-        .join(
-            in_table.alias("stored"),
-            [F.expr(f"files.{name} <=> stored.{name}") for name in stored.columns],
-        )
+        in_files.join(in_table.withColumnRenamed("count", "stored_count"), ROW_KEY)
         .groupBy("file_id")
-        .agg(F.sum(F.least("files.count", "stored.count")).alias("rows_found"))
+        .agg(F.sum(F.least("count", "stored_count")).alias("rows_found"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerdock.runtime.metadata import collect_metadata
-from ledgerdock.sources.csv_rows import Blocking, number_lines
+from ledgerdock.sources.csv_rows import DEFAULT_BLOCKING, Blocking, number_lines
 from ledgerdock.sources.landing import of_files
 
 # A SHA-256 digest is summed in pieces of this many hexadecimal digits, which fit a bigint.
@@ -12,7 +12,9 @@ _PIECE_DIGITS = 15
 _PIECES = 4
 
 
-def resent_files(files: DataFrame, lines: DataFrame, blocking: Blocking = Blocking()) -> DataFrame:
+def resent_files(
+    files: DataFrame, lines: DataFrame, blocking: Blocking = DEFAULT_BLOCKING
+) -> DataFrame:
     """Each file with the same lines, in the same order, as one that arrived earlier.
 
     A cheap digest that ignores order, and needs no shuffle of lines, clears most files. The lines

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerdock.functions.money import total
 from ledgerdock.operators.merges import MEMBER_DETAILS, last_delivered
 from ledgerdock.operators.postings import TRANSACTION_COLUMNS, so_far
-from ledgerdock.runtime.metadata import metadata_table
+from ledgerdock.runtime.metadata import attach_metadata
 
 
 def member_history(members: DataFrame, folders: Iterable[date]) -> DataFrame:
@@ -134,12 +134,8 @@ def rollforward_breaks(
 def _with_neighbours(rows: DataFrame, folders: Iterable[date]) -> DataFrame:
     """Add the ``previous_folder`` and ``next_folder`` of each row's folder, null at the ends."""
     days = sorted(set(folders))
-    neighbours = metadata_table(
-        rows.sparkSession,
-        zip(days, [None, *days], [*days[1:], None]),
-        "folder_date date, previous_folder date, next_folder date",
-    )
-    return rows.join(neighbours, "folder_date")
+    neighbours = list(zip(days, [None, *days], [*days[1:], None]))
+    return attach_metadata(rows, neighbours, "folder_date date, previous_folder date, next_folder date")
 
 
 def _on_both_sides(rows: DataFrame, folders: Iterable[date]) -> DataFrame:

@@ -35,7 +35,8 @@ def fill_missing_columns(spark: SparkSession, data_dir: str, table: str = "MEMBE
     filled = delivered.good_file_audit().select(
         "file_id", F.array_join("missing", ",").alias("filled_columns")
     )
-    return delivered.rows(table).join(filled, "file_id").drop("folder_date", "file_no", "line_pos")
+    rows = delivered.rows(table).drop("folder_date", "file_no", "line_pos")
+    return rows.join(F.broadcast(filled), "file_id")
 
 
 def merge_members(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

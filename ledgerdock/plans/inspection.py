@@ -11,7 +11,7 @@ from ledgerdock.operators import headers, resends
 from ledgerdock.operators.estimates import distinct_sketch
 from ledgerdock.runtime.concurrency import run_together
 from ledgerdock.sources.archive import LandingArchive
-from ledgerdock.sources.csv_scan import CsvScan, FileColumn, distinct_columns
+from ledgerdock.sources.csv_scan import CsvScan, Depth, FileColumn, distinct_columns
 from ledgerdock.sources.landing import data_files, manifest_files
 from ledgerdock.sources.manifest import ManifestScan
 
@@ -52,7 +52,7 @@ def validate_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     files = data_files(archive)
     found, declared = run_together(
         spark,
-        lambda: CsvScan(archive, files, headers_only=True).file_table(),
+        lambda: CsvScan(archive, files, depth=Depth.HEADERS).file_table(),
         lambda: ManifestScan(archive).declared(),
     )
     return headers.header_verdicts(found, declared)
@@ -61,7 +61,7 @@ def validate_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def header_drift_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each table's headers change from file to file, whatever the manifests say."""
     archive = LandingArchive(spark, data_dir)
-    scan = CsvScan(archive, data_files(archive), headers_only=True)
+    scan = CsvScan(archive, data_files(archive), depth=Depth.HEADERS)
     return headers.header_drift(scan.file_table())
 
 

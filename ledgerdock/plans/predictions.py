@@ -1,5 +1,7 @@
 """Scores, segments and forecasts learned from the ledger."""
 
+import json
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +11,21 @@ from ledgerdock.models.debit_forecast import forecast_daily_debits
 from ledgerdock.models.overdraft_risk import assess_overdraft_risk
 from ledgerdock.operators import loans
 from ledgerdock.plans.periods import LAST_FOUR_WEEKS_CUTOFF, LAST_QUARTER_CUTOFF, YEAR_END
+from ledgerdock.runtime.storage import Storage
+from ledgerdock.runtime.workspace import output_folder
 from ledgerdock.sources.ledger import Ledger
 
+log = logging.getLogger(__name__)
+
 
 def overdraft_risk_model(
     spark: SparkSession, data_dir: str, cutoff: date = LAST_QUARTER_CUTOFF, until: date = YEAR_END
 ) -> DataFrame:
     """Each sound checking account's risk of going overdrawn, beside what then happened."""
     ledger = Ledger.in_folder(spark, data_dir)
-    period_days = (until - cutoff).days
-    return assess_overdraft_risk(ledger.checking, ledger.transactions, cutoff, period_days).scores
+    risk = assess_overdraft_risk(ledger.checking, ledger.transactions, cutoff, (until - cutoff).days)
+    _report_quality(spark, "overdraft-risk", cutoff, auc=risk.held_out_auc)
+    return risk.scores
 
 
 def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,4 +45,15 @@ def daily_debit_forecast(
 ) -> DataFrame:
     """The daily number of debits after a cut-off, as forecast and as it came."""
     transactions = Ledger.in_folder(spark, data_dir).transactions
-    return forecast_daily_debits(transactions, cutoff, (until - cutoff).days).days
+    forecast = forecast_daily_debits(transactions, cutoff, (until - cutoff).days)
+    errors = {"model_error": forecast.model_error, "baseline_error": forecast.baseline_error}
+    _report_quality(spark, "debit-forecast", cutoff, **errors)
+    return forecast.days
+
+
+def _report_quality(spark: SparkSession, model: str, cutoff: date, **figures: float | None) -> None:
+    """Log how a model did on the days after its cut-off, and keep that in the shared folder."""
+    report = json.dumps({"model": model, "cutoff": str(cutoff), "held_out": figures})
+    log.info("Model quality: %s", report)
+    folder = output_folder(spark, model)
+    Storage(spark, folder).write_text(f"{folder}/quality.json", report)

@@ -7,7 +7,8 @@ from pyspark.sql.types import DecimalType
 from ledgerdock.errors import NotLoadedError
 from ledgerdock.functions.money import MONEY
 from ledgerdock.operators import balances
-from ledgerdock.sources.ledger import DELIVERED_NAMES, LEDGER_SCHEMAS, Ledger
+from ledgerdock.operators.rows import union_by_name
+from ledgerdock.sources.ledger import DELIVERED_NAMES, Ledger
 
 _NEEDED_COLUMNS = {
     "members": ["member_guid", "first_name", "last_name"],
@@ -16,6 +17,7 @@ _NEEDED_COLUMNS = {
     "loans": ["account_guid", "starting_debt"],
     "ledger_transactions": ["account_guid", "transaction_amount"],
 }
+_AMOUNTS = {"starting_balance", "starting_debt", "transaction_amount"}
 
 
 def overdrawn(ledger: Ledger) -> DataFrame:
@@ -36,27 +38,41 @@ STANDARD_REPORTS = {"overdrawn": overdrawn, "overpaid": overpaid, "total_assets"
 
 
 def combined_report(ledger: Ledger) -> DataFrame:
-    """The rows of all three reports, each with its ``report`` and its ``amount`` to the cent."""
-    combined = None
+    """The rows of all three reports, each with its ``report`` and its ``amount`` to the cent.
+
+    They form one plan, so they see the same data and share one scan of the transactions.
+    """
+    parts = []
     for name, report in STANDARD_REPORTS.items():
         result = report(ledger)
         *owner, amount = result.columns
-        rows = result.select(
-            F.lit(name).alias("report"), *owner, F.col(amount).cast(MONEY).alias("amount")
-        )
-        combined = combined.unionByName(rows, allowMissingColumns=True) if combined else rows
-    return combined
+        to_the_cent = F.col(amount).cast(MONEY).alias("amount")
+        parts.append(result.select(F.lit(name).alias("report"), *owner, to_the_cent))
+    return union_by_name(parts)
 
 
 def _inputs(ledger: Ledger, *tables: str) -> list[DataFrame]:
-    """Open the tables, and say plainly what is wrong if a load left out what a report needs."""
-    frames = [ledger.table(table) for table in tables]
-    for table, frame in zip(tables, frames):
-        for name in _NEEDED_COLUMNS[table]:
-            column = f"{DELIVERED_NAMES[table]}.{name.upper()}"
-            if name not in frame.columns:
-                raise NotLoadedError(f"Column {column} is not declared. Add it and run the load.")
-            is_amount = isinstance(LEDGER_SCHEMAS[table][name].dataType, DecimalType)
-            if is_amount and not isinstance(frame.schema[name].dataType, DecimalType):
-                raise NotLoadedError(f"Column {column} is not NUMERIC. Retype it and run the load.")
-    return frames
+    """The tables, with all amounts at the finest scale that a manifest declared for any.
+
+    Spark would otherwise round to the coarsest where it combines them.
+    """
+    frames = [_with_needed_columns(ledger, table) for table in tables]
+    scale = max(f.dataType.scale for frame in frames for f in frame.schema if f.name in _AMOUNTS)
+    return [
+        frame.selectExpr(
+            *[f"{c}::decimal(38,{scale}) AS {c}" if c in _AMOUNTS else c for c in frame.columns]
+        )
+        for frame in frames
+    ]
+
+
+def _with_needed_columns(ledger: Ledger, table: str) -> DataFrame:
+    """Open a table, and say plainly what is wrong if a load left out what a report needs."""
+    frame = ledger.table(table)
+    for name in _NEEDED_COLUMNS[table]:
+        column = f"{DELIVERED_NAMES[table]}.{name.upper()}"
+        if name not in frame.columns:
+            raise NotLoadedError(f"Column {column} is not declared. Add it and run the load.")
+        if name in _AMOUNTS and not isinstance(frame.schema[name].dataType, DecimalType):
+            raise NotLoadedError(f"Column {column} is not NUMERIC. Retype it and run the load.")
+    return frame

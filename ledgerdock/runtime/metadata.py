@@ -1,6 +1,9 @@
-"""Metadata, one row per file or column, moving between Python and Spark. Data rows never do."""
+"""Metadata, one row per file or column, moving between Python and Spark. Data rows never do.
 
-from collections.abc import Iterable, Sequence
+Both directions check the number of rows, which is what makes it safe to broadcast these tables.
+"""
+
+from collections.abc import Iterable, Sequence, Sized
 from functools import cache
 
 import pyarrow as pa
@@ -15,32 +18,38 @@ MAX_METADATA_ROWS = 500_000
 
 
 def metadata_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
-    """A local table. Spark knows its size, and broadcasts it only while that is small."""
+    """A local table, which Spark can read without starting a Python worker."""
     schema = _parsed(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    _require_few(records, "files or columns")
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def attach_metadata(frame: DataFrame, rows: Sequence[Sequence], ddl: str) -> DataFrame:
     """Add metadata columns by key, the first column of ``ddl``. ``rows`` has each key once.
 
-    Where all keys have the same values, as with a single file, constants replace the join.
+    The frame is not shuffled, which would put a whole file into one task. Where all keys have the
+    same values, as with a single file, constants replace the join.
     """
     key, *fields = _parsed(ddl).fields
     if rows and all(row[1:] == rows[0][1:] for row in rows):
         constants = zip(fields, rows[0][1:], strict=True)
         return frame.withColumns({f.name: F.lit(value).cast(f.dataType) for f, value in constants})
-    return frame.join(metadata_table(frame.sparkSession, rows, ddl), key.name)
+    return frame.join(F.broadcast(metadata_table(frame.sparkSession, rows, ddl)), key.name)
 
 
 def collect_metadata(frame: DataFrame, what: str) -> list[Row]:
     """Fetch all rows of a metadata frame, or fail if there are too many to hold in memory."""
     rows = frame.take(MAX_METADATA_ROWS + 1)
+    _require_few(rows, what)
+    return rows
+
+
+def _require_few(rows: Sized, what: str) -> None:
     if len(rows) > MAX_METADATA_ROWS:
         raise ConfigurationError(
             f"More than {MAX_METADATA_ROWS:,} {what}. Split the work into several runs."
         )
-    return rows
 
 
 @cache

@@ -1,8 +1,6 @@
 """Folder operations through Hadoop, so that a path means the same here as it does to Spark."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -39,6 +37,9 @@ class Storage:
         statuses = self._fs.listStatus(self._existing(folder))
         return sorted(map(self._entry, statuses), key=lambda entry: entry.path)
 
+    def is_empty(self, folder: str) -> bool:
+        return not self._fs.listStatusIterator(self._existing(folder)).hasNext()
+
     def uri(self, path: str) -> str:
         """The percent-encoded form in which Spark's ``_metadata.file_path`` reports a path."""
         return self._path(path).toUri().toString()
@@ -63,23 +64,6 @@ class Storage:
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"Could not rename {source} to {target}")
 
-    def make_transient_folder(self, path: str) -> None:
-        """Create a new folder that goes away with this application."""
-        if self.exists(path):
-            raise FileExistsError(path)
-        self.make_folder(path)
-        self._fs.deleteOnExit(self._path(path))
-
-    @contextmanager
-    def temporary_folder(self, parent: str) -> Iterator[str]:
-        """A new folder, hidden from Spark's scans of its parent, that lasts for the block."""
-        path = f"{parent}/_staging-{uuid.uuid4().hex}"
-        self.make_folder(path)
-        try:
-            yield path
-        finally:
-            self._fs.delete(self._path(path), True)
-
     def _existing(self, path: str):
         location = self._path(path)
         if not self._fs.exists(location):
@@ -89,3 +73,28 @@ class Storage:
     @staticmethod
     def _entry(status) -> Entry:
         return Entry(status.getPath().toString(), status.isDirectory(), status.getLen())
+
+
+class TemporaryFolder(Storage):
+    """A new folder with a name of its own below ``parent``, hidden from Spark's scans of that.
+
+    It is removed on leaving a ``with`` block, or else when the application ends. Nothing else in
+    this package ever removes a file.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent}/_{label}-{uuid.uuid4().hex}"
+        self._made = self._path(self.path)
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._fs.delete(self._made, True)
+        self._fs.cancelDeleteOnExit(self._made)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_) -> None:
+        self.remove()

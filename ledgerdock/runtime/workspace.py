@@ -1,5 +1,6 @@
 """Working folders on storage that all executors share and that outlives any one of them."""
 
+import logging
 import tempfile
 import uuid
 
@@ -7,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerdock.errors import ConfigurationError
 from ledgerdock.runtime.session import on_one_machine
-from ledgerdock.runtime.storage import Storage
+from ledgerdock.runtime.storage import TemporaryFolder
+
+log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -28,14 +31,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, label: str) -> str:
     """An unused path for the output of a job that was given no destination. It is kept."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    log.info("Writing %s", path)
+    return path
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder for intermediate data, removed when the application ends."""
-    path = output_folder(spark, f"scratch-{label}")
-    Storage(spark, path).make_transient_folder(path)
-    return path
+    """An unused path for intermediate data, which is removed when the application ends."""
+    return f"{TemporaryFolder(spark, shared_folder(spark), 'scratch').path}/{label}"
 
 
 def store(frame: DataFrame, path: str) -> DataFrame:
@@ -50,7 +53,7 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     The rows go to shared storage, so they survive the loss of executors, and later joins are
     planned from their real size.
     """
-    return store(frame, f"{scratch_folder(frame.sparkSession, label)}/rows")
+    return store(frame, scratch_folder(frame.sparkSession, label))
 
 
 def materialize_counted(frame: DataFrame, label: str) -> tuple[DataFrame, int]:

@@ -49,7 +49,7 @@ class LandingArchive:
 
         Lines are range-partitioned, so a large file is written by many tasks, as a file in parts.
         """
-        folder = f"{scratch_folder(self.spark, 'restore')}/text"
+        folder = scratch_folder(self.spark, "unpacked")
         writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         (
             self.lines(files)
@@ -78,6 +78,7 @@ class UnpackedFiles:
 
     def deliver(self, files: Sequence[LandingFile], root: str) -> None:
         """Move files to ``root/<folder date>/<file name>``. Each appears whole at once."""
+        self.storage.make_folder(root)
         for file in files:
             parts = f"{self.folder}/file_id={file.file_id}"
             if not self.storage.exists(parts):

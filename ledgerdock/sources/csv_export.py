@@ -5,27 +5,33 @@ import io
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerdock.functions.conversion import canonical_text
-from ledgerdock.functions.csv_text import quoted
 from ledgerdock.functions.file_names import CSV_SUFFIX, MANIFEST_NAME
 from ledgerdock.functions.sql_text import column_named
 from ledgerdock.runtime.concurrency import run_concurrently
 from ledgerdock.runtime.storage import Storage
-from ledgerdock.sources.folders import PARTS_MARKER
+from ledgerdock.sources.folders import HEADED_PARTS_MARKER
 from ledgerdock.sources.manifest import MANIFEST_COLUMNS
 
-# This name sorts before Spark's "part-" files.
-_HEADER_PART = "header.txt"
+# The dialect of the deliveries. By default Spark would escape with a backslash and trim values.
+_WRITER_OPTIONS = {
+    "header": True,
+    "quoteAll": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "compression": "none",
+}
 
 
 def export_tables(tables: Mapping[str, DataFrame], folder: str) -> str:
     """Write the tables into a folder that does not hold them yet, and return the manifest's path.
 
-    Every task writes its own part of a file, so nothing is shuffled. The manifest comes last:
-    an export that broke off has none and cannot be loaded.
+    Every task writes its own part of a file, with a header, so nothing is shuffled and any CSV
+    reader can use the parts. The manifest comes last, so an export that broke off cannot be loaded.
     """
     spark = next(iter(tables.values())).sparkSession
     storage = Storage(spark, folder)
@@ -34,14 +40,14 @@ def export_tables(tables: Mapping[str, DataFrame], folder: str) -> str:
         for table, frame in tables.items()
         for field in frame.schema
     ]
+    if any("\n" in column for _, column, _ in declarations):
+        raise ValueError("A column name with a line break cannot be exported. Rename it first.")
 
     def export(table: str) -> None:
         frame, path = tables[table], f"{folder}/{table}{CSV_SUFFIX}"
         texts = [canonical_text(column_named(f.name), f.dataType) for f in frame.schema]
-        lines = frame.select(F.concat_ws(",", *map(quoted, texts)))
-        lines.write.text(path, compression="none", lineSep="\n")
-        storage.write_text(f"{path}/{_HEADER_PART}", _csv([frame.columns]))
-        storage.write_text(f"{path}/{PARTS_MARKER}", "")
+        frame.select(texts).toDF(*frame.columns).write.options(**_WRITER_OPTIONS).csv(path)
+        storage.write_text(f"{path}/{HEADED_PARTS_MARKER}", "")
 
     run_concurrently(spark, export, tables)
     manifest_path = f"{folder}/{MANIFEST_NAME}"

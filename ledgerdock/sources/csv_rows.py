@@ -24,6 +24,9 @@ class Blocking:
     whole_lines: int = 1 << 16
 
 
+DEFAULT_BLOCKING = Blocking()
+
+
 def number_lines(lines: DataFrame, name: str, longest: int, blocking: Blocking) -> DataFrame:
     """Number the rows of each file from 1. No file has more than ``longest`` rows."""
     counted = _with_marks_before(lines.withColumn("mark", F.col("line_pos")), longest, blocking)

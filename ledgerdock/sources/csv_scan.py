@@ -1,9 +1,11 @@
 """Reading many CSV files, each with its own header, in shared passes."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import cache, cached_property, reduce
-from typing import NamedTuple
+from contextlib import ExitStack
+from dataclasses import replace
+from enum import Enum, auto
+from functools import cache, reduce
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,52 +14,20 @@ from ledgerdock.functions import csv_text
 from ledgerdock.functions.conversion import MISSING_TOKENS, null_if_missing
 from ledgerdock.functions.csv_text import DATA_DIALECT, Dialect
 from ledgerdock.runtime.failures import SPARK_FAILURES, first_line, is_read_failure
-from ledgerdock.runtime.metadata import attach_metadata, collect_metadata, metadata_table
-from ledgerdock.runtime.workspace import materialize
-from ledgerdock.sources.csv_rows import Blocking, join_quoted_lines, number_lines
+from ledgerdock.runtime.metadata import attach_metadata, metadata_table
+from ledgerdock.runtime.storage import TemporaryFolder
+from ledgerdock.runtime.workspace import shared_folder, store
+from ledgerdock.sources.csv_file import CsvFile, describe_files, unmarked
+from ledgerdock.sources.csv_rows import DEFAULT_BLOCKING, Blocking, join_quoted_lines, number_lines
 from ledgerdock.sources.landing import LandingFile, LandingSource, of_files
 
 
-@dataclass(frozen=True)
-class CsvFile(LandingFile):
-    """A delivered file and what a first pass found out about it."""
+class Depth(Enum):
+    """What a scan must be able to deliver. It does no work for the rest."""
 
-    header: tuple[str, ...] | None = None
-    header_pos: int | None = None
-    first_pos: int | None = None
-    line_count: int = 0
-    record_count: int = 0
-    most_fields: int = 0
-    open_quote_pos: int | None = None
-    unpaired_toggle_pos: int | None = None
-
-    @cached_property
-    def places(self) -> dict[str, int]:
-        """Each header name with its place, from 0. Of a repeated name the first counts."""
-        places: dict[str, int] = {}
-        for place, name in enumerate(self.header or ()):
-            places.setdefault(name, place)
-        return places
-
-    @property
-    def defect(self) -> str | None:
-        """Why the file cannot be read as a whole, or None if it can."""
-        if self.read_error:
-            return self.read_error
-        if self.open_quote_pos is not None:
-            return "the file ends inside a quoted field"
-        if self.header is None:
-            return "the file has no header"
-        if self.most_fields > len(self.header):
-            return f"a record has {self.most_fields} fields, but the header has {len(self.header)}"
-        return None
-
-    @property
-    def readable(self) -> bool:
-        return self.defect is None
-
-    def has_columns(self, names: Iterable[str]) -> bool:
-        return self.places.keys() >= set(names)
+    HEADERS = auto()
+    READABLE_FILES = auto()
+    DAMAGED_FILES = auto()
 
 
 class FileColumn(NamedTuple):
@@ -74,7 +44,7 @@ class CsvScan:
     Opening makes one pass over the lines, without shuffling them, and finds every file's header,
     size and defects. Most files have one row per line and are read straight from the source from
     then on. Files with line breaks inside quotes have their rows put together once, in scratch
-    storage; ``headers_only`` leaves that out wherever the header does not depend on it.
+    storage. A ``with`` block frees that early, where no frame from the scan outlives it.
     """
 
     def __init__(
@@ -82,17 +52,24 @@ class CsvScan:
         source: LandingSource,
         files: Sequence[LandingFile],
         dialect: Dialect = DATA_DIALECT,
-        blocking: Blocking = Blocking(),
-        headers_only: bool = False,
+        depth: Depth = Depth.READABLE_FILES,
+        blocking: Blocking = DEFAULT_BLOCKING,
     ):
         self.spark = source.spark
         self.source = source
         self._dialect = dialect
         self._blocking = blocking
-        self._headers_only = headers_only
+        self._depth = depth
         self._joined: list[tuple[set[int], DataFrame]] = []
+        self._scratch = ExitStack()
         self.files = self._open_isolated([CsvFile(**vars(file)) for file in files])
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._scratch.close()
+
     @property
     def readable_files(self) -> list[CsvFile]:
         return [file for file in self.files if file.readable]
@@ -141,7 +118,7 @@ class CsvScan:
         files = list({column.file.file_id: column.file for column in columns}.values())
         return (
             self.records(files, numbered)
-            .join(self.column_table(columns), "file_id")
+            .join(F.broadcast(self.column_table(columns)), "file_id")
             .withColumn("field_text", F.expr("coalesce(get(fields, column_no - 1), '')"))
             .drop("fields", "line_text")
         )
@@ -191,44 +168,38 @@ class CsvScan:
         return self._open_isolated(files[:half]) + self._open_isolated(files[half:])
 
     def _open(self, files: list[CsvFile]) -> list[CsvFile]:
-        described = self._describe(files, self.source.lines(files))
+        described = describe_files(files, self.source.lines(files), self._dialect)
         broken_up = [file for file in described if self._needs_joining(file)]
         if not broken_up:
             return described
-        rows = materialize(self._join_rows(broken_up), "csv-rows")
-        rejoined = {file.file_id: file for file in self._describe(broken_up, rows)}
+        scratch = TemporaryFolder(self.spark, shared_folder(self.spark), "scratch")
+        rows = store(self._join_rows(broken_up), f"{self._scratch.enter_context(scratch)}/rows")
+        rejoined = {
+            file.file_id: replace(file, cut_off_pos=by_lines.cut_off_pos)
+            for by_lines, file in zip(broken_up, describe_files(broken_up, rows, self._dialect))
+        }
         self._joined.append((set(rejoined), rows))
         return [rejoined.get(file.file_id, file) for file in described]
 
     def _needs_joining(self, file: CsvFile) -> bool:
-        header_unsettled = file.header is None and file.header_pos is not None
-        return header_unsettled or (file.open_quote_pos is not None and not self._headers_only)
+        if file.header is None:
+            return file.header_pos is not None
+        if file.open_quote_pos is None or self._depth is Depth.HEADERS:
+            return False
+        return file.cut_off_pos is None or self._depth is Depth.DAMAGED_FILES
 
     def _join_rows(self, files: list[CsvFile]) -> DataFrame:
-        """The files' rows. A last row that never closes can be as long as the file, so only its
-        first line is kept, which is enough to tell that the file is cut off, and where.
-        """
+        """The files' rows. A cut-off row can be as long as the file, so only its first line stays."""
         lines = attach_metadata(
             self.source.lines(files),
-            [(file.file_id, file.first_pos, file.unpaired_toggle_pos) for file in files],
-            "file_id bigint, first_pos bigint, last_pos bigint",
+            [(file.file_id, file.first_pos, file.cut_off_pos) for file in files],
+            "file_id bigint, first_pos bigint, cut_off_pos bigint",
         )
-        lines = lines.filter("last_pos IS NULL OR line_pos <= last_pos").select(
-            "file_id", "line_pos", _unmarked("line_text", "line_pos").alias("line_text")
+        lines = lines.filter("cut_off_pos IS NULL OR line_pos <= cut_off_pos").select(
+            "file_id", "line_pos", unmarked("line_text", "line_pos").alias("line_text")
         )
         return join_quoted_lines(lines, self._dialect, _longest(files), self._blocking)
 
-    def _describe(self, files: list[CsvFile], rows: DataFrame) -> list[CsvFile]:
-        """Summarize each file, taking every row of ``rows`` for one row of CSV."""
-        per_row, per_file, header = _description(self._dialect)
-        summary = rows.withColumns(per_row).groupBy("file_id").agg(*per_file)
-        found = collect_metadata(summary.withColumn("header", header).drop("header_text"), "files")
-        by_id = {
-            row.file_id: row.asDict() | {"header": row.header and tuple(row.header)}
-            for row in found
-        }
-        return [replace(file, **by_id.get(file.file_id, {})) for file in files]
-
 
 def distinct_columns(files: Iterable[CsvFile]) -> list[FileColumn]:
     """Every header name of the files, at its first place."""
@@ -252,40 +223,3 @@ def _fields(dialect: Dialect) -> Column:
 @cache
 def _text(index: int, missing_tokens: tuple[str, ...]) -> Column:
     return null_if_missing(F.expr(f"get(fields, places[{index}])"), missing_tokens)
-
-
-@cache
-def _unmarked(text: str, position: str) -> Column:
-    """A line without the byte-order mark that it may have if it is the file's first."""
-    is_first = F.col(position) == F.col("first_pos")
-    return F.when(is_first, csv_text.without_byte_order_mark(F.col(text))).otherwise(F.col(text))
-
-
-@cache
-def _description(dialect: Dialect) -> tuple[dict[str, Column], list[Column], Column]:
-    """What is found per row, the aggregates per file, and the header that follows from those."""
-    text, position, outline = F.col("line_text"), F.col("line_pos"), F.col("outline")
-    bare = csv_text.without_byte_order_mark(text)
-    per_row = {
-        "outline": dialect.outline(bare),
-        "filled_pos": F.when(~csv_text.is_blank(text), position),
-        "toggle_pos": F.when(dialect.toggles_quotes(bare), position),
-    }
-    read_error = F.when(~F.every(F.is_valid_utf8(text)), "the file is not UTF-8").when(
-        F.bool_or(outline.contains("\n")), "a stray quote hides where the rows end"
-    )
-    per_file = {
-        "header_text": F.min_by(text, "filled_pos"),
-        "header_pos": F.min("filled_pos"),
-        "first_pos": F.min(position),
-        "line_count": F.count("*"),
-        "record_count": F.greatest(F.count("filled_pos") - 1, F.lit(0)),
-        "most_fields": F.max(csv_text.field_count(outline)),
-        "open_quote_pos": F.min(F.when(dialect.ends_in_quotes(outline), position)),
-        "unpaired_toggle_pos": F.when(F.count("toggle_pos") % 2 == 1, F.max("toggle_pos")),
-        "read_error": read_error,
-    }
-    first_row = _unmarked("header_text", "header_pos")
-    complete = ~F.equal_null("header_pos", "open_quote_pos") & ~csv_text.is_blank(first_row)
-    header = F.when(complete, dialect.fields(csv_text.without_carriage_return(first_row)))
-    return per_row, [value.alias(name) for name, value in per_file.items()], header

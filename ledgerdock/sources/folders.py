@@ -1,7 +1,9 @@
 """Deliveries as files in folders, on any file system that Spark can read.
 
 No single task can write a very large file, so a file may also be a folder of the same name that
-holds a ``_PARTS`` marker and numbered parts. Its text is the parts in name order.
+holds a marker and numbered parts. Its text is the parts in name order. The marker ``_PARTS`` says
+that they follow on from each other. ``_HEADED_PARTS`` says that each repeats the same header line,
+as Spark's CSV writer has it.
 """
 
 import hashlib
@@ -10,7 +12,6 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cache, cached_property
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from ledgerdock.runtime.storage import Entry, Storage
 from ledgerdock.sources.landing import LINES_DDL, LandingFile, listed_files, routed
 
 PARTS_MARKER = "_PARTS"
+HEADED_PARTS_MARKER = "_HEADED_PARTS"
 
 MIN_SPLIT_BYTES = 1 << 20
 MAX_SPLIT_BYTES = 128 << 20
@@ -41,6 +43,7 @@ class StoredFile:
     folder_date: date | None
     file_name: str
     parts: tuple[Entry, ...]
+    header_in_each_part: bool = False
 
     @property
     def size(self) -> int:
@@ -94,11 +97,10 @@ class LandingFolders:
         """One file."""
         storage = Storage(spark, path)
         entry = storage.entry(path)
-        parts = _parts(storage, entry)
-        if parts is None:
+        file = _as_file(storage, entry, _folder_date(entry.path.rpartition("/")[0]), entry.name)
+        if file is None:
             raise IsADirectoryError(f"{path} is a folder, not a file")
-        day = _folder_date(entry.path.rpartition("/")[0])
-        return cls(spark, storage, [StoredFile(entry.path, day, entry.name, parts)])
+        return cls(spark, storage, [file])
 
     @cached_property
     def listing(self) -> DataFrame:
@@ -117,23 +119,20 @@ class LandingFolders:
     def lines(self, files: Sequence[LandingFile]) -> DataFrame:
         """Read the files in byte ranges, one task per range."""
         parts = [
-            (part.path, file.file_id, offset)
+            (path, file.file_id, *placing)
             for file in files
-            if self.stored[file.file_id].can_be_opened
-            for part, offset in _with_offsets(self.stored[file.file_id].parts)
-            if part.size
+            for path, *placing in _placed_parts(self.stored[file.file_id])
         ]
         if not parts:
             return self._no_lines
-        escaped = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path, _, _ in parts]
-        text = self._reader.read.text(escaped, lineSep="\n")
+        escaped = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path, *_ in parts]
         located = attach_metadata(
-            text.select(*_line_columns()),
-            [(self._storage.uri(path), file_id, offset) for path, file_id, offset in parts],
-            "file_path string, file_id bigint, part_offset bigint",
+            self._reader.read.text(escaped, lineSep="\n").select(*_line_columns()),
+            [(self._storage.uri(path), *placing) for path, *placing in parts],
+            "file_path string, file_id bigint, part_offset bigint, lines_to_skip int",
         )
-        lines = located.selectExpr("file_id", "part_offset + pos_in_part", "value")
-        return self._no_lines.union(lines)
+        lines = located.filter("pos_in_part >= lines_to_skip")
+        return self._no_lines.union(lines.selectExpr("file_id", "part_offset + pos_in_part", "value"))
 
     @cached_property
     def _no_lines(self) -> DataFrame:
@@ -150,9 +149,15 @@ class LandingFolders:
         largest = max(file.size for file in self.stored.values())
         even_share = largest // self.spark.sparkContext.defaultParallelism
         split_bytes = min(max(even_share, MIN_SPLIT_BYTES), MAX_SPLIT_BYTES)
+        settings = self.spark.conf.getAll | {
+            "spark.sql.files.maxPartitionBytes": str(split_bytes),
+            "spark.sql.files.openCostInBytes": str(split_bytes),
+            "spark.sql.files.ignoreCorruptFiles": "false",
+            "spark.sql.files.ignoreMissingFiles": "false",
+        }
         session = self.spark.newSession()
-        session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
-        session.conf.set("spark.sql.files.openCostInBytes", split_bytes)
+        for key, value in settings.items() - session.conf.getAll.items():
+            session.conf.set(key, value)
         session.conf.unset("spark.sql.files.maxPartitionNum")
         return session
 
@@ -176,24 +181,30 @@ def _walk(
     storage: Storage, folder: str, day: date | None, nested: bool, prefix: str = ""
 ) -> Iterator[StoredFile]:
     for entry in storage.children(folder):
-        parts = _parts(storage, entry)
-        if parts is not None:
-            yield StoredFile(entry.path, day, prefix + entry.name, parts)
+        if file := _as_file(storage, entry, day, prefix + entry.name):
+            yield file
         elif nested:
             yield from _walk(storage, entry.path, day, nested, f"{prefix}{entry.name}/")
 
 
-def _parts(storage: Storage, entry: Entry) -> tuple[Entry, ...] | None:
-    """The pieces of a file, or None for an ordinary folder."""
+def _as_file(storage: Storage, entry: Entry, day: date | None, name: str) -> StoredFile | None:
+    """The file that an entry stands for, or None for an ordinary folder."""
     if not entry.is_folder:
-        return (entry,)
-    if not storage.exists(f"{entry.path}/{PARTS_MARKER}"):
+        return StoredFile(entry.path, day, name, (entry,))
+    headed = storage.exists(f"{entry.path}/{HEADED_PARTS_MARKER}")
+    if not headed and not storage.exists(f"{entry.path}/{PARTS_MARKER}"):
         return None
-    return tuple(part for part in storage.children(entry.path) if spark_can_open(part.name))
+    parts = tuple(part for part in storage.children(entry.path) if spark_can_open(part.name))
+    return StoredFile(entry.path, day, name, parts, headed)
 
 
-def _with_offsets(parts: Sequence[Entry]) -> Iterator[tuple[Entry, int]]:
-    return zip(parts, accumulate((part.size for part in parts), initial=0))
+def _placed_parts(file: StoredFile) -> Iterator[tuple[str, int, int]]:
+    """Each part to read: its path, the bytes before it, and how many of its lines to skip."""
+    offset = 0
+    for part in file.parts if file.can_be_opened else ():
+        if part.size:
+            yield part.path, offset, int(file.header_in_each_part and offset > 0)
+        offset += part.size
 
 
 @cache

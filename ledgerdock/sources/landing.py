@@ -32,6 +32,11 @@ class LandingFile:
     table_name: str | None
     read_error: str | None = None
 
+    @property
+    def label(self) -> str:
+        """How messages name the file."""
+        return f"{self.folder_date}/{self.file_name}" if self.folder_date else self.file_name
+
 
 class LandingSource(Protocol):
     """A set of delivered files."""

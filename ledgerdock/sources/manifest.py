@@ -19,7 +19,8 @@ from ledgerdock.functions.declared_types import (
     spark_type,
 )
 from ledgerdock.runtime.metadata import attach_metadata, collect_metadata, metadata_table
-from ledgerdock.sources.csv_scan import CsvFile, CsvScan
+from ledgerdock.sources.csv_file import CsvFile
+from ledgerdock.sources.csv_scan import CsvScan
 from ledgerdock.sources.folders import LandingFolders
 from ledgerdock.sources.landing import LandingFile, LandingSource, manifest_files
 

@@ -6,57 +6,52 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerdock.functions.sql_text import string_literal
+from ledgerdock.runtime.storage import Storage, TemporaryFolder
 from ledgerdock.sources.ledger import LEDGER_SCHEMAS
 
 UNDATED = "undated"
+REPLACED_FOLDER = "_replaced"
 
 _SCHEMA = LEDGER_SCHEMAS["ledger_transactions"]
 
 
 class MonthlyArchive:
-    """A catalog table at ``folder``, partitioned by ``month``: a first day, or ``undated``.
+    """A Parquet table at ``folder``, partitioned by ``month``: a first day, or ``undated``."""
 
-    A month is replaced by writing a new folder and pointing its partition there. Readers of the
-    table see the old month or the new one, never a mixture, and no file is erased.
-    """
-
-    def __init__(self, spark: SparkSession, table: str, folder: str):
+    def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._table = table
         self._folder = folder
+        self._storage = Storage(spark, folder)
 
     def create(self, transactions: DataFrame) -> None:
         """Write a new archive. Rebalancing gives a month few files, and a large one many tasks."""
         month = F.coalesce(F.trunc("post_date", "month").cast("string"), F.lit(UNDATED))
         by_month = transactions.to(_SCHEMA).withColumn("month", month).hint("rebalance", "month")
         by_month.write.parquet(self._folder, partitionBy="month")
-        self._spark.sql(
-            f"CREATE TABLE {self._table} ({_SCHEMA.toDDL()}, month string) USING parquet "
-            f"PARTITIONED BY (month) LOCATION {string_literal(self._folder)}"
-        )
-        self._spark.catalog.recoverPartitions(self._table)
 
     def months(self) -> list[date]:
         """The first days of the archived months, oldest first."""
-        partitions = self._spark.sql(f"SHOW PARTITIONS {self._table}").collect()
-        labels = (row.partition.removeprefix("month=") for row in partitions)
-        return sorted(date.fromisoformat(label) for label in labels if label != UNDATED)
+        labels = (entry.name.partition("month=")[2] for entry in self._storage.children(self._folder))
+        return [date.fromisoformat(label) for label in labels if label not in ("", UNDATED)]
 
     def replace_month(self, month: date, transactions: DataFrame) -> None:
-        """Make a month hold just those of the transactions that fall into it."""
+        """Make a month hold just those of the transactions that fall into it.
+
+        The new folder is complete before it takes the old one's place. The old one is kept, out of
+        readers' sight, so that a replacement can be undone.
+        """
         first_day, day = month.replace(day=1), F.col("post_date")
-        folder = f"{self._folder}/_replacements/{uuid.uuid4().hex}/month={first_day}"
-        in_month = (day >= first_day) & (day <= F.last_day(F.lit(first_day)))
-        transactions.filter(in_month).to(_SCHEMA).hint("rebalance").write.parquet(folder)
-        partition, location = f"PARTITION (month = '{first_day}')", string_literal(folder)
-        if first_day in self.months():
-            self._spark.sql(f"ALTER TABLE {self._table} {partition} SET LOCATION {location}")
-        else:
-            self._spark.sql(f"ALTER TABLE {self._table} ADD {partition} LOCATION {location}")
+        in_month = day.between(first_day, F.last_day(F.lit(first_day)))
+        current = f"{self._folder}/month={first_day}"
+        with TemporaryFolder(self._spark, self._folder, "staging") as staging:
+            transactions.filter(in_month).to(_SCHEMA).hint("rebalance").write.parquet(f"{staging}/new")
+            if self._storage.exists(current):
+                kept = f"{self._folder}/{REPLACED_FOLDER}/{first_day}-{uuid.uuid4().hex}"
+                self._storage.rename(current, kept)
+            self._storage.rename(f"{staging}/new", current)
 
     def read(self) -> DataFrame:
-        return self._spark.table(self._table)
+        return self._spark.read.schema(f"{_SCHEMA.toDDL()}, month string").parquet(self._folder)
 
     def read_month(self, month: date) -> DataFrame:
         return self.read().filter(F.col("month") == str(month.replace(day=1)))

@@ -97,8 +97,10 @@ class Warehouse:
 
     def count(self, table: str) -> int:
         """The stored rows. Parquet footers answer this, so no data is read."""
-        stored = self.read(table)
-        return stored.count() if stored.inputFiles() else 0
+        folder = self._properties(table).get(_FOLDER_PROPERTY)
+        if folder and self._storage.is_empty(folder):
+            return 0
+        return self.spark.table(self._qualified(table)).count()
 
     def tables(self) -> list[StoredTable]:
         listed = self.spark.sql(f"SHOW TABLES IN {identifier(self.database)}")

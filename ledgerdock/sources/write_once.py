@@ -1,11 +1,9 @@
 """A Parquet table whose partitions are each written once, for jobs that may be run again."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ledgerdock.runtime.storage import Storage
+from ledgerdock.runtime.storage import Storage, TemporaryFolder
 
 
 class WriteOnceTable:
@@ -45,9 +43,9 @@ class WriteOnceTable:
     def write(self, key: int, rows: DataFrame) -> None:
         """Store the rows as a partition, unless it exists already."""
         if not self.has(key):
-            hidden = f"{self.folder}/_staging-{uuid.uuid4().hex}"
-            rows.to(self.schema).write.parquet(hidden)
-            self.adopt(key, hidden)
+            with TemporaryFolder(self.spark, self.folder, "staging") as hidden:
+                rows.to(self.schema).write.parquet(f"{hidden}/rows")
+                self.adopt(key, f"{hidden}/rows")
 
     def adopt(self, key: int, staged: str) -> None:
         """Make a finished folder of Parquet files a partition, unless it exists already."""

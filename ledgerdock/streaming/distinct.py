@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerdock.operators.postings import TRANSACTION_COLUMNS
+from ledgerdock.operators.rows import ROW_KEY, keyed_by_row
 from ledgerdock.sources.ledger import LEDGER_SCHEMAS
 from ledgerdock.streaming.job import BATCH_ID, StreamJob
 
@@ -20,14 +22,13 @@ class DistinctTransactions(StreamJob):
         self._table = self.batch_table("transactions", LEDGER_SCHEMAS["ledger_transactions"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.distinct()
+        fresh = keyed_by_row(batch, TRANSACTION_COLUMNS).select(ROW_KEY).distinct()
         if self._table.keys():
             day = F.col("post_date")
             first_day, last_day = batch.agg(F.min(day), F.max(day)).first()
             stored = self.read().filter(day.between(first_day, last_day) | day.isNull())
-            same_row = [F.expr(f"fresh.{name} <=> stored.{name}") for name in stored.columns]
-            fresh = fresh.alias("fresh").join(stored.alias("stored"), same_row, "left_anti")
-        self._table.write(batch_id, fresh.sortWithinPartitions("post_date"))
+            fresh = fresh.join(keyed_by_row(stored, TRANSACTION_COLUMNS), ROW_KEY, "left_anti")
+        self._table.write(batch_id, fresh.select("row.*").sortWithinPartitions("post_date"))
 
     def read(self) -> DataFrame:
         return self._table.read().drop(BATCH_ID)

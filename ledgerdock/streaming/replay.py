@@ -41,10 +41,12 @@ def replay_table(job: StreamJob, table: DataFrame, batches: int = REPLAY_BATCHES
 def run_with_restart(start: Callable[[], StreamingQuery], arrivals: Sequence[Arrival]) -> None:
     """Process the arrivals one by one. Halfway, stop the job and resume it from its checkpoint."""
     half = (len(arrivals) + 1) // 2
-    for stretch in (arrivals[:half], arrivals[half:]):
+    for first, *later in filter(None, (arrivals[:half], arrivals[half:])):
+        first()
         query = start()
         try:
-            for arrive in stretch:
+            query.processAllAvailable()
+            for arrive in later:
                 arrive()
                 query.processAllAvailable()
         finally:

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from ledgerdock.functions import money
 from ledgerdock.functions.conversion import MISSING_TOKENS, canonical_text, convert, null_if_missing
 from ledgerdock.functions.money import MONEY
+from ledgerdock.runtime.metadata import metadata_table
 from tests.support import evaluate, settings_of
 
 SPELLINGS = {
@@ -97,3 +98,18 @@ def test_multiplying_by_a_count_keeps_fine_places(spark):
         lambda text: money.times(text.cast(fine), F.lit(3).cast("bigint"), fine),
     )
     assert products == {text: Decimal(text) * 3 for text in products}
+
+
+@pytest.mark.parametrize(
+    ("amounts", "expected"),
+    [
+        (["9" * 20, "0.000024999999999999"], "1" + "9" * 19 + "8"),
+        (["1", "-0.000025"], "2.0000"),
+        (["-1", "0.000025000000000001"], "-1.9999"),
+    ],
+)
+def test_a_total_is_rounded_once_even_beyond_its_type(spark, amounts, expected):
+    fine = T.DecimalType(38, 18)
+    table = metadata_table(spark, zip(map(Decimal, amounts)), "amount decimal(38,18)")
+    doubled = money.rounded_total(F.col("amount"), F.lit(2), fine, places=4)
+    assert table.agg(doubled).first()[0] == Decimal(expected)

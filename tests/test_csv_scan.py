@@ -41,6 +41,7 @@ UNREADABLE = {
     "cut off": ('A,B\n"a\nb",1\n2,"x\ny\nz\n', "ends inside"),
     "cut off header": ('"A\n', "ends inside"),
     "ambiguous quotes": ('A,B,C\n"a\nb"\n5",x\n7",y\n', "stray quote"),
+    "unpaired quote": ('A,B\n"a\nb"\n5",x\nmore,rows\n', "ends inside"),
 }
 
 

@@ -28,6 +28,8 @@ def test_all_tables_survive_an_export(spark, warehouse, awkward_dir, tmp_path):
     tables = Ledger.in_folder(spark, awkward_dir).as_delivered()
     moments = [(None,), (datetime(2024, 3, 10, 2, 30, 0, 5),)]
     tables["ONE COLUMN"] = metadata_table(spark, moments, '`seen, "at"` timestamp_ntz')
+    tables["CUSTOM_FIELDS"] = tables["CUSTOM_FIELDS"].repartition(3)
+    tables["EMPTY"] = tables["LOANS"].limit(0)
     refresh(warehouse, export_tables(tables, str(tmp_path)), str(tmp_path))
     for name, table in tables.items():
         expected = [[None if v in MISSING_TOKENS else v for v in row] for row in table.collect()]
@@ -35,20 +37,22 @@ def test_all_tables_survive_an_export(spark, warehouse, awkward_dir, tmp_path):
         assert bag(warehouse.read(name)) == bag(expected)
 
 
-def test_replacing_a_month_touches_no_other(spark, warehouse, tmp_path):
+def test_replacing_a_month_touches_no_other_and_erases_nothing(spark, tmp_path):
     def transactions(*rows):
         return ledger_of(spark, ledger_transactions=rows).transactions
 
-    archive = MonthlyArchive(spark, f"{warehouse.database}.months", str(tmp_path / "archive"))
+    archive = MonthlyArchive(spark, str(tmp_path / "archive"))
     archive.create(transactions(("a", 1, "2024-01-31"), ("b", 2, "2024-02-01"), ("c", 3, None)))
-    files = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
+    files = set(tmp_path.rglob("*.parquet"))
     source = transactions(("x", 4, "2024-01-01"), ("d", 5, "2024-02-29"), ("e", 6, "2024-03-01"))
     assert archive.read().count() == 3
     archive.replace_month(date(2024, 2, 15), source)
     archive.replace_month(date(2024, 3, 1), source)
     assert bag(archive.read().select("account_guid")) == bag("acde")
     assert bag(archive.read_month(date(2024, 2, 1)).select("account_guid")) == bag("d")
-    assert all(path.read_bytes() == content for path, content in files.items())
+    (moved,) = files - set(tmp_path.rglob("*.parquet"))
+    assert moved.parent.name == "month=2024-02-01"
+    assert [path.name for path in tmp_path.glob("archive/_replaced/*/*.parquet")] == [moved.name]
 
 
 def test_reports_give_the_same_answers_from_a_database(spark, database, awkward_dir):

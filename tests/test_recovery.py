@@ -7,7 +7,6 @@ import pytest
 
 from ledgerdock.loading.backfill import Backfill
 from ledgerdock.loading.quarantine import load_with_quarantine
-from ledgerdock.sources.csv_scan import CsvScan
 from ledgerdock.sources.folders import LandingFolders
 from ledgerdock.sources.ledger import DELIVERED_SCHEMAS
 from ledgerdock.sources.write_once import WriteOnceTable
@@ -54,8 +53,8 @@ def test_a_partition_is_complete_or_absent_and_is_never_written_twice(spark, tmp
 def test_quarantine_keeps_the_raw_text_of_every_bad_record(spark, tmp_path):
     text = TRANSACTIONS + 'a,1\n"b\nb",x,y\nc,1,y\nd,1,,\ne,"2\n\nf,3\n'
     source = LandingFolders.folder(spark, write_files(tmp_path / "in", {"T.csv": text}))
-    scan = CsvScan(source, source.files)
-    load = load_with_quarantine(scan, DELIVERED_SCHEMAS["TRANSACTIONS"], str(tmp_path / "out"))
+    schema = DELIVERED_SCHEMAS["TRANSACTIONS"]
+    load = load_with_quarantine(source, source.files, schema, str(tmp_path / "out"))
     assert bag(load.stored.drop("file_id")) == bag([(1, "a", 1, None)])
     kept = load.quarantine.orderBy("line_pos").select("record_no", "reason", "raw_text")
     assert kept.collect() == [

@@ -13,6 +13,7 @@ from ledgerdock.plans import reporting
 from ledgerdock.plans.sql import plain_sql
 from ledgerdock.reports import standard, text
 from ledgerdock.reports.custom import ReportBook
+from ledgerdock.runtime.metadata import metadata_table
 from ledgerdock.sources.ledger import DELIVERED_SCHEMAS, Ledger
 from tests.support import bag, duck, ledger_of, manifest_text, write_files, write_tables
 
@@ -179,3 +180,14 @@ def test_the_example_reports_cover_their_tables(spark, awkward_dir):
         summed("members_by_birth_decade", "member_count"),
         summed("custom_field_usage", "entry_count"),
     )
+
+
+def test_amounts_declared_at_different_scales_are_not_rounded_early(spark):
+    fine = metadata_table(
+        spark,
+        [("a", Decimal("0.004")), ("b", Decimal("0.004"))],
+        "account_guid string, starting_debt decimal(38,18)",
+    )
+    books = ledger_of(spark, checking=[("c", 1)])
+    mixed = Ledger(lambda table: fine if table == "loans" else books.table(table))
+    assert standard.total_assets(mixed).first().total_assets == Decimal("0.992")

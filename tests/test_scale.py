@@ -5,14 +5,20 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerdock.errors import ConfigurationError
+from ledgerdock.loading.conform import conformed_records
 from ledgerdock.operators import balances
 from ledgerdock.operators.skew import lookup, repeat_rows
 from ledgerdock.plans import accounts, quality, reporting
 from ledgerdock.plans.registry import all_jobs
+from ledgerdock.reports.standard import combined_report
 from ledgerdock.runtime import metadata, workspace
-from tests.support import bag, settings_of
+from ledgerdock.sources.csv_scan import CsvScan
+from ledgerdock.sources.folders import LandingFolders
+from ledgerdock.sources.ledger import Ledger
+from tests.support import bag, settings_of, write_files
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -92,3 +98,23 @@ def test_too_much_metadata_fails_and_is_never_cut_short(spark, monkeypatch):
     assert len(metadata.collect_metadata(spark.range(5), "files")) == 5
     with pytest.raises(ConfigurationError, match="More than 5 files"):
         metadata.collect_metadata(spark.range(6), "files")
+
+
+def test_the_three_reports_share_one_scan_of_transactions(spark, small_dir, capsys):
+    with settings_of(spark, NO_BROADCAST):
+        report = combined_report(Ledger.in_folder(spark, small_dir))
+        report.collect()
+    final_plan, _, details = plan_of(report, capsys).partition("== Initial Plan ==")
+    scans = re.findall(r"Scan parquet +\((\d+)\)", final_plan)
+    outputs = [re.search(rf"^\({scan}\) Scan.*\n(.*)", details, re.MULTILINE)[1] for scan in scans]
+    assert sum("transaction_amount" in output for output in outputs) == 1
+
+
+def test_records_of_one_line_reach_their_typed_columns_without_a_shuffle(spark, tmp_path, capsys):
+    files = {"A.csv": "X,Y\n1,2\n", "B.csv": '\nY,X\n"3",4\n'}
+    with settings_of(spark, NO_BROADCAST):
+        source = LandingFolders.folder(spark, write_files(tmp_path, files))
+        scan = CsvScan(source, source.files)
+        records = conformed_records(scan, scan.files, StructType.fromDDL("X decimal(3,1)"))
+        assert "hashpartitioning" not in plan_of(records, capsys)
+        assert bag(records.select("value_0")) == bag([(1,), (4,)])
