@@ -93,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     report.set_defaults(command=_report)
     report.add_argument("database")
     report.add_argument("output", help="new folder for the reports")
-    report.add_argument("--sql-folder", type=Path, help="local folder of further <name>.sql reports")
+    report.add_argument("--sql-folder", type=Path, help="local folder of <name>.sql reports")
 
     publish = commands.add_parser("publish", help="copy the loaded tables to a JDBC database")
     publish.set_defaults(command=_publish)

@@ -61,7 +61,8 @@ class Backfill:
     ) -> Iterator[FileOutcome]:
         """Store unfinished files one after another, yielding each. The journal is not written."""
         offered = data_files(source) if files is None else files
-        scan = CsvScan(source, self._unfinished([f for f in offered if f.table_name in self._tables]))
+        pending = self._unfinished([file for file in offered if file.table_name in self._tables])
+        scan = CsvScan(source, pending)
         outcomes = check_headers(scan, lambda f: self._tables[f.table_name].schema, self._rules)
         absent = []
         for outcome in outcomes:
@@ -78,7 +79,7 @@ class Backfill:
 
     def _record(self, outcomes: list[FileOutcome]) -> list[FileOutcome]:
         """Verify the stored files, then enter all outcomes in the journal."""
-        ids = reduce(DataFrame.union, [self.read(table).select("file_id") for table in self._tables])
+        ids = reduce(DataFrame.union, [self.read(name).select("file_id") for name in self._tables])
         stored = of_files(ids, [outcome.file for outcome in outcomes])
         counts = dict(collect_metadata(stored.groupBy("file_id").count(), "files"))
         finished = [_verified(o, counts.get(o.file.file_id, 0)) for o in outcomes]

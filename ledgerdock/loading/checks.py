@@ -47,7 +47,7 @@ def check_values(
         typed_cells(scan, outcomes, rules)
         .selectExpr("file_id", f"explode(if(valid, NULL, array({fault}))) AS fault")
         .groupBy("file_id")
-        .agg(F.count_distinct("fault.line_pos").alias("rows_invalid"), F.min("fault").alias("first"))
+        .agg(F.expr("count(DISTINCT fault.line_pos) rows_invalid"), F.min("fault").alias("first"))
     )
     invalid = {row.file_id: row for row in collect_metadata(per_file, "files")}
     return [_with_values(o, invalid.get(o.file.file_id)) if o.accepted else o for o in outcomes]

@@ -98,7 +98,8 @@ def _reason(schema: StructType, reasons: Mapping[str, str]) -> Column:
     reason = F.when(F.col("line_pos") == F.col("cut_off_pos"), CUT_OFF)
     reason = reason.when(F.size("fields") > F.col("header_width"), TOO_MANY_FIELDS)
     for index, name in enumerate(schema.names):
-        reason = reason.when(F.expr(is_invalid(index)), reasons.get(name, f"invalid_{name.lower()}"))
+        fault = reasons.get(name, f"invalid_{name.lower()}")
+        reason = reason.when(F.expr(is_invalid(index)), fault)
     return reason
 
 

@@ -22,7 +22,7 @@ _FILE_PARTITION, _VALID_PARTITION = "ledgerdock_file", "ledgerdock_valid"
 
 @dataclass(frozen=True)
 class StagedFile:
-    """A file's outcome so far and, if it is accepted and has records, the folder that holds them."""
+    """A file's outcome so far and, if it is accepted and has records, the folder with them."""
 
     outcome: FileOutcome
     folder: str | None = None

@@ -121,10 +121,11 @@ def _best_assignment(scores: DataFrame) -> DataFrame:
     pairs = scores.filter(F.col("score") >= MIN_SCORE).repartition("file_id")
     pairs = best(pairs, ["suggested_table", "column_name"], F.desc("score"), "suggested_column")
     pairs = best(pairs, _TARGET, F.desc("score"), "column_name")
-    fit = F.sum("score").over(Window.partitionBy("file_id", "suggested_table")) / F.col("file_width")
+    table_score = F.sum("score").over(Window.partitionBy("file_id", "suggested_table"))
+    pairs = pairs.withColumn("fit", F.round(table_score / F.col("file_width"), 6))
     name_gap = F.levenshtein(F.lower("table_name"), F.lower("suggested_table"))
     return (
-        best(pairs.withColumn("fit", F.round(fit, 6)), [], F.desc("fit"), name_gap, "suggested_table")
+        best(pairs, [], F.desc("fit"), name_gap, "suggested_table")
         .filter(F.col("missing").isNotNull() | (F.col("fit") >= MIN_SCORE))
         .select(*_COLUMN, *_TARGET, "score")
     )

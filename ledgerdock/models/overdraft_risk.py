@@ -50,7 +50,8 @@ def assess_overdraft_risk(
         risk = _fitted_risk(examples.filter(is_past))
     else:
         risk = F.lit((past_overdrawn + 1) / (past_overdrawn + past_sound + 2))
-    scores = examples.filter(~is_past).select("account_guid", "balance", outcome, risk.alias("risk"))
+    current = examples.filter(~is_past)
+    scores = current.select("account_guid", "balance", outcome, risk.alias("risk"))
     auc = None
     if later_overdrawn and later_sound:
         labelled = scores.withColumn("label", outcome.cast("double"))

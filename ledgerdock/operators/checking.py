@@ -34,7 +34,8 @@ def daily_balances(checking: DataFrame, transactions: DataFrame) -> DataFrame:
     return (
         activity(transactions, "post_date")
         .join(starting_balances(checking), "account_guid")
-        .select("account_guid", "post_date", "posting_count", "net_amount", balance.alias("balance"))
+        .withColumn("balance", balance)
+        .select("account_guid", "post_date", "posting_count", "net_amount", "balance")
     )
 
 

@@ -45,11 +45,9 @@ def monthly_account_sketches(transactions: DataFrame) -> DataFrame:
 
 def active_accounts(sketches: DataFrame) -> DataFrame:
     """Active accounts by month, by year and overall, from monthly sketches alone."""
-    periods = F.create_map(
-        *(F.lit("month"), F.format_string("%04d-%02d", F.year("post_month"), F.month("post_month"))),
-        *(F.lit("year"), F.format_string("%04d", F.year("post_month"))),
-        *(F.lit("all"), F.lit("all")),
-    )
+    year = F.format_string("%04d", F.year("post_month"))
+    month = F.format_string("%s-%02d", year, F.month("post_month"))
+    periods = F.map_from_arrays(F.lit(["month", "year", "all"]), F.array(month, year, F.lit("all")))
     return (
         sketches.select("*", F.explode(periods).alias("grain", "period_label"))
         .groupBy("grain", "period_label")
@@ -145,8 +143,8 @@ def key_overlap(columns: Mapping[str, DataFrame]) -> DataFrame:
     )
     spark = masks.sparkSession
     pairs = ", ".join(
-        f"struct({string_literal(first)}, {string_literal(second)}, {bits[first]}L, {bits[second]}L)"
-        for first, second in permutations(columns, 2)
+        f"struct({string_literal(one)}, {string_literal(other)}, {bits[one]}L, {bits[other]}L)"
+        for one, other in permutations(columns, 2)
     )
     in_first = F.sum(F.expr("if(mask & from_bit > 0, count, 0)"))
     in_both = F.sum(F.expr("if(mask & from_bit > 0 AND mask & to_bit > 0, count, 0)"))

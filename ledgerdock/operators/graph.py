@@ -133,7 +133,8 @@ def _advance(edges: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFram
         .groupBy(F.expr("if(src_origin IS NULL, src, dst)").alias("node"))
         .agg(F.min(F.coalesce("src_origin", "dst_origin")).alias("origin"))
     )
-    return following, marked.filter("src_origin IS NULL AND dst_origin IS NULL").select("src", "dst")
+    untouched = marked.filter("src_origin IS NULL AND dst_origin IS NULL")
+    return following, untouched.select("src", "dst")
 
 
 def _at_distance(frontier: DataFrame, distance: int) -> DataFrame:

@@ -31,14 +31,8 @@ _AS_EDITED: list[_Gaps] = [
 def similar_members(members: DataFrame) -> DataFrame:
     """Every pair of GUIDs born on one day whose lower-cased names are at most two edits apart."""
     name = F.concat_ws(" ", F.trim(F.lower("first_name")), F.trim(F.lower("last_name")))
-    people = (
-        members.dropna()
-        .select("member_guid", "dob", name.alias("name"))
-        .distinct()
-    )
-    shared_days = (
-        people.groupBy("dob").count().filter("count > 1").select("dob")
-    )
+    people = members.dropna().select("member_guid", "dob", name.alias("name")).distinct()
+    shared_days = people.groupBy("dob").count().filter("count > 1")
     names = people.join(shared_days, "dob", "left_semi").select("dob", "name").distinct()
     others = people.toDF("other_guid", "dob", "other_name")
     return (
@@ -78,7 +72,7 @@ def _near_names(names: DataFrame) -> DataFrame:
 def _remainders(names: DataFrame, gaps: list[_Gaps]) -> DataFrame:
     """``name_id`` and, for each way to take two segments out, a hash of the rest."""
     ways = ", ".join(f"struct{way}" for way in gaps)
-    cut = names.selectExpr("*", f"inline(array({ways})) AS (early, late, early_growth, late_growth)")
+    cut = names.selectExpr("*", f"inline(array({ways})) (early, late, early_growth, late_growth)")
     early, late, shift = F.col("early"), F.col("late"), F.col("early_growth")
     growth = shift + F.col("late_growth")
     length = F.length("name") - growth

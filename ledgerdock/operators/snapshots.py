@@ -135,7 +135,8 @@ def _with_neighbours(rows: DataFrame, folders: Iterable[date]) -> DataFrame:
     """Add the ``previous_folder`` and ``next_folder`` of each row's folder, null at the ends."""
     days = sorted(set(folders))
     neighbours = list(zip(days, [None, *days], [*days[1:], None]))
-    return attach_metadata(rows, neighbours, "folder_date date, previous_folder date, next_folder date")
+    ddl = "folder_date date, previous_folder date, next_folder date"
+    return attach_metadata(rows, neighbours, ddl)
 
 
 def _on_both_sides(rows: DataFrame, folders: Iterable[date]) -> DataFrame:

@@ -40,21 +40,22 @@ def fill_missing_columns(spark: SparkSession, data_dir: str, table: str = "MEMBE
 
 
 def merge_members(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Upsert the delivered members into a new version of the table, leaving the old one as it is."""
+    """Upsert the delivered members into a new version of the table. The old one is untouched."""
     delivered = DeliveredTables(LandingArchive(spark, data_dir), "MEMBERS").rows("MEMBERS")
     merged = merges.merge_members(Ledger.in_folder(spark, data_dir).members, delivered)
     return store(merged, path or output_folder(spark, "members"))
 
 
-def merge_new_transactions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def merge_new_transactions(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """Write the transactions with the delivered rows that they lack, and return what was added."""
     stored = Ledger.in_folder(spark, data_dir).transactions
     delivered = DeliveredTables(LandingArchive(spark, data_dir), "TRANSACTIONS")
     lacking = merges.new_transactions(stored, delivered.rows("TRANSACTIONS"))
     additions = materialize(lacking, "additions")
-    merged = store(
-        merges.with_new_transactions(stored, additions), path or output_folder(spark, "transactions")
-    )
+    destination = path or output_folder(spark, "transactions")
+    merged = store(merges.with_new_transactions(stored, additions), destination)
     before, after, (added,) = run_together(
         spark, stored.count, merged.count, additions.agg(total("added_copies")).first
     )
@@ -114,7 +115,8 @@ def late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each transaction delivery is current, late or sent again."""
     archive = LandingArchive(spark, data_dir)
     delivered = DeliveredTables(archive, "TRANSACTIONS").rows("TRANSACTIONS")
-    return snapshots.posting_timeliness(delivered, folder_dates(data_files(archive, "TRANSACTIONS")))
+    folders = folder_dates(data_files(archive, "TRANSACTIONS"))
+    return snapshots.posting_timeliness(delivered, folders)
 
 
 def rollforward_breaks(spark: SparkSession, data_dir: str) -> DataFrame:

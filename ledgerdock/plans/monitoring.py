@@ -39,7 +39,9 @@ def overdraft_exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     return households.overdraft_exposure_hops(ledger.accounts, ledger.checking, ledger.transactions)
 
 
-def approx_active_accounts(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def approx_active_accounts(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """Store a sketch per month, and from those estimate active accounts for longer periods too."""
     sketches = estimates.monthly_account_sketches(Ledger.in_folder(spark, data_dir).transactions)
     return estimates.active_accounts(store(sketches, path or output_folder(spark, "sketches")))

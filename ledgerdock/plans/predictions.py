@@ -23,7 +23,8 @@ def overdraft_risk_model(
 ) -> DataFrame:
     """Each sound checking account's risk of going overdrawn, beside what then happened."""
     ledger = Ledger.in_folder(spark, data_dir)
-    risk = assess_overdraft_risk(ledger.checking, ledger.transactions, cutoff, (until - cutoff).days)
+    period_days = (until - cutoff).days
+    risk = assess_overdraft_risk(ledger.checking, ledger.transactions, cutoff, period_days)
     _report_quality(spark, "overdraft-risk", cutoff, auc=risk.held_out_auc)
     return risk.scores
 
@@ -41,7 +42,10 @@ def loan_payoff_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_debit_forecast(
-    spark: SparkSession, data_dir: str, cutoff: date = LAST_FOUR_WEEKS_CUTOFF, until: date = YEAR_END
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = LAST_FOUR_WEEKS_CUTOFF,
+    until: date = YEAR_END,
 ) -> DataFrame:
     """The daily number of debits after a cut-off, as forecast and as it came."""
     transactions = Ledger.in_folder(spark, data_dir).transactions

@@ -13,7 +13,8 @@ WITH missing_tokens AS (
     FROM landing_files
 ), lines AS (
     SELECT file_id, line_pos,
-        if(row_number() OVER file = 1, regexp_replace(line_text, '^\x{FEFF}', ''), line_text) AS text,
+        if(row_number() OVER file = 1, regexp_replace(line_text, '^\x{FEFF}', ''), line_text)
+            AS text,
         sum(length(line_text) - length(replace(line_text, '"', ''))) OVER file % 2 = 0 AS closes
     FROM landing_lines
     WINDOW file AS (PARTITION BY file_id ORDER BY line_pos)
@@ -21,14 +22,15 @@ WITH missing_tokens AS (
     SELECT file_id, min(line_pos) AS line_pos, bool_or(closes) AS complete,
         regexp_replace(string_agg(text, chr(10) ORDER BY line_pos), '\r$', '') AS row_text
     FROM (
-        SELECT *, sum(closes::INT) OVER (PARTITION BY file_id ORDER BY line_pos) - closes::INT AS row_no
+        SELECT *,
+            sum(closes::INT) OVER (PARTITION BY file_id ORDER BY line_pos) - closes::INT AS row_no
         FROM lines
     )
     GROUP BY file_id, row_no
 ), csv_rows AS (
     SELECT file_id, complete,
         row_number() OVER (PARTITION BY file_id ORDER BY line_pos) - 1 AS record_no,
-        [if(field LIKE '"%', replace(field[2:-2], '""', '"'), field) FOR field IN regexp_extract_all(
+        [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f) FOR f IN regexp_extract_all(
             row_text || ',', if(role = 'manifest', ' *', '') || '("(?:[^"]|"")*"|[^,]*),', 1
         )] AS fields
     FROM row_texts JOIN files USING (file_id)
@@ -99,7 +101,8 @@ WITH missing_tokens AS (
     SELECT folder_date FROM manifests ANTI JOIN problems USING (folder_date)
 ), declared AS (
     SELECT folder_date, table_name, column_name, column_type,
-        (row_number() OVER (PARTITION BY folder_date, table_name ORDER BY record_no))::INT AS column_no
+        (row_number() OVER (PARTITION BY folder_date, table_name ORDER BY record_no))::INT
+            AS column_no
     FROM entries JOIN usable_folders USING (folder_date)
     WHERE table_name IS NOT NULL
 ), declared_tables AS (
@@ -110,7 +113,8 @@ WITH missing_tokens AS (
     VALUES
         ('MEMBERS', ['MEMBER_GUID', 'FIRST_NAME', 'LAST_NAME', 'DOB'],
             ['string', 'string', 'string', 'date']),
-        ('ACCOUNTS', ['ACCOUNT_GUID', 'MEMBER_GUID', 'CREATION_DATE'], ['string', 'string', 'date']),
+        ('ACCOUNTS', ['ACCOUNT_GUID', 'MEMBER_GUID', 'CREATION_DATE'],
+            ['string', 'string', 'date']),
         ('CHECKING', ['ACCOUNT_GUID', 'STARTING_BALANCE'], ['string', 'decimal(38,2)']),
         ('LOANS', ['ACCOUNT_GUID', 'STARTING_DEBT'], ['string', 'decimal(38,2)']),
         ('TRANSACTIONS', ['ACCOUNT_GUID', 'TRANSACTION_AMOUNT', 'POST_DATE'],
@@ -122,7 +126,8 @@ WITH missing_tokens AS (
     SELECT *, [name FOR name IN expected IF NOT list_contains(header, name)] AS missing,
         [name FOR name IN names IF NOT list_contains(expected, name)] AS extra
     FROM (
-        SELECT 'manifest' AS basis, * FROM data_files JOIN declared_tables USING (folder_date, table_name)
+        SELECT 'manifest' AS basis, *
+        FROM data_files JOIN declared_tables USING (folder_date, table_name)
         UNION ALL BY NAME
         SELECT 'ledger' AS basis, * FROM data_files JOIN ledger_tables USING (table_name)
     )
@@ -131,21 +136,27 @@ WITH missing_tokens AS (
         trim(present, ' ') AS word,
         try_cast(regexp_extract(column_type, '(\d+),(\d+)', 1) AS INT) AS digits,
         try_cast(regexp_extract(column_type, '(\d+),(\d+)', 2) AS INT) AS scale,
-        CASE WHEN digits IS NOT NULL AND regexp_full_match(word, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
-            THEN regexp_extract(word, '(-?)\+?(\d*)\.?(\d*)[eE]?(.*)', ['sign', 'whole', 'part', 'power'])
+        CASE WHEN regexp_full_match(word, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN
+            regexp_extract(
+                word, '(-?)\+?(\d*)\.?(\d*)[eE]?(.*)', ['sign', 'whole', 'part', 'power']
+            )
         END AS number
-    FROM (SELECT basis, file_id, unnest(expected) AS column_name, unnest(types) AS column_type FROM expectations)
+    FROM (
+        SELECT basis, file_id, unnest(expected) AS column_name, unnest(types) AS column_type
+        FROM expectations
+    )
     JOIN cells USING (file_id, column_name)
 ), scaled_cells AS (
     -- A number's digits up to its last kept place, plus one if the next digit is 5 or more.
     SELECT *,
-        least(greatest(length(number.whole) + coalesce(try_cast(number.power AS DOUBLE), 0) + scale, -1), 999)::INT
-            AS kept,
+        length(number.whole) + coalesce(try_cast(number.power AS DOUBLE), 0) AS before_point,
+        least(greatest(before_point + scale, -1), 999)::INT AS kept,
         rpad('00' || number.whole || number.part, kept + 3, '0') AS padded,
         (try_cast(padded[:-2] AS HUGEINT) + (padded[-1] >= '5')::INT)::VARCHAR AS units,
         CASE WHEN column_type NOT IN ('date', 'timestamp_ntz') THEN NULL
-            WHEN regexp_full_match(word, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?')
-                THEN try_cast(word AS TIMESTAMP)
+            WHEN regexp_full_match(
+                word, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?'
+            ) THEN try_cast(word AS TIMESTAMP)
             WHEN regexp_full_match(word, '\d\d?/\d\d?/\d{4}') THEN try_strptime(word, '%m/%d/%Y')
             WHEN regexp_full_match(word, '\d{8}') THEN try_strptime(word, '%Y%m%d')
         END AS moment
@@ -174,8 +185,9 @@ WITH missing_tokens AS (
         max(typed_value) FILTER (column_name = 'MEMBER_GUID') AS member_guid,
         max(typed_value) FILTER (column_name = 'FIRST_NAME') AS first_name,
         max(typed_value) FILTER (column_name = 'LAST_NAME') AS last_name,
-        try_cast(max(typed_value) FILTER (column_name IN ('DOB', 'CREATION_DATE', 'POST_DATE')) AS DATE)
-            AS day,
+        try_cast(max(typed_value) FILTER (
+            column_name IN ('DOB', 'CREATION_DATE', 'POST_DATE')
+        ) AS DATE) AS day,
         try_cast(max(typed_value) FILTER (
             column_name IN ('STARTING_BALANCE', 'STARTING_DEBT', 'TRANSACTION_AMOUNT')
         ) AS DECIMAL(38, 2)) AS amount

@@ -6,10 +6,11 @@ WITH pairs AS (
     WINDOW deliveries AS (PARTITION BY table_name ORDER BY folder_date, file_name)
 )
 SELECT file_id, table_name, previous_file_id,
-    coalesce(array_to_string([n FOR n IN names IF NOT list_contains(previous, n)], ','), '') AS added,
+    coalesce(array_to_string([n FOR n IN names IF NOT list_contains(previous, n)], ','), '')
+        AS added,
     coalesce(array_to_string([n FOR n IN previous IF NOT list_contains(names, n)], ','), '')
         AS removed,
-    [n FOR n IN names IF list_contains(previous, n)] <> [n FOR n IN previous IF list_contains(names, n)]
-        AS reordered
+    [n FOR n IN names IF list_contains(previous, n)]
+        <> [n FOR n IN previous IF list_contains(names, n)] AS reordered
 FROM pairs
 WHERE previous_file_id IS NOT NULL

@@ -9,7 +9,8 @@ WITH stored AS (
 SELECT if(table_name = 'LOANS', 'overpaid', 'overdrawn') AS report,
     member_guid, first_name, last_name, account_guid, opening + coalesce(sum(moved), 0) AS amount
 FROM products
-JOIN (SELECT account_guid, member_guid FROM stored WHERE table_name = 'ACCOUNTS') USING (account_guid)
+JOIN (SELECT account_guid, member_guid FROM stored WHERE table_name = 'ACCOUNTS')
+    USING (account_guid)
 JOIN (SELECT member_guid, first_name, last_name FROM stored WHERE table_name = 'MEMBERS')
     USING (member_guid)
 LEFT JOIN moves USING (account_guid)

@@ -36,7 +36,7 @@ WITH postings AS (
     GROUP BY l.account_guid, starting_debt
 ), assets AS (
     SELECT coalesce(sum(amount), 0) AS total_assets
-    FROM (SELECT balance AS amount FROM checking_rows UNION ALL SELECT -remaining_debt FROM loan_rows)
+    FROM (SELECT balance amount FROM checking_rows UNION ALL SELECT -remaining_debt FROM loan_rows)
 ), products AS (
     SELECT 'checking' AS product, account_guid, starting_balance AS opening FROM checking
     UNION ALL

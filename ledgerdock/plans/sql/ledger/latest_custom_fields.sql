@@ -8,5 +8,6 @@ FROM custom_fields
 WHERE custom_guid IS NOT NULL
 QUALIFY 1 = row_number() OVER (
     PARTITION BY custom_guid
-    ORDER BY custom_date DESC NULLS LAST, custom_numeric DESC NULLS LAST, custom_text DESC NULLS LAST
+    ORDER BY custom_date DESC NULLS LAST, custom_numeric DESC NULLS LAST,
+        custom_text DESC NULLS LAST
 )

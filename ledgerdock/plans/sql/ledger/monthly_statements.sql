@@ -1,7 +1,7 @@
 WITH months AS (
     SELECT account_guid, starting_balance,
         unnest(generate_series(
-            date_trunc('month', min(post_date)), date_trunc('month', max(post_date)), INTERVAL 1 MONTH
+            date_trunc('month', min(post_date)), max(post_date), INTERVAL 1 MONTH
         ))::DATE AS statement_month
     FROM postings JOIN single_checking USING (account_guid)
     GROUP BY account_guid, starting_balance

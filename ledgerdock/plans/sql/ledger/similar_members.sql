@@ -1,6 +1,7 @@
 -- DuckDB counts edits in bytes, so each pair's letters are first renamed to single bytes.
 WITH people AS (
-    SELECT member_guid, dob, trim(lower(first_name), ' ') || ' ' || trim(lower(last_name), ' ') AS name
+    SELECT member_guid, dob,
+        trim(lower(first_name), ' ') || ' ' || trim(lower(last_name), ' ') AS name
     FROM members
 ), pairs AS (
     SELECT a.member_guid, b.member_guid AS other_guid, a.name, b.name AS other_name,

@@ -1,5 +1,6 @@
 WITH changes AS (
-    SELECT post_date, coalesce(sum(transaction_amount) FILTER (opening IS NOT NULL), 0) AS day_change
+    SELECT post_date,
+        coalesce(sum(transaction_amount) FILTER (opening IS NOT NULL), 0) AS day_change
     FROM ledger_transactions LEFT JOIN products USING (account_guid)
     WHERE post_date IS NOT NULL
     GROUP BY ALL

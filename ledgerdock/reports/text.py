@@ -23,12 +23,10 @@ _TITLES = dict(enumerate([OVERDRAWN_TITLE, OVERPAID_TITLE, ASSETS_TITLE], start=
 
 def report_lines(ledger: Ledger) -> DataFrame:
     """Run the three reports once and return ``section_no``, ``section`` and ``line``."""
-    lines = (
-        _section(1, standard.overdrawn(ledger), _owner_line(OVERDRAWN_LINE, "balance"))
-        .union(_section(2, standard.overpaid(ledger), _owner_line(OVERPAID_LINE, "overpaid_amount")))
-        .union(_section(3, standard.total_assets(ledger), grouped_text(F.col("total_assets"))))
-    )
-    lines = materialize(lines, "report")
+    overdrawn = _section(1, standard.overdrawn(ledger), _owner_line(OVERDRAWN_LINE, "balance"))
+    overpaid = _section(2, standard.overpaid(ledger), _owner_line(OVERPAID_LINE, "overpaid_amount"))
+    assets = _section(3, standard.total_assets(ledger), grouped_text(F.col("total_assets")))
+    lines = materialize(overdrawn.union(overpaid).union(assets), "report")
     filled = lines.agg(F.collect_set("section_no")).first()[0]
     empty = [(n, title, EMPTY_SECTION) for n, title in _TITLES.items() if n not in filled]
     ddl = "section_no int, section string, line string"
@@ -39,7 +37,8 @@ def report_text(lines: DataFrame) -> DataFrame:
     """One column of text in reading order: each title, its lines, and a gap before the next."""
     gaps = [(number, 0, "") for number in _TITLES if number > 1]
     titles = [(number, 1, title) for number, title in _TITLES.items()]
-    frame = metadata_table(lines.sparkSession, gaps + titles, "section_no int, part int, line string")
+    ddl = "section_no int, part int, line string"
+    frame = metadata_table(lines.sparkSession, gaps + titles, ddl)
     return (
         frame.union(lines.selectExpr("section_no", "2", "line"))
         .orderBy("section_no", "part", "line")
@@ -54,7 +53,9 @@ def write_report(lines: DataFrame, path: str) -> None:
 
 def _section(number: int, result: DataFrame, line: Column) -> DataFrame:
     return result.select(
-        F.lit(number).alias("section_no"), F.lit(_TITLES[number]).alias("section"), line.alias("line")
+        F.lit(number).alias("section_no"),
+        F.lit(_TITLES[number]).alias("section"),
+        line.alias("line"),
     )
 
 

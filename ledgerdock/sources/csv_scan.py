@@ -189,7 +189,7 @@ class CsvScan:
         return file.cut_off_pos is None or self._depth is Depth.DAMAGED_FILES
 
     def _join_rows(self, files: list[CsvFile]) -> DataFrame:
-        """The files' rows. A cut-off row can be as long as the file, so only its first line stays."""
+        """The files' rows. Of a cut-off row, which may be of any length, the first line stays."""
         lines = attach_metadata(
             self.source.lines(files),
             [(file.file_id, file.first_pos, file.cut_off_pos) for file in files],

@@ -16,7 +16,7 @@ from functools import cache, cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerdock.runtime.metadata import attach_metadata, metadata_table
+from ledgerdock.runtime.metadata import metadata_table
 from ledgerdock.runtime.storage import Entry, Storage
 from ledgerdock.sources.landing import LINES_DDL, LandingFile, listed_files, routed
 
@@ -111,8 +111,9 @@ class LandingFolders:
 
     @cached_property
     def files(self) -> list[LandingFile]:
+        closed = {file_id for file_id, file in self.stored.items() if not file.can_be_opened}
         return [
-            file if self.stored[file.file_id].can_be_opened else replace(file, read_error=_CLOSED_NAME)
+            replace(file, read_error=_CLOSED_NAME) if file.file_id in closed else file
             for file in listed_files(self.listing)
         ]
 
@@ -124,20 +125,20 @@ class LandingFolders:
             for path, *placing in _placed_parts(self.stored[file.file_id])
         ]
         if not parts:
-            return self._no_lines
+            return metadata_table(self.spark, [], LINES_DDL)
         escaped = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path, *_ in parts]
-        located = attach_metadata(
-            self._reader.read.text(escaped, lineSep="\n").select(*_line_columns()),
+        placings = metadata_table(
+            self.spark,
             [(self._storage.uri(path), *placing) for path, *placing in parts],
             "file_path string, file_id bigint, part_offset bigint, lines_to_skip int",
         )
-        lines = located.filter("pos_in_part >= lines_to_skip")
-        return self._no_lines.union(lines.selectExpr("file_id", "part_offset + pos_in_part", "value"))
-
-    @cached_property
-    def _no_lines(self) -> DataFrame:
-        """An empty frame. Whatever is appended to it belongs to the caller's session."""
-        return metadata_table(self.spark, [], LINES_DDL)
+        text = self._reader.read.text(escaped, lineSep="\n").select(*_line_columns())
+        return (
+            F.broadcast(placings)
+            .join(text, "file_path")
+            .filter("pos_in_part >= lines_to_skip")
+            .selectExpr("file_id", "part_offset + pos_in_part AS line_pos", "value AS line_text")
+        )
 
     @cached_property
     def _reader(self) -> SparkSession:

@@ -31,7 +31,8 @@ class MonthlyArchive:
 
     def months(self) -> list[date]:
         """The first days of the archived months, oldest first."""
-        labels = (entry.name.partition("month=")[2] for entry in self._storage.children(self._folder))
+        folders = self._storage.children(self._folder)
+        labels = (folder.name.partition("month=")[2] for folder in folders)
         return [date.fromisoformat(label) for label in labels if label not in ("", UNDATED)]
 
     def replace_month(self, month: date, transactions: DataFrame) -> None:
@@ -44,7 +45,8 @@ class MonthlyArchive:
         in_month = day.between(first_day, F.last_day(F.lit(first_day)))
         current = f"{self._folder}/month={first_day}"
         with TemporaryFolder(self._spark, self._folder, "staging") as staging:
-            transactions.filter(in_month).to(_SCHEMA).hint("rebalance").write.parquet(f"{staging}/new")
+            rows = transactions.filter(in_month).to(_SCHEMA)
+            rows.hint("rebalance").write.parquet(f"{staging}/new")
             if self._storage.exists(current):
                 kept = f"{self._folder}/{REPLACED_FOLDER}/{first_day}-{uuid.uuid4().hex}"
                 self._storage.rename(current, kept)

@@ -65,7 +65,7 @@ class Warehouse:
             _DECLARED_ON_PROPERTY: str(declared_on or ""),
             _FOLDER_PROPERTY: folder,
         }
-        settings = ", ".join(f"'{key}' = {string_literal(text)}" for key, text in properties.items())
+        settings = ", ".join(f"'{key}' = {string_literal(properties[key])}" for key in properties)
         if self.has(table):
             self.spark.sql(f"DROP TABLE {self._qualified(table)}")
         self.spark.sql(

@@ -37,10 +37,12 @@ class OverdraftAlerts(StreamJob):
             "balance_before decimal(38,2), balance_after decimal(38,2)",
             key=_ALERT_KEY,
         )
-        self._accounts.upsert(INITIAL_BATCH, starting_balances(checking).toDF("account_guid", "balance"))
+        openings = starting_balances(checking).withColumnRenamed("starting_balance", "balance")
+        self._accounts.upsert(INITIAL_BATCH, openings)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._movements.write(batch_id, activity(batch, "post_date").sortWithinPartitions("post_date"))
+        days = activity(batch, "post_date").sortWithinPartitions("post_date")
+        self._movements.write(batch_id, days)
         moved = (
             self._movements.partition(batch_id)
             .groupBy("account_guid")

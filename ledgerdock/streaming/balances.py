@@ -45,7 +45,8 @@ class AccountBalances(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         opening, movement = F.col("opening_amount"), F.col("net") * F.col("copies")
-        amount = F.when(F.col("product") == CHECKING, opening + movement).otherwise(opening - movement)
+        is_checking = F.col("product") == CHECKING
+        amount = F.when(is_checking, opening + movement).otherwise(opening - movement)
         changed = batch.persist()
         try:
             # The state store commits only what is read, and the upsert may skip the batch.

@@ -78,7 +78,7 @@ class DailyClose(StreamJob):
 
     def _day_totals(self, which_days: Column) -> DataFrame:
         days = self._received.read().filter(which_days).groupBy("post_date")
-        return days.agg(F.sum("row_count").alias("row_count"), F.sum("net_amount").alias("net_amount"))
+        return days.agg(*[F.sum(name).alias(name) for name in ("row_count", "net_amount")])
 
 
 def _by_day(transactions: DataFrame) -> DataFrame:

@@ -19,12 +19,19 @@ class UpsertTable:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, ddl: str, key: Sequence[str], snapshot_every: int = 20
+        self,
+        spark: SparkSession,
+        folder: str,
+        ddl: str,
+        key: Sequence[str],
+        snapshot_every: int = 20,
     ):
         self._key = key
         self._snapshot_every = snapshot_every
         self._snapshots = WriteOnceTable(spark, f"{folder}/snapshots", ddl, BATCH_ID)
-        self.changes = WriteOnceTable(spark, f"{folder}/changes", f"{ddl}, {DELETED} boolean", BATCH_ID)
+        self.changes = WriteOnceTable(
+            spark, f"{folder}/changes", f"{ddl}, {DELETED} boolean", BATCH_ID
+        )
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Store at most one row per key. A row whose ``deleted`` is true removes its key."""

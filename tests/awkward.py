@@ -19,6 +19,7 @@ ACCOUNTS = "ACCOUNT_GUID,MEMBER_GUID,CREATION_DATE\n"
 CHECKING = "ACCOUNT_GUID,STARTING_BALANCE\n"
 LOANS = "ACCOUNT_GUID,STARTING_DEBT\n"
 TRANSACTIONS = "ACCOUNT_GUID,TRANSACTION_AMOUNT,POST_DATE\n"
+CARDS = "SEEN,A.B,Fee Rate,file_id\n"
 BOM = "\N{BYTE ORDER MARK}"
 
 
@@ -30,10 +31,11 @@ def awkward_ledger(seed=0):
     names = [None, "", "Ann", " ann ", "Anne", "Änn", "None", "アナ", "𝒜nn"]
     amounts = [None, 0, 1, -1, -1, 5, -5, -5, "0.01", "-0.01", 30, -30, 90, -400, "1234567.89"]
     openings = [None, 0, 10, 10, -10, 50, "0.99", 700]
-    days = [None, "2022-12-31", "2023-01-01", "2023-12-31", "2024-01-01", "2024-01-08", "2024-01-09"]
-    days += ["2024-01-30", "2024-01-31", "2024-02-29", "2024-07-04", "2024-07-05", "2024-10-02"]
-    days += ["2024-12-01", "2024-12-31", "2025-01-01"]
-    texts = [None, "", "NA", " NA", "007", 'a "b", c', "x\r\ny\n", "\n", "c:\\", f"{BOM}é", "z" * 9000]
+    days = [None, "2022-12-31", "2023-01-01", "2023-12-31", "2024-01-01", "2024-01-08"]
+    days += ["2024-01-09", "2024-01-30", "2024-01-31", "2024-02-29", "2024-07-04", "2024-07-05"]
+    days += ["2024-10-02", "2024-12-01", "2024-12-31", "2025-01-01"]
+    texts = [None, "", "NA", " NA", "007", 'a "b", c', "x\r\ny\n", "\n", "c:\\"]
+    texts += [f"{BOM}é", "z" * 9000]
     numbers = [None, 0, "-0.5", Decimal("9" * 30 + ".0001")]
 
     def rows(count, *columns):
@@ -57,12 +59,14 @@ def awkward_files():
     first_transactions = TRANSACTIONS + "a2,5,2024-01-01\na2,5,2024-01-01\na3,-1.005,1/8/2024\n,,\n"
     return {
         "2024-01-31/INFORMATION_SCHEMA.csv": manifest_text(**BANK_TABLES, **{"CARDS 1.é": cards}),
-        "2024-01-31/MEMBERS.csv": MEMBERS + "m1,Ann,Lee,19800505\nm1,Ann,Li,\nm2,None,Wu\nNA,x,y,\n",
+        "2024-01-31/MEMBERS.csv": MEMBERS
+        + "m1,Ann,Lee,19800505\nm1,Ann,Li,\nm2,None,Wu\nNA,x,y,\n",
         "2024-01-31/ACCOUNTS.csv": ACCOUNTS + "a2,m1,2024-01-09\na2,m1,1/1/2024\na3,m2,\na4,,\n",
-        "2024-01-31/CHECKING.csv": f'{BOM}"ACCOUNT_GUID",STARTING_BALANCE\r\na2,1e1\r\n\r\na3,7\r\n',
+        "2024-01-31/CHECKING.csv": f'{BOM}"ACCOUNT_GUID",STARTING_BALANCE\r\n'
+        "a2,1e1\r\n\r\na3,7\r\n",
         "2024-01-31/LOANS.csv": LOANS,
         "2024-01-31/TRANSACTIONS.csv": first_transactions,
-        "2024-01-31/CARDS 1.é.csv": "SEEN,A.B,Fee Rate,file_id\n2024-03-10T02:30:00.5,-0e9, 1.5 ,x\n",
+        "2024-01-31/CARDS 1.é.csv": CARDS + "2024-03-10T02:30:00.5,-0e9, 1.5 ,x\n",
         "2024-01-31/_HIDDEN.csv": "A,a,A,\n1,TRUE,x,9223372036854775808\n+007,false,y, 2\n",
         "2024-01-31/sub/LOANS.csv": LOANS + "a9,1\n",
         "2024-01-31/notes.txt": 'one " quote\n',
@@ -73,7 +77,8 @@ def awkward_files():
         "2024-02-15/LOANS.csv": "",
         "2024-02-15/50% [b]{x}*.CSV": 'N,"two\nlines"\n.5,\n,\n',
         "2024-02-15/at 10:30.csv": "N\n1\n",
-        "2024-02-20/TRANSACTIONS.csv": TRANSACTIONS + 'a2,x,y\na2,1,2024\na2,1,,\na2,2\na3,"1\n\nz,z\n',
+        "2024-02-20/TRANSACTIONS.csv": TRANSACTIONS
+        + 'a2,x,y\na2,1,2024\na2,1,,\na2,2\na3,"1\n\nz,z\n',
         "2024-02-20/CHECKING.csv": CHECKING + "a2,20\na3,6\na3,5\n",
         "2024-02-20/MEMBERS.csv": "MEMBER_GUID,dob\nm1,junk\n",
         "2024-02-21/INFORMATION_SCHEMA.csv": "TABLE_NAME,COLUMN_NAME\nLOANS,X\n",
@@ -90,7 +95,7 @@ def awkward_files():
         "2024-02-29/TRANSACTIONS.csv": first_transactions,
         "2024-02-29/TRANSACTIONS.Csv": f"{BOM}\n \t\nMEMO,{TRANSACTIONS}"
         '"a\n\n""b"",\r\n",a2,-5,2024-01-31\n"",a2,5,2024-01-01\n,a3,3,2024-02-01\n',
-        "2024-02-29/CARDS.csv": "SEEN,A.B,Fee Rate,file_id\n2024-01-01 24:00:00,1e20,99.995,\n,,-.004,\n",
+        "2024-02-29/CARDS.csv": CARDS + "2024-01-01 24:00:00,1e20,99.995,\n,,-.004,\n",
         "2024-02-29/CUSTOM_FIELDS.csv": "CUSTOM_TEXT,CUSTOM_GUID,CUSTOM_DATE,CUSTOM_NUMERIC\n"
         f'"c:\\",g,2/30/2024,"1,0"\n" NA",NA,"",\n{BOM}x\n',
         "2024-03-31/INFORMATION_SCHEMA.csv": manifest_text(
@@ -103,6 +108,6 @@ def awkward_files():
         "2024-03-31/LOANS.csv": LOANS + "a12,5\na13,\n",
         "2024-03-31/TRANSACTIONS.csv": TRANSACTIONS + "a2,-3,\na12,5.01,2024-03-01\n",
         "2024-03-31/TRANSACTIONS.CSV": "",
-        "2024-03-31/CARDS.csv": "SEEN,A.B,Fee Rate,file_id\n20240229,é𝒜,0.125,\n1/2/0999,,1,\n",
+        "2024-03-31/CARDS.csv": CARDS + "20240229,é𝒜,0.125,\n1/2/0999,,1,\n",
         "2024-03-31/HEADLESS.csv": '"never closed\nA,B\n',
     }

@@ -44,7 +44,7 @@ SPELLINGS = {
         **dict.fromkeys(["2024-03-10 02:30", "2024-03-10 02:30:60", "2024-03-10T02:30:00Z"]),
         "2024-03-10 02:30:00.1234567": None,
     },
-    T.LongType(): {" 007": "7", "-9223372036854775808": str(-(2**63)), str(2**63): None, "1.0": None},
+    T.LongType(): {" 007": "7", str(-(2**63)): str(-(2**63)), str(2**63): None, "1.0": None},
     T.DoubleType(): {"1e2": "100.0", "inf": None, "1f": None},
     T.BooleanType(): {"TRUE": "true", "false": "false", "yes": None, "1": None},
 }
@@ -61,7 +61,7 @@ def test_spellings_convert_alike_under_any_session_settings(spark, data_type, an
 
 
 @settings(max_examples=10, deadline=None)
-@given(st.sets(st.from_regex(r"[+-]?[0-9]{1,6}\.[0-9]{0,6}(e-?[0-9])?", fullmatch=True), min_size=20))
+@given(st.sets(st.from_regex(r"\A[+-]?[0-9]{1,6}\.[0-9]{0,6}(e-?[0-9])?\Z"), min_size=20))
 def test_decimals_agree_with_python(spark, numbers):
     def expected(text):
         value = Decimal(text).quantize(Decimal("0.001"), ROUND_HALF_UP, Context(prec=50))
@@ -72,7 +72,8 @@ def test_decimals_agree_with_python(spark, numbers):
 
 
 def test_further_date_formats(spark):
-    days = evaluate(spark, ["03.02.2024", "junk"], lambda c: convert(c, T.DateType(), ["dd.MM.yyyy"]))
+    dotted = ["dd.MM.yyyy"]
+    days = evaluate(spark, ["03.02.2024", "junk"], lambda text: convert(text, T.DateType(), dotted))
     assert [day and day.isoformat() for day in days.values()] == ["2024-02-03", None]
 
 

@@ -19,7 +19,10 @@ TINY_BLOCKS = Blocking(span=3, whole_lines=0)
 
 READABLE = {
     "quotes": ('A\n"he said ""hi"", ok"\n"c:\\"\n', [["A"], ['he said "hi", ok'], ["c:\\"]]),
-    "breaks": ('A,B\n"l1\n\n \nl4","x\r\ny"\r\n1,2\n', [["A", "B"], ["l1\n\n \nl4", "x\r\ny"], ["1", "2"]]),
+    "breaks": (
+        'A,B\n"l1\n\n \nl4","x\r\ny"\r\n1,2\n',
+        [["A", "B"], ["l1\n\n \nl4", "x\r\ny"], ["1", "2"]],
+    ),
     "lone quotes": ('A\n"\n"\n"""\n"""\n', [["A"], ["\n"], ['"\n"']]),
     "blank lines": ('\n \t\nA\n\n""\n \r\n x\n', [["A"], [""], [" x"]]),
     "mark": (f'{BOM}"A,a",B\n{BOM}1\n{BOM}\n', [["A,a", "B"], [f"{BOM}1"], [BOM]]),
@@ -75,7 +78,8 @@ def test_dialect(spark, tmp_path, source_of, blocking):
         assert reason in defects[name]
 
 
-FIELDS = st.lists(st.sampled_from(['"', ",", "\n", "\r\n", " ", "\\", "a", "𝒜"]), max_size=6).map("".join)
+PIECES = st.sampled_from(['"', ",", "\n", "\r\n", " ", "\\", "a", "𝒜"])
+FIELDS = st.lists(PIECES, max_size=6).map("".join)
 TABLES = st.lists(st.lists(FIELDS, min_size=2, max_size=2), min_size=1, max_size=12)
 
 

@@ -62,7 +62,8 @@ def test_amount_quantiles(spark, data_dir):
     """
     groups = {(month, direction): sizes for month, direction, sizes in exact(data_dir, query)}
     found = sorted(monitoring.approx_amount_quantiles(spark, data_dir).collect())
-    assert [row[:3] for row in found] == [(*g, p) for g in sorted(groups) for p in (25, 50, 75, 90, 99)]
+    keys = [(*group, percentile) for group in sorted(groups) for percentile in (25, 50, 75, 90, 99)]
+    assert [row[:3] for row in found] == keys
     for month, direction, percentile, row_count, estimate in found:
         sizes = groups[month, direction]
         first, last = bisect_left(sizes, estimate) + 1, bisect_right(sizes, estimate)

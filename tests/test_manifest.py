@@ -12,7 +12,8 @@ def test_type_words(spark):
     cases = {
         "NUMERIC(38,2)": "decimal(38,2)",
         "\tnumeric(010 , 0) not null": "decimal(10,0)",
-        **dict.fromkeys(["numeric", "NUMERIC(10)", "NUMERIC (10,2)", "numeric( 5,2)"], "decimal(38,18)"),
+        **dict.fromkeys(["numeric", "NUMERIC(10)"], "decimal(38,18)"),
+        **dict.fromkeys(["NUMERIC (10,2)", "numeric( 5,2)"], "decimal(38,18)"),
         **dict.fromkeys(["VARCHAR(5)", "NVARCHAR", "TEXT", "date as text"], "string"),
         **dict.fromkeys(["DATE", "DATETIME", "TIMESTAMP ON UPDATE"], "date"),
         **dict.fromkeys(["TIMESTAMP", "timestamptz"], "timestamp_ntz"),

@@ -30,7 +30,8 @@ def test_no_similar_pair_is_lost_when_everybody_shares_a_birth_date(spark):
     def mistyped(name):
         for _ in range(draw.randrange(3)):
             place = draw.randint(0, len(name))
-            name = name[:place] + draw.choice(["", "a", "É", "𝒜"]) + name[place + draw.randrange(2) :]
+            inserted, removed = draw.choice(["", "a", "É", "𝒜"]), draw.randrange(2)
+            name = name[:place] + inserted + name[place + removed :]
         return name
 
     members = []
@@ -52,10 +53,10 @@ def test_no_similar_pair_is_lost_when_everybody_shares_a_birth_date(spark):
     assert bag(found) == bag((*pair, distance) for pair, distance in expected.items())
 
 
-@pytest.mark.parametrize("crowded_owners", [0, 1])
-def test_transfers_do_not_depend_on_which_accounts_count_as_crowded(spark, small_dir, crowded_owners):
+@pytest.mark.parametrize("owners", [0, 1])
+def test_transfers_do_not_depend_on_which_accounts_count_as_crowded(spark, small_dir, owners):
     ledger = Ledger.in_folder(spark, small_dir)
-    found = own_account_transfers(ledger.accounts, ledger.loans, ledger.transactions, crowded_owners)
+    found = own_account_transfers(ledger.accounts, ledger.loans, ledger.transactions, owners)
     expected = duck(small_dir).sql(plain_sql()["own_account_transfers"]).fetchall()
     assert expected and bag(found) == bag(expected)
 

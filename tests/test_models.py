@@ -35,7 +35,8 @@ def test_risk_ranks_the_held_out_quarter_without_having_seen_it(spark, medium_di
     assessment = assess_overdraft_risk(ledger.checking, ledger.transactions, RISK_CUTOFF, 92)
     scores = assessment.scores.collect()
     assert bag(row[:3] for row in scores) == bag(exact(medium_dir, OUTCOMES))
-    risks, outcomes = np.array([r.risk for r in scores]), np.array([r.went_overdrawn for r in scores])
+    risks = np.array([row.risk for row in scores])
+    outcomes = np.array([row.went_overdrawn for row in scores])
     auc = (np.sign(risks[outcomes, None] - risks[~outcomes]).mean() + 1) / 2
     assert auc >= 0.75
     assert assessment.held_out_auc == pytest.approx(auc, abs=0.005)

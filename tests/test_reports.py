@@ -74,7 +74,10 @@ def test_empty_books(spark):
 
 def test_from_csv_files_with_unsized_numbers_and_no_dates(warehouse, tmp_path):
     tables = {
-        "MEMBERS": ({"MEMBER_GUID": "text", "FIRST_NAME": "text", "LAST_NAME": "text"}, "m,Ilo,Varn"),
+        "MEMBERS": (
+            {"MEMBER_GUID": "text", "FIRST_NAME": "text", "LAST_NAME": "text"},
+            "m,Ilo,Varn",
+        ),
         "ACCOUNTS": ({"ACCOUNT_GUID": "text", "MEMBER_GUID": "text"}, "c,m\nl,m"),
         "CHECKING": ({"ACCOUNT_GUID": "text", "STARTING_BALANCE": "numeric"}, "c,-100"),
         "LOANS": ({"ACCOUNT_GUID": "text", "STARTING_DEBT": "numeric"}, "l,50"),
@@ -113,9 +116,9 @@ def rows_of(*columns):
 )
 def test_summing_first_equals_joining_first(spark, tmp_path_factory, tables):
     data_dir = write_tables(tmp_path_factory.mktemp("books"), **tables)
-    for job in reporting.overdrawn_checking_accounts, reporting.overpaid_loans, reporting.total_assets:
-        expected = duck(data_dir).sql(plain_sql()[job.__name__]).fetchall()
-        assert bag(job(spark, data_dir)) == bag(expected)
+    for name in "overdrawn_checking_accounts", "overpaid_loans", "total_assets":
+        expected = duck(data_dir).sql(plain_sql()[name]).fetchall()
+        assert bag(getattr(reporting, name)(spark, data_dir)) == bag(expected)
 
 
 @pytest.mark.parametrize("report", [*standard.STANDARD_REPORTS.values(), text.report_lines])

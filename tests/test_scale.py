@@ -42,7 +42,7 @@ def test_no_python_no_cross_join_and_no_forced_broadcast(spark, small_dir, capsy
 
 
 @pytest.mark.parametrize("job", [reporting.overdrawn_checking_accounts, reporting.total_assets])
-def test_reports_scan_transactions_once_and_only_the_columns_they_need(spark, small_dir, capsys, job):
+def test_reports_scan_two_columns_of_the_transactions_once(spark, small_dir, capsys, job):
     plan = plan_of(job(spark, small_dir), capsys)
     scans = re.findall(r"ReadSchema: .*transaction_amount.*", plan)
     assert scans == ["ReadSchema: struct<account_guid:string,transaction_amount:decimal(38,2)>"]
@@ -60,7 +60,8 @@ def test_a_key_repeated_in_every_table_does_not_fan_out(spark):
         "0::decimal(38,2) AS starting_balance",
         "-1::decimal(38,2) AS transaction_amount",
     )
-    assert balances.overdrawn_checking_accounts(rows, rows, rows, rows).first().balance == -(copies**4)
+    overdrawn = balances.overdrawn_checking_accounts(rows, rows, rows, rows)
+    assert overdrawn.first().balance == -(copies**4)
 
 
 def test_a_lookup_splits_its_hot_key(spark, capsys):
@@ -79,7 +80,8 @@ def test_a_lookup_splits_its_hot_key(spark, capsys):
 def test_copies_of_one_row_are_made_in_chunks(spark):
     rows = spark.createDataFrame([("a", 1), ("b", 3), ("c", 7)], "key string, copies bigint")
     repeated = repeat_rows(rows, F.col("copies"), chunk=3).select("key", "copy_no")
-    assert bag(repeated) == bag((key, n + 1) for key, copies in rows.collect() for n in range(copies))
+    expected = [(key, n + 1) for key, copies in rows.collect() for n in range(copies)]
+    assert bag(repeated) == bag(expected)
 
 
 def test_working_data_goes_to_the_folder_that_the_cluster_names():

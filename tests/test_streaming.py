@@ -80,7 +80,8 @@ def test_late_rows_withdraw_change_and_add_alerts(spark, state, feed):
     feed(job, ("a", 5, day(2)), ("b", 1, day(1)), crash=True)
     assert bag(job.read()) == bag([("a", day(9), 0, -10), ("b", day(4), 1, -2)])
     feed(job, ("a", -1, day(5)), ("b", -2, day(20)))
-    assert bag(job.read()) == bag([("a", day(5), 15, -1), ("b", day(4), 1, -2), ("b", day(20), 1, -1)])
+    alerts = [("a", day(5), 15, -1), ("b", day(4), 1, -2), ("b", day(20), 1, -1)]
+    assert bag(job.read()) == bag(alerts)
 
 
 def test_a_closed_day_never_changes(spark, state, feed):
