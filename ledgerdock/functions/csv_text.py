@@ -39,13 +39,13 @@ class Dialect:
         """Whether an outline still has a field whose opening quote was never closed."""
         return outline.contains(QUOTE) & outline.rlike(rf'(?:\A|,){self._padding}"')
 
-    def toggles_quotes(self, line: Column) -> Column:
+    def toggles_quotes(self, line: Column, outline: Column) -> Column:
         """Whether a line leaves a quoted field open, or closes one that an earlier line left open.
 
         Such a line has an odd number of quotes. So has one with ``5" disk``, which does neither.
         """
-        odd = line.contains(QUOTE) & (_occurrences(line, QUOTE) % 2 == 1)
-        return odd & (line.rlike(_CLOSES_FIELD) | self.ends_in_quotes(self.outline(line)))
+        odd = outline.contains(QUOTE) & (F.size(F.split(outline, QUOTE)) % 2 == 0)
+        return odd & (self.ends_in_quotes(outline) | line.rlike(_CLOSES_FIELD))
 
     def fields(self, row: Column) -> Column:
         """The fields of a complete row, without their quoting."""
@@ -66,7 +66,7 @@ MANIFEST_DIALECT = Dialect(skip_leading_spaces=True)
 
 
 def field_count(outline: Column) -> Column:
-    return _occurrences(outline, ",") + 1
+    return F.size(F.split(outline, ","))
 
 
 def is_blank(line: Column) -> Column:
@@ -82,10 +82,6 @@ def without_carriage_return(row: Column) -> Column:
     return F.when(row.endswith("\r"), F.left(row, F.length(row) - 1)).otherwise(row)
 
 
-def _occurrences(text: Column, character: str) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
-
-
 def _unquoted(field: Column) -> Column:
     content = F.regexp_replace(F.substr(field, F.lit(2)), '"("?)', "$1")
     return F.when(field.startswith(QUOTE), content).otherwise(field)

@@ -104,6 +104,8 @@ def _examples(
             (F.count_if((age == -1) & (F.col("lowest") < 0)) > 0).alias("went_overdrawn"),
             *[total(recent(name)).alias(name) for name in ("net", "outflow", "active_days")],
             *[F.min(recent(name)).alias(name) for name in ("worst_day", "lowest")],
+            total(F.when(age == 0, F.col("active_days"))).alias("latest_active_days"),
+            (F.count_if(age >= 0) == 0).alias("never_used"),
         )
         .filter("balance >= 0")
         .select("account_guid", "as_of", "balance", "went_overdrawn", _features().alias("features"))
@@ -111,7 +113,7 @@ def _examples(
 
 
 def _features() -> Column:
-    """The account's cushion, mostly measured in periods of its own usual outflow."""
+    """How much the account is used, and its cushion in periods of its own usual outflow."""
     balance = F.col("balance").cast("double")
     outflow = 1 - F.col("outflow").cast("double") / LOOKBACK_PERIODS
     trend = F.col("net").cast("double") / LOOKBACK_PERIODS
@@ -119,6 +121,8 @@ def _features() -> Column:
     return F.array(
         F.log1p(balance),
         F.log1p("active_days"),
+        F.log1p("latest_active_days"),
+        F.col("never_used").cast("double"),
         F.asinh(balance / outflow),
         F.asinh((balance + trend) / outflow),
         F.asinh(F.coalesce(F.col("lowest").cast("double"), balance) / outflow),

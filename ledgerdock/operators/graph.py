@@ -1,33 +1,33 @@
 """Connected components and nearest origins in an undirected graph of ``src`` and ``dst`` strings.
 
-Python never sees much more than ``edges_per_task`` edges in a task, whatever the degree of a node
-or the size of a component. Every iteration is written to shared storage, so lineage stays short
-and a lost executor costs one step at most.
+Both alternate between two moves: every task gets as far as it can on its own share of the edges,
+and a shuffle then combines what the tasks found. A share has about ``edges_per_task`` edges,
+whatever the degree of a node or the size of a component. Every step is written to shared storage,
+so lineage stays short and a lost executor costs one step at most.
 """
 
 import math
-from functools import reduce
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.operators import graph_tasks
 from ledgerdock.operators.skew import lookup
-from ledgerdock.runtime.workspace import materialize, materialize_counted
+from ledgerdock.runtime.workspace import materialize
 
 EDGES_PER_TASK = 250_000
 
-# Levels of a distributed search between two attempts to break the rest of the graph apart.
-_LEVELS_PER_SPLIT = 6
-
 # The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(graph_tasks)
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each ``node`` of an edge, with a ``leader`` that it shares with just its component."""
-    return _components(*materialize_counted(edges, "edges"), edges_per_task)
+    *earlier_merges, leaders = _merges(materialize(edges, "edges"), edges_per_task)
+    for merge in reversed(earlier_merges):
+        leaders = materialize(_follow(merge, leaders), "leaders")
+    return leaders
 
 
 def nearest_origins(
@@ -37,105 +37,89 @@ def nearest_origins(
 
     ``seeds`` has each starting ``node`` once, with its ``origin``. Ties go to the least origin.
 
-    Components that fit a task are searched there to any depth in one pass. Larger ones are
-    searched level by level with joins, dropping the edges behind the frontier. That soon uses up
-    their hubs, and the long chains that remain fall apart into components that do fit.
+    A search by joins would take one step per edge of the longest path. Here the graph is first cut
+    into connected regions that fit a task, and one step carries a distance across a whole region.
     """
-    frontier, frontier_size = materialize_counted(seeds.select("node", "origin"), "frontier")
-    edges, edge_count = materialize_counted(edges, "edges")
-    found, distance = [_at_distance(frontier, 0)], 0
-    while frontier_size and edge_count:
-        if edge_count <= edges_per_task:
-            found.append(_search_in_tasks(_with_origins(edges, frontier).repartition(1), distance))
-            break
-        if distance % _LEVELS_PER_SPLIT == 0:
-            sized = _with_component_sizes(edges, edge_count, edges_per_task)
-            fits = F.col("component_edges") <= edges_per_task
-            tasks = math.ceil(edge_count / edges_per_task)
-            small = _with_origins(sized.filter(fits), frontier).repartition(tasks, "leader")
-            found.append(_search_in_tasks(small, distance))
-            edges = sized.filter(~fits).select("src", "dst")
-        following, remaining = _advance(edges, frontier)
-        frontier, frontier_size = materialize_counted(following, "frontier")
-        edges, edge_count = materialize_counted(remaining, "edges")
-        distance += 1
-        found.append(_at_distance(frontier, distance))
-    return reduce(DataFrame.unionByName, found)
-
-
-def _components(edges: DataFrame, edge_count: int, edges_per_task: int) -> DataFrame:
-    """Shrink the graph until no edge is left, then hand the final leaders back down.
+    edges = materialize(edges, "edges")
+    tasks = _task_count(edges, edges_per_task)
+    merges = _merges(edges, edges_per_task, min_tasks=2) if tasks > 1 else []
+    edges = _with_regions(edges, merges, edges_per_task)
+    labels = materialize(seeds.selectExpr("node", "struct(0L distance, origin) label"), "labels")
+    while True:
+        shortcuts = materialize(_shortcuts(edges, labels, tasks), "shortcuts")
+        labels = labels.union(shortcuts).groupBy("node").agg(F.min("label").alias("label"))
+        if tasks == 1 or shortcuts.isEmpty():
+            return labels.select("node", "label.*")
+        labels = materialize(labels, "labels")
+
+
+def _merges(edges: DataFrame, edges_per_task: int, min_tasks: int = 1) -> list[DataFrame]:
+    """Shrink the graph until no edge is left. Returns each step's ``node`` and ``leader``.
 
     Each node merges into the least node that any task can connect it to. The order of nodes is a
     new hash in every step, which shrinks even a chain by a constant factor (Bögeholz, Brand and
-    Todor, "In-database connected component analysis", ICDE 2020).
+    Todor, "In-database connected component analysis", ICDE 2020). A single task merges all that is
+    left at once; with ``min_tasks`` above 1, groups keep growing gradually to the end.
     """
     merges = []
     while True:
-        tasks = max(1, math.ceil(edge_count / edges_per_task))
+        tasks = max(min_tasks, _task_count(edges, edges_per_task))
         merges.append(materialize(_leaders(edges, tasks, step=len(merges)), "leaders"))
         if tasks == 1:
-            break
-        for end in ("src", "dst"):
-            edges = lookup(edges, merges[-1].toDF(end, f"{end}_leader"), end)
-        contracted = edges.filter("src_leader <> dst_leader").selectExpr(
-            "least(src_leader, dst_leader) AS src", "greatest(src_leader, dst_leader) AS dst"
-        )
-        edges, edge_count = materialize_counted(contracted.distinct(), "edges")
-    leaders = merges.pop()
-    for earlier in reversed(merges):
-        resolved = lookup(earlier, leaders.toDF("leader", "final_leader"), "leader", "left")
-        leaders = materialize(
-            resolved.selectExpr("node", "coalesce(final_leader, leader) AS leader"), "leaders"
+            return merges
+        between_leaders = _labelled(edges, merges[-1]).selectExpr(
+            "least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst"
         )
-    return leaders
+        edges = materialize(between_leaders.filter("src <> dst").distinct(), "edges")
+        if edges.isEmpty():
+            return merges
 
 
 def _leaders(edges: DataFrame, tasks: int, step: int) -> DataFrame:
-    def rank(node: str):
+    def rank(node: str) -> Column:
         return F.xxhash64(F.lit(step), node).alias(f"{node}_rank")
 
     return (
         edges.repartition(tasks, "src", "dst")
         .select("src", rank("src"), "dst", rank("dst"))
-        .mapInArrow(graph_tasks.local_components, "node string, leader string")
+        .mapInArrow(graph_tasks.local_leaders, "node string, leader string")
         .groupBy("node")
         .agg(F.min(F.struct(rank("leader"), "leader"))["leader"].alias("leader"))
     )
 
 
-def _with_component_sizes(edges: DataFrame, edge_count: int, edges_per_task: int) -> DataFrame:
-    leaders = _components(edges, edge_count, edges_per_task)
-    labelled = lookup(edges, leaders.toDF("src", "leader"), "src")
-    sizes = labelled.groupBy("leader").agg(F.count("*").alias("component_edges"))
-    return materialize(lookup(labelled, sizes, "leader"), "components")
+def _follow(rows: DataFrame, merge: DataFrame) -> DataFrame:
+    """Replace each row's ``leader`` by the node that it went on to merge into, if it did."""
+    followed = lookup(rows, merge.select("node", "leader").toDF("leader", "next"), "leader", "left")
+    return followed.withColumn("leader", F.coalesce("next", "leader")).select(rows.columns)
 
 
-def _with_origins(edges: DataFrame, frontier: DataFrame) -> DataFrame:
-    for end in ("src", "dst"):
-        edges = lookup(edges, frontier.toDF(end, f"{end}_origin"), end, "left")
+def _with_regions(edges: DataFrame, merges: list[DataFrame], edges_per_task: int) -> DataFrame:
+    """Give each edge a ``region``: the last of the groups it merged into that still fits a task."""
+    edges = edges.selectExpr("src", "dst", "src AS leader", "xxhash64(src, dst) AS region")
+    for step, merge in enumerate(merges):
+        edges = _follow(edges, merge)
+        sized = lookup(edges, edges.groupBy("leader").count(), "leader")
+        region = F.expr(f"if(count <= {edges_per_task}, xxhash64({step}, leader), region)")
+        edges = materialize(sized.withColumn("region", region).drop("count"), "regions")
     return edges
 
 
-def _search_in_tasks(edges: DataFrame, distance: int) -> DataFrame:
+def _shortcuts(edges: DataFrame, labels: DataFrame, tasks: int) -> DataFrame:
     return (
-        edges.select("src", "src_origin", "dst", "dst_origin")
-        .mapInArrow(graph_tasks.local_search, "node string, distance bigint, origin string")
-        .withColumn("distance", F.col("distance") + distance)
+        _labelled(edges, labels)
+        .repartition(tasks, "region")
+        .select("src", "src_label", "dst", "dst_label")
+        .mapInArrow(graph_tasks.local_shortcuts, labels.schema)
     )
 
 
-def _advance(edges: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The next frontier, and the edges that do not touch the present one."""
-    marked = _with_origins(edges, frontier)
-    following = (
-        marked.filter("(src_origin IS NULL) <> (dst_origin IS NULL)")
-        .groupBy(F.expr("if(src_origin IS NULL, src, dst)").alias("node"))
-        .agg(F.min(F.coalesce("src_origin", "dst_origin")).alias("origin"))
-    )
-    untouched = marked.filter("src_origin IS NULL AND dst_origin IS NULL")
-    return following, untouched.select("src", "dst")
+def _labelled(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``src_label`` and ``dst_label`` from a frame of nodes and one more column."""
+    for end in ("src", "dst"):
+        edges = lookup(edges, labels.toDF(end, f"{end}_label"), end, "left")
+    return edges
 
 
-def _at_distance(frontier: DataFrame, distance: int) -> DataFrame:
-    return frontier.select("node", F.lit(distance).cast("bigint").alias("distance"), "origin")
+def _task_count(edges: DataFrame, edges_per_task: int) -> int:
+    return max(1, math.ceil(edges.count() / edges_per_task))

@@ -1,20 +1,20 @@
-"""What one task does with its bounded share of a graph's edges."""
+"""What one task does with its bounded share of a graph's edges.
 
+Each edge comes as ``src``, a label of ``src``, ``dst`` and a label of ``dst``.
+"""
+
+import heapq
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 
 
-def local_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From edges (src, src_rank, dst, dst_rank), each node with the least node it reaches here."""
-    neighbours, rank = defaultdict(list), {}
-    for src, src_rank, dst, dst_rank in _rows(batches):
-        neighbours[src].append(dst)
-        neighbours[dst].append(src)
-        rank[src], rank[dst] = src_rank, dst_rank
+def local_leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node with the node of the least label that it reaches by these edges."""
+    neighbours, ranks = _read(batches)
     leader_of = {}
-    for leader in sorted(rank, key=rank.get):
+    for leader in sorted(ranks, key=ranks.get):
         waiting = [leader]
         while waiting:
             node = waiting.pop()
@@ -25,33 +25,29 @@ def local_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"node": list(leader_of), "leader": list(leader_of.values())})
 
 
-def local_search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Breadth-first search over edges (src, src_origin, dst, dst_origin).
-
-    It starts from the nodes that have an origin, and yields each other node that it reaches with
-    its distance and the least origin at that distance.
-    """
-    neighbours, frontier = defaultdict(list), {}
-    for src, src_origin, dst, dst_origin in _rows(batches):
-        for node, origin, other in ((src, src_origin, dst), (dst, dst_origin, src)):
-            neighbours[node].append(other)
-            if origin is not None:
-                frontier[node] = origin
-    seen, reached, distance = set(frontier), [], 0
-    while frontier:
-        distance += 1
-        following = {}
-        for node in sorted(frontier, key=frontier.get):
-            for other in neighbours[node]:
-                if other not in seen:
-                    seen.add(other)
-                    following[other] = frontier[node]
-        reached += [{"node": n, "distance": distance, "origin": o} for n, o in following.items()]
-        frontier = following
-    if reached:
-        yield pa.RecordBatch.from_pylist(reached)
-
-
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+def local_shortcuts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The nodes whose label, a distance and an origin, these edges improve (Dijkstra's method)."""
+    neighbours, labels = _read(batches)
+    best = {node: tuple(label.values()) for node, label in labels.items() if label}
+    waiting = sorted((label, node) for node, label in best.items())
+    improved = {}
+    while waiting:
+        (distance, origin), node = heapq.heappop(waiting)
+        offer = (distance + 1, origin)
+        for other in neighbours.pop(node, ()):
+            if other not in best or offer < best[other]:
+                best[other] = offer
+                improved[other] = {"distance": distance + 1, "origin": origin}
+                heapq.heappush(waiting, (offer, other))
+    if improved:
+        yield pa.record_batch({"node": list(improved), "label": list(improved.values())})
+
+
+def _read(batches: Iterable[pa.RecordBatch]) -> tuple[dict, dict]:
+    neighbours, labels = defaultdict(list), {}
     for batch in batches:
-        yield from zip(*batch.to_pydict().values())
+        for src, src_label, dst, dst_label in zip(*batch.to_pydict().values()):
+            neighbours[src].append(dst)
+            neighbours[dst].append(src)
+            labels[src], labels[dst] = src_label, dst_label
+    return neighbours, labels

@@ -63,7 +63,7 @@ class ReportBook:
         tables, absent = {}, []
         for table, delivered_name in DELIVERED_NAMES.items():
             try:
-                tables[delivered_name] = ledger.table(table)
+                tables[delivered_name.lower()] = ledger.table(table)
             except NotLoadedError:
                 absent.append(delivered_name)
         bindings = ", ".join(f"{table} AS (SELECT * FROM {{{table}}})" for table in tables)

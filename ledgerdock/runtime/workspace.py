@@ -54,9 +54,3 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     planned from their real size.
     """
     return store(frame, scratch_folder(frame.sparkSession, label))
-
-
-def materialize_counted(frame: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, and count the rows, which Parquet's footers alone can answer."""
-    stored = materialize(frame, label)
-    return stored, stored.count()

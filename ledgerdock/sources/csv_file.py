@@ -12,6 +12,22 @@ from ledgerdock.functions.csv_text import Dialect
 from ledgerdock.runtime.metadata import collect_metadata
 from ledgerdock.sources.landing import LandingFile
 
+# What is kept of each file, as aggregates over the facts of its lines.
+_FILE_FACTS = {
+    "header_text": "min_by(line_text, filled_pos)",
+    "header_pos": "min(filled_pos)",
+    "first_pos": "min(line_pos)",
+    "line_count": "count(*)",
+    "record_count": "greatest(count(filled_pos) - 1, 0)",
+    "most_fields": "max(field_count)",
+    "open_quote_pos": "min(open_pos)",
+    "cut_off_pos": "if(count(open_pos) > 0 AND count(toggle_pos) % 2 = 1, max(toggle_pos), NULL)",
+    "read_error": """CASE
+        WHEN NOT every(is_utf8) THEN 'the file is not UTF-8'
+        WHEN any(breaks_outside_quotes) THEN 'a stray quote hides where the rows end'
+    END""",
+}
+
 
 @dataclass(frozen=True)
 class CsvFile(LandingFile):
@@ -67,9 +83,11 @@ class CsvFile(LandingFile):
 def describe_files(files: Sequence[CsvFile], lines: DataFrame, dialect: Dialect) -> list[CsvFile]:
     """Fill in the files' layout, taking each line for a row. Only the summaries are shuffled."""
     summaries = (
-        lines.withColumns(_line_facts(dialect))
+        lines.withColumn("bare_text", csv_text.without_byte_order_mark(F.col("line_text")))
+        .withColumn("outline", dialect.outline(F.col("bare_text")))
+        .withColumns(_line_facts(dialect))
         .groupBy("file_id")
-        .agg(*_file_facts(dialect))
+        .agg(*[F.expr(f"{fact} AS {name}") for name, fact in _FILE_FACTS.items()])
         .withColumn("header", _header(dialect))
         .drop("header_text")
     )
@@ -89,35 +107,15 @@ def unmarked(text: str, position: str) -> Column:
 
 @cache
 def _line_facts(dialect: Dialect) -> dict[str, Column]:
-    text, position = F.col("line_text"), F.col("line_pos")
-    bare = csv_text.without_byte_order_mark(text)
+    text, position, outline = F.col("line_text"), F.col("line_pos"), F.col("outline")
     return {
-        "outline": dialect.outline(bare),
         "filled_pos": F.when(~csv_text.is_blank(text), position),
-        "toggle_pos": F.when(dialect.toggles_quotes(bare), position),
-    }
-
-
-@cache
-def _file_facts(dialect: Dialect) -> list[Column]:
-    text, position, outline = F.col("line_text"), F.col("line_pos"), F.col("outline")
-    first_open = F.min(F.when(dialect.ends_in_quotes(outline), position))
-    never_closed = first_open.isNotNull() & (F.count("toggle_pos") % 2 == 1)
-    read_error = F.when(~F.every(F.is_valid_utf8(text)), "the file is not UTF-8").when(
-        F.bool_or(outline.contains("\n")), "a stray quote hides where the rows end"
-    )
-    facts = {
-        "header_text": F.min_by(text, "filled_pos"),
-        "header_pos": F.min("filled_pos"),
-        "first_pos": F.min(position),
-        "line_count": F.count("*"),
-        "record_count": F.greatest(F.count("filled_pos") - 1, F.lit(0)),
-        "most_fields": F.max(csv_text.field_count(outline)),
-        "open_quote_pos": first_open,
-        "cut_off_pos": F.when(never_closed, F.max("toggle_pos")),
-        "read_error": read_error,
+        "open_pos": F.when(dialect.ends_in_quotes(outline), position),
+        "toggle_pos": F.when(dialect.toggles_quotes(F.col("bare_text"), outline), position),
+        "field_count": csv_text.field_count(outline),
+        "is_utf8": F.is_valid_utf8(text),
+        "breaks_outside_quotes": outline.contains("\n"),
     }
-    return [fact.alias(name) for name, fact in facts.items()]
 
 
 @cache

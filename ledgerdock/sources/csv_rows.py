@@ -6,9 +6,8 @@ in file order, and each block then learns what lies before it.
 """
 
 from dataclasses import dataclass
-from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.csv_text import Dialect
@@ -41,7 +40,9 @@ def join_quoted_lines(
     A line continues a row if an odd number of lines before it opened or closed a quoted field,
     and the last of those began that row. Rows of one line pass by the aggregation.
     """
-    marked = lines.withColumn("mark", _toggle_position(dialect))
+    text = F.col("line_text")
+    toggle_pos = F.when(dialect.toggles_quotes(text, F.col("outline")), F.col("line_pos"))
+    marked = lines.withColumn("outline", dialect.outline(text)).withColumn("mark", toggle_pos)
     placed = _with_marks_before(marked, longest, blocking).selectExpr(
         *lines.columns, "if(marks_before % 2 = 1, last_mark, mark) AS row_pos"
     )
@@ -84,8 +85,3 @@ def _marks_within(lines: DataFrame, group: str) -> DataFrame:
         f"count(mark) OVER {earlier_lines} AS marks_before",
         f"max(mark) OVER {earlier_lines} AS last_mark",
     )
-
-
-@cache
-def _toggle_position(dialect: Dialect) -> Column:
-    return F.when(dialect.toggles_quotes(F.col("line_text")), F.col("line_pos"))
