@@ -1,4 +1,4 @@
-"""Patterns among postings: doubles, reversals, transfers, bursts and outliers."""
+"""Patterns among postings: doubles, reversals, bursts and outliers."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,16 +9,12 @@ from ledgerdock.operators.postings import (
     account_history,
     activity,
     debits,
-    ownerships,
     postings,
     so_far,
 )
 from ledgerdock.operators.skew import lookup
 from ledgerdock.runtime.workspace import materialize
 
-# An account with more owners than this is not copied once per owner when transfers are sought.
-CROWDED_ACCOUNT_OWNERS = 16
-
 # Sizes within one band of the median search differ by less than a tenth.
 _BANDS_PER_DOUBLING = 8
 
@@ -137,42 +133,6 @@ def unusual_debits(transactions: DataFrame, min_debits: int = 20, factor: int =
     )
 
 
-def own_account_transfers(
-    accounts: DataFrame,
-    loans: DataFrame,
-    transactions: DataFrame,
-    crowded_owners: int = CROWDED_ACCOUNT_OWNERS,
-) -> DataFrame:
-    """Opposite postings of one size on one day, in two accounts that share an owner.
-
-    Postings meet on owner, day and size, so a member with very many accounts yields only pairs
-    that are transfers. That copies a posting once per owner, which would not do for an account
-    with very many owners; such accounts are matched from their partners' side.
-    """
-    owned = ownerships(accounts)
-    with_several = owned.groupBy("member_guid").count().filter("count > 1")
-    owned = lookup(owned, with_several, "member_guid", "left_semi")
-    owners = owned.groupBy("account_guid").agg((F.count("*") > crowded_owners).alias("crowded"))
-    owned = materialize(lookup(owned, owners, "account_guid"), "ownerships")
-    moves = postings(transactions)
-    matches = _matched_by_owner(moves, owned.filter("NOT crowded").drop("crowded"))
-    if not owned.filter("crowded").isEmpty():
-        matches = matches.unionByName(_matched_by_partner(moves.distinct(), owned))
-    signed, this, other = map(F.col, ("transaction_amount", "account_guid", "other_account"))
-    loan_accounts = loans.selectExpr("account_guid AS to_account", "true AS to_loan").distinct()
-    transfers = matches.groupBy(
-        F.when(signed < 0, this).otherwise(other).alias("from_account"),
-        F.when(signed < 0, other).otherwise(this).alias("to_account"),
-        "post_date",
-        magnitude(signed).alias("amount"),
-    ).agg(F.min("member_guid").alias("member_guid"))
-    return (
-        lookup(transfers, loan_accounts, "to_account", "left")
-        .fillna({"to_loan": False})
-        .select("from_account", "to_account", "post_date", "amount", "member_guid", "to_loan")
-    )
-
-
 def _median_bands(sized: DataFrame) -> DataFrame:
     """Per account, the ``median_band``, its ``least`` size and the median's ``place_in_band``."""
     account = Window.partitionBy("account_guid")
@@ -190,37 +150,3 @@ def _median_bands(sized: DataFrame) -> DataFrame:
         .filter("place_in_band BETWEEN 1 AND held")
         .drop("held", "most", "so_far")
     )
-
-
-def _matched_by_owner(moves: DataFrame, owned: DataFrame) -> DataFrame:
-    """Debits with the ``other_account`` of the same ``member_guid`` that has the credit.
-
-    Only the credits are made distinct. That is enough to keep copies from multiplying.
-    """
-    paid_out = moves.filter("transaction_amount < 0").join(owned, "account_guid")
-    paid_in = moves.filter("transaction_amount > 0").distinct().join(owned, "account_guid")
-    same_move = ["member_guid", "post_date", "transaction_amount"]
-    return paid_out.join(_mirrored(paid_in), same_move).filter("account_guid <> other_account")
-
-
-def _matched_by_partner(moves: DataFrame, owned: DataFrame) -> DataFrame:
-    """Postings with a crowded ``other_account`` that shares an owner and has the opposite one."""
-    partners = (
-        owned.filter("crowded")
-        .selectExpr("account_guid AS other_account", "member_guid")
-        .join(owned, "member_guid")
-        .filter("account_guid <> other_account")
-        .groupBy("account_guid", "other_account")
-        .agg(F.min("member_guid").alias("member_guid"))
-    )
-    return (
-        moves.filter("transaction_amount <> 0")
-        .join(partners, "account_guid")
-        .join(_mirrored(moves), ["other_account", "post_date", "transaction_amount"], "left_semi")
-    )
-
-
-def _mirrored(moves: DataFrame) -> DataFrame:
-    """Postings as the other side of a transfer would see them."""
-    opposite = moves.withColumn("transaction_amount", negated(F.col("transaction_amount")))
-    return opposite.withColumnRenamed("account_guid", "other_account")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerdock.operators import estimates, households, patterns
+from ledgerdock.operators import estimates, households, patterns, transfers
 from ledgerdock.runtime.workspace import output_folder, store
 from ledgerdock.sources.ledger import Ledger
 
@@ -15,7 +15,7 @@ def reversed_debits(spark: SparkSession, data_dir: str) -> DataFrame:
 def own_account_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely transfers between one member's accounts, such as loan payments from checking."""
     ledger = Ledger.in_folder(spark, data_dir)
-    return patterns.own_account_transfers(ledger.accounts, ledger.loans, ledger.transactions)
+    return transfers.own_account_transfers(ledger.accounts, ledger.loans, ledger.transactions)
 
 
 def peak_outflow(spark: SparkSession, data_dir: str) -> DataFrame:

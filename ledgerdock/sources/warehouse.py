@@ -78,7 +78,8 @@ class Warehouse:
         return self.spark.catalog.tableExists(self._qualified(table))
 
     def read(self, table: str) -> DataFrame:
-        if not self.has(table):
+        """The table that was declared under exactly this name."""
+        if not self.has(table) or self._properties(table).get(_NAME_PROPERTY, table) != table:
             raise NotLoadedError(f"Table {table} is not in {self.database}. Run the load first.")
         return self.spark.table(self._qualified(table))
 

@@ -5,9 +5,9 @@ from itertools import combinations
 
 import pytest
 
-from ledgerdock.operators.patterns import own_account_transfers
 from ledgerdock.operators.resends import resent_files
 from ledgerdock.operators.similarity import similar_members
+from ledgerdock.operators.transfers import own_account_transfers
 from ledgerdock.plans.sql import plain_sql
 from ledgerdock.sources.archive import LandingArchive
 from ledgerdock.sources.csv_rows import Blocking
