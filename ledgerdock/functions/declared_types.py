@@ -36,12 +36,12 @@ def column_type(declared: Column, bare_numeric: T.DecimalType = BARE_NUMERIC) ->
     )
 
 
-def is_impossible_decimal(type_name: Column) -> Column:
-    """Whether a decimal has a precision outside 1 to 38, or more places than digits."""
+def is_impossible_decimal(column: str) -> str:
+    """SQL that tells whether a type has a precision outside 1 to 38, or more places than digits."""
     precision, scale = (
-        F.regexp_extract(type_name, _DECIMAL, group).try_cast("double") for group in (1, 2)
+        f"try_cast(regexp_extract({column}, r'{_DECIMAL}', {group}) AS double)" for group in (1, 2)
     )
-    return precision.isNotNull() & (~precision.between(1, 38) | (scale > precision))
+    return f"{precision} NOT BETWEEN 1 AND 38 OR {scale} > {precision}"
 
 
 def spark_type(type_name: str) -> T.DataType:

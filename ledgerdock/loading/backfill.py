@@ -52,9 +52,18 @@ class Backfill:
     def run(
         self, source: LandingSource, files: Sequence[LandingFile] | None = None
     ) -> list[FileOutcome]:
-        """Load those of the files, by default all the source's, that are not finished yet."""
-        stored = list(self.store_pending(source, files))
-        return self._record(stored) if stored else []
+        """Load those of the files, by default all the source's, that are not finished yet.
+
+        A rejected file is finished, so its correction must come under a new path. A file that
+        could not be written is not: the run fails after the others, and the next one tries again.
+        """
+        outcomes = list(self.store_pending(source, files))
+        settled = [outcome for outcome in outcomes if outcome.status is not Status.WRITE_FAILED]
+        finished = self._record(settled) if settled else []
+        for outcome in outcomes:
+            if outcome.status is Status.WRITE_FAILED:
+                raise VerificationError(f"{outcome.file.label} was not stored: {outcome.error}")
+        return finished
 
     def store_pending(
         self, source: LandingSource, files: Sequence[LandingFile] | None = None

@@ -131,6 +131,26 @@ def rollforward_breaks(
     )
 
 
+def refresh_effects(sizes: DataFrame, tolerance: float = 1.5) -> DataFrame:
+    """Compare each refresh's ``row_count`` of a table with that of the table's previous refresh.
+
+    A file cut at the end of a row passes every other check. Here it shows as a table that shrinks
+    by more than the ``tolerance`` factor, and a file sent twice as one that swells.
+    """
+    now, before = F.col("row_count"), F.col("previous_row_count")
+    effect = (
+        F.when(before.isNull(), "new")
+        .when((now == 0) & (before > 0), "emptied")
+        .when(now * tolerance < before, "shrinks")
+        .when((before > 0) & (now > before * tolerance), "swells")
+        .when((before == 0) & (now > 0), "refilled")
+        .otherwise("steady")
+    )
+    refreshes = Window.partitionBy("table_name").orderBy("folder_date")
+    compared = sizes.withColumn("previous_row_count", F.lag(now).over(refreshes))
+    return compared.withColumn("effect", effect)
+
+
 def _with_neighbours(rows: DataFrame, folders: Iterable[date]) -> DataFrame:
     """Add the ``previous_folder`` and ``next_folder`` of each row's folder, null at the ends."""
     days = sorted(set(folders))

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from ledgerdock.errors import VerificationError
 from ledgerdock.functions.money import total
+from ledgerdock.loading.checks import check_files
+from ledgerdock.loading.declared import DeclaredDeliveries
 from ledgerdock.loading.delivered import DeliveredTables
 from ledgerdock.loading.rules import LoadRules
 from ledgerdock.operators import merges, snapshots
 from ledgerdock.runtime.concurrency import run_together
+from ledgerdock.runtime.metadata import metadata_table
 from ledgerdock.runtime.workspace import materialize, output_folder, store
 from ledgerdock.sources.archive import LandingArchive
 from ledgerdock.sources.csv_scan import CsvScan
@@ -111,6 +114,18 @@ def manifest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.schema_changes(scan.declared(), folders)
 
 
+def preview_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: which tables a refresh from each folder would empty, shrink or swell."""
+    deliveries = DeclaredDeliveries(LandingArchive(spark, data_dir))
+    sizes = {(m.folder_date, table): 0 for m in deliveries.manifests for table in m.tables}
+    for outcome in check_files(deliveries.scan, deliveries.schema_of):
+        if outcome.accepted:
+            sizes[outcome.file.folder_date, outcome.file.table_name] += outcome.rows_read
+    rows = [(*table, row_count) for table, row_count in sizes.items()]
+    ddl = "folder_date date, table_name string, row_count bigint"
+    return snapshots.refresh_effects(metadata_table(spark, rows, ddl))
+
+
 def late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each transaction delivery is current, late or sent again."""
     archive = LandingArchive(spark, data_dir)

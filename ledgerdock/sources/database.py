@@ -2,7 +2,9 @@
 
 import logging
 import os
+import uuid
 from collections.abc import Mapping
+from urllib.parse import unquote, urlsplit, urlunsplit
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +30,36 @@ _DECIMAL_DIGITS = {"derby": 31, "db2": 31}
 
 
 def configured_url(spark: SparkSession) -> str | None:
-    """The JDBC URL that the session or the environment names, if any."""
+    """The database URL that the session or the environment names, if any."""
     return spark.conf.get(URL_SETTING, None) or os.environ.get(URL_VARIABLE)
 
 
+def in_process_url(spark: SparkSession) -> str:
+    """A new in-memory database in the session's own JVM, from the Derby library in Spark."""
+    settings = spark._jvm.java.lang.System.getProperties()
+    settings.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return f"jdbc:derby:memory:ledgerdock_{uuid.uuid4().hex};create=true"
+
+
+def connection_options(url: str | None) -> dict[str, str]:
+    """Spark's options for a JDBC URL, or for one like ``postgresql://user:password@host/name``."""
+    if url and url.startswith("jdbc:"):
+        return {"url": url}
+    parts = urlsplit(url or "")
+    if not parts.hostname:
+        raise ConfigurationError(
+            "No database to use. Give a JDBC URL, such as jdbc:postgresql://host/name, "
+            f"or set {URL_SETTING} or {URL_VARIABLE} to one."
+        )
+    server = (parts.scheme.partition("+")[0], parts.netloc.rpartition("@")[2])
+    login = {"user": parts.username, "password": parts.password}
+    return {"url": "jdbc:" + urlunsplit((*server, parts.path, parts.query, ""))} | {
+        option: unquote(value) for option, value in login.items() if value
+    }
+
+
 class Database:
-    """The database at a JDBC URL. ``options`` are Spark's JDBC options, such as ``user``."""
+    """The database at a URL. ``options`` are Spark's JDBC options, such as ``user``."""
 
     def __init__(
         self,
@@ -42,15 +68,11 @@ class Database:
         options: Mapping[str, str] | None = None,
         connections: int = 8,
     ):
-        if not url or not url.startswith("jdbc:"):
-            raise ConfigurationError(
-                f"No database to use. Give a JDBC URL, such as jdbc:postgresql://host/name, "
-                f"or set {URL_SETTING} or {URL_VARIABLE} to one."
-            )
+        connection = connection_options(url)
         self.spark = spark
-        self._decimal_digits = _DECIMAL_DIGITS.get(url.split(":")[1], 38)
+        self._decimal_digits = _DECIMAL_DIGITS.get(connection["url"].split(":")[1], 38)
         self._options = {
-            "url": url,
+            **connection,
             "numPartitions": connections,
             "batchsize": 10_000,
             "fetchsize": 10_000,

@@ -7,9 +7,10 @@ spread over any number of tasks, however large the file they belong to.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cache
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.file_names import DATA, MANIFEST, file_role, target_table
@@ -56,8 +57,7 @@ class LandingSource(Protocol):
 
 def routed(listing: DataFrame) -> DataFrame:
     """Add each file's ``role`` and ``table_name`` to a listing that has ``file_name``."""
-    name = F.col("file_name")
-    return listing.withColumns({"role": file_role(name), "table_name": target_table(name)})
+    return listing.withColumns(_routing())
 
 
 def listed_files(listing: DataFrame) -> list[LandingFile]:
@@ -88,3 +88,9 @@ def of_files(frame: DataFrame, files: Sequence[LandingFile]) -> DataFrame:
     """The rows of a frame whose ``file_id`` is that of one of the files."""
     file_ids = ", ".join(f"{file.file_id:d}L" for file in files)
     return frame.filter(f"file_id IN ({file_ids})" if files else "false")
+
+
+@cache
+def _routing() -> dict[str, Column]:
+    name = F.col("file_name")
+    return {"role": file_role(name), "table_name": target_table(name)}

@@ -33,6 +33,15 @@ MANIFEST_COLUMNS = {
 
 WHOLE_FILE = 0
 
+_SAME_COLUMN = "(PARTITION BY file_id, table_name, lower(column_name) ORDER BY record_no)"
+_SAME_TABLE = "(PARTITION BY file_id, lower(table_name) ORDER BY record_no)"
+_RECORD_PROBLEMS = {
+    "missing_column_name": "column_name IS NULL",
+    "repeated_column": f"column_name IS NOT NULL AND row_number() OVER {_SAME_COLUMN} > 1",
+    "table_case": f"min(table_name) OVER {_SAME_TABLE} <> max(table_name) OVER {_SAME_TABLE}",
+    "bad_decimal": is_impossible_decimal("column_type"),
+}
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -118,17 +127,9 @@ class ManifestScan:
     @cached_property
     def _judged(self) -> DataFrame:
         """The entries that name a table, each with its ``problems``."""
-        table, column = F.col("table_name"), F.col("column_name")
-        same_column = Window.partitionBy("file_id", table, F.lower(column)).orderBy("record_no")
-        same_table = Window.partitionBy("file_id", F.lower(table)).orderBy("record_no")
-        checks = {
-            "missing_column_name": column.isNull(),
-            "repeated_column": column.isNotNull() & (F.row_number().over(same_column) > 1),
-            "table_case": F.min(table).over(same_table) != F.max(table).over(same_table),
-            "bad_decimal": is_impossible_decimal(F.col("column_type")),
-        }
-        found = F.array(*[F.when(failed, problem) for problem, failed in checks.items()])
-        return self.entries.filter(table.isNotNull()).withColumn("problems", F.array_compact(found))
+        found = ", ".join(f"if({test}, '{name}', NULL)" for name, test in _RECORD_PROBLEMS.items())
+        named = self.entries.filter("table_name IS NOT NULL")
+        return named.selectExpr("*", f"array_compact(array({found})) AS problems")
 
 
 def read_manifest(

@@ -9,11 +9,13 @@ import re
 import uuid
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerdock.errors import NotLoadedError
+from ledgerdock.errors import ConfigurationError, NotLoadedError
 from ledgerdock.functions.sql_text import identifier, string_literal
 from ledgerdock.runtime.concurrency import run_concurrently
 from ledgerdock.runtime.metadata import collect_metadata
@@ -28,11 +30,37 @@ _FOLDER_PROPERTY = "ledgerdock.folder"
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table as the catalog describes it."""
+    """A table in the catalog. One that was created by other means has no ``folder``."""
 
+    spark: SparkSession
+    qualified_name: str
     name: str
     declared_on: date | None
-    schema: StructType
+    folder: str | None
+
+    @cached_property
+    def schema(self) -> StructType:
+        return self.read().schema
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.qualified_name)
+
+    def count(self) -> int:
+        """The stored rows. Parquet footers answer this, so no data is read."""
+        if self.folder and Storage(self.spark, self.folder).is_empty(self.folder):
+            return 0
+        return self.read().count()
+
+    def append(self, staged: str) -> None:
+        """Add a finished folder of Parquet files with the table's columns, in one step.
+
+        The folder is moved into the table's own. A table without one is inserted into.
+        """
+        if self.folder:
+            Storage(self.spark, self.folder).rename(staged, f"{self.folder}/{uuid.uuid4().hex}")
+            self.spark.catalog.refreshTable(self.qualified_name)
+        else:
+            self.spark.read.parquet(staged).write.insertInto(self.qualified_name)
 
 
 class Warehouse:
@@ -44,8 +72,7 @@ class Warehouse:
         placed = f" LOCATION {string_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}{placed}")
         described = dict(spark.sql(f"DESCRIBE DATABASE {identifier(database)}").collect())
-        self.location = location or described["Location"]
-        self._storage = Storage(spark, self.location)
+        self.location = unquote(described["Location"])
 
     @classmethod
     def new(cls, spark: SparkSession, label: str) -> "Warehouse":
@@ -55,7 +82,7 @@ class Warehouse:
     def recreate(self, table: str, schema: StructType, declared_on: date | None = None) -> None:
         """Put an empty table in the place of any table of that name."""
         folder = f"{self.location}/{_catalog_name(table)}-{uuid.uuid4().hex}"
-        self._storage.make_folder(folder)
+        Storage(self.spark, folder).make_folder(folder)
         columns = ", ".join(
             f"{identifier(name)} {field.dataType.simpleString()}"
             for name, field in zip(storable_names(schema), schema)
@@ -67,7 +94,7 @@ class Warehouse:
         }
         settings = ", ".join(f"'{key}' = {string_literal(properties[key])}" for key in properties)
         if self.has(table):
-            self.spark.sql(f"DROP TABLE {self._qualified(table)}")
+            self._drop(table)
         self.spark.sql(
             f"CREATE TABLE {self._qualified(table)} ({columns}) USING parquet "
             f"OPTIONS (recursiveFileLookup true) LOCATION {string_literal(folder)} "
@@ -77,61 +104,44 @@ class Warehouse:
     def has(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self._qualified(table))
 
-    def read(self, table: str) -> DataFrame:
+    def table(self, name: str) -> StoredTable:
         """The table that was declared under exactly this name."""
-        if not self.has(table) or self._properties(table).get(_NAME_PROPERTY, table) != table:
-            raise NotLoadedError(f"Table {table} is not in {self.database}. Run the load first.")
-        return self.spark.table(self._qualified(table))
-
-    def append(self, table: str, staged: str) -> None:
-        """Add a finished folder of Parquet files with the table's columns, in one step.
-
-        The folder is moved into the table's own. A table that was created by other means is
-        inserted into instead.
-        """
-        qualified = self._qualified(table)
-        if folder := self._properties(table).get(_FOLDER_PROPERTY):
-            self._storage.rename(staged, f"{folder}/load-{uuid.uuid4().hex}")
-            self.spark.catalog.refreshTable(qualified)
-        else:
-            self.spark.read.parquet(staged).write.insertInto(qualified)
+        if self.has(name) and (table := self._describe(name)).name == name:
+            return table
+        raise NotLoadedError(f"Table {name} is not in {self.database}. Run the load first.")
 
-    def count(self, table: str) -> int:
-        """The stored rows. Parquet footers answer this, so no data is read."""
-        folder = self._properties(table).get(_FOLDER_PROPERTY)
-        if folder and self._storage.is_empty(folder):
-            return 0
-        return self.spark.table(self._qualified(table)).count()
+    def read(self, table: str) -> DataFrame:
+        return self.table(table).read()
 
     def tables(self) -> list[StoredTable]:
         listed = self.spark.sql(f"SHOW TABLES IN {identifier(self.database)}")
         names = [row.tableName for row in collect_metadata(listed, "tables") if not row.isTemporary]
         return run_concurrently(self.spark, self._describe, sorted(names))
 
+    def _drop(self, table: str) -> None:
+        if self.spark.catalog.getTable(self._qualified(table)).tableType != "EXTERNAL":
+            raise ConfigurationError(
+                f"{self._qualified(table)} is not an external table, so dropping it could erase "
+                "its data. Drop it yourself or load into another database."
+            )
+        self.spark.sql(f"DROP TABLE {self._qualified(table)}")
+
     def _describe(self, table: str) -> StoredTable:
-        properties = self._properties(table)
+        qualified = self._qualified(table)
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect())
         declared_on = properties.get(_DECLARED_ON_PROPERTY)
         return StoredTable(
+            self.spark,
+            qualified,
             properties.get(_NAME_PROPERTY, table),
             date.fromisoformat(declared_on) if declared_on else None,
-            self.spark.table(self._qualified(table)).schema,
+            properties.get(_FOLDER_PROPERTY),
         )
 
-    def _properties(self, table: str) -> dict[str, str]:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._qualified(table)}").collect())
-
     def _qualified(self, table: str) -> str:
         return f"{identifier(self.database)}.{identifier(_catalog_name(table))}"
 
 
-def _catalog_name(table: str) -> str:
-    """The table's name if the catalog allows it, or else a readable stand-in that is unique."""
-    if re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_]{0,99}", table):
-        return table.lower()
-    readable = re.sub(r"[^a-z0-9]+", "_", table.lower())[:60]
-    return f"t_{readable}_{hashlib.sha256(table.encode()).hexdigest()[:16]}"
-
-
 def storable_names(schema: StructType) -> list[str]:
     """Spark cannot store columns that differ only in case, so later ones get their number."""
     kept: dict[str, str] = {}
@@ -140,3 +150,11 @@ def storable_names(schema: StructType) -> list[str]:
             name = f"{name}_{number}"
         kept[name.lower()] = name
     return list(kept.values())
+
+
+def _catalog_name(table: str) -> str:
+    """The table's name if the catalog allows it, or else a readable stand-in that is unique."""
+    if re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_]{0,99}", table):
+        return table.lower()
+    readable = re.sub(r"[^a-z0-9]+", "_", table.lower())[:60]
+    return f"t_{readable}_{hashlib.sha256(table.encode()).hexdigest()[:16]}"

@@ -10,8 +10,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from ledgerdock.loading import staging
 from ledgerdock.sources.ledger import LEDGER_SCHEMAS, Ledger
 
 SCHEMAS = {
@@ -121,3 +123,10 @@ def settings_of(spark, settings):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def fail_writes_of(monkeypatch, line):
+    """Make every task fail that stages this line."""
+    conformed = staging.conformed_records
+    failing = F.assert_true(F.col("line_text") != line, "disk full").isNull()
+    monkeypatch.setattr(staging, "conformed_records", lambda *a: conformed(*a).filter(failing))

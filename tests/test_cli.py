@@ -1,6 +1,9 @@
+import re
 import uuid
+from pathlib import Path
 
 from ledgerdock.cli import main
+from ledgerdock.plans.registry import all_jobs
 from tests.awkward import awkward_files
 from tests.support import write_files
 
@@ -33,3 +36,8 @@ def test_failures_say_what_to_do(spark, warehouse, tmp_path, capsys):
     assert "Run the load first" in capsys.readouterr().err
     assert main(["load", str(tmp_path / "nowhere"), warehouse.database], spark) == 1
     assert "nowhere does not exist" in capsys.readouterr().err
+
+
+def test_every_job_is_documented():
+    catalog = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^### `(\w+)`", catalog, re.MULTILINE) == list(all_jobs())

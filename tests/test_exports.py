@@ -1,4 +1,3 @@
-import uuid
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -12,7 +11,7 @@ from ledgerdock.plans import exports
 from ledgerdock.reports.standard import combined_report
 from ledgerdock.runtime.metadata import metadata_table
 from ledgerdock.sources.csv_export import export_tables
-from ledgerdock.sources.database import URL_VARIABLE, Database
+from ledgerdock.sources.database import URL_VARIABLE, Database, connection_options, in_process_url
 from ledgerdock.sources.ledger import Ledger
 from ledgerdock.sources.monthly_archive import MonthlyArchive
 from tests.support import bag, ledger_of
@@ -21,7 +20,7 @@ from tests.support import bag, ledger_of
 @pytest.fixture
 def database(spark):
     """A database inside the test's own JVM."""
-    return Database(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true")
+    return Database(spark, in_process_url(spark))
 
 
 def test_all_tables_survive_an_export(spark, warehouse, awkward_dir, tmp_path):
@@ -92,3 +91,12 @@ def test_a_cluster_needs_a_database_url(spark, small_dir, monkeypatch):
     monkeypatch.setattr(exports, "in_one_process", lambda _: False)
     with pytest.raises(ConfigurationError, match="JDBC URL"):
         exports.database_round_trip(spark, small_dir)
+
+
+def test_a_plain_url_keeps_its_login_out_of_the_jdbc_url():
+    # The host and the login are made up.
+    assert connection_options("postgresql+x://ilo:p%40ss@db.example:5432/bank?sslmode=require") == {
+        "url": "jdbc:postgresql://db.example:5432/bank?sslmode=require",
+        "user": "ilo",
+        "password": "p@ss",
+    }

@@ -5,13 +5,14 @@ from itertools import islice
 
 import pytest
 
+from ledgerdock.errors import VerificationError
 from ledgerdock.loading.backfill import Backfill
 from ledgerdock.loading.quarantine import load_with_quarantine
 from ledgerdock.sources.folders import LandingFolders
 from ledgerdock.sources.ledger import DELIVERED_SCHEMAS
 from ledgerdock.sources.write_once import WriteOnceTable
 from tests.awkward import CHECKING, LOANS, TRANSACTIONS
-from tests.support import bag, write_files
+from tests.support import bag, fail_writes_of, write_files
 
 SCHEMAS = {table: DELIVERED_SCHEMAS[table] for table in ("CHECKING", "LOANS")}
 
@@ -40,6 +41,18 @@ def test_a_resumed_backfill_stores_every_record_once(spark, tmp_path, files_befo
     assert bag(resumed.journal().select("status")) == {("loaded",): 3, ("invalid_values",): 1}
 
 
+def test_a_file_that_could_not_be_written_is_tried_again(spark, tmp_path, monkeypatch):
+    files = {"2024-01-01/CHECKING.csv": CHECKING + "a,1\n", "2024-01-01/LOANS.csv": LOANS + "b,2\n"}
+    landing = LandingFolders.under(spark, write_files(tmp_path / "landing", files))
+    backfill = Backfill(spark, str(tmp_path / "state"), SCHEMAS)
+    with monkeypatch.context() as patch:
+        fail_writes_of(patch, "b,2")
+        with pytest.raises(VerificationError, match="LOANS.csv was not stored"):
+            backfill.run(landing)
+    assert [outcome.file.table_name for outcome in backfill.run(landing)] == ["LOANS"]
+    assert [backfill.read(table).count() for table in SCHEMAS] == [1, 1]
+
+
 def test_a_partition_is_complete_or_absent_and_is_never_written_twice(spark, tmp_path):
     table = WriteOnceTable(spark, str(tmp_path), "id bigint", key="batch")
     with pytest.raises(Exception, match="lost"):
