@@ -132,10 +132,9 @@ def _best_assignment(scores: DataFrame) -> DataFrame:
 
 
 def _shape(value: Column) -> Column:
-    """A value with each number reduced to 9, each word to a, and each mixture of both to x."""
-    mixed = F.regexp_replace(value, r"(?U)\b(?:\d++\w|[^\W\d]++\d)\w*+", "_")
-    words = F.regexp_replace(mixed, r"[\p{L}\p{M}]++", "a")
-    return F.translate(F.regexp_replace(words, r"\d++", "9"), "_", "x")
+    """A value's punctuation, with words and numbers as x, and whether it has digits or letters."""
+    punctuation = F.regexp_replace(value, r"[\w\p{L}\p{M}]++", "x")
+    return F.concat_ws(" ", punctuation, value.rlike(r"\d"), value.rlike(r"\p{L}"))
 
 
 def _triples(name: Column) -> Column:

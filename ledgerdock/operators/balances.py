@@ -86,9 +86,14 @@ def total_assets(checking: DataFrame, loans: DataFrame, transactions: DataFrame)
 
     A payment raises a balance and lowers a debt, so it adds to the total in both products.
     """
-    openings = product_openings(checking, loans).filter("opening_amount IS NOT NULL")
-    moved = lookup(openings, net_by_account(transactions), "account_guid", "left")
-    return moved.agg(total(asset_value() + _movement(moved, "copies")).alias("total_assets"))
+    moved = (
+        product_openings(checking, loans)
+        .filter("opening_amount IS NOT NULL")
+        .groupBy("account_guid")
+        .agg(F.sum(asset_value()).alias("value"), F.sum("copies").alias("weight"))
+        .join(net_by_account(transactions), "account_guid", "left")
+    )
+    return moved.agg(total(F.col("value") + _movement(moved, "weight")).alias("total_assets"))
 
 
 def balance_distortion(

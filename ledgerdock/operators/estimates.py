@@ -110,9 +110,7 @@ def busy_accounts(transactions: DataFrame, min_share: float = 0.0005) -> DataFra
     )
     all_rows = F.sum("count").over(Window.partitionBy())
     enough = F.col("count") >= F.col("total_rows") * F.lit(Decimal(str(min_share)))
-    busy_buckets = (
-        keyed.groupBy("bucket").count().withColumn("total_rows", all_rows).filter(enough)
-    )
+    busy_buckets = keyed.groupBy("bucket").count().withColumn("total_rows", all_rows).filter(enough)
     return (
         keyed.join(F.broadcast(busy_buckets.drop("count")), "bucket")
         .groupBy("account_guid", "total_rows")

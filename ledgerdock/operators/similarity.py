@@ -12,6 +12,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerdock.runtime.workspace import materialize
+
 MAX_EDITS = 2
 
 _SEGMENTS = 6
@@ -32,9 +34,11 @@ def similar_members(members: DataFrame) -> DataFrame:
     """Every pair of GUIDs born on one day whose lower-cased names are at most two edits apart."""
     name = F.concat_ws(" ", F.trim(F.lower("first_name")), F.trim(F.lower("last_name")))
     people = members.dropna().select("member_guid", "dob", name.alias("name")).distinct()
-    shared_days = people.groupBy("dob").count().filter("count > 1")
-    names = people.join(shared_days, "dob", "left_semi").select("dob", "name").distinct()
-    others = people.toDF("other_guid", "dob", "other_name")
+    # There is at most one of these per calendar day, so they can be broadcast.
+    shared_days = F.broadcast(people.groupBy("dob").count().filter("count > 1"))
+    people = materialize(people.join(shared_days, "dob", "left_semi"), "people")
+    names = people.select("dob", "name").distinct()
+    others = people.withColumnsRenamed({"member_guid": "other_guid", "name": "other_name"})
     return (
         _near_names(names)
         .join(people, ["dob", "name"])
@@ -60,10 +64,11 @@ def _near_names(names: DataFrame) -> DataFrame:
         .select("name_id", "other_id")
         .distinct()
     )
+    others = names.withColumnsRenamed({"name": "other_name", "name_id": "other_id"})
     distance = F.levenshtein("name", "other_name", MAX_EDITS)
     return (
         candidates.join(names, "name_id")
-        .join(names.toDF("dob", "other_name", "other_id"), ["dob", "other_id"])
+        .join(others, ["dob", "other_id"])
         .select("dob", "name", "other_name", distance.alias("distance"))
         .filter("distance >= 0")
     )

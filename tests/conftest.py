@@ -14,7 +14,7 @@ def spark(tmp_path_factory):
     work = tmp_path_factory.mktemp("spark")
     # The jobs here are too short for the optimizing compiler to pay off.
     java_options = (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
         f"-Dderby.stream.error.file={work}/derby.log"
     )
     session = (
