@@ -8,7 +8,9 @@ from pyspark.sql import types as T
 
 BARE_NUMERIC = T.DecimalType(38, 18)
 
+# How a manifest states a precision and a scale.
 _SIZED_NUMERIC = r"numeric\(0*(\d+)\s*,\s*0*(\d+)\)"
+
 _DECIMAL = r"decimal\((\d+),(\d+)\)"
 _SIZELESS_TYPES = {
     "string": T.StringType(),

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The name of a delivery's manifest, and the ending of its data files.
 MANIFEST_NAME = "INFORMATION_SCHEMA.csv"
 CSV_SUFFIX = ".csv"
 

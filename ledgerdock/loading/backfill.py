@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,9 +22,12 @@ from ledgerdock.sources.write_once import WriteOnceTable
 class Backfill:
     """Tables partitioned by ``file_id``, and a journal of finished files, all under ``folder``.
 
-    A file's rows appear in one rename, and the file enters the journal once their count is
-    verified. A restart skips what the journal lists, and only verifies a file whose rows are
-    there already. All state is on storage.
+    Files are taken ``files_per_entry`` at a time, which bounds the work that a crash can undo. A
+    file's rows appear in one rename, and the file enters the journal once their count is verified.
+    A restart skips what the journal lists, and only verifies a file whose rows are there already.
+
+    A rejected file is finished too, so its correction must come under a new path. A file that
+    could not be written is not: the run fails, and the next one tries again.
     """
 
     def __init__(
@@ -32,10 +36,12 @@ class Backfill:
         folder: str,
         schemas: Mapping[str, StructType],
         rules: LoadRules = DEFAULT_RULES,
+        files_per_entry: int = 16,
     ):
         self._spark = spark
         self._folder = folder
         self._rules = rules
+        self._files_per_entry = files_per_entry
         self._journal = WriteOnceTable(spark, f"{folder}/journal", AUDIT_DDL, key="entry_no")
         self._tables = {
             table: WriteOnceTable(spark, f"{folder}/tables/{table}", schema, key="file_id")
@@ -51,59 +57,63 @@ class Backfill:
 
     def run(
         self, source: LandingSource, files: Sequence[LandingFile] | None = None
-    ) -> list[FileOutcome]:
-        """Load those of the files, by default all the source's, that are not finished yet.
-
-        A rejected file is finished, so its correction must come under a new path. A file that
-        could not be written is not: the run fails after the others, and the next one tries again.
-        """
-        outcomes = list(self.store_pending(source, files))
-        settled = [outcome for outcome in outcomes if outcome.status is not Status.WRITE_FAILED]
-        finished = self._record(settled) if settled else []
-        for outcome in outcomes:
-            if outcome.status is Status.WRITE_FAILED:
-                raise VerificationError(f"{outcome.file.label} was not stored: {outcome.error}")
-        return finished
+    ) -> list[LandingFile]:
+        """Finish the files, by default all the source's, and return those that were unfinished."""
+        return list(self.file_by_file(source, files))
 
-    def store_pending(
+    def file_by_file(
         self, source: LandingSource, files: Sequence[LandingFile] | None = None
-    ) -> Iterator[FileOutcome]:
-        """Store unfinished files one after another, yielding each. The journal is not written."""
+    ) -> Iterator[LandingFile]:
+        """Do the work of :meth:`run`, pausing after each file. It is safe to stop at any pause."""
         offered = data_files(source) if files is None else files
         pending = self._unfinished([file for file in offered if file.table_name in self._tables])
-        scan = CsvScan(source, pending)
-        outcomes = check_headers(scan, lambda f: self._tables[f.table_name].schema, self._rules)
+        with CsvScan(source, pending) as scan:
+            checked = check_headers(scan, lambda f: self._tables[f.table_name].schema, self._rules)
+            for group in batched(checked, self._files_per_entry):
+                outcomes = []
+                for outcome in self._store(scan, group):
+                    outcomes.append(outcome)
+                    yield outcome.file
+                self._record(outcomes)
+
+    def _unfinished(self, files: list[LandingFile]) -> list[LandingFile]:
+        if not files or not self._journal.keys():
+            return files
+        entries = collect_metadata(of_files(self.journal(), files).select("file_id"), "files")
+        finished = {entry.file_id for entry in entries}
+        return [file for file in files if file.file_id not in finished]
+
+    def _store(self, scan: CsvScan, outcomes: Sequence[FileOutcome]) -> Iterator[FileOutcome]:
         absent = []
         for outcome in outcomes:
             if self._tables[outcome.file.table_name].has(outcome.file.file_id):
                 yield replace(outcome, rows_invalid=0)
             else:
                 absent.append(outcome)
-        with scan, staged_files(scan, absent, self._folder, self._rules) as staged:
+        with staged_files(scan, absent, self._folder, self._rules) as staged:
             for file in staged:
                 delivered = file.outcome.file
                 if file.folder:
                     self._tables[delivered.table_name].adopt(delivered.file_id, file.folder)
                 yield file.outcome
 
-    def _record(self, outcomes: list[FileOutcome]) -> list[FileOutcome]:
-        """Verify the stored files, then enter all outcomes in the journal."""
+    def _record(self, outcomes: list[FileOutcome]) -> None:
+        """Verify the stored files, and enter them and the rejected ones in the journal."""
         ids = reduce(DataFrame.union, [self.read(name).select("file_id") for name in self._tables])
         stored = of_files(ids, [outcome.file for outcome in outcomes])
         counts = dict(collect_metadata(stored.groupBy("file_id").count(), "files"))
-        finished = [_verified(o, counts.get(o.file.file_id, 0)) for o in outcomes]
+        finished = [
+            _verified(outcome, counts.get(outcome.file.file_id, 0))
+            for outcome in outcomes
+            if outcome.status is not Status.WRITE_FAILED
+        ]
         entry_no = len(self._journal.keys())
         self._journal.write(entry_no, audit_table(self._spark, finished).coalesce(1))
         for outcome in finished:
             log_outcome(outcome)
-        return finished
-
-    def _unfinished(self, files: list[LandingFile]) -> list[LandingFile]:
-        if not files or not self._journal.keys():
-            return files
-        entries = collect_metadata(of_files(self.journal(), files).select("file_id"), "files")
-        finished = {entry.file_id for entry in entries}
-        return [file for file in files if file.file_id not in finished]
+        for outcome in outcomes:
+            if outcome.status is Status.WRITE_FAILED:
+                raise VerificationError(f"{outcome.file.label} was not stored: {outcome.error}")
 
 
 def _verified(outcome: FileOutcome, rows: int) -> FileOutcome:

@@ -134,8 +134,8 @@ class LandingFolders:
         )
         text = self._reader.read.text(escaped, lineSep="\n").select(*_line_columns())
         return (
-            F.broadcast(placings)
-            .join(text, "file_path")
+            F.broadcast(placings.withColumn("part_key", F.xxhash64("file_path")))
+            .join(text, "part_key")
             .filter("pos_in_part >= lines_to_skip")
             .selectExpr("file_id", "part_offset + pos_in_part AS line_pos", "value AS line_text")
         )
@@ -210,7 +210,7 @@ def _placed_parts(file: StoredFile) -> Iterator[tuple[str, int, int]]:
 
 @cache
 def _line_columns() -> tuple[Column, ...]:
-    """A line's text, file and position.
+    """A line's text, a number for its path, and its position.
 
     A range holds the lines that start after its first byte, up to its end, and every line has at
     least one byte. Counting on from the range's start therefore never reaches the next range.
@@ -218,7 +218,8 @@ def _line_columns() -> tuple[Column, ...]:
     start = F.col("_metadata.file_block_start")
     line_in_range = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
     position = F.when(start > 0, start + 1).otherwise(0) + line_in_range
-    return F.col("value"), F.col("_metadata.file_path"), position.alias("pos_in_part")
+    part_key = F.xxhash64("_metadata.file_path")
+    return F.col("value"), part_key.alias("part_key"), position.alias("pos_in_part")
 
 
 def _folder_date(path: str) -> date | None:

@@ -17,8 +17,8 @@ from tests.support import bag, fail_writes_of, write_files
 SCHEMAS = {table: DELIVERED_SCHEMAS[table] for table in ("CHECKING", "LOANS")}
 
 
-@pytest.mark.parametrize("files_before_crash", [1, 4])
-def test_a_resumed_backfill_stores_every_record_once(spark, tmp_path, files_before_crash):
+@pytest.mark.parametrize(("crash_after", "unfinished"), [(1, 4), (4, 2)])
+def test_a_resumed_backfill_stores_every_record_once(spark, tmp_path, crash_after, unfinished):
     files = {
         "2024-01-01/CHECKING.csv": CHECKING + "a,1\na,1\n",
         "2024-01-01/LOANS.csv": LOANS + "b,oops\n",
@@ -27,12 +27,13 @@ def test_a_resumed_backfill_stores_every_record_once(spark, tmp_path, files_befo
     }
     landing = LandingFolders.under(spark, write_files(tmp_path / "landing", files))
     state = tmp_path / "state"
-    with closing(Backfill(spark, str(state), SCHEMAS).store_pending(landing)) as crashing:
-        list(islice(crashing, files_before_crash))
+    first_run = Backfill(spark, str(state), SCHEMAS, files_per_entry=2)
+    with closing(first_run.file_by_file(landing)) as crashing:
+        list(islice(crashing, crash_after))
     written_before_crash = set(state.glob("tables/*/*/*.parquet"))
 
     resumed = Backfill(spark, str(state), SCHEMAS)
-    assert len(resumed.run(landing)) == 4
+    assert len(resumed.run(landing)) == unfinished
     assert Backfill(spark, str(state), SCHEMAS).run(landing) == []
 
     assert written_before_crash and all(path.exists() for path in written_before_crash)
@@ -49,7 +50,7 @@ def test_a_file_that_could_not_be_written_is_tried_again(spark, tmp_path, monkey
         fail_writes_of(patch, "b,2")
         with pytest.raises(VerificationError, match="LOANS.csv was not stored"):
             backfill.run(landing)
-    assert [outcome.file.table_name for outcome in backfill.run(landing)] == ["LOANS"]
+    assert [file.table_name for file in backfill.run(landing)] == ["LOANS"]
     assert [backfill.read(table).count() for table in SCHEMAS] == [1, 1]
 
 
