@@ -7,6 +7,7 @@ changes the catalog. No earlier data is erased, and none can show up in a new ta
 import hashlib
 import re
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -79,27 +80,17 @@ class Warehouse:
         """An empty warehouse with a name of its own, in the shared working folder."""
         return cls(spark, f"{label}_{uuid.uuid4().hex}", output_folder(spark, label))
 
-    def recreate(self, table: str, schema: StructType, declared_on: date | None = None) -> None:
-        """Put an empty table in the place of any table of that name."""
-        folder = f"{self.location}/{_catalog_name(table)}-{uuid.uuid4().hex}"
-        Storage(self.spark, folder).make_folder(folder)
-        columns = ", ".join(
-            f"{identifier(name)} {field.dataType.simpleString()}"
-            for name, field in zip(storable_names(schema), schema)
-        )
-        properties = {
-            _NAME_PROPERTY: table,
-            _DECLARED_ON_PROPERTY: str(declared_on or ""),
-            _FOLDER_PROPERTY: folder,
-        }
-        settings = ", ".join(f"'{key}' = {string_literal(properties[key])}" for key in properties)
-        if self.has(table):
-            self._drop(table)
-        self.spark.sql(
-            f"CREATE TABLE {self._qualified(table)} ({columns}) USING parquet "
-            f"OPTIONS (recursiveFileLookup true) LOCATION {string_literal(folder)} "
-            f"TBLPROPERTIES ({settings})"
-        )
+    def recreate(self, tables: Mapping[str, StructType], declared_on: date | None = None) -> None:
+        """Put empty tables in the place of any tables of their names, and keep all others."""
+        existing = self._catalog_names() & set(map(_catalog_name, tables))
+        run_concurrently(self.spark, self._require_external, existing)
+
+        def replace(table: str) -> None:
+            if _catalog_name(table) in existing:
+                self.spark.sql(f"DROP TABLE {self._qualified(table)}")
+            self._create(table, tables[table], declared_on)
+
+        run_concurrently(self.spark, replace, tables)
 
     def has(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self._qualified(table))
@@ -114,17 +105,37 @@ class Warehouse:
         return self.table(table).read()
 
     def tables(self) -> list[StoredTable]:
+        return run_concurrently(self.spark, self._describe, sorted(self._catalog_names()))
+
+    def _catalog_names(self) -> set[str]:
         listed = self.spark.sql(f"SHOW TABLES IN {identifier(self.database)}")
-        names = [row.tableName for row in collect_metadata(listed, "tables") if not row.isTemporary]
-        return run_concurrently(self.spark, self._describe, sorted(names))
+        return {row.tableName for row in collect_metadata(listed, "tables") if not row.isTemporary}
 
-    def _drop(self, table: str) -> None:
+    def _require_external(self, table: str) -> None:
         if self.spark.catalog.getTable(self._qualified(table)).tableType != "EXTERNAL":
             raise ConfigurationError(
                 f"{self._qualified(table)} is not an external table, so dropping it could erase "
                 "its data. Drop it yourself or load into another database."
             )
-        self.spark.sql(f"DROP TABLE {self._qualified(table)}")
+
+    def _create(self, table: str, schema: StructType, declared_on: date | None) -> None:
+        folder = f"{self.location}/{_catalog_name(table)}-{uuid.uuid4().hex}"
+        Storage(self.spark, folder).make_folder(folder)
+        columns = ", ".join(
+            f"{identifier(name)} {field.dataType.simpleString()}"
+            for name, field in zip(storable_names(schema), schema)
+        )
+        properties = {
+            _NAME_PROPERTY: table,
+            _DECLARED_ON_PROPERTY: str(declared_on or ""),
+            _FOLDER_PROPERTY: folder,
+        }
+        settings = ", ".join(f"'{key}' = {string_literal(properties[key])}" for key in properties)
+        self.spark.sql(
+            f"CREATE TABLE {self._qualified(table)} ({columns}) USING parquet "
+            f"OPTIONS (recursiveFileLookup true) LOCATION {string_literal(folder)} "
+            f"TBLPROPERTIES ({settings})"
+        )
 
     def _describe(self, table: str) -> StoredTable:
         qualified = self._qualified(table)

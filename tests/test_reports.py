@@ -129,13 +129,12 @@ def test_reports_ask_for_the_load_when_a_table_is_absent(spark, warehouse, tmp_p
 
 
 def test_reports_name_a_column_that_is_undeclared_or_not_a_number(warehouse):
-    for table, schema in DELIVERED_SCHEMAS.items():
-        warehouse.recreate(table, schema)
+    warehouse.recreate(DELIVERED_SCHEMAS)
     key_only = DELIVERED_SCHEMAS["LOANS"][:1]
-    warehouse.recreate("LOANS", key_only)
+    warehouse.recreate({"LOANS": key_only})
     with pytest.raises(NotLoadedError, match="LOANS.STARTING_DEBT is not declared"):
         standard.total_assets(Ledger.in_store(warehouse))
-    warehouse.recreate("LOANS", key_only.add("STARTING_DEBT", "string"))
+    warehouse.recreate({"LOANS": key_only.add("STARTING_DEBT", "string")})
     with pytest.raises(NotLoadedError, match="LOANS.STARTING_DEBT is not NUMERIC"):
         standard.total_assets(Ledger.in_store(warehouse))
 
