@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COPIES_PER_CHUNK = 10_000
+BROADCAST_BYTES = 64 << 20
+
+_ROW_OVERHEAD_BYTES = 32
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -18,6 +21,16 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     return joined.drop("key_hash")
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Ask for a broadcast if a measurement allows it, and else leave the join to a shuffle.
+
+    The table is read once to measure it, so it should be a stored one.
+    """
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+
+
 def repeat_rows(rows: DataFrame, copies: Column, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Each row ``copies`` times, which must be at least once, numbered by ``copy_no`` from 1.
 

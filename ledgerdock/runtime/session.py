@@ -17,6 +17,11 @@ def session_builder(app_name: str = "ledgerdock") -> SparkSession.Builder:
     )
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks the session divides a large shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def on_one_machine(spark: SparkSession) -> bool:
     """Whether all executors share this machine's disk."""
     return spark.sparkContext.master.startswith("local")
