@@ -1,30 +1,30 @@
-"""Connected components and nearest origins in an undirected graph of ``src`` and ``dst`` strings.
+"""Connected components and nearest origins in an undirected graph of ``src`` and ``dst``.
 
-Both alternate between two moves: every task gets as far as it can on its own share of the edges,
-and a shuffle then combines what the tasks found. A share has about ``edges_per_task`` edges,
-whatever the degree of a node or the size of a component. Every step is written to shared storage,
-so lineage stays short and a lost executor costs one step at most.
+Both take the same steps at every size, and no step depends on the degree of a node or the size of a
+component. Every step is written to shared storage, so lineage stays short and a lost executor costs
+one step at most.
 """
 
 import math
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.operators import graph_tasks
 from ledgerdock.operators.skew import lookup
+from ledgerdock.runtime.session import shuffle_partitions
 from ledgerdock.runtime.workspace import materialize
 
 EDGES_PER_TASK = 250_000
 
-# The task functions travel with the job, so executors need not have this package installed.
+# The task function travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(graph_tasks)
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of an edge, with a ``leader`` that it shares with just its component."""
-    *earlier_merges, leaders = _merges(materialize(edges, "edges"), edges_per_task)
+    *earlier_merges, leaders = _merges(materialize(edges, "edges"))
     for merge in reversed(earlier_merges):
         leaders = materialize(_follow(merge, leaders), "leaders")
     return leaders
@@ -38,54 +38,48 @@ def nearest_origins(
     ``seeds`` has each starting ``node`` once, with its ``origin``. Ties go to the least origin.
 
     A search by joins would take one step per edge of the longest path. Here the graph is first cut
-    into connected regions that fit a task, and one step carries a distance across a whole region.
+    into connected regions of at most ``edges_per_task`` edges, which are spread over the tasks, and
+    one step carries a distance across a whole region. Steps go on until no distance improves.
     """
     edges = materialize(edges, "edges")
-    tasks = _task_count(edges, edges_per_task)
-    merges = _merges(edges, edges_per_task, min_tasks=2) if tasks > 1 else []
-    edges = _with_regions(edges, merges, edges_per_task)
+    tasks = max(shuffle_partitions(edges.sparkSession), math.ceil(edges.count() / edges_per_task))
+    edges = _with_regions(edges, _merges(edges), edges_per_task)
     labels = materialize(seeds.selectExpr("node", "struct(0L distance, origin) label"), "labels")
-    while True:
-        shortcuts = materialize(_shortcuts(edges, labels, tasks), "shortcuts")
-        labels = labels.union(shortcuts).groupBy("node").agg(F.min("label").alias("label"))
-        if tasks == 1 or shortcuts.isEmpty():
-            return labels.select("node", "label.*")
-        labels = materialize(labels, "labels")
+    while not (shortcuts := materialize(_shortcuts(edges, labels, tasks), "shortcuts")).isEmpty():
+        best = labels.union(shortcuts).groupBy("node").agg(F.min("label").alias("label"))
+        labels = materialize(best, "labels")
+    return labels.select("node", "label.*")
 
 
-def _merges(edges: DataFrame, edges_per_task: int, min_tasks: int = 1) -> list[DataFrame]:
+def _merges(edges: DataFrame) -> list[DataFrame]:
     """Shrink the graph until no edge is left. Returns each step's ``node`` and ``leader``.
 
-    Each node merges into the least node that any task can connect it to. The order of nodes is a
-    new hash in every step, which shrinks even a chain by a constant factor (Bögeholz, Brand and
-    Todor, "In-database connected component analysis", ICDE 2020). A single task merges all that is
-    left at once; with ``min_tasks`` above 1, groups keep growing gradually to the end.
+    Each node merges into the least of its neighbours and itself. The order of nodes is a new hash
+    in every step, which shrinks even a chain by a constant factor (Bögeholz, Brand and Todor,
+    "In-database connected component analysis", ICDE 2020).
     """
     merges = []
-    while True:
-        tasks = max(min_tasks, _task_count(edges, edges_per_task))
-        merges.append(materialize(_leaders(edges, tasks, step=len(merges)), "leaders"))
-        if tasks == 1:
-            return merges
+    while not merges or not edges.isEmpty():
+        merges.append(materialize(_leaders(edges, step=len(merges)), "leaders"))
         between_leaders = _labelled(edges, merges[-1]).selectExpr(
             "least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst"
         )
         edges = materialize(between_leaders.filter("src <> dst").distinct(), "edges")
-        if edges.isEmpty():
-            return merges
+    return merges
 
 
-def _leaders(edges: DataFrame, tasks: int, step: int) -> DataFrame:
-    def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(step), node).alias(f"{node}_rank")
-
-    return (
-        edges.repartition(tasks, "src", "dst")
-        .select("src", rank("src"), "dst", rank("dst"))
-        .mapInArrow(graph_tasks.local_leaders, "node string, leader string")
+def _leaders(edges: DataFrame, step: int) -> DataFrame:
+    """Each node's least neighbour's least neighbour. Going two steps at once saves whole passes."""
+    src, dst = (
+        F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("leader"))
+        for end in ("src", "dst")
+    )
+    least = (
+        edges.select(F.explode(F.array("src", "dst")).alias("node"), F.least(src, dst).alias("end"))
         .groupBy("node")
-        .agg(F.min(F.struct(rank("leader"), "leader"))["leader"].alias("leader"))
+        .agg(F.min("end")["leader"].alias("leader"))
     )
+    return _follow(least, least)
 
 
 def _follow(rows: DataFrame, merge: DataFrame) -> DataFrame:
@@ -119,7 +113,3 @@ def _labelled(edges: DataFrame, labels: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
         edges = lookup(edges, labels.toDF(end, f"{end}_label"), end, "left")
     return edges
-
-
-def _task_count(edges: DataFrame, edges_per_task: int) -> int:
-    return max(1, math.ceil(edges.count() / edges_per_task))

@@ -1,53 +1,52 @@
-"""What one task does with its bounded share of a graph's edges.
+"""What one task does with its bounded share of a graph's edges, in array steps on integer ids."""
 
-Each edge comes as ``src``, a label of ``src``, ``dst`` and a label of ``dst``.
-"""
-
-import heapq
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-
-def local_leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each node with the node of the least label that it reaches by these edges."""
-    neighbours, ranks = _read(batches)
-    leader_of = {}
-    for leader in sorted(ranks, key=ranks.get):
-        waiting = [leader]
-        while waiting:
-            node = waiting.pop()
-            if node not in leader_of:
-                leader_of[node] = leader
-                waiting += neighbours[node]
-    if leader_of:
-        yield pa.record_batch({"node": list(leader_of), "leader": list(leader_of.values())})
+# A label is packed into one number, distance above origin, so that the least number is the best.
+_HOP = 1 << 32
+_UNREACHED = np.iinfo(np.int64).max
 
 
 def local_shortcuts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The nodes whose label, a distance and an origin, these edges improve (Dijkstra's method)."""
-    neighbours, labels = _read(batches)
-    best = {node: tuple(label.values()) for node, label in labels.items() if label}
-    waiting = sorted((label, node) for node, label in best.items())
-    improved = {}
-    while waiting:
-        (distance, origin), node = heapq.heappop(waiting)
-        offer = (distance + 1, origin)
-        for other in neighbours.pop(node, ()):
-            if other not in best or offer < best[other]:
-                best[other] = offer
-                improved[other] = {"distance": distance + 1, "origin": origin}
-                heapq.heappush(waiting, (offer, other))
-    if improved:
-        yield pa.record_batch({"node": list(improved), "label": list(improved.values())})
-
-
-def _read(batches: Iterable[pa.RecordBatch]) -> tuple[dict, dict]:
-    neighbours, labels = defaultdict(list), {}
-    for batch in batches:
-        for src, src_label, dst, dst_label in zip(*batch.to_pydict().values()):
-            neighbours[src].append(dst)
-            neighbours[dst].append(src)
-            labels[src], labels[dst] = src_label, dst_label
-    return neighbours, labels
+    """The nodes whose label, a distance and an origin, these edges improve.
+
+    Each edge comes as ``src``, ``src_label``, ``dst`` and ``dst_label``.
+    """
+    if not (batches := list(batches)):
+        return
+    edges = pa.concat_batches(batches)
+    ends = pa.concat_arrays([edges["src"], edges["dst"]]).dictionary_encode()
+    labels = pa.concat_arrays([edges["src_label"], edges["dst_label"]])
+    distances, origins = labels.drop_null().flatten()
+    origin_names = origins.unique().sort()
+    before = np.full(len(ends.dictionary), _UNREACHED)
+    before[ends.indices.filter(labels.is_valid()).to_numpy()] = (
+        distances.to_numpy() * _HOP + pc.index_in(origins, origin_names).to_numpy()
+    )
+    tails = ends.indices.to_numpy()
+    after = _relaxed(before, tails, np.roll(tails, len(edges)))
+    better = np.flatnonzero(after < before)
+    label = pa.StructArray.from_arrays(
+        [after[better] // _HOP, origin_names.take(after[better] % _HOP)], ["distance", "origin"]
+    )
+    yield pa.record_batch({"node": ends.dictionary.take(better), "label": label})
+
+
+def _relaxed(labels: np.ndarray, tails: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """Pass labels along the edges, a whole frontier at a time, until none improves."""
+    labels = labels.copy()
+    heads = heads[np.argsort(tails)]
+    degrees = np.bincount(tails, minlength=len(labels))
+    edge_ends = np.cumsum(degrees)
+    frontier = np.flatnonzero(labels < _UNREACHED)
+    while len(frontier):
+        fanout = degrees[frontier]
+        places = np.repeat(edge_ends[frontier] - np.cumsum(fanout), fanout) + np.arange(fanout.sum())
+        targets, offers = heads[places], np.repeat(labels[frontier] + _HOP, fanout)
+        frontier = np.unique(targets[offers < labels[targets]])
+        np.minimum.at(labels, targets, offers)
+    return labels

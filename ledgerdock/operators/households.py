@@ -9,7 +9,7 @@ from ledgerdock.operators.postings import ownerships
 from ledgerdock.operators.skew import lookup
 
 
-def member_households(accounts: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def member_households(accounts: DataFrame) -> DataFrame:
     """Each owner's household, named after its least member, with its members and accounts counted.
 
     The owners of an account are linked to its first owner and not to each other, so an account
@@ -20,7 +20,7 @@ def member_households(accounts: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     linked = lookup(owned, first_owners, "account_guid")
     is_first = F.col("member_guid") == F.col("first_owner")
     edges = linked.filter(~is_first).selectExpr("first_owner AS src", "member_guid AS dst")
-    leaders = connected_components(edges.distinct(), edges_per_task).toDF("member_guid", "leader")
+    leaders = connected_components(edges.distinct()).toDF("member_guid", "leader")
     members = (
         linked.groupBy("member_guid")
         .agg(F.count_if(is_first).alias("first_owned"))

@@ -1,4 +1,4 @@
-"""The graph operators against brute force, with tasks so small that they must work together."""
+"""The graph operators against brute force, on a hub, chains, a ring and small pieces."""
 
 import random
 from collections import defaultdict
@@ -29,12 +29,11 @@ def distances_from(start, edges):
     return found
 
 
-@pytest.mark.parametrize("edges_per_task", [10, EDGES_PER_TASK])
-def test_components(spark, edges_per_task):
+def test_components(spark):
     edges = tangled_edges()
     table = metadata_table(spark, edges, "src string, dst string")
     groups = defaultdict(list)
-    for node, leader in connected_components(table, edges_per_task).collect():
+    for node, leader in connected_components(table).collect():
         groups[leader].append(node)
     expected = {tuple(sorted(distances_from(src, edges))) for src, _ in edges}
     assert bag(map(sorted, groups.values())) == bag(expected)
@@ -54,3 +53,11 @@ def test_nearest_origins(spark, edges_per_task):
         edges_per_task,
     )
     assert bag(found) == bag((node, *nearest) for node, nearest in best.items())
+
+
+def test_a_long_chain_is_followed_to_its_end(spark):
+    length = 1500
+    chain = spark.range(length).selectExpr("string(id) AS src", "string(id + 1) AS dst")
+    seeds = metadata_table(spark, [("0", "start")], "node string, origin string")
+    found = nearest_origins(chain, seeds)
+    assert bag(found) == bag((str(n), n, "start") for n in range(length + 1))
