@@ -51,3 +51,15 @@ class RunHasher:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return scramble((self._sums[ends] - self._sums[starts]) * self._inverses[starts])
+
+
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of texts without nulls, end to end, and the number of the text of each."""
+    strings = texts.to_pylist()
+    codes = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
+    return codes, np.repeat(np.arange(len(strings)), [len(text) for text in strings])
+
+
+def small_runs(texts: pa.Array, limit: int = 1 << 16) -> Iterator[slice]:
+    """Runs of texts so short that their temporary arrays stay in the processor's cache."""
+    return slices_by_size(np.diff(bytes_of(texts)[1]) + 8, limit)

@@ -5,10 +5,19 @@ from pyspark.sql import functions as F
 
 from ledgerdock.llm.columns import whole_text
 from ledgerdock.llm.decontamination import find_leaks, flag_leaks
+from ledgerdock.llm.html_extraction import extract_main_text
+from ledgerdock.llm.language_id import fit_language_model, predict_language
 from ledgerdock.llm.packing import pack_best_fit
 from ledgerdock.llm.sharding import assign_shards
+from ledgerdock.llm.simhash import near_duplicate_groups
 from ledgerdock.llm.token_files import SequenceLayout, read_token_files, write_token_files
 from ledgerdock.llm.tokenizing import read_vocabulary, token_count
+from ledgerdock.llm.toxicity import (
+    THRESHOLD,
+    ToxicityChain,
+    category_probabilities,
+    fit_toxicity_chain,
+)
 from ledgerdock.llm.url_filter import UrlRule, judge_urls, url_path
 from ledgerdock.runtime.workspace import output_folder
 
@@ -28,6 +37,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash, in hexadecimal, and the least id among its near duplicates."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page, by the site rules and else by its host's reputation.
 
@@ -44,6 +64,36 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, outcomes, URL_RULES)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is toxic, with the probabilities of the chain's categories."""
+    docs = read_table(spark, data_dir, "documents")
+    chain = learn_toxicity(docs, read_table(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", category_probabilities(chain, F.col("text")).alias("chance"))
+    return scored.select(
+        "doc_id",
+        (F.col("chance.toxic") > THRESHOLD).alias("toxic"),
+        F.col("chance.toxic").alias("toxic_score"),
+        F.col("chance.spam").alias("spam_score"),
+    )
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityChain:
+    """The chain for the two categories that the labels have: spam (low quality), then toxic."""
+    categories = labels.selectExpr("doc_id", "quality = 0 AS spam", "toxic = 1 AS toxic")
+    return fit_toxicity_chain(docs, categories, ["spam", "toxic"])
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language. A quarter are held out of training, to measure it."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = fit_language_model(docs.filter(~held_out))
+    found = predict_language(model, F.col("text"))
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds a benchmark item, and which."""
     docs = read_table(spark, data_dir, "documents")
