@@ -12,22 +12,20 @@ from typing import NamedTuple
 
 BLOCK = (
     "struct<markup: string, text: string, container: int, container_path: long, "
-    "is_furniture: boolean, in_article: boolean, is_links: boolean, is_title: boolean>"
+    "is_furniture: boolean, in_main: boolean, in_article: boolean, "
+    "is_links: boolean, is_title: boolean>"
 )
 
 # HTML elements by what they do to text.
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small "
-    "span strike strong sub sup time tt u var wbr".split()
+    "span strike strong sub sup svg time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_UNCLOSED = frozenset("dd dt li option p td th tr".split())
+_UNCLOSED = frozenset("dd dt li option td th tr".split())
 _PAGE_WIDE = frozenset("body head html".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_ARTICLES = frozenset("article main".split())
-_FURNITURE = frozenset(
-    "aside button dialog footer form header label menu nav select svg template".split()
-)
+_FURNITURE = frozenset("aside button dialog footer form header label menu nav select".split())
 
 # Words of a class, id or role by which pages name their furniture, and their article.
 _FURNITURE_NAMES = re.compile(
@@ -37,11 +35,13 @@ _FURNITURE_NAMES = re.compile(
     r"|sidebar|social|sponsor[a-z]*|subscribe|widget)(?![a-z])"
 )
 _ARTICLE_NAMES = re.compile(r"\b(?:article|entry|post|story)[-_]?(?:body|content|text)\b")
+_TITLE_NAMES = re.compile(r"\b(?:article|entry|post|story)[-_]?header\b")
 
 _TAG_REST = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:-->|\Z))"
-    r"|<(iframe|noscript|script|style|textarea|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"|<(iframe|noscript|script|style|svg|template|textarea|title)(?=[\s/>])(?![^<>]*/>)"
+    r".*?(?:</\1\s*>|\Z)"
     rf"|<(/?)([a-z][^\s/>]*+)({_TAG_REST})>?"
     r"|<[!?/][^>]*+>?",
     re.IGNORECASE | re.DOTALL | re.ASCII,
@@ -58,6 +58,7 @@ class Block(NamedTuple):
     container: int
     container_path: int
     is_furniture: bool
+    in_main: bool
     in_article: bool
     is_links: bool
     is_title: bool
@@ -70,12 +71,13 @@ class _Element(NamedTuple):
     is_furniture: bool = False
     in_article: bool = False
     in_header: bool = False
+    is_hidden: bool = False
 
 
 def page_blocks(page: str) -> list[Block]:
     """The blocks of a page in order, with references decoded and white space collapsed."""
     scan = _Scan()
-    parts = _MARKUP.split(_HUGE_REFERENCE.sub("�", page.removeprefix("﻿")))
+    parts = _MARKUP.split(_HUGE_REFERENCE.sub("\ufffd", page.removeprefix("\ufeff")))
     scan.add_text(parts[0])
     for closing, tag, attributes, text in zip(*(parts[n::5] for n in range(2, 6))):
         if closing:
@@ -95,34 +97,29 @@ class _Scan:
         self._markup, self._texts, self._link_length = [], [], 0
 
     def add_text(self, text: str) -> None:
-        self._texts.append(html.unescape(text))
-        if self._open_tags["a"]:
-            self._link_length += len(self._texts[-1].strip())
+        if not self._stack[-1].is_hidden:
+            self._texts.append(html.unescape(text))
+            if self._open_tags["a"]:
+                self._link_length += len(self._texts[-1].strip())
 
     def open(self, tag: str, attributes: str) -> None:
+        """Open an element. An inline one starts a block only if it leads one as furniture."""
         names, hidden = _names(attributes) if attributes and tag not in _PAGE_WIDE else ("", False)
-        named = set(_FURNITURE_NAMES.findall(names)) if names and tag != "main" else set()
-        if tag in _INLINE and not hidden and (not named or "".join(self._texts[-1:]).strip()):
-            if tag not in _VOID:
-                self._push(_Element(tag, *self._stack[-1][1:]))
+        kinds = _furniture_kinds(tag, names)
+        is_empty = tag in _VOID or attributes == "/" or attributes.endswith(("'/", '"/', " /"))
+        if tag in _INLINE and (not kinds or "".join(self._texts[-3:]).strip()):
+            if not is_empty:
+                parent = self._stack[-1]
+                self._push(parent._replace(tag=tag, is_hidden=parent.is_hidden or hidden))
             return
         self.end_block()
+        if self._open_tags["p"] and not is_empty:
+            self.close("p")
         if tag in _UNCLOSED and self._stack[-1].tag == tag:
             self.close(tag)
         self._markup.append(f"<{tag}.{'.'.join(names.split())}>")
-        if tag in _VOID or attributes.endswith(("'/", '"/', " /")) or attributes == "/":
-            return
-        parent = self._stack[-1]
-        if tag in _FURNITURE:
-            named.add(tag)
-        in_header = parent.in_header or parent.in_article and "header" in named
-        is_furniture = parent.is_furniture or hidden or bool(named - {"header" * in_header})
-        in_article = parent.in_article or tag in _ARTICLES or bool(_ARTICLE_NAMES.search(names))
-        container, path = parent.container, parent.path
-        if tag != "p" and tag not in _HEADINGS:
-            self._elements += 1
-            container, path = self._elements, zlib.crc32(self._markup[-1].encode(), path)
-        self._push(_Element(tag, container, path, is_furniture, in_article, in_header))
+        if not is_empty:
+            self._push(self._child(tag, names, kinds, hidden))
 
     def close(self, tag: str) -> None:
         """Close an element and those left open inside it. An inline one closes no block."""
@@ -150,6 +147,7 @@ class _Scan:
                     around.container,
                     around.path,
                     around.is_furniture or is_byline,
+                    self._open_tags["main"] > 0,
                     around.in_article,
                     3 * self._link_length > 2 * len(text) and not is_title,
                     is_title,
@@ -158,6 +156,24 @@ class _Scan:
             self._markup = []
         self._texts, self._link_length = [], 0
 
+    def _child(self, tag: str, names: str, kinds: set[str], hidden: bool) -> _Element:
+        """A block element inherits from its parent. The header of an article holds its title."""
+        parent = self._stack[-1]
+        container, path = parent.container, parent.path
+        if tag != "p" and tag not in _HEADINGS:
+            self._elements += 1
+            container, path = self._elements, zlib.crc32(self._markup[-1].encode(), path)
+        heads_article = kinds == {"header"} and bool(parent.in_article or _TITLE_NAMES.search(names))
+        return _Element(
+            tag,
+            container,
+            path,
+            tag != "main" and (parent.is_furniture or bool(kinds) and not heads_article),
+            parent.in_article or tag == "article" or bool(names and _ARTICLE_NAMES.search(names)),
+            parent.in_header or heads_article,
+            parent.is_hidden or hidden,
+        )
+
     def _push(self, element: _Element) -> None:
         self._stack.append(element)
         self._open_tags[element.tag] += 1
@@ -168,6 +184,14 @@ class _Scan:
         return tag
 
 
+def _furniture_kinds(tag: str, names: str) -> set[str]:
+    """What furniture an element claims to be. Articles list their topics, so need a whole name."""
+    kinds = set(_FURNITURE_NAMES.findall(names)) if names else set()
+    if tag in _FURNITURE:
+        kinds.add(tag)
+    return kinds.intersection(names.split()) if tag == "article" else kinds
+
+
 def _names(attributes: str) -> tuple[str, bool]:
     """What a tag's attributes call it, and whether they hide it."""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}

@@ -30,7 +30,9 @@ from ledgerdock.llm.url_filter import url_host
 from ledgerdock.operators.skew import broadcast_if_small
 from ledgerdock.runtime.workspace import materialize
 
+# The share of its words that repeats must cover for a block to go with them.
 _COVERED = 2 / 3
+_REPEAT_DISCOUNT = 4
 _PART = ("host", "part")
 
 
@@ -175,30 +177,37 @@ def _clean(part: pa.Table, repeats: pa.Table, length: int) -> pa.Table:
 
 
 def _main_blocks(blocks: list[Block], repeated: list[bool], template: list[bool]) -> list[int]:
-    """The numbers of one page's blocks that are its main text."""
-    article = [n for n, block in enumerate(blocks) if block.in_article and not block.is_furniture]
-    if not article:
-        return _unique_runs(blocks, repeated, template)
-    own = [n for n in article if not template[n]]
-    own_chars, all_chars = (sum(len(blocks[n].text) for n in some) for some in (own, article))
-    # An article with next to nothing of its own is a much-copied text, not a template.
-    return own if 10 * own_chars > all_chars else article
-
-
-def _unique_runs(blocks: list[Block], repeated: list[bool], template: list[bool]) -> list[int]:
-    """Where no article is marked: the runs with the title or the container richest in own text."""
-    usable = [not (b.is_furniture or b.is_links or shared) for b, shared in zip(blocks, template)]
+    """The numbers of one page's blocks that are its main text, a title of its own included."""
+    content = [n for n, block in enumerate(blocks) if not block.is_furniture]
+    own = [n for n in content if not (template[n] or repeated[n] and blocks[n].is_links)]
+    if article := [n for n in content if blocks[n].in_article]:
+        kept = [n for n in own if blocks[n].in_article]
+        kept_chars, all_chars = (sum(len(blocks[n].text) for n in ns) for ns in (kept, article))
+        # An article with next to nothing of its own is a much-copied text, not a template.
+        kept = kept if 20 * kept_chars > all_chars else article
+    else:
+        kept = _unique_runs(blocks, repeated, [n for n in own if blocks[n].in_main] or own)
+    if not kept or any(blocks[n].is_title for n in kept):
+        return kept
+    return [n for n in own if n < kept[0] and blocks[n].is_title][-1:] + kept
+
+
+def _unique_runs(blocks: list[Block], repeated: list[bool], candidates: list[int]) -> list[int]:
+    """Where no article is marked: the runs of unique text that touch the body.
+
+    The body is the container richest in the page's own text, and the containers that look like it.
+    """
+    prose = [n for n in candidates if not blocks[n].is_links]
     weights = Counter()
-    for block, fit, seen in zip(blocks, usable, repeated):
-        weights[block.container, block.container_path] += fit * len(block.text) / (1 + 3 * seen)
-    if not any(usable):
+    for n in prose:
+        weights[blocks[n].container] += len(blocks[n].text) / (_REPEAT_DISCOUNT if repeated[n] else 1)
+    if not weights:
         return []
-    _, path = max(weights, key=weights.get)
-    body = [n for n, block in enumerate(blocks) if usable[n] and block.container_path == path]
-    span = range(body[0], body[-1] + 1)
-    kept = []
-    runs = groupby(range(len(blocks)), lambda n: usable[n] and (n in span or not repeated[n]))
-    for run in (list(numbers) for is_unique, numbers in runs if is_unique):
-        in_body = any(n in span for n in run)
-        kept += (n for n in run if in_body or blocks[n].is_title)
-    return kept
+    richest = max(weights, key=weights.get)
+    core = [n for n in prose if blocks[n].container == richest]
+    is_copy = all(repeated[n] for n in core)
+    unique = {n for n in prose if is_copy or not repeated[n]}
+    unique.update(n for n in candidates if core[0] <= n <= core[-1] and blocks[n].container == richest)
+    path = blocks[core[0]].container_path
+    runs = (list(ns) for fit, ns in groupby(range(len(blocks)), lambda n: n in unique) if fit)
+    return [n for run in runs if any(blocks[n].container_path == path for n in run) for n in run]
