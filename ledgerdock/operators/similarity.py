@@ -5,9 +5,15 @@ table. Names are instead cut into segments, after the partition filter of Li, De
 ("Pass-Join", VLDB 2011). Two edits touch at most two segments, so near names agree exactly on
 what is left when the right two are taken out. Only names with such a remainder in common are
 compared, and no match is lost.
+
+Many names may share a remainder, such as a common first name. They differ only in what was taken
+out, so that rest is cut up in the same way, again and again, until few names share a bucket or so
+little is left that all of them are near each other.
 """
 
-from itertools import combinations
+from functools import reduce
+from itertools import combinations, pairwise
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +23,7 @@ from ledgerdock.runtime.workspace import materialize
 MAX_EDITS = 2
 
 _SEGMENTS = 6
+_CROWDED = 16
 
 # Which two segments are taken out, and by how much each has grown in the name that is no shorter.
 _Gaps = tuple[int, int, int, int]
@@ -52,42 +59,71 @@ def similar_members(members: DataFrame) -> DataFrame:
     )
 
 
+def candidate_pairs(names: DataFrame) -> DataFrame:
+    """``name_id`` and ``other_id`` of the names that must be compared, some more than once.
+
+    ``names`` has ``name_id``, ``dob`` and ``name``. Pairs grow with the names plus the matches.
+    """
+    written = edited = names.selectExpr("name_id", "xxhash64(dob) AS bucket", "name AS rest")
+    found = []
+    while True:
+        written, edited = _cut(written, _AS_WRITTEN), _cut(edited, _AS_EDITED)
+        divisible = written.filter(F.length("rest") > MAX_EDITS).groupBy("bucket").count()
+        crowded = materialize(divisible.filter(F.col("count") > _CROWDED), "crowded-buckets")
+        settled = written.join(crowded, "bucket", "left_anti")
+        others = settled.selectExpr("bucket", "name_id AS other_id")
+        found.append(edited.join(others, "bucket").select("name_id", "other_id"))
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, found)
+        written, edited = (
+            materialize(side.join(crowded, "bucket", "left_semi").distinct(), "crowded-names")
+            for side in (written, edited)
+        )
+
+
 def _near_names(names: DataFrame) -> DataFrame:
     """``dob``, ``name``, ``other_name`` and ``distance`` of near names, each also with itself.
 
     Only hashes go through the large shuffle. A collision adds a candidate, which then fails.
     """
     names = names.withColumn("name_id", F.xxhash64("dob", "name"))
-    candidates = (
-        _remainders(names, _AS_EDITED)
-        .join(_remainders(names, _AS_WRITTEN).toDF("other_id", "remainder"), "remainder")
-        .select("name_id", "other_id")
-        .distinct()
-    )
     others = names.withColumnsRenamed({"name": "other_name", "name_id": "other_id"})
     distance = F.levenshtein("name", "other_name", MAX_EDITS)
     return (
-        candidates.join(names, "name_id")
+        candidate_pairs(names)
+        .distinct()
+        .join(names, "name_id")
         .join(others, ["dob", "other_id"])
         .select("dob", "name", "other_name", distance.alias("distance"))
         .filter("distance >= 0")
     )
 
 
-def _remainders(names: DataFrame, gaps: list[_Gaps]) -> DataFrame:
-    """``name_id`` and, for each way to take two segments out, a hash of the rest."""
+def _cut(names: DataFrame, gaps: list[_Gaps]) -> DataFrame:
+    """For each way to take two segments out of ``rest``: a narrower ``bucket``, and those two."""
     ways = ", ".join(f"struct{way}" for way in gaps)
     cut = names.selectExpr("*", f"inline(array({ways})) (early, late, early_growth, late_growth)")
     early, late, shift = F.col("early"), F.col("late"), F.col("early_growth")
     growth = shift + F.col("late_growth")
-    length = F.length("name") - growth
+    length = F.length("rest") - growth
 
     def start_of(segment: Column) -> Column:
         return F.floor(segment * length / _SEGMENTS).cast("int")
 
-    name = F.col("name")
-    head = F.left(name, start_of(early))
-    middle = F.substr(name, start_of(early + 1) + shift + 1, start_of(late) - start_of(early + 1))
-    tail = F.substr(name, start_of(late + 1) + growth + 1)
-    remainder = F.xxhash64("dob", length, early, late, head, middle, tail)
-    return cut.select("name_id", remainder.alias("remainder"))
+    cuts = [
+        F.lit(0),
+        start_of(early),
+        start_of(early + 1) + shift,
+        start_of(late) + shift,
+        start_of(late + 1) + growth,
+        length + growth,
+    ]
+    head, first_gap, middle, second_gap, tail = (
+        F.substr("rest", start + 1, end - start) for start, end in pairwise(cuts)
+    )
+    in_order = reduce(and_, (start <= end for start, end in pairwise(cuts)))
+    return cut.filter(in_order).select(
+        "name_id",
+        F.xxhash64("bucket", length, early, late, head, middle, tail).alias("bucket"),
+        F.concat(first_gap, second_gap).alias("rest"),
+    )
