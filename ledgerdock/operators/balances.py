@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.money import MONEY, negated, or_zero, times, total
-from ledgerdock.operators.skew import lookup
 
 CHECKING, LOAN = "checking", "loan"
 
@@ -159,7 +158,7 @@ def _counted(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _with_net(product: DataFrame, transactions: DataFrame) -> DataFrame:
-    return lookup(_counted(product, "copies"), net_by_account(transactions), "account_guid", "left")
+    return _counted(product, "copies").join(net_by_account(transactions), "account_guid", "left")
 
 
 def _with_owners(moved: DataFrame, accounts: DataFrame, members: DataFrame) -> DataFrame:
