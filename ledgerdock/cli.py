@@ -12,7 +12,6 @@ from pyspark.sql import SparkSession
 from ledgerdock.errors import LedgerdockError, VerificationError
 from ledgerdock.functions.file_names import MANIFEST_NAME
 from ledgerdock.loading import loader
-from ledgerdock.loading.outcome import Status
 from ledgerdock.loading.rules import LoadRules
 from ledgerdock.plans.registry import all_jobs
 from ledgerdock.reports import text
@@ -47,7 +46,7 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
     outcomes = load(warehouse, manifest, arguments.folder, rules)
     statuses = Counter(outcome.status for outcome in outcomes)
     print(", ".join(f"{count} {status}" for status, count in statuses.items()) or "no data files")
-    if statuses[Status.WRITE_FAILED] or any(outcome.verified is False for outcome in outcomes):
+    if any(outcome.verified is False for outcome in outcomes):
         raise VerificationError("Some files were sound but are not stored in full. See the log.")
 
 

@@ -17,5 +17,13 @@ class NotLoadedError(LedgerdockError):
     """A table or column that a job reads has not been loaded."""
 
 
+class IncompleteLoadError(LedgerdockError):
+    """Storage failed on a file that may be sound. ``outcomes`` says what became of every file."""
+
+    def __init__(self, message: str, outcomes: list):
+        super().__init__(message)
+        self.outcomes = outcomes
+
+
 class VerificationError(LedgerdockError):
     """What was stored is not what was read."""

@@ -10,7 +10,14 @@ from pyspark.sql.types import StructType
 
 from ledgerdock.errors import VerificationError
 from ledgerdock.loading.checks import check_headers
-from ledgerdock.loading.outcome import AUDIT_DDL, FileOutcome, Status, audit_table, log_outcome
+from ledgerdock.loading.outcome import (
+    AUDIT_DDL,
+    FileOutcome,
+    Status,
+    audit_table,
+    log_outcome,
+    require_complete,
+)
 from ledgerdock.loading.rules import DEFAULT_RULES, LoadRules
 from ledgerdock.loading.staging import staged_files
 from ledgerdock.runtime.metadata import collect_metadata
@@ -27,7 +34,7 @@ class Backfill:
     A restart skips what the journal lists, and only verifies a file whose rows are there already.
 
     A rejected file is finished too, so its correction must come under a new path. A file that
-    could not be written is not: the run fails, and the next one tries again.
+    storage failed on is not: the run fails, and the next one tries again.
     """
 
     def __init__(
@@ -67,7 +74,7 @@ class Backfill:
         """Do the work of :meth:`run`, pausing after each file. It is safe to stop at any pause."""
         offered = data_files(source) if files is None else files
         pending = self._unfinished([file for file in offered if file.table_name in self._tables])
-        with CsvScan(source, pending) as scan:
+        with CsvScan(source, pending, isolate_failures=True) as scan:
             checked = check_headers(scan, lambda f: self._tables[f.table_name].schema, self._rules)
             for group in batched(checked, self._files_per_entry):
                 outcomes = []
@@ -77,7 +84,7 @@ class Backfill:
                 self._record(outcomes)
 
     def _unfinished(self, files: list[LandingFile]) -> list[LandingFile]:
-        if not files or not self._journal.keys():
+        if not files or not self._journal.has(0):
             return files
         entries = collect_metadata(of_files(self.journal(), files).select("file_id"), "files")
         finished = {entry.file_id for entry in entries}
@@ -99,21 +106,16 @@ class Backfill:
 
     def _record(self, outcomes: list[FileOutcome]) -> None:
         """Verify the stored files, and enter them and the rejected ones in the journal."""
-        ids = reduce(DataFrame.union, [self.read(name).select("file_id") for name in self._tables])
-        stored = of_files(ids, [outcome.file for outcome in outcomes])
-        counts = dict(collect_metadata(stored.groupBy("file_id").count(), "files"))
-        finished = [
-            _verified(outcome, counts.get(outcome.file.file_id, 0))
-            for outcome in outcomes
-            if outcome.status is not Status.WRITE_FAILED
-        ]
-        entry_no = len(self._journal.keys())
-        self._journal.write(entry_no, audit_table(self._spark, finished).coalesce(1))
+        file_ids = [outcome.file.file_id for outcome in outcomes]
+        stored = [table.read(file_ids).select("file_id") for table in self._tables.values()]
+        per_file = reduce(DataFrame.union, stored).groupBy("file_id").count()
+        counts = dict(collect_metadata(per_file, "files"))
+        finished = [_verified(o, counts.get(o.file.file_id, 0)) for o in outcomes if not o.lost]
+        entry = audit_table(self._spark, finished).coalesce(1)
+        self._journal.write(self._journal.next_key(), entry)
         for outcome in finished:
             log_outcome(outcome)
-        for outcome in outcomes:
-            if outcome.status is Status.WRITE_FAILED:
-                raise VerificationError(f"{outcome.file.label} was not stored: {outcome.error}")
+        require_complete([*finished, *(outcome for outcome in outcomes if outcome.lost)])
 
 
 def _verified(outcome: FileOutcome, rows: int) -> FileOutcome:

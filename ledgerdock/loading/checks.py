@@ -97,7 +97,8 @@ def _typed_value(types: tuple[DataType, ...], rules: LoadRules) -> Column:
 
 def _by_header(file: CsvFile, schema: StructType | None, rules: LoadRules) -> FileOutcome:
     if not file.readable:
-        return FileOutcome(file, schema, Status.UNREADABLE, file.defect)
+        status = Status.READ_FAILED if file.storage_failed else Status.UNREADABLE
+        return FileOutcome(file, schema, status, file.defect)
     if schema is None:
         error = f"table {file.table_name} is not declared"
         return FileOutcome(file, schema, Status.UNKNOWN_TABLE, error)

@@ -8,6 +8,7 @@ from enum import StrEnum, auto
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerdock.errors import IncompleteLoadError
 from ledgerdock.runtime.metadata import metadata_table
 from ledgerdock.sources.csv_file import CsvFile
 
@@ -21,8 +22,12 @@ AUDIT_DDL = (
 
 
 class Status(StrEnum):
-    """How far a file got. ``ACCEPTED`` files have passed all checks and are not stored yet."""
+    """How far a file got. ``ACCEPTED`` files have passed all checks and are not stored yet.
 
+    ``READ_FAILED`` and ``WRITE_FAILED`` are faults of storage. No load ends well with one of them.
+    """
+
+    READ_FAILED = auto()
     UNREADABLE = auto()
     UNKNOWN_TABLE = auto()
     MISSING_COLUMNS = auto()
@@ -51,6 +56,11 @@ class FileOutcome:
     def accepted(self) -> bool:
         return self.status is Status.ACCEPTED
 
+    @property
+    def lost(self) -> bool:
+        """Whether storage failed on a file that may well be sound."""
+        return self.status in (Status.READ_FAILED, Status.WRITE_FAILED)
+
     @property
     def rows_read(self) -> int | None:
         return self.file.record_count if self.file.readable else None
@@ -65,6 +75,17 @@ class FileOutcome:
         return self.rows_inserted == self.rows_read if self.status is Status.LOADED else None
 
 
+def require_complete(outcomes: list[FileOutcome]) -> list[FileOutcome]:
+    """Pass the outcomes on if every file was either stored or rejected for a fault of its own."""
+    if lost := [outcome for outcome in outcomes if outcome.lost]:
+        raise IncompleteLoadError(
+            f"Storage failed on {len(lost)} of {len(outcomes)} files. "
+            f"{lost[0].file.label} was not stored: {lost[0].error}",
+            outcomes,
+        )
+    return outcomes
+
+
 def log_outcome(outcome: FileOutcome) -> None:
     name = outcome.file.label
     if outcome.error:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerdock.runtime.metadata import collect_metadata
-from ledgerdock.sources.csv_rows import DEFAULT_BLOCKING, Blocking, number_lines
+from ledgerdock.sources.csv_rows import BLOCK_SPAN, number_lines
 from ledgerdock.sources.landing import of_files
 
 # A SHA-256 digest is summed in pieces of this many hexadecimal digits, which fit a bigint.
@@ -12,9 +12,7 @@ _PIECE_DIGITS = 15
 _PIECES = 4
 
 
-def resent_files(
-    files: DataFrame, lines: DataFrame, blocking: Blocking = DEFAULT_BLOCKING
-) -> DataFrame:
+def resent_files(files: DataFrame, lines: DataFrame, block_span: int = BLOCK_SPAN) -> DataFrame:
     """Each file with the same lines, in the same order, as one that arrived earlier.
 
     A cheap digest that ignores order, and needs no shuffle of lines, clears most files. The lines
@@ -29,14 +27,13 @@ def resent_files(
         .filter("alike > 1"),
         "files",
     )
-    longest = max((suspect.line_count for suspect in suspects), default=0)
     pieces = [
         F.conv(F.substring("sha", 1 + n * _PIECE_DIGITS, _PIECE_DIGITS), 16, 10).cast("decimal(28)")
         for n in range(_PIECES)
     ]
     by_arrival = Window.partitionBy("line_count", "digest").orderBy("arrived_at", "file_id")
     return (
-        number_lines(of_files(lines, suspects), "line_no", longest, blocking)
+        number_lines(of_files(lines, suspects), "line_no", block_span)
         .withColumn("sha", F.sha2(F.concat_ws(":", "line_no", "line_text"), 256))
         .groupBy("file_id")
         .agg(F.count("*").alias("line_count"), F.array(*map(F.sum, pieces)).alias("digest"))

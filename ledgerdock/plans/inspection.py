@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.conversion import MISSING_TOKENS
-from ledgerdock.loading.checks import check_files, check_headers, typed_cells
+from ledgerdock.loading.checks import check_files, check_headers, check_values, typed_cells
 from ledgerdock.loading.declared import DeclaredDeliveries
 from ledgerdock.models.column_mapping import suggest_mappings
 from ledgerdock.operators import headers, resends
@@ -115,14 +115,23 @@ def approx_file_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field that its manifest declares as a decimal, date or timestamp, converted."""
-    return _declared_cells(spark, data_dir).select(
+    deliveries = DeclaredDeliveries(LandingArchive(spark, data_dir))
+    outcomes = check_headers(deliveries.scan, deliveries.schema_of)
+    return typed_cells(deliveries.scan, outcomes, numbered=True).select(
         "file_id", "record_no", "column_name", "column_type", "typed_value", "valid"
     )
 
 
 def reject_invalid_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every value that makes a load reject its file, so that the sender can mend it."""
-    invalid = _declared_cells(spark, data_dir).filter("NOT valid")
+    """Every value that makes a load reject its file, so that the sender can mend it.
+
+    A pass without a shuffle finds the rejected files, and only their records are numbered.
+    """
+    deliveries = DeclaredDeliveries(LandingArchive(spark, data_dir))
+    by_header = check_headers(deliveries.scan, deliveries.schema_of)
+    by_values = check_values(deliveries.scan, by_header)
+    rejected = [outcome for outcome, checked in zip(by_header, by_values) if checked.rows_invalid]
+    invalid = typed_cells(deliveries.scan, rejected, numbered=True).filter("NOT valid")
     return invalid.selectExpr(
         "file_id",
         "record_no",
@@ -137,9 +146,3 @@ def suggest_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared table and column that each misnamed file or renamed header may stand for."""
     deliveries = DeclaredDeliveries(LandingArchive(spark, data_dir))
     return suggest_mappings(deliveries.scan, check_files(deliveries.scan, deliveries.schema_of))
-
-
-def _declared_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    deliveries = DeclaredDeliveries(LandingArchive(spark, data_dir))
-    outcomes = check_headers(deliveries.scan, deliveries.schema_of)
-    return typed_cells(deliveries.scan, outcomes, numbered=True)

@@ -6,6 +6,7 @@ from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerdock.runtime.storage import Storage
 from ledgerdock.runtime.workspace import output_folder, scratch_folder
 from ledgerdock.sources.archive import LandingArchive
 from ledgerdock.sources.ledger import DELIVERED_SCHEMAS, Ledger
@@ -21,6 +22,7 @@ def stream_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each good transaction file once, as the archived files arrive in their folders."""
     archive = LandingArchive(spark, data_dir)
     root = scratch_folder(spark, "landing")
+    Storage(spark, root).make_folder(root)
     schema = DELIVERED_SCHEMAS["TRANSACTIONS"]
     watcher = LandingWatcher(
         spark, root, output_folder(spark, "file-load"), {"TRANSACTIONS": schema}, archive.ids
@@ -29,6 +31,7 @@ def stream_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     unpacked = archive.unpack(files)
     waves = batched(files, max(1, math.ceil(len(files) / REPLAY_BATCHES)))
     run_with_restart(watcher.watch, [partial(unpacked.deliver, wave, root) for wave in waves])
+    watcher.record_empty_files()
     stored = watcher.tables.read("TRANSACTIONS").select("file_id", *schema.names)
     return stored.toDF(*map(str.lower, stored.columns))
 

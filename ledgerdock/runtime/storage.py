@@ -1,10 +1,13 @@
 """Folder operations through Hadoop, so that a path means the same here as it does to Spark."""
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+_CHECKSUM_LAYER = "org.apache.hadoop.fs.ChecksumFileSystem"
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -25,6 +28,9 @@ class Storage:
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        # The checksum layer of a local disk would hide delivered files with names like its own.
+        if getattr(spark._jvm, _CHECKSUM_LAYER)._java_lang_class.isInstance(self._fs):
+            self._fs = self._fs.getRawFileSystem()
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -37,6 +43,12 @@ class Storage:
         statuses = self._fs.listStatus(self._existing(folder))
         return sorted(map(self._entry, statuses), key=lambda entry: entry.path)
 
+    def iterate(self, folder: str) -> Iterator[Entry]:
+        """The direct contents of a folder in any order, fetched only as far as they are used."""
+        statuses = self._fs.listStatusIterator(self._existing(folder))
+        while statuses.hasNext():
+            yield self._entry(statuses.next())
+
     def is_empty(self, folder: str) -> bool:
         return not self._fs.listStatusIterator(self._existing(folder)).hasNext()
 

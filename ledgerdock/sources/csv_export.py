@@ -24,6 +24,7 @@ _WRITER_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "compression": "none",
+    "maxRecordsPerFile": 0,
 }
 
 

@@ -1,6 +1,6 @@
 """What one pass over the lines of CSV files reveals about each: header, size and defects."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, cached_property
 
@@ -9,22 +9,30 @@ from pyspark.sql import functions as F
 
 from ledgerdock.functions import csv_text
 from ledgerdock.functions.csv_text import Dialect
-from ledgerdock.runtime.metadata import collect_metadata
+from ledgerdock.runtime.metadata import attach_metadata, collect_metadata
 from ledgerdock.sources.landing import LandingFile
 
-# What is kept of each file, as aggregates over the facts of its lines.
-_FILE_FACTS = {
-    "header_text": "min_by(line_text, filled_pos)",
-    "header_pos": "min(filled_pos)",
-    "first_pos": "min(line_pos)",
-    "line_count": "count(*)",
-    "record_count": "greatest(count(filled_pos) - 1, 0)",
-    "most_fields": "max(field_count)",
-    "open_quote_pos": "min(open_pos)",
-    "cut_off_pos": "if(count(open_pos) > 0 AND count(toggle_pos) % 2 = 1, max(toggle_pos), NULL)",
+# What is kept of each file, as aggregates over the facts of its lines. They are taken in two
+# steps, first apart for the line at position 0. Its text is then a grouping key and no aggregate
+# holds a string, which would make Spark sort all lines.
+_PLACES = {"header_pos": ("min", "filled_pos", "min"), "first_pos": ("min", "line_pos", "min")}
+_CONTENTS = {
+    "filled_lines": ("count", "filled_pos", "sum"),
+    "most_fields": ("max", "field_count", "max"),
+    "open_quote_pos": ("min", "open_pos", "min"),
+    "toggles": ("count", "toggle_pos", "sum"),
+    "last_toggle_pos": ("max", "toggle_pos", "max"),
+    "all_utf8": ("every", "is_utf8", "every"),
+    "stray_quote": ("any", "breaks_outside_quotes", "any"),
+}
+_CONCLUSIONS = {
+    "record_count": "greatest(filled_lines - 1, 0)",
+    "most_fields": "most_fields",
+    "open_quote_pos": "open_quote_pos",
+    "cut_off_pos": "if(open_quote_pos IS NOT NULL AND toggles % 2 = 1, last_toggle_pos, NULL)",
     "read_error": """CASE
-        WHEN NOT every(is_utf8) THEN 'the file is not UTF-8'
-        WHEN any(breaks_outside_quotes) THEN 'a stray quote hides where the rows end'
+        WHEN NOT all_utf8 THEN 'the file is not UTF-8'
+        WHEN stray_quote THEN 'a stray quote hides where the rows end'
     END""",
 }
 
@@ -40,16 +48,17 @@ class CsvFile(LandingFile):
         most_fields: The number of fields in the widest row.
         open_quote_pos: The first line that ends inside quotes. Without one, each line is a row.
         cut_off_pos: Where a last row starts whose quotes never close.
+        storage_failed: Whether ``read_error`` is the fault of storage and not of the file.
     """
 
     header: tuple[str, ...] | None = None
     header_pos: int | None = None
     first_pos: int | None = None
-    line_count: int = 0
     record_count: int = 0
     most_fields: int = 0
     open_quote_pos: int | None = None
     cut_off_pos: int | None = None
+    storage_failed: bool = False
 
     @cached_property
     def places(self) -> dict[str, int]:
@@ -80,20 +89,58 @@ class CsvFile(LandingFile):
         return self.places.keys() >= set(names)
 
 
-def describe_files(files: Sequence[CsvFile], lines: DataFrame, dialect: Dialect) -> list[CsvFile]:
-    """Fill in the files' layout, taking each line for a row. Only the summaries are shuffled."""
-    summaries = (
+def describe_files(
+    files: Sequence[CsvFile],
+    lines_of: Callable[[Sequence[CsvFile]], DataFrame],
+    dialect: Dialect,
+    headers_only: bool = False,
+) -> list[CsvFile]:
+    """Fill in the files' layout, taking each line for a row. Only the summaries are shuffled.
+
+    A header at position 0 comes with that pass. Any other is then fetched by its position.
+    """
+    described = _updated(files, file_summaries(lines_of(files), dialect, headers_only))
+    if further_down := [file for file in described if file.header_pos]:
+        places = [(file.file_id, file.header_pos, file.first_pos) for file in further_down]
+        headers = (
+            attach_metadata(
+                lines_of(further_down), places, "file_id bigint, header_pos bigint, first_pos bigint"
+            )
+            .filter(F.col("line_pos") <= max(file.header_pos for file in further_down))
+            .filter("line_pos = header_pos")
+            .withColumnRenamed("line_text", "header_text")
+        )
+        return _updated(described, headers.select("file_id", _header(dialect)))
+    return described
+
+
+def file_summaries(lines: DataFrame, dialect: Dialect, headers_only: bool = False) -> DataFrame:
+    """One row per file, with attributes of :class:`CsvFile`. ``headers_only`` parses no record."""
+    facts, conclusions = (_PLACES, {}) if headers_only else (_PLACES | _CONTENTS, _CONCLUSIONS)
+    return (
         lines.withColumn("bare_text", csv_text.without_byte_order_mark(F.col("line_text")))
         .withColumn("outline", dialect.outline(F.col("bare_text")))
         .withColumns(_line_facts(dialect))
+        .groupBy("file_id", F.expr("if(line_pos = 0, line_text, NULL) AS opening"))
+        .agg(*[F.expr(f"{first}({of}) AS {name}") for name, (first, of, _) in facts.items()])
         .groupBy("file_id")
-        .agg(*[F.expr(f"{fact} AS {name}") for name, fact in _FILE_FACTS.items()])
-        .withColumn("header", _header(dialect))
-        .drop("header_text")
+        .agg(
+            F.expr("get(collect_list(opening), 0) AS header_text"),
+            *[F.expr(f"{then}({name}) AS {name}") for name, (_, _, then) in facts.items()],
+        )
+        .select(
+            "file_id",
+            _header(dialect),
+            *_PLACES,
+            *[F.expr(f"{value} AS {name}") for name, value in conclusions.items()],
+        )
     )
+
+
+def _updated(files: Sequence[CsvFile], attributes: DataFrame) -> list[CsvFile]:
     found = {
         row.file_id: row.asDict() | {"header": row.header and tuple(row.header)}
-        for row in collect_metadata(summaries, "files")
+        for row in collect_metadata(attributes, "files")
     }
     return [replace(file, **found.get(file.file_id, {})) for file in files]
 
@@ -121,5 +168,7 @@ def _line_facts(dialect: Dialect) -> dict[str, Column]:
 @cache
 def _header(dialect: Dialect) -> Column:
     first_row = unmarked("header_text", "header_pos")
-    complete = ~F.equal_null("header_pos", "open_quote_pos") & ~csv_text.is_blank(first_row)
-    return F.when(complete, dialect.fields(csv_text.without_carriage_return(first_row)))
+    outline = dialect.outline(csv_text.without_byte_order_mark(F.col("header_text")))
+    complete = ~dialect.ends_in_quotes(outline) & ~csv_text.is_blank(first_row)
+    names = dialect.fields(csv_text.without_carriage_return(first_row))
+    return F.when(complete, names).alias("header")

@@ -5,8 +5,6 @@ cut into blocks of line positions. Each block is counted on its own, the small c
 in file order, and each block then learns what lies before it.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,27 +12,17 @@ from ledgerdock.functions.csv_text import Dialect
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
+# How many line positions a block covers.
+BLOCK_SPAN = 1 << 20
 
-@dataclass(frozen=True)
-class Blocking:
-    """A block covers ``span`` line positions. Files of up to ``whole_lines`` lines are not cut."""
-
-    span: int = 1 << 20
-    whole_lines: int = 1 << 16
-
-
-DEFAULT_BLOCKING = Blocking()
 
-
-def number_lines(lines: DataFrame, name: str, longest: int, blocking: Blocking) -> DataFrame:
-    """Number the rows of each file from 1. No file has more than ``longest`` rows."""
-    counted = _with_marks_before(lines.withColumn("mark", F.col("line_pos")), longest, blocking)
+def number_lines(lines: DataFrame, name: str, span: int = BLOCK_SPAN) -> DataFrame:
+    """Number the rows of each file from 1."""
+    counted = _with_marks_before(lines.withColumn("mark", F.col("line_pos")), span)
     return counted.selectExpr(*lines.columns, f"marks_before + 1 AS {name}")
 
 
-def join_quoted_lines(
-    lines: DataFrame, dialect: Dialect, longest: int, blocking: Blocking
-) -> DataFrame:
+def join_quoted_lines(lines: DataFrame, dialect: Dialect, span: int = BLOCK_SPAN) -> DataFrame:
     """Join the lines of each CSV row, giving the row the position of its first line.
 
     A line continues a row if an odd number of lines before it opened or closed a quoted field,
@@ -43,7 +31,7 @@ def join_quoted_lines(
     text = F.col("line_text")
     toggle_pos = F.when(dialect.toggles_quotes(text, F.col("outline")), F.col("line_pos"))
     marked = lines.withColumn("outline", dialect.outline(text)).withColumn("mark", toggle_pos)
-    placed = _with_marks_before(marked, longest, blocking).selectExpr(
+    placed = _with_marks_before(marked, span).selectExpr(
         *lines.columns, "if(marks_before % 2 = 1, last_mark, mark) AS row_pos"
     )
     text_in_order = "sort_array(collect_list(struct(line_pos, line_text))).line_text"
@@ -55,20 +43,20 @@ def join_quoted_lines(
     return placed.filter("row_pos IS NULL").select("file_id", "line_pos", "line_text").union(joined)
 
 
-def _with_marks_before(lines: DataFrame, longest: int, blocking: Blocking) -> DataFrame:
+def _with_marks_before(lines: DataFrame, span: int) -> DataFrame:
     """Add ``marks_before`` and ``last_mark``: how many earlier lines of the file have a ``mark``,
     and the greatest of those marks.
     """
-    if longest <= blocking.whole_lines:
-        return _marks_within(lines, "file_id")
-    blocked = lines.withColumn("block", F.expr(f"line_pos div {blocking.span}"))
+    blocked = lines.withColumn("block", F.expr(f"line_pos div {span}"))
     earlier_blocks = f"(PARTITION BY file_id ORDER BY block {_EARLIER_ROWS})"
     carried = blocked.groupBy("file_id", "block").agg(
         F.expr(f"sum(count(mark)) OVER {earlier_blocks} AS marks_carried"),
         F.expr(f"max(max(mark)) OVER {earlier_blocks} AS mark_carried"),
     )
+    earlier_lines = f"(PARTITION BY file_id, block ORDER BY line_pos {_EARLIER_ROWS})"
     return (
-        _marks_within(blocked, "file_id, block")
+        blocked.withColumn("marks_before", F.expr(f"count(mark) OVER {earlier_lines}"))
+        .withColumn("last_mark", F.expr(f"max(mark) OVER {earlier_lines}"))
         .join(carried, ["file_id", "block"])
         .selectExpr(
             *lines.columns,
@@ -76,12 +64,3 @@ def _with_marks_before(lines: DataFrame, longest: int, blocking: Blocking) -> Da
             "coalesce(last_mark, mark_carried) AS last_mark",
         )
     )
-
-
-def _marks_within(lines: DataFrame, group: str) -> DataFrame:
-    earlier_lines = f"(PARTITION BY {group} ORDER BY line_pos {_EARLIER_ROWS})"
-    return lines.selectExpr(
-        "*",
-        f"count(mark) OVER {earlier_lines} AS marks_before",
-        f"max(mark) OVER {earlier_lines} AS last_mark",
-    )

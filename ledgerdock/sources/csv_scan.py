@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import replace
 from enum import Enum, auto
-from functools import cache, reduce
+from functools import cache, partial, reduce
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from ledgerdock.runtime.metadata import attach_metadata, metadata_table
 from ledgerdock.runtime.storage import TemporaryFolder
 from ledgerdock.runtime.workspace import shared_folder, store
 from ledgerdock.sources.csv_file import CsvFile, describe_files, unmarked
-from ledgerdock.sources.csv_rows import DEFAULT_BLOCKING, Blocking, join_quoted_lines, number_lines
+from ledgerdock.sources.csv_rows import BLOCK_SPAN, join_quoted_lines, number_lines
 from ledgerdock.sources.landing import LandingFile, LandingSource, of_files
 
 
@@ -45,6 +45,9 @@ class CsvScan:
     size and defects. Most files have one row per line and are read straight from the source from
     then on. Files with line breaks inside quotes have their rows put together once, in scratch
     storage. A ``with`` block frees that early, where no frame from the scan outlives it.
+
+    A failure of storage is raised. Where files lie apart, ``isolate_failures`` instead narrows it
+    down to the files concerned and marks them ``storage_failed``, which the caller must act on.
     """
 
     def __init__(
@@ -53,16 +56,18 @@ class CsvScan:
         files: Sequence[LandingFile],
         dialect: Dialect = DATA_DIALECT,
         depth: Depth = Depth.READABLE_FILES,
-        blocking: Blocking = DEFAULT_BLOCKING,
+        block_span: int = BLOCK_SPAN,
+        isolate_failures: bool = False,
     ):
         self.spark = source.spark
         self.source = source
         self._dialect = dialect
-        self._blocking = blocking
+        self._block_span = block_span
         self._depth = depth
         self._joined: list[tuple[set[int], DataFrame]] = []
         self._scratch = ExitStack()
-        self.files = self._open_isolated([CsvFile(**vars(file)) for file in files])
+        open_files = self._open_isolated if isolate_failures else self._open
+        self.files = open_files([CsvFile(**vars(file)) for file in files]) if files else []
 
     def __enter__(self) -> Self:
         return self
@@ -87,7 +92,7 @@ class CsvScan:
             .drop("header_pos")
         )
         if numbered:
-            records = number_lines(records, "record_no", _longest(files), self._blocking)
+            records = number_lines(records, "record_no", self._block_span)
         return records.withColumn("fields", _fields(self._dialect))
 
     def columns(
@@ -158,25 +163,29 @@ class CsvScan:
     def _open_isolated(self, files: list[CsvFile]) -> list[CsvFile]:
         """Open the files together. If storage fails on one, narrow it down and keep the rest."""
         try:
-            return self._open(files) if files else []
+            return self._open(files)
         except SPARK_FAILURES as failure:
             if not is_read_failure(failure):
                 raise
             if len(files) == 1:
-                return [replace(files[0], read_error=first_line(failure))]
+                return [replace(files[0], read_error=first_line(failure), storage_failed=True)]
         half = len(files) // 2
         return self._open_isolated(files[:half]) + self._open_isolated(files[half:])
 
     def _open(self, files: list[CsvFile]) -> list[CsvFile]:
-        described = describe_files(files, self.source.lines(files), self._dialect)
+        headers_only = self._depth is Depth.HEADERS
+        described = describe_files(files, self.source.lines, self._dialect, headers_only)
         broken_up = [file for file in described if self._needs_joining(file)]
         if not broken_up:
             return described
+        if headers_only:
+            broken_up = describe_files(broken_up, self.source.lines, self._dialect)
         scratch = TemporaryFolder(self.spark, shared_folder(self.spark), "scratch")
         rows = store(self._join_rows(broken_up), f"{self._scratch.enter_context(scratch)}/rows")
+        by_rows = describe_files(broken_up, partial(of_files, rows), self._dialect)
         rejoined = {
             file.file_id: replace(file, cut_off_pos=by_lines.cut_off_pos)
-            for by_lines, file in zip(broken_up, describe_files(broken_up, rows, self._dialect))
+            for by_lines, file in zip(broken_up, by_rows)
         }
         self._joined.append((set(rejoined), rows))
         return [rejoined.get(file.file_id, file) for file in described]
@@ -198,7 +207,7 @@ class CsvScan:
         lines = lines.filter("cut_off_pos IS NULL OR line_pos <= cut_off_pos").select(
             "file_id", "line_pos", unmarked("line_text", "line_pos").alias("line_text")
         )
-        return join_quoted_lines(lines, self._dialect, _longest(files), self._blocking)
+        return join_quoted_lines(lines, self._dialect, self._block_span)
 
 
 def distinct_columns(files: Iterable[CsvFile]) -> list[FileColumn]:
@@ -206,10 +215,6 @@ def distinct_columns(files: Iterable[CsvFile]) -> list[FileColumn]:
     return [FileColumn(file, place) for file in files for place in file.places.values()]
 
 
-def _longest(files: Sequence[CsvFile]) -> int:
-    return max((file.line_count for file in files), default=0)
-
-
 @cache
 def _is_record() -> Column:
     return (F.col("line_pos") > F.col("header_pos")) & ~csv_text.is_blank(F.col("line_text"))

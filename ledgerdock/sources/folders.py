@@ -1,22 +1,23 @@
 """Deliveries as files in folders, on any file system that Spark can read.
 
 No single task can write a very large file, so a file may also be a folder of the same name that
-holds a marker and numbered parts. Its text is the parts in name order. The marker ``_PARTS`` says
-that they follow on from each other. ``_HEADED_PARTS`` says that each repeats the same header line,
-as Spark's CSV writer has it.
+holds a marker and parts named ``part-<number>...``. Its text is the parts in the order of their
+numbers. The marker ``_PARTS`` says that they follow on from each other. ``_HEADED_PARTS`` says that
+each repeats the same header line, as Spark's CSV writer has it. Only Spark lists the parts, and a
+line's position follows from its part's number, so there may be any number of them.
 """
 
 import hashlib
-import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import cache, cached_property
+from functools import cache, cached_property, reduce
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerdock.runtime.metadata import metadata_table
+from ledgerdock.runtime.metadata import collect_metadata, metadata_table
 from ledgerdock.runtime.storage import Entry, Storage
 from ledgerdock.sources.landing import LINES_DDL, LandingFile, listed_files, routed
 
@@ -29,7 +30,12 @@ MAX_SPLIT_BYTES = 128 << 20
 # monotonically_increasing_id() counts the rows of a task in its low 33 bits.
 _ROW_IN_TASK_MASK = (1 << 33) - 1
 
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+# Paths are taken as they are spelt: neither as glob patterns nor as partition values.
+_LITERAL_PATHS = {"__globPaths__": False, "recursiveFileLookup": True}
+
+PART_NAME = r"^part-(\d+)"
+
+_UNNUMBERED_PARTS = "each part of the file needs a number of its own; rename the parts"
 _CLOSED_NAME = "Spark cannot open a name that starts with _ or . or holds a colon; rename the file"
 
 FileIds = Mapping[tuple[date | None, str], int]
@@ -37,23 +43,19 @@ FileIds = Mapping[tuple[date | None, str], int]
 
 @dataclass(frozen=True)
 class StoredFile:
-    """A delivered file and the pieces in which it lies on storage."""
+    """A delivered file as it lies on storage. Only a file in parts has a ``marker``.
+
+    ``part_span`` is the size of the largest part, and ``first_part`` the least part number.
+    """
 
     path: str
     folder_date: date | None
     file_name: str
-    parts: tuple[Entry, ...]
-    header_in_each_part: bool = False
-
-    @property
-    def size(self) -> int:
-        return sum(part.size for part in self.parts)
-
-    @property
-    def can_be_opened(self) -> bool:
-        """A file in parts may have any name but one with both a colon and a glob character."""
-        trips_globbing = ":" in self.file_name and _GLOB_CHARACTER.search(self.path)
-        return not trips_globbing and all(spark_can_open(part.name) for part in self.parts)
+    size: int = 0
+    marker: str | None = None
+    first_part: int = 0
+    part_span: int = 0
+    name_error: str | None = None
 
 
 class LandingFolders:
@@ -71,8 +73,10 @@ class LandingFolders:
     ):
         self.spark = spark
         self._storage = storage
-        known = ids or {}
-        self.stored = {known.get((f.folder_date, f.file_name), _path_id(f.path)): f for f in stored}
+        self.stored = {
+            (ids or {}).get((file.folder_date, file.file_name), _path_id(file.path)): file
+            for file in self._with_parts_measured(list(stored))
+        }
 
     @classmethod
     def under(cls, spark: SparkSession, root: str, ids: FileIds | None = None) -> "LandingFolders":
@@ -86,6 +90,19 @@ class LandingFolders:
         ]
         return cls(spark, storage, stored, ids)
 
+    @classmethod
+    def at(
+        cls, spark: SparkSession, root: str, paths: Iterable[str], ids: FileIds | None = None
+    ) -> "LandingFolders":
+        """Those of some qualified paths that are files directly in a delivery folder of a root."""
+        storage = Storage(spark, root)
+        prefix, stored = f"{storage.entry(root).path}/", []
+        for path in paths:
+            folder, _, name = path.removeprefix(prefix).partition("/")
+            if (day := _folder_date(folder)) and name and "/" not in name:
+                stored.append(_as_file(storage, storage.entry(path), day, name))
+        return cls(spark, storage, filter(None, stored), ids)
+
     @classmethod
     def folder(cls, spark: SparkSession, path: str) -> "LandingFolders":
         """The files directly in one folder."""
@@ -111,34 +128,60 @@ class LandingFolders:
 
     @cached_property
     def files(self) -> list[LandingFile]:
-        closed = {file_id for file_id, file in self.stored.items() if not file.can_be_opened}
-        return [
-            replace(file, read_error=_CLOSED_NAME) if file.file_id in closed else file
-            for file in listed_files(self.listing)
-        ]
+        files = listed_files(self.listing)
+        return [replace(file, read_error=self.stored[file.file_id].name_error) for file in files]
 
     def lines(self, files: Sequence[LandingFile]) -> DataFrame:
         """Read the files in byte ranges, one task per range."""
-        parts = [
-            (path, file.file_id, *placing)
-            for file in files
-            for path, *placing in _placed_parts(self.stored[file.file_id])
-        ]
-        if not parts:
-            return metadata_table(self.spark, [], LINES_DDL)
-        escaped = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path, *_ in parts]
+        whole, in_parts = {}, {}
+        for file in files:
+            stored = self.stored[file.file_id]
+            if stored.size and not stored.name_error:
+                (in_parts if stored.marker else whole)[file.file_id] = stored
+        scans = [self._scan(group, group is in_parts) for group in (whole, in_parts) if group]
+        return reduce(DataFrame.union, scans or [metadata_table(self.spark, [], LINES_DDL)])
+
+    def _scan(self, files: Mapping[int, StoredFile], in_parts: bool) -> DataFrame:
         placings = metadata_table(
             self.spark,
-            [(self._storage.uri(path), *placing) for path, *placing in parts],
-            "file_path string, file_id bigint, part_offset bigint, lines_to_skip int",
+            [
+                (self._storage.uri(f.path), key, f.first_part, f.part_span, f.marker)
+                for key, f in files.items()
+            ],
+            "file_path string, file_id bigint, first_part bigint, part_span bigint, marker string",
         )
-        text = self._reader.read.text(escaped, lineSep="\n").select(*_line_columns())
+        reader = self._reader.read.options(**_LITERAL_PATHS)
+        text = reader.text([file.path for file in files.values()], lineSep="\n")
+        repeats_header = f"marker <=> '{HEADED_PARTS_MARKER}' AND part_no > first_part"
         return (
-            F.broadcast(placings.withColumn("part_key", F.xxhash64("file_path")))
-            .join(text, "part_key")
-            .filter("pos_in_part >= lines_to_skip")
-            .selectExpr("file_id", "part_offset + pos_in_part AS line_pos", "value AS line_text")
+            F.broadcast(placings.withColumn("file_key", F.xxhash64("file_path")))
+            .join(text.select(*_line_columns(in_parts)), "file_key")
+            .filter(f"pos_in_part > 0 OR NOT ({repeats_header})")
+            .selectExpr(
+                "file_id",
+                "(part_no - first_part) * part_span + pos_in_part AS line_pos",
+                "value AS line_text",
+            )
+        )
+
+    def _with_parts_measured(self, files: list[StoredFile]) -> list[StoredFile]:
+        """Sum up the parts of all files in one job, which returns one row per file."""
+        folders = {self._storage.uri(file.path): file.path for file in files if file.marker}
+        if not folders:
+            return files
+        parts = self.spark.read.load(list(folders.values()), "binaryFile", **_LITERAL_PATHS)
+        summaries = parts.groupBy(_parts_folder().cast("string").alias("folder")).agg(
+            F.struct(
+                F.sum("length").alias("size"),
+                F.min(_part_number()).alias("first_part"),
+                F.max("length").alias("part_span"),
+                F.when(F.count_distinct(_part_number()) < F.count("*"), _UNNUMBERED_PARTS).alias(
+                    "name_error"
+                ),
+            )
         )
+        found = {folders[uri]: row.asDict() for uri, row in collect_metadata(summaries, "files")}
+        return [replace(file, **found.get(file.path, {})) for file in files]
 
     @cached_property
     def _reader(self) -> SparkSession:
@@ -170,7 +213,8 @@ def spark_can_open(name: str) -> bool:
 
 def publish_file(storage: Storage, parts_folder: str, target: str) -> None:
     """Turn a folder of parts that this run wrote into the file ``target``, in one step."""
-    parts = [entry for entry in storage.children(parts_folder) if spark_can_open(entry.name)]
+    visible = (entry for entry in storage.iterate(parts_folder) if spark_can_open(entry.name))
+    parts = list(islice(visible, 2))
     if len(parts) == 1 and spark_can_open(target.rpartition("/")[2]):
         storage.rename(parts[0].path, target)
     else:
@@ -191,26 +235,27 @@ def _walk(
 def _as_file(storage: Storage, entry: Entry, day: date | None, name: str) -> StoredFile | None:
     """The file that an entry stands for, or None for an ordinary folder."""
     if not entry.is_folder:
-        return StoredFile(entry.path, day, name, (entry,))
-    headed = storage.exists(f"{entry.path}/{HEADED_PARTS_MARKER}")
-    if not headed and not storage.exists(f"{entry.path}/{PARTS_MARKER}"):
-        return None
-    parts = tuple(part for part in storage.children(entry.path) if spark_can_open(part.name))
-    return StoredFile(entry.path, day, name, parts, headed)
+        error = None if spark_can_open(entry.name) else _CLOSED_NAME
+        return StoredFile(entry.path, day, name, entry.size, name_error=error)
+    for marker in (HEADED_PARTS_MARKER, PARTS_MARKER):
+        if storage.exists(f"{entry.path}/{marker}"):
+            return StoredFile(entry.path, day, name, marker=marker)
+    return None
+
+
+def _parts_folder() -> Column:
+    """The path of a part without its name, cut by bytes because that takes no scan of it."""
+    path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    return path.cast("binary").substr(F.lit(1), F.octet_length(path) - F.octet_length(name) - 1)
 
 
-def _placed_parts(file: StoredFile) -> Iterator[tuple[str, int, int]]:
-    """Each part to read: its path, the bytes before it, and how many of its lines to skip."""
-    offset = 0
-    for part in file.parts if file.can_be_opened else ():
-        if part.size:
-            yield part.path, offset, int(file.header_in_each_part and offset > 0)
-        offset += part.size
+def _part_number() -> Column:
+    return F.regexp_extract("_metadata.file_name", PART_NAME, 1).try_cast("bigint")
 
 
 @cache
-def _line_columns() -> tuple[Column, ...]:
-    """A line's text, a number for its path, and its position.
+def _line_columns(in_parts: bool) -> tuple[Column, ...]:
+    """A line's text, a number for its file's path, the number of its part, and its position there.
 
     A range holds the lines that start after its first byte, up to its end, and every line has at
     least one byte. Counting on from the range's start therefore never reaches the next range.
@@ -218,8 +263,12 @@ def _line_columns() -> tuple[Column, ...]:
     start = F.col("_metadata.file_block_start")
     line_in_range = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
     position = F.when(start > 0, start + 1).otherwise(0) + line_in_range
-    part_key = F.xxhash64("_metadata.file_path")
-    return F.col("value"), part_key.alias("part_key"), position.alias("pos_in_part")
+    return (
+        F.col("value"),
+        F.xxhash64(_parts_folder() if in_parts else "_metadata.file_path").alias("file_key"),
+        (_part_number() if in_parts else F.lit(0)).alias("part_no"),
+        position.alias("pos_in_part"),
+    )
 
 
 def _folder_date(path: str) -> date | None:

@@ -7,19 +7,22 @@ changes the catalog. No earlier data is erased, and none can show up in a new ta
 import hashlib
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from itertools import pairwise
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerdock.errors import ConfigurationError, NotLoadedError
+from ledgerdock.errors import ConfigurationError, NotLoadedError, VerificationError
 from ledgerdock.functions.sql_text import identifier, string_literal
 from ledgerdock.runtime.concurrency import run_concurrently
 from ledgerdock.runtime.metadata import collect_metadata
+from ledgerdock.runtime.session import on_one_machine
 from ledgerdock.runtime.storage import Storage
 from ledgerdock.runtime.workspace import output_folder
 
@@ -28,6 +31,8 @@ _NAME_PROPERTY = "ledgerdock.name"
 _DECLARED_ON_PROPERTY = "ledgerdock.declared_on"
 _FOLDER_PROPERTY = "ledgerdock.folder"
 
+_WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -52,16 +57,35 @@ class StoredTable:
             return 0
         return self.read().count()
 
-    def append(self, staged: str) -> None:
-        """Add a finished folder of Parquet files with the table's columns, in one step.
+    def append(self, staged: Sequence[str]) -> tuple[int, list[int]]:
+        """Add finished folders of Parquet files with the table's columns, each in one step.
 
-        The folder is moved into the table's own. A table without one is inserted into.
+        Returns the rows that were there before and the rows that each folder added, all counted in
+        the stored table. The folders are moved into the table's own, so that one count before and
+        one after serve any number of them. A table without a folder is inserted into.
         """
-        if self.folder:
-            Storage(self.spark, self.folder).rename(staged, f"{self.folder}/{uuid.uuid4().hex}")
-            self.spark.catalog.refreshTable(self.qualified_name)
-        else:
-            self.spark.read.parquet(staged).write.insertInto(self.qualified_name)
+        before = self.count()
+        if not self.folder:
+            totals = [before, *map(self._count_after_inserting, staged)]
+            return before, [later - earlier for earlier, later in pairwise(totals)]
+        if not staged:
+            return before, []
+        storage, batch = Storage(self.spark, self.folder), uuid.uuid4().hex
+        for number, folder in enumerate(staged):
+            storage.rename(folder, f"{self.folder}/{batch}-{number}")
+        self.spark.catalog.refreshTable(self.qualified_name)
+        number = F.regexp_extract("file_path", rf"/{batch}-(\d+)/", 1).try_cast("int")
+        stored = self.read()
+        path = stored.metadataColumn("_metadata")["file_path"]
+        per_file = stored.select(path.alias("file_path")).groupBy("file_path").count()
+        counts = dict(collect_metadata(per_file.groupBy(number).sum("count"), "files"))
+        if counts.get(None, 0) != before:
+            raise VerificationError(f"Another writer changed {self.name} during the load.")
+        return before, [counts.get(number, 0) for number in range(len(staged))]
+
+    def _count_after_inserting(self, staged: str) -> int:
+        self.spark.read.parquet(staged).write.insertInto(self.qualified_name)
+        return self.count()
 
 
 class Warehouse:
@@ -70,6 +94,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
+        if not (location or on_one_machine(spark) or spark.catalog.databaseExists(database)):
+            _require_shared_default(spark)
         placed = f" LOCATION {string_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}{placed}")
         described = dict(spark.sql(f"DESCRIBE DATABASE {identifier(database)}").collect())
@@ -163,6 +189,15 @@ def storable_names(schema: StructType) -> list[str]:
     return list(kept.values())
 
 
+def _require_shared_default(spark: SparkSession) -> None:
+    """Unless told otherwise, Spark puts a new database on the disk of the submitting machine."""
+    if re.fullmatch(r"file:.*/spark-warehouse/?", spark.conf.get(_WAREHOUSE_SETTING)):
+        raise ConfigurationError(
+            f"Give the warehouse a location, or set {_WAREHOUSE_SETTING} to a folder that every "
+            "executor can reach."
+        )
+
+
 def _catalog_name(table: str) -> str:
     """The table's name if the catalog allows it, or else a readable stand-in that is unique."""
     if re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_]{0,99}", table):

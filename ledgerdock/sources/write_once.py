@@ -1,5 +1,8 @@
 """A Parquet table whose partitions are each written once, for jobs that may be run again."""
 
+from bisect import bisect_left
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -28,13 +31,21 @@ class WriteOnceTable:
         names = (entry.name.partition("=") for entry in self._storage.children(self.folder))
         return sorted(int(value) for name, _, value in names if name == self.key)
 
+    def next_key(self) -> int:
+        """The first free key of a table whose keys count up from 0, found without listing them."""
+        beyond = 1
+        while self.has(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2, key=lambda key: not self.has(key))
+
     def has(self, key: int) -> bool:
         return self._storage.exists(self._path(key))
 
-    def read(self) -> DataFrame:
-        """All partitions that exist now, with the key as the last column."""
+    def read(self, keys: Iterable[int] | None = None) -> DataFrame:
+        """The partitions that exist now, or those of them in ``keys``, with the key column last."""
         schema = StructType([*self.schema, StructField(self.key, LongType())])
-        return self.spark.read.schema(schema).parquet(self.folder)
+        paths = [self.folder] if keys is None else [self._path(k) for k in keys if self.has(k)]
+        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
 
     def partition(self, key: int) -> DataFrame:
         """The rows of one partition, without the key."""

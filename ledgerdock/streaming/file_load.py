@@ -1,16 +1,16 @@
 """Loading delivered files as they appear in the landing folders."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerdock.loading.backfill import Backfill
 from ledgerdock.loading.rules import DEFAULT_RULES, LoadRules
 from ledgerdock.runtime.metadata import collect_metadata
-from ledgerdock.sources.folders import FileIds, LandingFolders
-from ledgerdock.sources.landing import data_files
+from ledgerdock.sources.folders import PART_NAME, FileIds, LandingFolders
 from ledgerdock.streaming.job import StreamJob
 
 _BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
@@ -24,7 +24,7 @@ class LandingWatcher(StreamJob):
 
     The stream carries only the paths of new files, because a streaming CSV source has one schema
     and cannot hold back a whole file for one bad value. Senders must make a file appear whole,
-    by writing it under another name first.
+    by writing it under another name first. A batch opens only the paths that it announces.
     """
 
     def __init__(
@@ -42,6 +42,7 @@ class LandingWatcher(StreamJob):
         self.tables = Backfill(spark, folder, schemas, rules)
 
     def watch(self, **trigger) -> StreamingQuery:
+        self.record_empty_files()
         arrivals = (
             self.spark.readStream.format("binaryFile")
             .schema(_BINARY_FILE_DDL)
@@ -51,12 +52,17 @@ class LandingWatcher(StreamJob):
         return self.start(arrivals.select("path"), **trigger)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        announced = {row.path for row in collect_metadata(batch, "new files")}
-        landing = LandingFolders.under(self.spark, self._root, self._ids)
-        # An empty file starts a batch but has no row in it.
-        arrived = {
-            file_id
-            for file_id, file in landing.stored.items()
-            if not file.size or any(part.path in announced for part in file.parts)
-        }
-        self.tables.run(landing, [file for file in data_files(landing) if file.file_id in arrived])
+        name = F.substring_index("path", "/", -1)
+        folder = F.left("path", F.length("path") - F.length(name) - 1)
+        files = batch.select(F.when(name.rlike(PART_NAME), folder).otherwise(F.col("path")))
+        self._load(path for (path,) in collect_metadata(files.distinct(), "new files"))
+
+    def record_empty_files(self) -> None:
+        """Reject the files of no bytes, which Spark never announces. Every start does this once."""
+        everything = LandingFolders.under(self.spark, self._root).stored.values()
+        self._load(file.path for file in everything if not file.size)
+
+    def _load(self, paths: Iterable[str]) -> None:
+        landing = LandingFolders.at(self.spark, self._root, paths, self._ids)
+        if landing.stored:
+            self.tables.run(landing)

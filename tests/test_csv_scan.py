@@ -7,15 +7,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgerdock.runtime import metadata
 from ledgerdock.sources import archive, folders
 from ledgerdock.sources.archive import LandingArchive
-from ledgerdock.sources.csv_rows import Blocking
-from ledgerdock.sources.csv_scan import CsvScan
+from ledgerdock.sources.csv_rows import BLOCK_SPAN
+from ledgerdock.sources.csv_scan import CsvScan, Depth
 from ledgerdock.sources.folders import LandingFolders
 from tests.awkward import BOM
 from tests.support import write_files, write_tables
 
-TINY_BLOCKS = Blocking(span=3, whole_lines=0)
+TINY_BLOCKS = 3
 
 READABLE = {
     "quotes": ('A\n"he said ""hi"", ok"\n"c:\\"\n', [["A"], ['he said "hi", ok'], ["c:\\"]]),
@@ -66,12 +67,12 @@ def folder_of(spark, folder, texts):
     return LandingFolders.folder(spark, write_files(folder, texts))
 
 
-@pytest.mark.parametrize("blocking", [Blocking(), TINY_BLOCKS], ids=["whole", "blocks"])
+@pytest.mark.parametrize("block_span", [BLOCK_SPAN, TINY_BLOCKS])
 @pytest.mark.parametrize("source_of", [archive_of, folder_of])
-def test_dialect(spark, tmp_path, source_of, blocking):
+def test_dialect(spark, tmp_path, source_of, block_span):
     texts = {name: text for name, (text, _) in (READABLE | UNREADABLE).items()}
     source = source_of(spark, tmp_path, texts)
-    scan = CsvScan(source, source.files, blocking=blocking)
+    scan = CsvScan(source, source.files, block_span=block_span)
     assert rows_by_name(scan) == {name: rows for name, (_, rows) in READABLE.items()}
     defects = {file.file_name: file.defect for file in scan.files}
     for name, (_, reason) in UNREADABLE.items():
@@ -92,7 +93,7 @@ def test_reads_back_what_python_wrote_wherever_blocks_end(spark, tmp_path_factor
         csv.writer(text, "unix" if number % 2 else "excel").writerows(table)
         texts[str(number)] = text.getvalue()
     source = archive_of(spark, tmp_path_factory.mktemp("written"), texts)
-    scan = CsvScan(source, source.files, blocking=TINY_BLOCKS)
+    scan = CsvScan(source, source.files, block_span=TINY_BLOCKS)
     assert rows_by_name(scan) == dict(zip(texts, tables))
 
 
@@ -102,7 +103,7 @@ def test_a_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, m
     text = "N,TEXT\n" + "\n".join(f'{n},"{breaks}"' for n, breaks in records)
     source = folder_of(spark, tmp_path, {"T.csv": "\n" * 100 + text})
     assert source.lines(source.files).rdd.getNumPartitions() > 5
-    scan = CsvScan(source, source.files, blocking=Blocking(span=16, whole_lines=0))
+    scan = CsvScan(source, source.files, block_span=16)
     assert rows_by_name(scan) == {"T.csv": [["N", "TEXT"], *records]}
 
 
@@ -111,17 +112,44 @@ def test_files_that_storage_cannot_serve_do_not_stop_the_others(spark, tmp_path)
     checksum = b"crc\0" + (512).to_bytes(4) + bytes(4)
     texts = {"DAMAGED.csv": "A\n1\n", ".DAMAGED.csv.crc": checksum, "LATIN.csv": b"A\ncaf\xe9\n"}
     source = folder_of(spark, tmp_path, texts | {"FINE.csv": "A\n1", "_HIDDEN.csv": "A\n1\n"})
-    defects = {file.file_name: file.defect for file in CsvScan(source, source.files).files}
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        CsvScan(source, source.files)
+    files = CsvScan(source, source.files, isolate_failures=True).files
+    assert [file.file_name for file in files if file.storage_failed] == ["DAMAGED.csv"]
+    defects = {file.file_name: file.defect for file in files}
     assert defects["FINE.csv"] is None
     assert "FAILED_READ_FILE" in defects["DAMAGED.csv"]
     assert "UTF-8" in defects["LATIN.csv"]
     assert "rename" in defects["_HIDDEN.csv"]
 
 
-def test_a_name_that_hadoop_cannot_resolve_is_reported(spark, tmp_path):
-    source = archive_of(spark, tmp_path, {"[a]: b.csv": "A\n1\n"})
+def test_names_that_hadoop_treats_specially_are_listed_and_read(spark, tmp_path):
+    names = ["[a]: b.csv", "{a,b}*.csv", "B.csv", ".B.csv.crc", "_a=1 100%.csv"]
+    source = archive_of(spark, tmp_path, dict.fromkeys(names, "A\n1\n"))
     restored = source.restored(source.files)
-    assert "rename" in CsvScan(restored, restored.files).files[0].defect
+    assert rows_by_name(CsvScan(restored, restored.files)) == dict.fromkeys(names, [["A"], ["1"]])
+
+
+def test_a_file_may_have_more_parts_than_any_metadata_limit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(metadata, "MAX_METADATA_ROWS", 10)
+    numbers = range(99_980, 100_020)
+    parts = {f"T.csv/part-{n}-x.csv": f"N\n{n}\n" for n in numbers}
+    source = folder_of(spark, tmp_path, parts | {"T.csv/_HEADED_PARTS": "", "T.csv/part-0": ""})
+    expected = [["N"], *([str(n)] for n in numbers)]
+    assert rows_by_name(CsvScan(source, source.files)) == {"T.csv": expected}
+
+
+def test_parts_in_no_clear_order_are_refused(spark, tmp_path):
+    parts = {"T.csv/_PARTS": "", "T.csv/part-1-a": "N\n", "T.csv/part-1-b": "1\n"}
+    source = folder_of(spark, tmp_path, parts)
+    assert "number of its own" in CsvScan(source, source.files).files[0].defect
+
+
+@pytest.mark.parametrize("source_of", [archive_of, folder_of])
+def test_a_header_check_finds_the_same_headers(spark, tmp_path, source_of):
+    source = source_of(spark, tmp_path, {name: text for name, (text, _) in READABLE.items()})
+    found = CsvScan(source, source.files, depth=Depth.HEADERS).files
+    assert {f.file_name: list(f.header) for f in found} == {n: r[0] for n, (_, r) in READABLE.items()}
 
 
 def test_restored_files_hold_the_archived_bytes(spark, tmp_path, monkeypatch):
@@ -129,9 +157,11 @@ def test_restored_files_hold_the_archived_bytes(spark, tmp_path, monkeypatch):
     texts = {"BIG.csv": "".join(f" {n}\r\n\n" for n in range(300)), "a/é %.txt": "x\n", "_E": ""}
     source = archive_of(spark, tmp_path, texts)
     restored = {file.file_name: file for file in source.restored(source.files).stored.values()}
-    assert len(restored["BIG.csv"].parts) > 1
+    paths = {name: Path(file.path.removeprefix("file:")) for name, file in restored.items()}
+    assert len(list(paths["BIG.csv"].glob("part-*"))) > 1
     for name, text in texts.items():
-        parts = [Path(part.path.removeprefix("file:")) for part in restored[name].parts]
+        parts = sorted(paths[name].glob("part-*")) or [paths[name]]
+        assert restored[name].size == len(text.encode())
         assert b"".join(part.read_bytes() for part in parts) == text.encode()
 
 

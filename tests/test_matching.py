@@ -6,11 +6,10 @@ from itertools import combinations
 import pytest
 
 from ledgerdock.operators.resends import resent_files
-from ledgerdock.operators.similarity import similar_members
+from ledgerdock.operators.similarity import candidate_pairs, similar_members
 from ledgerdock.operators.transfers import own_account_transfers
 from ledgerdock.plans.sql import plain_sql
 from ledgerdock.sources.archive import LandingArchive
-from ledgerdock.sources.csv_rows import Blocking
 from ledgerdock.sources.ledger import Ledger
 from tests.support import bag, duck, ledger_of, write_tables
 
@@ -53,6 +52,26 @@ def test_no_similar_pair_is_lost_when_everybody_shares_a_birth_date(spark):
     assert bag(found) == bag((*pair, distance) for pair, distance in expected.items())
 
 
+def test_no_similar_pair_is_lost_in_a_crowded_bucket(spark):
+    draw = random.Random(1)
+    surnames = sorted({"".join(draw.choices("abc", k=draw.randint(4, 7))) for _ in range(260)})
+    members = [(name, "Maria Guadalupe", name, "1900-01-01") for name in surnames]
+    distances = ((a, b, edit_distance(a, b)) for a, b in combinations(surnames, 2))
+    found = similar_members(ledger_of(spark, members=members).members)
+    assert bag(found) == bag(pair for pair in distances if pair[2] <= 2)
+
+
+def test_candidates_grow_in_step_with_members_who_share_a_first_name(spark):
+    def candidates(members):
+        letters = ", ".join(f"char(97 + pmod(xxhash64(id, {n}), 26))" for n in range(7))
+        names = spark.range(members).selectExpr(
+            "id AS name_id", "date'1900-01-01' AS dob", f"concat('maria guadalupe ', {letters}) name"
+        )
+        return candidate_pairs(names).count()
+
+    assert all(candidates(members) < 75 * members for members in (2_000, 20_000))
+
+
 @pytest.mark.parametrize("owners", [0, 1])
 def test_transfers_do_not_depend_on_which_accounts_count_as_crowded(spark, small_dir, owners):
     ledger = Ledger.in_folder(spark, small_dir)
@@ -65,5 +84,5 @@ def test_a_resent_file_has_the_same_lines_in_the_same_order(spark, tmp_path):
     texts = ["x\ny\ny\n", "y\nx\ny\n", "x\nz\nz\n", "x\ny\ny\r\n", "x\ny\ny\n", "", ""]
     files = {f"{2020 + n}-01-01/F": text for n, text in enumerate(texts)}
     archive = LandingArchive(spark, write_tables(tmp_path, files))
-    found = resent_files(archive.listing, archive.all_lines, Blocking(span=2, whole_lines=0))
+    found = resent_files(archive.listing, archive.all_lines, block_span=2)
     assert found.select("file_id", "original_file_id", "line_count").collect() == [(5, 1, 3)]

@@ -2,17 +2,20 @@
 
 from contextlib import closing
 from itertools import islice
+from pathlib import Path
 
 import pytest
 
-from ledgerdock.errors import VerificationError
+from ledgerdock.errors import IncompleteLoadError
 from ledgerdock.loading.backfill import Backfill
 from ledgerdock.loading.quarantine import load_with_quarantine
+from ledgerdock.plans import deliveries, inspection, loads
+from ledgerdock.runtime.workspace import shared_folder
 from ledgerdock.sources.folders import LandingFolders
 from ledgerdock.sources.ledger import DELIVERED_SCHEMAS
 from ledgerdock.sources.write_once import WriteOnceTable
 from tests.awkward import CHECKING, LOANS, TRANSACTIONS
-from tests.support import bag, fail_writes_of, write_files
+from tests.support import bag, fail_writes_of, manifest_text, write_files, write_tables
 
 SCHEMAS = {table: DELIVERED_SCHEMAS[table] for table in ("CHECKING", "LOANS")}
 
@@ -48,12 +51,53 @@ def test_a_file_that_could_not_be_written_is_tried_again(spark, tmp_path, monkey
     backfill = Backfill(spark, str(tmp_path / "state"), SCHEMAS)
     with monkeypatch.context() as patch:
         fail_writes_of(patch, "b,2")
-        with pytest.raises(VerificationError, match="LOANS.csv was not stored"):
+        with pytest.raises(IncompleteLoadError, match="LOANS.csv was not stored"):
             backfill.run(landing)
     assert [file.table_name for file in backfill.run(landing)] == ["LOANS"]
     assert [backfill.read(table).count() for table in SCHEMAS] == [1, 1]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        loads.load_and_report,
+        loads.full_refresh,
+        loads.refresh_schema_evolution,
+        loads.load_validated_files,
+        loads.append_twice_and_verify,
+        loads.append_without_manifest,
+        loads.load_directory_audit,
+        loads.load_inferred_types,
+    ],
+)
+def test_no_load_ends_well_without_a_sound_file(spark, tmp_path, monkeypatch, job):
+    record = "a,1,2024-01-01"
+    declared = {"ACCOUNT_GUID": "text", "TRANSACTION_AMOUNT": "numeric(38,2)", "POST_DATE": "date"}
+    files = {
+        "2024-01-01/INFORMATION_SCHEMA.csv": manifest_text(TRANSACTIONS=declared),
+        "2024-01-01/TRANSACTIONS.csv": TRANSACTIONS + record,
+        "2024-01-01/UNDECLARED.csv": TRANSACTIONS + record,
+    }
+    fail_writes_of(monkeypatch, record)
+    with pytest.raises(IncompleteLoadError, match="was not stored"):
+        job(spark, write_tables(tmp_path, files))
+
+
+@pytest.mark.parametrize(
+    "job", [deliveries.conform_drift, inspection.validate_headers, deliveries.merge_members]
+)
+def test_a_damaged_archive_fails_the_job_and_nothing_is_written(spark, tmp_path, job):
+    tables = ("MEMBERS", "ACCOUNTS", "CHECKING", "LOANS", "TRANSACTIONS", "CUSTOM_FIELDS")
+    data_dir = write_tables(tmp_path, {f"2024-01-01/{table}.csv": "A\n1\n" for table in tables})
+    lines = tmp_path / "landing_lines.parquet"
+    lines.write_bytes(lines.read_bytes()[:-20])
+    outputs = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(outputs.glob("[!_]*"))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        job(spark, data_dir).collect()
+    assert set(outputs.glob("[!_]*")) == before
+
+
 def test_a_partition_is_complete_or_absent_and_is_never_written_twice(spark, tmp_path):
     table = WriteOnceTable(spark, str(tmp_path), "id bigint", key="batch")
     with pytest.raises(Exception, match="lost"):

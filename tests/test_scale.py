@@ -8,17 +8,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerdock.errors import ConfigurationError
+from ledgerdock.functions.csv_text import DATA_DIALECT
 from ledgerdock.loading.conform import conformed_records
-from ledgerdock.operators import balances
+from ledgerdock.operators import balances, skew
 from ledgerdock.operators.skew import lookup, repeat_rows
-from ledgerdock.plans import accounts, quality, reporting
+from ledgerdock.plans import accounts, inspection, quality, reporting
 from ledgerdock.plans.registry import all_jobs
 from ledgerdock.reports.standard import combined_report
 from ledgerdock.runtime import metadata, workspace
+from ledgerdock.sources.archive import LandingArchive
+from ledgerdock.sources.csv_file import file_summaries
 from ledgerdock.sources.csv_scan import CsvScan
 from ledgerdock.sources.folders import LandingFolders
 from ledgerdock.sources.ledger import Ledger
-from tests.support import bag, settings_of, write_files
+from ledgerdock.sources.warehouse import Warehouse
+from tests.support import bag, manifest_text, settings_of, write_files, write_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -48,6 +52,30 @@ def test_reports_scan_two_columns_of_the_transactions_once(spark, small_dir, cap
     assert scans == ["ReadSchema: struct<account_guid:string,transaction_amount:decimal(38,2)>"]
 
 
+@pytest.mark.parametrize("job", [reporting.overdrawn_checking_accounts, reporting.overpaid_loans])
+def test_owner_reports_need_at_most_eight_shuffles(spark, small_dir, capsys, job):
+    with settings_of(spark, NO_BROADCAST):
+        assert plan_of(job(spark, small_dir), capsys).count("hashpartitioning") <= 8
+
+
+def test_describing_files_sorts_no_lines_and_a_header_check_parses_none(spark, small_dir, capsys):
+    lines = LandingArchive(spark, small_dir).all_lines
+    full = plan_of(file_summaries(lines, DATA_DIALECT), capsys)
+    light = plan_of(file_summaries(lines, DATA_DIALECT, headers_only=True), capsys)
+    assert "Sort" not in full + light
+    assert "field_count" in full and "field_count" not in light
+
+
+def test_only_rejected_files_are_numbered_to_point_at_their_faults(spark, tmp_path, capsys):
+    manifest = manifest_text(GOOD={"N": "numeric"}, SPOILT={"N": "numeric"})
+    names = {"INFORMATION_SCHEMA": manifest, "GOOD": "N\n1\n", "SPOILT": "N\n1\nx\n"}
+    files = {f"2024-01-01/{name}.csv": text for name, text in names.items()}
+    faults = inspection.reject_invalid_values(spark, write_tables(tmp_path, files))
+    assert faults.select("file_id", "record_no", "raw_value").collect() == [(3, 2, "x")]
+    scans = re.findall("PushedFilters: .*", plan_of(faults, capsys))
+    assert scans and all("EqualTo(file_id,3)" in scan for scan in scans)
+
+
 def test_an_as_of_day_reaches_the_scan(spark, small_dir, capsys):
     plan = plan_of(accounts.dormant_accounts(spark, small_dir), capsys)
     assert "LessThanOrEqual(post_date,2024-12-31)" in plan
@@ -95,6 +123,25 @@ def test_working_data_goes_to_the_folder_that_the_cluster_names():
         workspace.shared_folder(cluster({}))
 
 
+def test_a_cluster_refuses_the_warehouse_on_the_submitting_machine():
+    cluster = SimpleNamespace(
+        conf={"spark.sql.warehouse.dir": "file:/home/analyst/spark-warehouse"},
+        sparkContext=SimpleNamespace(master="yarn"),
+        catalog=SimpleNamespace(databaseExists=lambda _: False),
+    )
+    with pytest.raises(ConfigurationError, match="spark.sql.warehouse.dir"):
+        Warehouse(cluster, "bank")
+
+
+def test_a_table_is_broadcast_only_within_its_size_limit(spark, capsys, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 1000)
+    with settings_of(spark, NO_BROADCAST):
+        for length, expected in ((10, True), (1000, False)):
+            table = spark.range(2).withColumn("text", F.lit("x" * length))
+            joined = spark.range(9).join(skew.broadcast_if_small(table), "id")
+            assert ("Broadcast" in plan_of(joined, capsys)) is expected
+
+
 def test_too_much_metadata_fails_and_is_never_cut_short(spark, monkeypatch):
     monkeypatch.setattr(metadata, "MAX_METADATA_ROWS", 5)
     assert len(metadata.collect_metadata(spark.range(5), "files")) == 5
