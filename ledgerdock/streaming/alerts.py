@@ -1,83 +1,59 @@
 """Overdraft alerts that stay true when late transactions rewrite an account's history."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 
-from ledgerdock.operators.postings import activity, so_far, starting_balances
-from ledgerdock.streaming.job import INITIAL_BATCH, StreamJob
+from ledgerdock.operators.postings import postings, starting_balances
+from ledgerdock.streaming import alert_state
+from ledgerdock.streaming.job import INITIAL_BATCH, STATE_ON_DISK, StreamJob, drain
 from ledgerdock.streaming.upserts import DELETED, UpsertTable
 
-_ALERT_KEY = ["account_guid", "post_date"]
+_DAY_DDL = "account_guid string, post_date date"
+_ALERT_DDL = f"{_DAY_DDL}, balance_before decimal(38,2), balance_after decimal(38,2)"
+
+# The task functions travel with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(alert_state)
 
 
 class OverdraftAlerts(StreamJob):
     """One alert for each day that takes a checking account from zero or more to below zero.
 
-    The job stores each account's latest balance and its movements by day. A batch can only change
-    an account's alerts from its earliest day in that batch on, so those days are walked backwards
-    from the new balance and older history is not read. No watermark is needed, and no row is too
-    late.
+    The state store keeps one sum per day for each account. A batch fetches the state of just its
+    own accounts, and passes on the alerts that its rows add, change or withdraw. No watermark is
+    needed, and no row is too late.
     """
 
+    output_mode = "update"
+    settings = STATE_ON_DISK
+
     def __init__(self, checking: DataFrame, folder: str):
         super().__init__(checking.sparkSession, folder)
-        self._movements = self.batch_table(
-            "movements", "account_guid string, post_date date, net_amount decimal(38,2)"
-        )
-        self._accounts = UpsertTable(
-            self.spark,
-            f"{folder}/accounts",
-            "account_guid string, balance decimal(38,2), changed_from date",
-            key=["account_guid"],
-        )
+        openings = self.batch_table("openings", "account_guid string, starting_balance decimal(38,2)")
+        openings.write(INITIAL_BATCH, starting_balances(checking))
+        self._openings = openings.partition(INITIAL_BATCH)
         self.alerts = UpsertTable(
-            self.spark,
-            f"{folder}/alerts",
-            "account_guid string, post_date date, "
-            "balance_before decimal(38,2), balance_after decimal(38,2)",
-            key=_ALERT_KEY,
+            self.spark, f"{folder}/alerts", _ALERT_DDL, key=["account_guid", "post_date"]
         )
-        openings = starting_balances(checking).withColumnRenamed("starting_balance", "balance")
-        self._accounts.upsert(INITIAL_BATCH, openings)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = activity(batch, "post_date").sortWithinPartitions("post_date")
-        self._movements.write(batch_id, days)
-        moved = (
-            self._movements.partition(batch_id)
-            .groupBy("account_guid")
-            .agg(F.sum("net_amount").alias("net"), F.min("post_date").alias("changed_from"))
-            .join(self._accounts.read().drop("changed_from"), "account_guid")
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return (
+            postings(stream)
+            .mapInArrow(alert_state.partial_day_sums, f"{_DAY_DDL}, net decimal(38,2)")
+            .join(self._openings, "account_guid")
+            .groupBy("account_guid", "starting_balance")
+            .applyInPandasWithState(
+                alert_state.alert_changes,
+                f"{_ALERT_DDL}, {DELETED} boolean",
+                alert_state.STATE_DDL,
+                self.output_mode,
+                "NoTimeout",
+            )
         )
-        self._accounts.upsert(batch_id, moved.withColumn("balance", F.expr("balance + net")))
-        touched = self._accounts.changes.partition(batch_id).drop(DELETED)
-        self.alerts.upsert(batch_id, self._alert_changes(touched))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if self.alerts.changes.has(batch_id):
+            drain(batch)
+        self.alerts.upsert(batch_id, batch)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
-
-    def _alert_changes(self, touched: DataFrame) -> DataFrame:
-        """The alerts to add or correct, and those to withdraw, for the accounts of a batch."""
-        earliest_change = touched.select(F.min("changed_from")).scalar()
-
-        def affected(rows: DataFrame) -> DataFrame:
-            recent = rows.filter(F.col("post_date") >= earliest_change)
-            return recent.join(touched, "account_guid").filter("post_date >= changed_from")
-
-        backwards = so_far(Window.partitionBy("account_guid").orderBy(F.desc("post_date")))
-        balances = F.struct("balance_before", "balance_after")
-        due = (
-            affected(self._movements.read())
-            .groupBy(*_ALERT_KEY, "balance")
-            .agg(F.sum("net_amount").alias("net"))
-            .withColumn("balance_before", F.col("balance") - F.sum("net").over(backwards))
-            .withColumn("balance_after", F.expr("balance_before + net"))
-            .filter("balance_before >= 0 AND balance_after < 0")
-            .select(*_ALERT_KEY, balances.alias("due"))
-        )
-        standing = affected(self.alerts.read()).select(*_ALERT_KEY, balances.alias("standing"))
-        return (
-            due.join(standing, _ALERT_KEY, "full")
-            .filter("due IS DISTINCT FROM standing")
-            .select(*_ALERT_KEY, "due.*", F.isnull("due").alias(DELETED))
-        )

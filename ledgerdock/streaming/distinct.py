@@ -1,34 +1,32 @@
 """Storing each distinct transaction of a feed once."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerdock.operators.postings import TRANSACTION_COLUMNS
-from ledgerdock.operators.rows import ROW_KEY, keyed_by_row
 from ledgerdock.sources.ledger import LEDGER_SCHEMAS
-from ledgerdock.streaming.job import BATCH_ID, StreamJob
+from ledgerdock.streaming.job import BATCH_ID, STATE_ON_DISK, StreamJob, drain
 
 
 class DistinctTransactions(StreamJob):
     """Appends the rows of each batch that the table does not have yet.
 
-    A repeat may come at any time, so ``dropDuplicates`` would have to keep a second copy of the
-    whole table in the state store. The table itself is the memory instead. It is written in date
-    order, and a batch reads only the range of dates that it holds.
+    A repeat may come at any time, so there is no watermark and the state store keeps every distinct
+    row, on disk. A batch looks up just its own rows there and never reads the table.
     """
 
+    settings = STATE_ON_DISK
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._table = self.batch_table("transactions", LEDGER_SCHEMAS["ledger_transactions"])
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*TRANSACTION_COLUMNS).dropDuplicates()
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = keyed_by_row(batch, TRANSACTION_COLUMNS).select(ROW_KEY).distinct()
-        if self._table.keys():
-            day = F.col("post_date")
-            first_day, last_day = batch.agg(F.min(day), F.max(day)).first()
-            stored = self.read().filter(day.between(first_day, last_day) | day.isNull())
-            fresh = fresh.join(keyed_by_row(stored, TRANSACTION_COLUMNS), ROW_KEY, "left_anti")
-        self._table.write(batch_id, fresh.select("row.*").sortWithinPartitions("post_date"))
+        if self._table.has(batch_id):
+            drain(batch)
+        self._table.write(batch_id, batch)
 
     def read(self) -> DataFrame:
         return self._table.read().drop(BATCH_ID)

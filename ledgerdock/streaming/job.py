@@ -1,6 +1,9 @@
 """What the streaming jobs have in common."""
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +16,16 @@ BATCH_ID = "batch_id"
 # The batch id under which a job stores its state before any input.
 INITIAL_BATCH = -1
 
+# State lies on the executors' disks instead of their heaps, and a batch saves only its changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A streaming job whose checkpoint and tables all lie under one shared ``folder``.
@@ -22,6 +35,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -35,7 +49,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.apply)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _starting_with(stream.sparkSession, self.settings):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, before it is cut into batches."""
@@ -47,3 +62,25 @@ class StreamJob(ABC):
 
     def batch_table(self, name: str, schema: StructType | str) -> WriteOnceTable:
         return WriteOnceTable(self.spark, f"{self.folder}/{name}", schema, BATCH_ID)
+
+
+def drain(batch: DataFrame) -> None:
+    """Read a repeated batch whose rows are not needed. Spark commits only state that was read."""
+    batch.write.format("noop").mode("append").save()
+
+
+@contextmanager
+def _starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they need last only that long."""
+    with _STARTING:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerdock.plans.streams import stream_daily_close
 from ledgerdock.runtime.metadata import metadata_table
+from ledgerdock.runtime.storage import Storage
 from ledgerdock.sources.ledger import DELIVERED_SCHEMAS
 from ledgerdock.streaming.alerts import OverdraftAlerts
 from ledgerdock.streaming.balances import AccountBalances, TotalAssets
@@ -16,7 +17,7 @@ from ledgerdock.streaming.distinct import DistinctTransactions
 from ledgerdock.streaming.file_load import LandingWatcher
 from ledgerdock.streaming.upserts import UpsertTable
 from tests.awkward import LOANS
-from tests.support import arrow_table, bag, duck, ledger_of, write_files
+from tests.support import arrow_table, bag, duck, ledger_of, settings_of, write_files
 
 
 def day(number):
@@ -143,6 +144,34 @@ def test_the_watcher_loads_each_file_once_and_records_rejections(spark, state, t
     assert bag(tables.journal().select("error")) == {(None,): 2, ("the file has no header",): 1}
 
 
+@pytest.mark.parametrize("make_job", [DistinctTransactions, OverdraftAlerts])
+def test_a_batch_with_late_rows_costs_only_what_it_holds(spark, state, tmp_path, make_job):
+    books = ledger_of(spark, checking=[(f"a{n}", 0) for n in range(30)])
+    job = make_job(spark if make_job is DistinctTransactions else books.checking, state)
+    (tmp_path / "feed").mkdir()
+    for n in range(30):
+        rows = [(f"a{n}", -1, day(1)), (f"a{n}", 1, day(n + 2))]
+        pq.write_table(arrow_table("ledger_transactions", rows), tmp_path / f"feed/{n}.parquet")
+    reader = spark.readStream.schema(books.transactions.schema).option("maxFilesPerTrigger", 1)
+    with settings_of(spark, {"spark.sql.shuffle.partitions": "1"}):
+        query = job.start(reader.parquet(str(tmp_path / "feed")), availableNow=True)
+    query.awaitTermination()
+    work = [(p.numInputRows, p.stateOperators[0].numRowsUpdated) for p in query.recentProgress]
+    assert len(work) == 30 and len(set(work)) == 1
+    assert job.read().count() == 30 * work[0][1]
+
+
+def test_a_batch_of_the_watcher_lists_no_landing_folder(spark, state, tmp_path, monkeypatch):
+    files = {f"2024-01-0{n}/LOANS.csv": LOANS + f"a,{n}\n" for n in (1, 2)}
+    in_parts = {"2024-01-03/LOANS.csv/_PARTS": "", "2024-01-03/LOANS.csv/part-0": LOANS + "a,3\n"}
+    root = write_files(tmp_path / "landing", files | in_parts)
+    watcher = LandingWatcher(spark, root, state, {"LOANS": DELIVERED_SCHEMAS["LOANS"]})
+    announced = [(f"file:{root}/2024-01-0{end}",) for end in ("2/LOANS.csv", "3/LOANS.csv/part-0")]
+    monkeypatch.delattr(Storage, "children")
+    watcher.apply(metadata_table(spark, announced, "path string"), 0)
+    assert bag(watcher.tables.read("LOANS").drop("file_id")) == bag([("a", 2), ("a", 3)])
+
+
 def test_upserts_read_the_same_across_snapshots(spark, state):
     table = UpsertTable(spark, state, "k string, v int", key=["k"], snapshot_every=2)
     batches = [
