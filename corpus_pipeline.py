@@ -12,7 +12,8 @@ from ledgerdock.llm.jobs import learn_toxicity, pack_documents, read_table
 from ledgerdock.llm.language_id import fit_language_model, keep_identified
 from ledgerdock.llm.simhash import remove_near_duplicates
 from ledgerdock.llm.toxicity import remove_toxic
-from ledgerdock.runtime.workspace import materialize
+from ledgerdock.runtime.storage import TemporaryFolder
+from ledgerdock.runtime.workspace import shared_folder, store
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +60,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to shared storage and reread."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``, and return the packing of those that are left.
+
+    Each result is written to shared storage and reread, and is removed once the next is written.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = TemporaryFolder(spark, shared_folder(spark), "stage")
+        docs = store(stage(spark, docs, sf_dir), f"{folder.path}/{name}")
+        if previous:
+            previous.remove()
+        previous = folder
     return docs
