@@ -118,7 +118,7 @@ def fit_language_model(
     langs = np.array(table["lang"].to_pylist(), object)
     family_of = {code: family for family, codes in families.items() for code in codes.split()}
     kin = np.array([family_of.get(lang, lang) for lang in langs], object)
-    within = {name: Tournament.fit(rows.where(kin == name), langs[kin == name]) for name in set(kin)}
+    within = {one: Tournament.fit(rows.where(kin == one), langs[kin == one]) for one in set(kin)}
     return LanguageModel(Tournament.fit(rows, kin), within)
 
 

@@ -120,7 +120,8 @@ def fit_linear(rows: SparseRows, positive: np.ndarray, loss: Loss, cost: float)
         step = _newton_step(active, (costs * curvature)[curved], gradient)
         moved = signs * rows.times(step)
         tries = [(weights + size * step, margins + size * moved) for size in 0.7 ** np.arange(20)]
-        weights, margins = min(tries, key=lambda t: _dot(t[0], t[0]) / 2 + _dot(costs, loss(t[1])[0]))
+        objectives = [_dot(w, w) / 2 + _dot(costs, loss(m)[0]) for w, m in tries]
+        weights, margins = tries[np.argmin(objectives)]
     return weights
 
 

@@ -95,7 +95,9 @@ def remove_near_duplicates(
 
 
 def hamming_links(
-    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, segment_entries: int = SEGMENT_ENTRIES
+    fingerprints: DataFrame,
+    max_distance: int = MAX_DISTANCE,
+    segment_entries: int = SEGMENT_ENTRIES,
 ) -> DataFrame:
     """Edges ``src`` to ``dst`` that connect just what all links of ``max_distance`` bits would.
 
@@ -103,13 +105,13 @@ def hamming_links(
     """
     count = fingerprints.count()
     masks = _bucket_masks(count, max_distance)
-    segments = max(
-        shuffle_partitions(fingerprints.sparkSession), math.ceil(count * len(masks) / segment_entries)
-    )
+    needed = math.ceil(count * len(masks) / segment_entries)
+    segments = max(shuffle_partitions(fingerprints.sparkSession), needed)
     fingerprint = F.col("fingerprint")
+    bucket = F.xxhash64("mask", fingerprint.bitwiseAND(F.col("mask")))
     entries = materialize(
         fingerprints.select("fingerprint", F.explode(long_array(masks)).alias("mask"))
-        .select(F.xxhash64("mask", fingerprint.bitwiseAND(F.col("mask"))).alias("bucket"), fingerprint)
+        .select(bucket.alias("bucket"), fingerprint)
         .repartitionByRange(segments, "bucket", _gray_rank(fingerprint))
         .withColumn("segment", F.spark_partition_id()),
         "gray-segments",
@@ -153,7 +155,8 @@ def _fingerprinted(docs: DataFrame, width: int) -> DataFrame:
 def _keepers(stamped: DataFrame, max_distance: int) -> DataFrame:
     """For each ``fingerprint``, the first document of its group as ``keeper``."""
     order = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document")
-    distinct = materialize(stamped.groupBy("fingerprint").agg(F.min(order).alias("first")), "firsts")
+    firsts = stamped.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    distinct = materialize(firsts, "distinct-simhashes")
     leaders = connected_components(hamming_links(distinct, max_distance).distinct())
     led = distinct.join(leaders.toDF("fingerprint", "leader"), "fingerprint", "left")
     led = led.withColumn("leader", F.coalesce("leader", "fingerprint"))

@@ -42,10 +42,9 @@ def syncmer_anchors(text: Column, k: int = KMER_WORDS, s: int = SMER_WORDS) -> C
         closed = F.transform(
             F.filter(starts, is_closed), lambda start: anchor(start, F.xxhash64(*inside(start)))
         )
-        whole = F.array(anchor(F.lit(0), F.xxhash64(inner)))
+        whole, has_words = F.array(anchor(F.lit(0), F.xxhash64(inner))), F.size(inner) > 0
         return bind(
-            closed,
-            lambda found: F.when((F.size(found) == 0) & (F.size(inner) > 0), whole).otherwise(found),
+            closed, lambda found: F.when((F.size(found) == 0) & has_words, whole).otherwise(found)
         )
 
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)

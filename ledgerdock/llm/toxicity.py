@@ -60,7 +60,7 @@ def fit_toxicity_chain(
     max_terms: int = MAX_TERMS,
     folds: int = FOLDS,
 ) -> ToxicityChain:
-    """Learn the ``categories``, in this order: columns of ``labels`` with 0, 1 or null by ``doc_id``.
+    """Learn the ``categories`` in order: columns of ``labels`` with 0, 1 or null by ``doc_id``.
 
     At most ``max_rows`` labelled documents are used, those with the least hash of their id. Equal
     texts count once, so no copy stands in another fold, and where labels disagree 1 wins. A null
@@ -101,7 +101,7 @@ def category_probabilities(chain: ToxicityChain, text: Column) -> Column:
 def remove_toxic(
     docs: DataFrame, chain: ToxicityChain, category: str, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows, with all their columns, whose probability of a category is at most the threshold."""
+    """The rows, with all their columns, whose probability of a category is not too high."""
     return docs.filter(category_probabilities(chain, F.col("text"))[category] <= threshold)
 
 

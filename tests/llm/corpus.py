@@ -12,7 +12,8 @@ CLASHING_NAMES = (
     "n_tokens part place range rank row row_number shard shingle slot words"
 ).split()
 
-ODD_TEXTS = [None, "", " \t\n", "12 -- 34", "a", "É𝒜 İ 漢字かな", "x" * 50_000, "same same " * 20_000]
+_LONG_TEXTS = ["x" * 50_000, "same same " * 20_000]
+ODD_TEXTS = [None, "", " \t\n", "12 -- 34", "a", "É𝒜 İ 漢字かな", *_LONG_TEXTS]
 
 
 def prose(seed, words, syllables=("ka", "lo", "mi", "ne", "su", "tra", "vo", "zen")):

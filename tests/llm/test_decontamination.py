@@ -50,7 +50,8 @@ def test_no_leak_is_missed_at_any_size_or_near_the_threshold(spark, monkeypatch,
 def test_odd_rows_are_judged_by_their_own_texts(spark, capsys):
     item = prose(77, 20)
     items = [(1, item), (1, item), (2, None), (3, ""), (4, "Too short"), (None, "題目是什麼意思呢")]
-    leaked = [(1, item), (1, item), (None, item), (1051, item), (2, "too, SHORT"), (3, "問題目是什麼意思呢啊")]
+    leaked = [(1, item), (1, item), (None, item), (1051, item)]
+    leaked += [(2, "too, SHORT"), (3, "問題目是什麼意思呢啊")]
     clean = [*odd_rows(), (4, "too short to tell")]
     docs, benchmark = documents(spark, leaked + clean), benchmark_of(spark, items)
     leaks = find_leaks(docs, benchmark)
@@ -66,7 +67,8 @@ def test_odd_rows_are_judged_by_their_own_texts(spark, capsys):
 
 def test_the_sample_corpus_against_brute_force(spark, medium_dir):
     rows = jobs.read_table(spark, medium_dir, "documents").select("doc_id", "text").collect()
-    expected = list(brute_force_leaks(rows, jobs.read_table(spark, medium_dir, "benchmark").collect()))
+    items = jobs.read_table(spark, medium_dir, "benchmark").collect()
+    expected = list(brute_force_leaks(rows, items))
     found = jobs.benchmark_leaks(spark, medium_dir).collect()
     assert expected and len(found) == len(rows)
     assert {(r.doc_id, item) for r in found for item in r.item_ids} == {row[:2] for row in expected}

@@ -59,7 +59,8 @@ def unmarked_site(host, seed, pages):
             f"<div class=c1>{masthead}</div><div class=c2>{adverts[n % 4]}</div>"
             f"<div class=c3><h1>{title}</h1></div>"
             f"<div class=c4><p>{first}</p><p>{notice}</p><p>{second}</p></div>"
-            f"<div class=c5><div class=c6><h3>Talk</h3></div><div class=c7><p>{remark}</p></div></div>"
+            "<div class=c5><div class=c6><h3>Talk</h3></div>"
+            f"<div class=c7><p>{remark}</p></div></div>"
             f"<div class=c8>{terms}</div>"
         )
         yield (seed + n, f"https://{host}/{n}", page), f"{title}\n{first}\n{second}"
@@ -113,5 +114,6 @@ def test_the_sample_pages_yield_their_articles_from_one_parse(spark, medium_dir,
 
     pages = jobs.read_table(spark, medium_dir, "pages").collect()
     found = jobs.page_texts(spark, medium_dir)
-    assert {r.page_id: r.text for r in found.collect()} == {p.page_id: article(p.html) for p in pages}
+    texts = {row.page_id: row.text for row in found.collect()}
+    assert texts == {page.page_id: article(page.html) for page in pages}
     assert plan_text(found, capsys).partition("== Initial Plan ==")[0].count("ArrowEvalPython") == 1

@@ -29,7 +29,9 @@ def sound_bins(packed, capacity):
 
 def test_one_pool_is_packed_as_by_trying_every_bin(spark):
     draw = random.Random(0)
-    rows = [(n, draw.randint(1, 60), f"s{draw.randrange(6)}", draw.randrange(40)) for n in range(300)]
+    rows = [
+        (n, draw.randint(1, 60), draw.choice("abcdef"), draw.randrange(40)) for n in range(300)
+    ]
     bins = []
     for row in sorted(rows, key=lambda row: -row[1]):
         roomy = [held for held in bins if sum(other[1] for other in held) + row[1] <= 100]

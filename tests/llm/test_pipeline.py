@@ -19,7 +19,7 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, mediu
         "simhash_near_dedup": [(-5, backwards[0].replace(" ", "\n").title())],
         "decontamination": [(-6, f"{backwards[1]} {item} {backwards[2]}")],
     }
-    sound = [(-9, backwards[0]), (-9, backwards[0]), (None, backwards[3]), (-8, " ".join(backwards))]
+    sound = [(-9, backwards[0])] * 2 + [(None, backwards[3]), (-8, " ".join(backwards))]
     docs = documents(spark, [*rows, *sound, *(row for some in planted.values() for row in some)])
     columns = docs.columns
 

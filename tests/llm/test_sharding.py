@@ -46,7 +46,8 @@ def test_the_shuffle_mixes_and_depends_only_on_rows_and_seed(spark, capsys):
 def test_odd_rows_get_even_gapless_places_that_can_be_computed_back(spark, tmp_path):
     docs = documents(spark, [*odd_rows(), (2**63 - 1, "last"), (-(2**63), "first")])
     assigned = assign_shards(docs, 3)
-    rows = assigned.withColumn("back", row_number_at(F.col("shard"), F.col("slot"), 3, 16)).collect()
+    back = row_number_at(F.col("shard"), F.col("slot"), shards=3, rows=16)
+    rows = assigned.withColumn("back", back).collect()
     assert sorted(row.slot * 3 + row.shard for row in rows) == list(range(16))
     assert all(row.back == row.row_number for row in rows)
     added = ["row_number", "shard", "slot"]
@@ -68,6 +69,7 @@ def test_the_shipping_list(spark, small_dir):
     texts = dict(jobs.read_table(spark, small_dir, "documents").select("doc_id", "text").collect())
     rows = jobs.shard_assignments(spark, small_dir).collect()
     assert bag(row[:4] for row in rows) == bag(
-        (key, len(text.encode()) + 8, zlib.crc32(text.encode()), "rows") for key, text in texts.items()
+        (key, len(text.encode()) + 8, zlib.crc32(text.encode()), "rows")
+        for key, text in texts.items()
     )
     assert sorted(row.slot * 24 + row.shard for row in rows) == list(range(len(texts)))

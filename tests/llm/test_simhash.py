@@ -41,7 +41,8 @@ def clustered_fingerprints():
     for _ in range(100):
         value = draw.getrandbits(64)
         for _ in range(8):
-            found.add(value := value ^ sum(1 << b for b in draw.sample(range(64), draw.randint(1, 6))))
+            value ^= sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 6)))
+            found.add(value)
     centre, loose_bits = draw.getrandbits(64), draw.sample(range(64), 24)
     found |= {centre ^ sum(1 << b for b in draw.sample(loose_bits, 6)) for _ in range(400)}
     return np.array(sorted(found), np.uint64)
@@ -56,7 +57,7 @@ def test_the_index_finds_what_all_pairs_would(monkeypatch, visits):
 
 
 @pytest.mark.parametrize(("segment_entries", "bucket_entries"), [(100, 2048), (1 << 18, 0)])
-def test_no_link_is_lost_however_the_work_is_cut(spark, monkeypatch, segment_entries, bucket_entries):
+def test_no_link_is_lost_however_work_is_cut(spark, monkeypatch, segment_entries, bucket_entries):
     monkeypatch.setattr(simhash, "_USUAL_BUCKET_ENTRIES", bucket_entries)
     fingerprints = clustered_fingerprints()
     place = {value: n for n, value in enumerate(fingerprints.view(np.int64).tolist())}

@@ -1,3 +1,5 @@
+import struct
+
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ def chained_hash(values):
     """Spark's xxhash64 of several values: each hash seeds the next."""
     seed = 42
     for value in values:
-        data = value.encode() if isinstance(value, str) else value.to_bytes(8, "little", signed=True)
+        data = value.encode() if isinstance(value, str) else struct.pack("<q", value)
         seed = xxhash.xxh64_intdigest(data, seed)
     return seed - (seed >> 63 << 64)
 

@@ -63,9 +63,10 @@ def test_other_vocabularies_encode_whole_texts():
 
 def test_odd_rows_survive_the_round_trip(spark, tmp_path, vocabulary, encode, monkeypatch):
     monkeypatch.setattr(token_files, "_TOKENS_PER_BATCH", 64)
-    rows = [*odd_rows(), (7, "# is the end id's own token #"), *((n, prose(n, n)) for n in range(7))]
+    rows = [*odd_rows(), (7, "# has the end id #"), *((n, prose(n, n)) for n in range(7))]
     folder, layout = str(tmp_path / "odd 100% set"), SequenceLayout(end_id=2, length=16, pad_id=9)
-    index = write_token_files(documents(spark, rows), folder, vocabulary, layout).sort("file").collect()
+    docs = documents(spark, rows)
+    index = write_token_files(docs, folder, vocabulary, layout).sort("file").collect()
 
     found = read_token_files(spark, folder).sort("start").collect()
     ids = [np.frombuffer(row.ids, "<u4").tolist() for row in found]
@@ -73,7 +74,8 @@ def test_odd_rows_survive_the_round_trip(spark, tmp_path, vocabulary, encode, mo
         (doc_id, *encode(text), 2) for doc_id, text in rows
     )
     assert [row.start for row in found] == list(accumulate(map(len, ids), initial=0))[:-1]
-    assert [row.doc_id for row in found] == [None, None, *sorted(r[0] for r in rows if r[0] is not None)]
+    known_ids = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
+    assert [row.doc_id for row in found] == [None, None, *known_ids]
 
     files = [SequenceFile(f"{folder}/{row.file}") for row in index]
     assert len(files) > 1 and list(map(len, files)) == [row.sequences for row in index]
@@ -84,7 +86,7 @@ def test_odd_rows_survive_the_round_trip(spark, tmp_path, vocabulary, encode, mo
     unmasked = (tokens.filter(mask).to_pylist() for tokens, mask in sequences)
     assert list(chain(*unmasked)) == list(chain(*ids))
     with pytest.raises(FileExistsError):
-        write_token_files(documents(spark, rows), folder, vocabulary, layout)
+        write_token_files(docs, folder, vocabulary, layout)
 
 
 def test_no_documents_make_an_empty_dataset(spark, tmp_path, vocabulary):

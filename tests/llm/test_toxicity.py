@@ -76,7 +76,8 @@ def test_the_solver_reaches_the_minimum(loss):
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_data):
-    docs, labels = (jobs.read_table(spark, sample_data / "sf0.1", t) for t in ("documents", "labels"))
+    data_dir = str(sample_data / "sf0.1")
+    docs, labels = (jobs.read_table(spark, data_dir, table) for table in ("documents", "labels"))
     chain = jobs.learn_toxicity(docs, labels.filter("doc_id % 3 > 0"))
     flagged = category_probabilities(chain, F.col("text"))["toxic"] > toxicity.THRESHOLD
     held_out = docs.join(labels.filter("doc_id % 3 = 0"), "doc_id")

@@ -14,7 +14,9 @@ from tests.support import bag
 
 def outcomes_of(spark, counts):
     rows = [
-        (f"https://{host}/{n}", n < bad) for host, (bad, total) in counts.items() for n in range(total)
+        (f"https://{host}/{n}", n < bad)
+        for host, (bad, total) in counts.items()
+        for n in range(total)
     ]
     odd = [(None, True), ("no host", True), ("https://unlabelled.test/", None)]
     return metadata_table(spark, rows + odd, "url string, bad boolean")
@@ -52,7 +54,8 @@ def test_reputation_passes_down_as_far_as_relatives_prove_alike(spark, siblings_
     counts |= {f"h{h}.good{d}.test": (h % 2, 20) for d in range(8) for h in range(3)}
     counts |= {f"h{h}.junk.co.uk": (19, 20) for h in range(3)}
     counts |= {f"h{h}.junk{d}.invalid": (20, 20) for d in range(8) for h in range(2)}
-    counts |= {"unlucky.good1.test": (1, 1), "hacked.good2.test": (190 if siblings_differ else 3, 200)}
+    counts |= {"unlucky.good1.test": (1, 1)}
+    counts |= {"hacked.good2.test": (190 if siblings_differ else 3, 200)}
     hacked, inherited = ("block", "allow") if siblings_differ else ("allow", "block")
     expected = {
         "http://h0.good0.co.uk/": "allow",
@@ -66,7 +69,7 @@ def test_reputation_passes_down_as_far_as_relatives_prove_alike(spark, siblings_
     }
     rules = [UrlRule("allow", "good2.test", "/pardoned")]
     pages = pages_of(spark, [*expected, "http://stranger.invalid/"])
-    *judged, stranger = judge_urls(pages, outcomes_of(spark, counts), rules).sort("page_id").collect()
+    *judged, stranger = sorted(judge_urls(pages, outcomes_of(spark, counts), rules).collect())
     assert dict(zip(expected, (row.verdict for row in judged))) == expected
     assert stranger.bad_rate > 0.9 and stranger.labelled == 0
 
