@@ -45,7 +45,8 @@ def _relaxed(labels: np.ndarray, tails: np.ndarray, heads: np.ndarray) -> np.nda
     frontier = np.flatnonzero(labels < _UNREACHED)
     while len(frontier):
         fanout = degrees[frontier]
-        places = np.repeat(edge_ends[frontier] - np.cumsum(fanout), fanout) + np.arange(fanout.sum())
+        shifts = np.repeat(edge_ends[frontier] - np.cumsum(fanout), fanout)
+        places = shifts + np.arange(len(shifts))
         targets, offers = heads[places], np.repeat(labels[frontier] + _HOP, fanout)
         frontier = np.unique(targets[offers < labels[targets]])
         np.minimum.at(labels, targets, offers)

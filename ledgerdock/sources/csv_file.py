@@ -102,10 +102,9 @@ def describe_files(
     described = _updated(files, file_summaries(lines_of(files), dialect, headers_only))
     if further_down := [file for file in described if file.header_pos]:
         places = [(file.file_id, file.header_pos, file.first_pos) for file in further_down]
+        ddl = "file_id bigint, header_pos bigint, first_pos bigint"
         headers = (
-            attach_metadata(
-                lines_of(further_down), places, "file_id bigint, header_pos bigint, first_pos bigint"
-            )
+            attach_metadata(lines_of(further_down), places, ddl)
             .filter(F.col("line_pos") <= max(file.header_pos for file in further_down))
             .filter("line_pos = header_pos")
             .withColumnRenamed("line_text", "header_text")

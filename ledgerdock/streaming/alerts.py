@@ -8,6 +8,7 @@ from ledgerdock.streaming import alert_state
 from ledgerdock.streaming.job import INITIAL_BATCH, STATE_ON_DISK, StreamJob, drain
 from ledgerdock.streaming.upserts import DELETED, UpsertTable
 
+_OPENING_DDL = "account_guid string, starting_balance decimal(38,2)"
 _DAY_DDL = "account_guid string, post_date date"
 _ALERT_DDL = f"{_DAY_DDL}, balance_before decimal(38,2), balance_after decimal(38,2)"
 
@@ -28,7 +29,7 @@ class OverdraftAlerts(StreamJob):
 
     def __init__(self, checking: DataFrame, folder: str):
         super().__init__(checking.sparkSession, folder)
-        openings = self.batch_table("openings", "account_guid string, starting_balance decimal(38,2)")
+        openings = self.batch_table("openings", _OPENING_DDL)
         openings.write(INITIAL_BATCH, starting_balances(checking))
         self._openings = openings.partition(INITIAL_BATCH)
         self.alerts = UpsertTable(

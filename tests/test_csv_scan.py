@@ -149,7 +149,8 @@ def test_parts_in_no_clear_order_are_refused(spark, tmp_path):
 def test_a_header_check_finds_the_same_headers(spark, tmp_path, source_of):
     source = source_of(spark, tmp_path, {name: text for name, (text, _) in READABLE.items()})
     found = CsvScan(source, source.files, depth=Depth.HEADERS).files
-    assert {f.file_name: list(f.header) for f in found} == {n: r[0] for n, (_, r) in READABLE.items()}
+    headers = {name: rows[0] for name, (_, rows) in READABLE.items()}
+    assert {file.file_name: list(file.header) for file in found} == headers
 
 
 def test_restored_files_hold_the_archived_bytes(spark, tmp_path, monkeypatch):

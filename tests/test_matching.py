@@ -65,7 +65,7 @@ def test_candidates_grow_in_step_with_members_who_share_a_first_name(spark):
     def candidates(members):
         letters = ", ".join(f"char(97 + pmod(xxhash64(id, {n}), 26))" for n in range(7))
         names = spark.range(members).selectExpr(
-            "id AS name_id", "date'1900-01-01' AS dob", f"concat('maria guadalupe ', {letters}) name"
+            "id name_id", "date'1900-01-01' dob", f"concat('maria guadalupe ', {letters}) name"
         )
         return candidate_pairs(names).count()
 

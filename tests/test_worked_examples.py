@@ -47,7 +47,9 @@ FILES = {
     f"{Q1}/ACCOUNTS.csv": ACCOUNTS + "c,m,2023-12-15\nd,n,2023-12-01\n",
     f"{Q1}/CHECKING.csv": CHECKING + "c,100\nd,150\n",
     f"{Q1}/TRANSACTIONS.csv": TRANSACTIONS + f"c,-60,{JAN_10}\n" * 3,
-    f"{Q1}/CUSTOM_FIELDS.csv": "CUSTOM_TEXT,X,CUSTOM_NUMERIC,CUSTOM_DATE,CUSTOM_GUID\n a,x,007,NA,m\n",
+    f"{Q1}/CUSTOM_FIELDS.csv": (
+        "CUSTOM_TEXT,X,CUSTOM_NUMERIC,CUSTOM_DATE,CUSTOM_GUID\n a,x,007,NA,m\n"
+    ),
     f"{Q2}/INFORMATION_SCHEMA.csv": manifest_text(
         CHECKING={"STARTING_BALANCE": "numeric(12,2)", "ACCOUNT_GUID": "varchar", "FEE": "numeric"}
     ),
@@ -94,7 +96,10 @@ EXPECTED = {
         ("product", "loan", None, None, 2, 1, 65, 0, 65),
         ("all", None, None, None, 6, 2, 135, 120, 15),
     ],
-    accounts.cohort_activity: [("2023-12-01", 1, 2, 1, 0.5, -100), ("2023-12-01", 3, 2, 1, 0.5, 50)],
+    accounts.cohort_activity: [
+        ("2023-12-01", 1, 2, 1, 0.5, -100),
+        ("2023-12-01", 3, 2, 1, 0.5, 50),
+    ],
     deliveries.conform_drift: [(7, "m", None, " a", "007")],
     deliveries.fill_missing_columns: [
         (2, "m", "Ilo", "Varn", "1980-01-01", ""),
