@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15
+_PORTION = 1 << 18
 
 
 def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -53,11 +54,22 @@ class RunHasher:
         return scramble((self._sums[ends] - self._sums[starts]) * self._inverses[starts])
 
 
-def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The characters of texts without nulls, end to end, and the number of the text of each."""
+def code_points(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The characters of texts without nulls, end to end, and the number of the text of each.
+
+    Very long texts follow the others in portions between spaces, which bounds the memory needed.
+    """
     strings = texts.to_pylist()
-    codes = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
-    return codes, np.repeat(np.arange(len(strings)), [len(text) for text in strings])
+    usual = [text if len(text) <= _PORTION else "" for text in strings]
+    yield _codes("".join(usual)), np.repeat(np.arange(len(usual)), list(map(len, usual)))
+    for row, text in enumerate(strings):
+        for start in range(len(usual[row]), len(text), _PORTION):
+            codes = _codes(f" {text[start : start + _PORTION]} ")
+            yield codes, np.full(len(codes), row)
+
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
 def small_runs(texts: pa.Array, limit: int = 1 << 16) -> Iterator[slice]:

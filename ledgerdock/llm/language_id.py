@@ -7,7 +7,7 @@ apart. The machines are fitted on a bounded sample. Prediction reads whole texts
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -183,7 +183,13 @@ def _featurize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 def _ngrams(texts: pa.Array) -> SparseRows:
     """The square roots of each text's n-gram frequencies, which make a vector of length one."""
-    codes, rows = code_points(texts)
+    portions = starmap(_ngram_cells, code_points(texts))
+    counts = SparseRows.counting(portions, len(texts), 1 << _FEATURE_BITS)
+    totals = counts.per_entry(counts.row_sums(counts.values))
+    return counts.with_values(np.sqrt(counts.values / totals))
+
+
+def _ngram_cells(codes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     hashes, all_rows, all_columns = np.ones(len(codes), np.uint32), [], []
     for shift in range(min(_LONGEST_NGRAM, len(codes) + 1)):
         starts = len(codes) - shift
@@ -191,8 +197,4 @@ def _ngrams(texts: pa.Array) -> SparseRows:
         in_one_text = rows[:starts] == rows[shift:]
         all_rows.append(rows[:starts][in_one_text])
         all_columns.append(hashes[in_one_text] >> (32 - _FEATURE_BITS))
-    counts = SparseRows.counting(
-        np.concatenate(all_rows), np.concatenate(all_columns), len(texts), 1 << _FEATURE_BITS
-    )
-    totals = counts.per_entry(counts.row_sums(counts.values))
-    return counts.with_values(np.sqrt(counts.values / totals))
+    return np.concatenate(all_rows), np.concatenate(all_columns)

@@ -1,6 +1,6 @@
 """Sparse linear models, fitted on a bounded sample and applied inside tasks."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,10 +28,15 @@ class SparseRows:
     width: int
 
     @classmethod
-    def counting(cls, rows: np.ndarray, columns: np.ndarray, height: int, width: int):
-        """How often each pair of a row and a column occurs."""
+    def counting(cls, portions: Iterable[tuple[np.ndarray, np.ndarray]], height: int, width: int):
+        """How often each pair of a row and a column occurs in some portions of such pairs."""
         cell = np.min_scalar_type(-height * width - 1)
-        cells, counts = np.unique((rows * width + columns).astype(cell), return_counts=True)
+        numbered = ((rows * width + columns).astype(cell) for rows, columns in portions)
+        tallies = [np.unique(cells, return_counts=True) for cells in numbered]
+        cells, counts = map(np.concatenate, zip(*tallies))
+        if len(tallies) > 1:
+            cells, places = np.unique(cells, return_inverse=True)
+            counts = np.bincount(places, counts)
         offsets = np.searchsorted(cells, np.arange(height + 1) * width)
         return cls(offsets, cells % max(width, 1), counts, width)
 

@@ -11,6 +11,7 @@ The models are then fitted on that small vocabulary. Scoring reads whole texts w
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pandas as pd
@@ -194,15 +195,19 @@ def _words(text: Column) -> Column:
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text and the hash of every term, and the number of words of each text."""
-    codes, rows = code_points(texts)
+    portions = starmap(_terms_of_portion, code_points(texts))
+    rows, terms, word_rows = map(np.concatenate, zip(*portions))
+    return rows, terms, np.bincount(word_rows, minlength=len(texts))
+
+
+def _terms_of_portion(codes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
     blank = codes <= ord(" ")
     starts, ends = (np.flatnonzero(blank[:-1] != blank[1:]) + 1).reshape(-1, 2).T
     hasher = RunHasher(np.where(blank, np.uint32(ord(" ")), codes))
     stems = [(starts[ends - starts >= n], n) for n in _STEM_LENGTHS]
     firsts = np.concatenate([starts, *(at for at, _ in stems)])
     lasts = np.concatenate([ends + 1, *(at + n for at, n in stems)])
-    words = np.bincount(rows[starts], minlength=len(texts))
-    return rows[firsts], hasher.hashes(firsts, lasts).view(np.int64), words
+    return rows[firsts], hasher.hashes(firsts, lasts).view(np.int64), rows[starts]
 
 
 def _distinct_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -222,6 +227,6 @@ def _term_weights(texts: pa.Array, vocabulary: np.ndarray) -> Iterator[SparseRow
         rows, terms, words = _terms(texts[run])
         columns = index.get_indexer(terms)
         known = columns >= 0
-        counts = SparseRows.counting(rows[known], columns[known], len(words), len(index))
+        counts = SparseRows.counting([(rows[known], columns[known])], len(words), len(index))
         lengths = counts.per_entry(np.maximum(words, _SHORT_TEXT_WORDS))
         yield counts.with_values(np.sqrt(counts.values / lengths))

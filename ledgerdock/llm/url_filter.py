@@ -3,7 +3,7 @@
 A host's rate of bad pages has a beta prior that comes from the rest of its registered domain. The
 domain's prior comes from the rest of its public suffix, and the suffix's from all other pages. How
 far rates spread at each of these levels is estimated from the labelled pages by the method of
-moments. Only built-in functions are used, and the driver receives one row per level.
+moments. Only built-in functions are used, and just one row per level is collected.
 """
 
 from collections.abc import Sequence

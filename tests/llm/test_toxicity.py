@@ -43,6 +43,7 @@ def test_each_category_is_learned_and_feeds_the_later_ones(spark, chain):
 
 def test_the_filter_keeps_odd_but_harmless_rows(spark, chain):
     rude = [(1, "grubworts, grubwort"), (1, "grubworts, grubwort"), (None, "blyx, you! blyx")]
+    rude.append((2, prose(1, 50_000) + " grubwort" * 1500))
     kept = remove_toxic(documents(spark, odd_rows() + rude), chain, "toxic")
     assert bag(kept) == bag(documents(spark, odd_rows()))
 
