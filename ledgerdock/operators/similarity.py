@@ -91,11 +91,13 @@ def _near_names(names: DataFrame) -> DataFrame:
     distance = F.levenshtein("name", "other_name", MAX_EDITS)
     return (
         candidate_pairs(names)
+        .filter("name_id <> other_id")
         .distinct()
         .join(names, "name_id")
         .join(others, ["dob", "other_id"])
         .select("dob", "name", "other_name", distance.alias("distance"))
         .filter("distance >= 0")
+        .union(names.selectExpr("dob", "name", "name", "0"))
     )
 
 
