@@ -14,18 +14,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerdock.errors import ConfigurationError
-from ledgerdock.llm.arrays import bytes_of, offsets_of, slices_by_size, texts_between
+from ledgerdock.llm.arrays import bytes_of, offsets_of, slices_by_size, small_runs, texts_between
 from ledgerdock.llm.columns import whole_text
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_BYTES_AT_ONCE = 1 << 24
+# So much text shares one set of distinct pieces, is cut and gathered at once, and fills a call.
+_BYTES_PER_DICTIONARY = 1 << 25
+_BYTES_AT_ONCE = 1 << 19
 _BYTES_PER_CALL = 1 << 12
 _SPACE = 0x20
 
@@ -64,26 +65,34 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For runs of bounded size: the run, its ids end to end, and each text's offset in them."""
-        for run in slices_by_size(pc.binary_length(texts).to_numpy(), _BYTES_AT_ONCE):
+        for group in small_runs(texts, _BYTES_PER_DICTIONARY):
+            runs = [
+                slice(group.start + run.start, group.start + run.stop)
+                for run in small_runs(texts[group], _BYTES_AT_ONCE)
+            ]
             if self._token_bytes is None:
-                yield run, *self._encode_each(texts[run].to_pylist())
+                encoded = (self._encode_each(texts[run].to_pylist()) for run in runs)
             else:
-                yield run, *self._encode_by_pieces(texts[run])
+                encoded = self._encode_by_pieces([texts[run] for run in runs])
+            yield from ((run, *result) for run, result in zip(runs, encoded))
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encode = self._tokenizer.encode_batch_fast
         ids = [np.array(encode([t], add_special_tokens=False)[0].ids, np.int32) for t in texts]
         return np.concatenate([np.empty(0, np.int32), *ids]), offsets_of(list(map(len, ids)))
 
-    def _encode_by_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, text_offsets = bytes_of(texts)
-        is_cut = _word_starts(data)
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        pieces = texts_between(data, cuts).dictionary_encode()
-        gathered = self._encode_distinct(pieces.dictionary).take(pieces.indices)
-        offsets = gathered.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
-        return gathered.values.to_numpy(), offsets
+    def _encode_by_pieces(self, runs: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        pieces, first_pieces = zip(*map(_cut_at_words, runs))
+        pieces = pa.chunked_array(pieces).unify_dictionaries().chunks
+        pa.default_memory_pool().release_unused()
+        distinct = pieces[0].dictionary
+        encoded = pa.concat_arrays(
+            [self._encode_distinct(distinct[run]) for run in small_runs(distinct, _BYTES_AT_ONCE)]
+            or [self._encode_distinct(distinct)]
+        )
+        for run, firsts in zip(pieces, first_pieces):
+            gathered = encoded.take(run.indices)
+            yield gathered.values.to_numpy(), gathered.offsets.to_numpy()[firsts]
 
     def _encode_distinct(self, pieces: pa.Array) -> pa.Array:
         """Words are encoded many to a call, and told apart again by the lengths of the tokens."""
@@ -112,6 +121,15 @@ def token_count(vocabulary: Vocabulary, column: str = "text") -> Column:
     return count_tokens(whole_text(column))
 
 
+def _cut_at_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The pieces of all texts, and the offset of each text among them."""
+    data, text_offsets = bytes_of(texts)
+    is_cut = _word_starts(data)
+    is_cut[text_offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return texts_between(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_offsets)
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """For each offset, the end included, whether a space and then no white space stand there."""
     starts = np.zeros(len(data) + 1, bool)
