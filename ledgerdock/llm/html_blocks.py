@@ -10,12 +10,6 @@ import zlib
 from collections import Counter
 from typing import NamedTuple
 
-BLOCK = (
-    "struct<markup: string, text: string, container: int, container_path: long, "
-    "is_furniture: boolean, in_main: boolean, in_article: boolean, "
-    "is_links: boolean, is_title: boolean>"
-)
-
 # HTML elements by what they do to text.
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small "
@@ -163,7 +157,8 @@ class _Scan:
         if tag != "p" and tag not in _HEADINGS:
             self._elements += 1
             container, path = self._elements, zlib.crc32(self._markup[-1].encode(), path)
-        heads_article = kinds == {"header"} and bool(parent.in_article or _TITLE_NAMES.search(names))
+        is_header = kinds == {"header"}
+        heads_article = is_header and bool(parent.in_article or _TITLE_NAMES.search(names))
         return _Element(
             tag,
             container,

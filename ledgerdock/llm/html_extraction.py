@@ -1,30 +1,29 @@
 """The main text of web pages, found by removing what the pages of a host have in common.
 
-1. Each page becomes a stream of tags and words. A host's pages are dealt into parts of bounded size.
+1. Each page becomes a stream of tags and words. A host's pages are dealt into bounded parts.
 2. A suffix array over each part's concatenated streams finds the long substrings that it repeats on
-   distinct pages. What a host repeats on some share of its pages, one of its parts does too.
-3. These substrings are counted over all parts, so the counts are exact however a host was divided.
+   distinct pages. Summed over the parts, these reports rule out all but a bounded number of them.
+3. Those are counted in every part, so the counts are exact however a host was divided (Cao and
+   Wang, "Efficient top-k query calculation in distributed networks", PODC 2004).
 4. Blocks of text that they cover are removed, and the unique runs that hold the article are kept.
 
 No repeat can reveal a reader's comment, a one-off advert or the menu of a host's only page. Such
 blocks go as well where the markup names them as furniture or they are just links.
 """
 
+import json
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
-from ledgerdock.llm.arrays import offsets_of, small_runs
 from ledgerdock.llm.columns import whole_text
-from ledgerdock.llm.html_blocks import BLOCK, Block, page_blocks
+from ledgerdock.llm.html_blocks import Block, page_blocks
 from ledgerdock.llm.suffix_array import PageStreams
 from ledgerdock.llm.url_filter import url_host
 from ledgerdock.operators.skew import broadcast_if_small
@@ -34,6 +33,12 @@ from ledgerdock.runtime.workspace import materialize
 _COVERED = 2 / 3
 _REPEAT_DISCOUNT = 4
 _PART = ("host", "part")
+_HOST_FACTS = ["host", "parts", "for_repeat", "for_template"]
+_SIGHTINGS = "host string, parts long, for_repeat long, for_template long, stretch long, pages long"
+
+# A part reports what reaches this fraction of its fair share of a repeat. The silent parts together
+# then hold less than this fraction of a repeat, so the reports of a true one add up to the rest.
+_REPORTED_FROM = 0.75
 
 
 @dataclass(frozen=True)
@@ -74,16 +79,15 @@ def extract_main_text(pages: DataFrame, rules: RepeatRules = RepeatRules()) -> D
         .repartition(*_PART)
     )
     length = rules.min_tokens
-    candidates = parts.groupBy(*_PART).applyInArrow(
-        lambda part: _find_repeats(part, length), "host string, parts long, stretch long"
+    reports = parts.groupBy(*_PART).applyInArrow(
+        lambda part: _find_repeats(part, length), _SIGHTINGS
     )
-    sightings = _beside(parts, candidates.distinct()).applyInArrow(
-        lambda part, stretches: _count_pages(part, stretches, length),
-        "host string, parts long, stretch long, pages long, for_repeat long, for_template long",
+    candidates = _summed(reports).filter(f"pages >= {1 - _REPORTED_FROM} * for_repeat")
+    sightings = _beside(parts, candidates.select("host", "parts", "stretch")).applyInArrow(
+        lambda part, stretches: _count_pages(part, stretches, length), _SIGHTINGS
     )
     repeats = (
-        sightings.groupBy("host", "parts", "stretch", "for_repeat", "for_template")
-        .agg(F.sum("pages").alias("pages"))
+        _summed(sightings)
         .filter("pages >= for_repeat")
         .selectExpr("host", "parts", "stretch", "pages >= for_template AS is_template")
     )
@@ -114,18 +118,26 @@ def _hosts(located: DataFrame, rules: RepeatRules) -> DataFrame:
 
 
 def _blocks(html: Column) -> Column:
-    block_list = DataType.fromDDL(f"array<{BLOCK}>")
-    arrow_type = to_arrow_type(block_list)
+    """A page's blocks, packed tightly because they are shuffled and then fetched three times."""
 
-    @F.arrow_udf(block_list)
-    def parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for pages in batches:
-            for run in small_runs(pages, 1 << 20):
-                yield pa.array([page_blocks(page) for page in pages[run].to_pylist()], arrow_type)
+    @F.arrow_udf("binary")
+    def parse(pages: pa.Array) -> pa.Array:
+        compress = zstandard.ZstdCompressor().compress
+        parsed = (json.dumps(page_blocks(page.as_py()), ensure_ascii=False) for page in pages)
+        return pa.array([compress(blocks.encode()) for blocks in parsed], pa.binary())
 
     return parse(html)
 
 
+def _unpacked(part: pa.Table) -> list[list[Block]]:
+    parsed = map(zstandard.ZstdDecompressor().decompress, part["blocks"].to_pylist())
+    return [[Block(*block) for block in json.loads(blocks)] for blocks in parsed]
+
+
+def _summed(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*_HOST_FACTS, "stretch").agg(F.sum("pages").alias("pages"))
+
+
 def _beside(parts: DataFrame, stretches: DataFrame):
     """Each part of a host together with all of the host's stretches."""
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
@@ -133,37 +145,32 @@ def _beside(parts: DataFrame, stretches: DataFrame):
     return parts.groupBy(*_PART).cogroup(stretches.select(*own_columns, every_part).groupBy(*_PART))
 
 
-def _streams(part: pa.Table, length: int) -> PageStreams:
-    return PageStreams(part["blocks"].combine_chunks(), length)
-
-
 def _find_repeats(part: pa.Table, length: int) -> pa.Table:
     fair_share = part["for_repeat"][0].as_py() * len(part) / part["host_pages"][0].as_py()
-    stretches = _streams(part, length).repeated_stretches(fair_share)
-    facts = part.select(["host", "parts"]).take(np.zeros_like(stretches))
-    return facts.append_column("stretch", [stretches])
+    streams = PageStreams(_unpacked(part), length)
+    return _sightings(part, *streams.repeated_stretches(_REPORTED_FROM * fair_share))
 
 
 def _count_pages(part: pa.Table, candidates: pa.Table, length: int) -> pa.Table:
     stretches = candidates["stretch"].to_numpy()
-    pages = _streams(part, length).pages_with(stretches)
-    seen = np.flatnonzero(pages)
-    facts = part.select(["host", "parts", "for_repeat", "for_template"]).take(np.zeros_like(seen))
-    return facts.append_column("stretch", [stretches[seen]]).append_column("pages", [pages[seen]])
+    pages = PageStreams(_unpacked(part), length).pages_with(stretches)
+    return _sightings(part, stretches[pages > 0], pages[pages > 0])
+
+
+def _sightings(part: pa.Table, stretches: np.ndarray, pages: np.ndarray) -> pa.Table:
+    facts = part.select(_HOST_FACTS).take(np.zeros_like(stretches))
+    return facts.append_column("stretch", [stretches]).append_column("pages", [pages])
 
 
 def _clean(part: pa.Table, repeats: pa.Table, length: int) -> pa.Table:
-    pages = part["blocks"].combine_chunks()
-    is_template = repeats["is_template"].to_numpy()
+    pages, is_template = _unpacked(part), repeats["is_template"].to_numpy()
     shares = PageStreams(pages, length).coverage(
         repeats["stretch"].to_numpy(), np.ones_like(is_template), is_template
     )
     repeated, template = ((share > _COVERED).tolist() for share in shares)
-    fields = (f.to_numpy(zero_copy_only=False).tolist() for f in pages.flatten().flatten())
-    blocks = list(map(Block, *fields))
     texts, removed = [], []
-    for start, end in pairwise(offsets_of(pages.value_lengths().to_numpy()).tolist()):
-        own, own_repeated = blocks[start:end], repeated[start:end]
+    for own, (start, end) in zip(pages, pairwise(accumulate(map(len, pages), initial=0))):
+        own_repeated = repeated[start:end]
         kept = _main_blocks(own, own_repeated, template[start:end])
         texts.append("\n".join(own[n].text for n in kept))
         gone = set(range(len(own))).difference(kept)
@@ -200,14 +207,16 @@ def _unique_runs(blocks: list[Block], repeated: list[bool], candidates: list[int
     prose = [n for n in candidates if not blocks[n].is_links]
     weights = Counter()
     for n in prose:
-        weights[blocks[n].container] += len(blocks[n].text) / (_REPEAT_DISCOUNT if repeated[n] else 1)
+        discount = _REPEAT_DISCOUNT if repeated[n] else 1
+        weights[blocks[n].container] += len(blocks[n].text) / discount
     if not weights:
         return []
     richest = max(weights, key=weights.get)
     core = [n for n in prose if blocks[n].container == richest]
     is_copy = all(repeated[n] for n in core)
     unique = {n for n in prose if is_copy or not repeated[n]}
-    unique.update(n for n in candidates if core[0] <= n <= core[-1] and blocks[n].container == richest)
+    amid_core = (n for n in candidates if core[0] <= n <= core[-1])
+    unique.update(n for n in amid_core if blocks[n].container == richest)
     path = blocks[core[0]].container_path
     runs = (list(ns) for fit, ns in groupby(range(len(blocks)), lambda n: n in unique) if fit)
     return [n for run in runs if any(blocks[n].container_path == path for n in run) for n in run]

@@ -3,9 +3,9 @@
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from ledgerdock.llm.arrays import RunHasher, bytes_of, offsets_of
+from ledgerdock.llm.html_blocks import Block
 
 
 def sorted_suffixes(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -31,23 +31,20 @@ class PageStreams:
     stand for the long repeats. They are named by a hash that is the same in every task.
     """
 
-    def __init__(self, pages: pa.Array, length: int):
-        blocks = pages.flatten()
-        markup, text = (blocks.field(name).cast(pa.large_string()) for name in ("markup", "text"))
-        nothing, space = (pa.scalar(value, pa.large_string()) for value in ("", " "))
-        data, block_offsets = bytes_of(pc.binary_join_element_wise(markup, text, nothing, space))
+    def __init__(self, pages: list[list[Block]], length: int):
+        runs = [f"{run} " for page in pages for block in page for run in (block.markup, block.text)]
+        data, run_offsets = bytes_of(pa.array(runs, pa.large_string()))
         self._length = length
         self._hasher = RunHasher(data)
         self._offsets = np.append(0, np.flatnonzero(data == ord(" ")) + 1)
-        block_starts = np.searchsorted(self._offsets, block_offsets)
-        text_offsets = block_offsets[:-1] + pc.binary_length(markup).to_numpy() + 1
-        self._words = np.searchsorted(self._offsets, text_offsets), block_starts[1:]
-        page_starts = block_starts[offsets_of(pages.value_lengths().to_numpy())]
+        run_starts = np.searchsorted(self._offsets, run_offsets)
+        self._words = run_starts[1::2], run_starts[2::2]
+        page_starts = run_starts[2 * offsets_of([len(page) for page in pages])]
         self._page = np.repeat(np.arange(len(pages)), np.diff(page_starts))
         self._fits = np.arange(len(self._page)) + length <= page_starts[1:][self._page]
 
-    def repeated_stretches(self, min_pages: float) -> np.ndarray:
-        """The stretches whose interval of the suffix array spans that many distinct pages."""
+    def repeated_stretches(self, min_pages: float) -> tuple[np.ndarray, np.ndarray]:
+        """The stretches whose interval of the suffix array spans enough pages, and how many."""
         tokens = self._hasher.hashes(self._offsets[:-1], self._offsets[1:])
         suffixes, intervals = sorted_suffixes(tokens, self._length)
         whole = self._fits[suffixes]
@@ -55,7 +52,7 @@ class PageStreams:
         opens = np.diff(intervals, prepend=-1) != 0
         new_page = opens | (np.diff(self._page[suffixes], prepend=-1) != 0)
         pages = np.bincount(np.cumsum(opens)[new_page] - 1)
-        return self._stretches(suffixes[opens][pages >= min_pages])
+        return self._stretches(suffixes[opens][pages >= min_pages]), pages[pages >= min_pages]
 
     def pages_with(self, stretches: np.ndarray) -> np.ndarray:
         """On how many of these pages each of some distinct stretches occurs."""
