@@ -33,7 +33,7 @@ _ROW_IN_TASK_MASK = (1 << 33) - 1
 # Paths are taken as they are spelt: neither as glob patterns nor as partition values.
 _LITERAL_PATHS = {"__globPaths__": False, "recursiveFileLookup": True}
 
-PART_NAME = r"^part-(\d+)"
+_PART_NAME = r"^part-(\d+)"
 
 _UNNUMBERED_PARTS = "each part of the file needs a number of its own; rename the parts"
 _CLOSED_NAME = "Spark cannot open a name that starts with _ or . or holds a colon; rename the file"
@@ -250,7 +250,7 @@ def _parts_folder() -> Column:
 
 
 def _part_number() -> Column:
-    return F.regexp_extract("_metadata.file_name", PART_NAME, 1).try_cast("bigint")
+    return F.regexp_extract("_metadata.file_name", _PART_NAME, 1).try_cast("bigint")
 
 
 @cache

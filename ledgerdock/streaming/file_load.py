@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 from ledgerdock.loading.backfill import Backfill
 from ledgerdock.loading.rules import DEFAULT_RULES, LoadRules
 from ledgerdock.runtime.metadata import collect_metadata
-from ledgerdock.sources.folders import PART_NAME, FileIds, LandingFolders
+from ledgerdock.runtime.storage import Storage
+from ledgerdock.sources.folders import FileIds, LandingFolders
 from ledgerdock.streaming.job import StreamJob
 
 _BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
@@ -52,9 +53,9 @@ class LandingWatcher(StreamJob):
         return self.start(arrivals.select("path"), **trigger)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        name = F.substring_index("path", "/", -1)
-        folder = F.left("path", F.length("path") - F.length(name) - 1)
-        files = batch.select(F.when(name.rlike(PART_NAME), folder).otherwise(F.col("path")))
+        # Spark announces every part of a file. The file itself lies two steps below the root.
+        steps = len(Storage(self.spark, self._root).entry(self._root).path.split("/")) + 2
+        files = batch.select(F.substring_index("path", "/", steps))
         self._load(path for (path,) in collect_metadata(files.distinct(), "new files"))
 
     def record_empty_files(self) -> None:
