@@ -66,7 +66,7 @@ def extract_main_text(pages: DataFrame, rules: RepeatRules = RepeatRules()) -> D
     ``repeated_chars`` counts the text that was removed and that the host repeats. A null or empty
     page gives empty text. A page without a host is compared with no other. Repeated rows give a row
     each, and of equally strong containers the first holds the article. Other columns are ignored,
-    and no rows give no rows. Only the blocks are shuffled, once.
+    and no rows give no rows. Only the blocks of a page are shuffled, never its HTML.
     """
     located = pages.select(
         "page_id", "url", url_host(F.col("url")).alias("host"), whole_text("html").alias("html")
@@ -83,14 +83,10 @@ def extract_main_text(pages: DataFrame, rules: RepeatRules = RepeatRules()) -> D
         lambda part: _find_repeats(part, length), _SIGHTINGS
     )
     candidates = _summed(reports).filter(f"pages >= {1 - _REPORTED_FROM} * for_repeat")
-    sightings = _beside(parts, candidates.select("host", "parts", "stretch")).applyInArrow(
+    sightings = _beside(parts, candidates).applyInArrow(
         lambda part, stretches: _count_pages(part, stretches, length), _SIGHTINGS
     )
-    repeats = (
-        _summed(sightings)
-        .filter("pages >= for_repeat")
-        .selectExpr("host", "parts", "stretch", "pages >= for_template AS is_template")
-    )
+    repeats = _summed(sightings).filter("pages >= for_repeat")
     result = located.selectExpr("page_id", "url", "'' AS text", "0L n_chars", "0L repeated_chars")
     return _beside(parts, repeats).applyInArrow(
         lambda part, stretches: _clean(part, stretches, length), result.schema.toNullable()
@@ -139,10 +135,20 @@ def _summed(sightings: DataFrame) -> DataFrame:
 
 
 def _beside(parts: DataFrame, stretches: DataFrame):
-    """Each part of a host together with all of the host's stretches."""
-    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-    own_columns = [F.col(name).alias(name) for name in stretches.columns]
-    return parts.groupBy(*_PART).cogroup(stretches.select(*own_columns, every_part).groupBy(*_PART))
+    """Each part of a host together with one row that lists the host's stretches.
+
+    All of these are on a fixed share of its pages, so the list does not grow with the host.
+    """
+    lists = stretches.groupBy(F.col("host").alias("host"), "parts").agg(
+        F.expr("collect_list(stretch) AS stretches"),
+        F.expr("collect_list(stretch) FILTER (WHERE pages >= for_template) AS template"),
+    )
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    return parts.groupBy(*_PART).cogroup(lists.withColumn("part", every_part).groupBy(*_PART))
+
+
+def _listed(row: pa.Table, name: str) -> np.ndarray:
+    return row[name].combine_chunks().flatten().to_numpy()
 
 
 def _find_repeats(part: pa.Table, length: int) -> pa.Table:
@@ -152,7 +158,7 @@ def _find_repeats(part: pa.Table, length: int) -> pa.Table:
 
 
 def _count_pages(part: pa.Table, candidates: pa.Table, length: int) -> pa.Table:
-    stretches = candidates["stretch"].to_numpy()
+    stretches = _listed(candidates, "stretches")
     pages = PageStreams(_unpacked(part), length).pages_with(stretches)
     return _sightings(part, stretches[pages > 0], pages[pages > 0])
 
@@ -163,10 +169,9 @@ def _sightings(part: pa.Table, stretches: np.ndarray, pages: np.ndarray) -> pa.T
 
 
 def _clean(part: pa.Table, repeats: pa.Table, length: int) -> pa.Table:
-    pages, is_template = _unpacked(part), repeats["is_template"].to_numpy()
-    shares = PageStreams(pages, length).coverage(
-        repeats["stretch"].to_numpy(), np.ones_like(is_template), is_template
-    )
+    pages, stretches = _unpacked(part), _listed(repeats, "stretches")
+    is_template = np.isin(stretches, _listed(repeats, "template"))
+    shares = PageStreams(pages, length).coverage(stretches, np.ones_like(is_template), is_template)
     repeated, template = ((share > _COVERED).tolist() for share in shares)
     texts, removed = [], []
     for own, (start, end) in zip(pages, pairwise(accumulate(map(len, pages), initial=0))):
