@@ -83,7 +83,9 @@ class ManifestScan:
     def entries(self) -> DataFrame:
         """Every record of every manifest with a proper header, and its ``column_type``."""
         files = [file for file in self._scan.files if not _file_problem(file)]
-        records = self._scan.columns(files, MANIFEST_COLUMNS, numbered=True)
+        # A manifest has one record per column, so it needs no numbering by blocks.
+        place = F.row_number().over(Window.partitionBy("file_id").orderBy("line_pos")).cast("long")
+        records = self._scan.columns(files, MANIFEST_COLUMNS).withColumn("record_no", place)
         folders = [(file.file_id, file.folder_date) for file in files]
         return attach_metadata(records, folders, "file_id bigint, folder_date date").select(
             "file_id",
