@@ -15,7 +15,6 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # The quantifiers are possessive, so that matching takes linear time and no stack.
 _QUOTED = '"(?:[^"]++|"")*+"'
-_CLOSES_FIELD = r'\A(?:[^"]++|"")*+"(?:,|\r?\z)'
 _SIMPLE_FIELD = '(?:"[^",]*+"|[^",]*+)'
 _NEEDLESSLY_QUOTED_ROW = rf"\A{_SIMPLE_FIELD}(?:,{_SIMPLE_FIELD})*+\z"
 
@@ -39,14 +38,6 @@ class Dialect:
         """Whether an outline still has a field whose opening quote was never closed."""
         return outline.contains(QUOTE) & outline.rlike(rf'(?:\A|,){self._padding}"')
 
-    def toggles_quotes(self, line: Column, outline: Column) -> Column:
-        """Whether a line leaves a quoted field open, or closes one that an earlier line left open.
-
-        Such a line has an odd number of quotes. So has one with ``5" disk``, which does neither.
-        """
-        odd = outline.contains(QUOTE) & (F.size(F.split(outline, QUOTE)) % 2 == 0)
-        return odd & (self.ends_in_quotes(outline) | line.rlike(_CLOSES_FIELD))
-
     def fields(self, row: Column) -> Column:
         """The fields of a complete row, without their quoting."""
         pattern = rf"\G{self._padding}((?:{_QUOTED})?+[^,]*+),"
@@ -83,5 +74,6 @@ def without_carriage_return(row: Column) -> Column:
 
 
 def _unquoted(field: Column) -> Column:
-    content = F.regexp_replace(F.substr(field, F.lit(2)), '"("?)', "$1")
+    """The field without its quoting. What follows the closing quote is plain text."""
+    content = F.regexp_replace(F.substr(field, F.lit(2)), '(?s)"(?:(")|(.*+))', "$1$2")
     return F.when(field.startswith(QUOTE), content).otherwise(field)

@@ -20,20 +20,13 @@ _CONTENTS = {
     "filled_lines": ("count", "filled_pos", "sum"),
     "most_fields": ("max", "field_count", "max"),
     "open_quote_pos": ("min", "open_pos", "min"),
-    "toggles": ("count", "toggle_pos", "sum"),
-    "last_toggle_pos": ("max", "toggle_pos", "max"),
     "all_utf8": ("every", "is_utf8", "every"),
-    "stray_quote": ("any", "breaks_outside_quotes", "any"),
 }
 _CONCLUSIONS = {
     "record_count": "greatest(filled_lines - 1, 0)",
     "most_fields": "most_fields",
     "open_quote_pos": "open_quote_pos",
-    "cut_off_pos": "if(open_quote_pos IS NOT NULL AND toggles % 2 = 1, last_toggle_pos, NULL)",
-    "read_error": """CASE
-        WHEN NOT all_utf8 THEN 'the file is not UTF-8'
-        WHEN stray_quote THEN 'a stray quote hides where the rows end'
-    END""",
+    "read_error": "if(all_utf8, NULL, 'the file is not UTF-8')",
 }
 
 
@@ -157,10 +150,8 @@ def _line_facts(dialect: Dialect) -> dict[str, Column]:
     return {
         "filled_pos": F.when(~csv_text.is_blank(text), position),
         "open_pos": F.when(dialect.ends_in_quotes(outline), position),
-        "toggle_pos": F.when(dialect.toggles_quotes(F.col("bare_text"), outline), position),
         "field_count": csv_text.field_count(outline),
         "is_utf8": F.is_valid_utf8(text),
-        "breaks_outside_quotes": outline.contains("\n"),
     }
 
 

@@ -1,39 +1,86 @@
 """Order-dependent work on the lines of a file, without passing the file through one task.
 
 Spark's own CSV reader gives up splitting a file once fields may hold line breaks. Here a file is
-cut into blocks of line positions. Each block is counted on its own, the small counts are added up
-in file order, and each block then learns what lies before it.
+cut into blocks of line positions. Each block is summed up on its own, the small summaries are
+combined in file order, and each block then learns what lies before it.
+
+Counting quotes cannot tell where rows end, because the quote in ``5"`` closes a field only if one
+is open. Each line is therefore read both ways. It ``opens`` if it ends inside quotes when begun
+outside them, and it ``stays_open`` if it does so when begun inside. A block has the same two facts.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerdock.functions.csv_text import Dialect
-
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+from ledgerdock.functions.csv_text import QUOTE, Dialect
 
 # How many line positions a block covers.
 BLOCK_SPAN = 1 << 20
 
+_BLOCK = ["file_id", "block"]
+
 
 def number_lines(lines: DataFrame, name: str, span: int = BLOCK_SPAN) -> DataFrame:
     """Number the rows of each file from 1."""
-    counted = _with_marks_before(lines.withColumn("mark", F.col("line_pos")), span)
-    return counted.selectExpr(*lines.columns, f"marks_before + 1 AS {name}")
+    blocked = _blocked(lines, span)
+    before = F.zeroifnull(F.sum(F.count("*")).over(_earlier(["file_id"], "block")))
+    carried = blocked.groupBy(_BLOCK).agg(before.alias("lines_before"))
+    place = F.row_number().over(Window.partitionBy(_BLOCK).orderBy("line_pos"))
+    return (
+        blocked.withColumn("place", place)
+        .join(carried, _BLOCK)
+        .selectExpr(*lines.columns, f"lines_before + place AS {name}")
+    )
 
 
-def join_quoted_lines(lines: DataFrame, dialect: Dialect, span: int = BLOCK_SPAN) -> DataFrame:
-    """Join the lines of each CSV row, giving the row the position of its first line.
+def quote_blocks(lines: DataFrame, dialect: Dialect, span: int = BLOCK_SPAN) -> DataFrame:
+    """One row per block, with the positions of the CSV rows that are open at its two ends.
 
-    A line continues a row if an odd number of lines before it opened or closed a quoted field,
-    and the last of those began that row. Rows of one line pass by the aggregation.
+    ``open_before`` and ``open_after`` are null where the block begins or ends between rows.
     """
-    text = F.col("line_text")
-    toggle_pos = F.when(dialect.toggles_quotes(text, F.col("outline")), F.col("line_pos"))
-    marked = lines.withColumn("outline", dialect.outline(text)).withColumn("mark", toggle_pos)
-    placed = _with_marks_before(marked, span).selectExpr(
-        *lines.columns, "if(marks_before % 2 = 1, last_mark, mark) AS row_pos"
+    narrow = _read_both_ways(_blocked(lines, span), dialect).drop("line_text")
+    outside, inside = F.lit(False), F.lit(True)
+    summaries = (
+        _with_earlier_effect(narrow, _earlier(_BLOCK, "line_pos"))
+        .groupBy(_BLOCK)
+        .agg(
+            F.max_by(_ends_inside(outside), "line_pos").alias("opens"),
+            F.max_by(_ends_inside(inside), "line_pos").alias("stays_open"),
+            F.max(_opened_row(outside)).alias("last_row_if_outside"),
+            F.max(_opened_row(inside)).alias("last_row_if_inside"),
+        )
+    )
+    earlier = _earlier(["file_id"], "block")
+    begins_inside = _begins_inside(outside)
+    last_row = F.when(begins_inside, F.col("last_row_if_inside")).otherwise(
+        F.col("last_row_if_outside")
     )
+    row_before = F.max(last_row).over(earlier)
+    return _with_earlier_effect(summaries, earlier).select(
+        *_BLOCK,
+        F.when(begins_inside, row_before).alias("open_before"),
+        F.when(_ends_inside(outside), F.coalesce(last_row, row_before)).alias("open_after"),
+    )
+
+
+def cut_off_rows(blocks: DataFrame) -> DataFrame:
+    """Each ``file_id`` of some :func:`quote_blocks`, and where a row starts that never closes."""
+    return blocks.groupBy("file_id").agg(F.max_by("open_after", "block").alias("cut_off_pos"))
+
+
+def join_quoted_lines(
+    lines: DataFrame, blocks: DataFrame, dialect: Dialect, span: int = BLOCK_SPAN
+) -> DataFrame:
+    """Join the lines of each CSV row, giving the row the position of its first line.
+
+    ``blocks`` are the :func:`quote_blocks` of the lines. Rows of one line pass by the aggregation.
+    """
+    earlier, open_before = _earlier(_BLOCK, "line_pos"), F.col("open_before")
+    opened = _opened_row(open_before.isNotNull())
+    continued = F.coalesce(F.max(opened).over(earlier), open_before)
+    row_pos = F.when(_begins_inside(open_before.isNotNull()), continued).otherwise(opened)
+    read = _read_both_ways(_blocked(lines, span), dialect).join(blocks, _BLOCK)
+    placed = _with_earlier_effect(read, earlier).select(*lines.columns, row_pos.alias("row_pos"))
     text_in_order = "sort_array(collect_list(struct(line_pos, line_text))).line_text"
     joined = (
         placed.filter("row_pos IS NOT NULL")
@@ -43,24 +90,44 @@ def join_quoted_lines(lines: DataFrame, dialect: Dialect, span: int = BLOCK_SPAN
     return placed.filter("row_pos IS NULL").select("file_id", "line_pos", "line_text").union(joined)
 
 
-def _with_marks_before(lines: DataFrame, span: int) -> DataFrame:
-    """Add ``marks_before`` and ``last_mark``: how many earlier lines of the file have a ``mark``,
-    and the greatest of those marks.
-    """
-    blocked = lines.withColumn("block", F.expr(f"line_pos div {span}"))
-    earlier_blocks = f"(PARTITION BY file_id ORDER BY block {_EARLIER_ROWS})"
-    carried = blocked.groupBy("file_id", "block").agg(
-        F.expr(f"sum(count(mark)) OVER {earlier_blocks} AS marks_carried"),
-        F.expr(f"max(max(mark)) OVER {earlier_blocks} AS mark_carried"),
+def _blocked(lines: DataFrame, span: int) -> DataFrame:
+    return lines.withColumn("block", F.expr(f"line_pos div {span}"))
+
+
+def _earlier(group: list[str], order: str) -> WindowSpec:
+    return Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _read_both_ways(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    text = F.col("line_text")
+    opens, stays_open = (
+        dialect.ends_in_quotes(dialect.outline(line))
+        for line in (text, F.concat(F.lit(QUOTE), text))
     )
-    earlier_lines = f"(PARTITION BY file_id, block ORDER BY line_pos {_EARLIER_ROWS})"
-    return (
-        blocked.withColumn("marks_before", F.expr(f"count(mark) OVER {earlier_lines}"))
-        .withColumn("last_mark", F.expr(f"max(mark) OVER {earlier_lines}"))
-        .join(carried, ["file_id", "block"])
-        .selectExpr(
-            *lines.columns,
-            "marks_before + coalesce(marks_carried, 0) AS marks_before",
-            "coalesce(last_mark, mark_carried) AS last_mark",
-        )
+    return lines.withColumns({"opens": opens, "stays_open": ~text.contains(QUOTE) | stays_open})
+
+
+def _with_earlier_effect(steps: DataFrame, earlier: WindowSpec) -> DataFrame:
+    """Add what the earlier lines or blocks do together, as ``flipped`` and ``settled``.
+
+    A step keeps the state, flips it, or settles it whatever it was. ``settled`` is the state to
+    which the flips of all earlier steps must be applied, or null if no step has settled it.
+    """
+    flipped = F.count_if(F.expr("opens AND NOT stays_open")).over(earlier) % 2 == 1
+    settles = F.expr("if(opens = stays_open, opens <> flipped, NULL)")
+    return steps.withColumn("flipped", flipped).withColumn(
+        "settled", F.last(settles, ignorenulls=True).over(earlier)
     )
+
+
+def _begins_inside(first_state: Column) -> Column:
+    return F.coalesce("settled", first_state) != F.col("flipped")
+
+
+def _ends_inside(first_state: Column) -> Column:
+    return F.when(_begins_inside(first_state), F.col("stays_open")).otherwise(F.col("opens"))
+
+
+def _opened_row(first_state: Column) -> Column:
+    """The position of a line that starts a row and does not finish it."""
+    return F.when(~_begins_inside(first_state) & F.col("opens"), F.col("line_pos"))

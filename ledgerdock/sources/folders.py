@@ -36,7 +36,17 @@ _LITERAL_PATHS = {"__globPaths__": False, "recursiveFileLookup": True}
 _PART_NAME = r"^part-(\d+)"
 
 _UNNUMBERED_PARTS = "each part of the file needs a number of its own; rename the parts"
-_CLOSED_NAME = "Spark cannot open a name that starts with _ or . or holds a colon; rename the file"
+
+# A file whose name Spark will not open is read in place, through a link with a plain name in a
+# Hadoop view file system. The links are options of one scan, so it must not be cached.
+# The checksum layer of a local disk is left out, because it takes a colon for a URI scheme.
+_MOUNT_TABLE = "landing"
+_LINK_OPTIONS = {
+    "fs.viewfs.impl.disable.cache": True,
+    "fs.viewfs.enable.inner.cache": False,
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
 FileIds = Mapping[tuple[date | None, str], int]
 
@@ -57,6 +67,10 @@ class StoredFile:
     part_span: int = 0
     name_error: str | None = None
 
+    @property
+    def needs_link(self) -> bool:
+        return not self.marker and not spark_can_open(self.path.rpartition("/")[2])
+
 
 class LandingFolders:
     """Delivered files on storage. Build one with :meth:`under`, :meth:`folder` or :meth:`file`.
@@ -133,25 +147,34 @@ class LandingFolders:
 
     def lines(self, files: Sequence[LandingFile]) -> DataFrame:
         """Read the files in byte ranges, one task per range."""
-        whole, in_parts = {}, {}
+        groups: dict[tuple[bool, bool], dict[int, StoredFile]] = {}
         for file in files:
             stored = self.stored[file.file_id]
             if stored.size and not stored.name_error:
-                (in_parts if stored.marker else whole)[file.file_id] = stored
-        scans = [self._scan(group, group is in_parts) for group in (whole, in_parts) if group]
+                kind = stored.marker is not None, stored.needs_link
+                groups.setdefault(kind, {})[file.file_id] = stored
+        scans = [self._scan(group, *kind) for kind, group in groups.items()]
         return reduce(DataFrame.union, scans or [metadata_table(self.spark, [], LINES_DDL)])
 
-    def _scan(self, files: Mapping[int, StoredFile], in_parts: bool) -> DataFrame:
+    def _scan(self, files: Mapping[int, StoredFile], in_parts: bool, linked: bool) -> DataFrame:
+        reader = self._reader.read.options(**_LITERAL_PATHS)
+        paths = {key: file.path for key, file in files.items()}
+        if linked:
+            links = {
+                f"fs.viewfs.mounttable.{_MOUNT_TABLE}.link./{key}": self._storage.uri(path)
+                for key, path in paths.items()
+            }
+            reader = reader.options(**_LINK_OPTIONS, **links)
+            paths = {key: f"viewfs://{_MOUNT_TABLE}/{key}" for key in paths}
         placings = metadata_table(
             self.spark,
             [
-                (self._storage.uri(f.path), key, f.first_part, f.part_span, f.marker)
+                (self._storage.uri(paths[key]), key, f.first_part, f.part_span, f.marker)
                 for key, f in files.items()
             ],
             "file_path string, file_id bigint, first_part bigint, part_span bigint, marker string",
         )
-        reader = self._reader.read.options(**_LITERAL_PATHS)
-        text = reader.text([file.path for file in files.values()], lineSep="\n")
+        text = reader.text(list(paths.values()), lineSep="\n")
         repeats_header = f"marker <=> '{HEADED_PARTS_MARKER}' AND part_no > first_part"
         return (
             F.broadcast(placings.withColumn("file_key", F.xxhash64("file_path")))
@@ -235,8 +258,7 @@ def _walk(
 def _as_file(storage: Storage, entry: Entry, day: date | None, name: str) -> StoredFile | None:
     """The file that an entry stands for, or None for an ordinary folder."""
     if not entry.is_folder:
-        error = None if spark_can_open(entry.name) else _CLOSED_NAME
-        return StoredFile(entry.path, day, name, entry.size, name_error=error)
+        return StoredFile(entry.path, day, name, entry.size)
     for marker in (HEADED_PARTS_MARKER, PARTS_MARKER):
         if storage.exists(f"{entry.path}/{marker}"):
             return StoredFile(entry.path, day, name, marker=marker)

@@ -1,5 +1,6 @@
 import csv
 import io
+import random
 from collections import defaultdict
 from pathlib import Path
 
@@ -32,6 +33,15 @@ READABLE = {
     "header again": ("A,B\n1,2\nA,B\n", [["A", "B"], ["1", "2"], ["A", "B"]]),
     "inches": ('A,B\n5" disk,x\n7",y\n', [["A", "B"], ['5" disk', "x"], ['7"', "y"]]),
     "inches and breaks": ('A\n5" disk\n"a\nb"\n', [["A"], ['5" disk'], ["a\nb"]]),
+    "closing inches": (
+        'A,B,C\n"a\nb"\n5",x\n7",y\n',
+        [["A", "B", "C"], ["a\nb"], ['5"', "x"], ['7"', "y"]],
+    ),
+    "unpaired quote": (
+        'A,B\n"a\nb"\n5",x\nmore,rows\n',
+        [["A", "B"], ["a\nb"], ['5"', "x"], ["more", "rows"]],
+    ),
+    "inches before a break": ('A,B\n5","a\n7"\n7"\n', [["A", "B"], ['5"', "a\n7"], ['7"']]),
     "long": ('A\n"' + '""x,' * 30_000 + '"\n', [["A"], ['"x,' * 30_000]]),
 }
 
@@ -44,8 +54,8 @@ UNREADABLE = {
     "surplus after a break": ('A\n"x\ny",\n', "2 fields"),
     "cut off": ('A,B\n"a\nb",1\n2,"x\ny\nz\n', "ends inside"),
     "cut off header": ('"A\n', "ends inside"),
-    "ambiguous quotes": ('A,B,C\n"a\nb"\n5",x\n7",y\n', "stray quote"),
-    "unpaired quote": ('A,B\n"a\nb"\n5",x\nmore,rows\n', "ends inside"),
+    "cut off after inches": ('A,B\n5",x\n7","y\nmore,rows\n', "ends inside"),
+    "reopened and cut off": ('A,B\n"a\nb","c\n', "ends inside"),
 }
 
 
@@ -97,6 +107,21 @@ def test_reads_back_what_python_wrote_wherever_blocks_end(spark, tmp_path_factor
     assert rows_by_name(scan) == dict(zip(texts, tables))
 
 
+@pytest.mark.parametrize("block_span", [BLOCK_SPAN, TINY_BLOCKS])
+def test_quotes_in_any_place_are_read_as_python_reads_them(spark, tmp_path, block_span):
+    draw, header = random.Random(3), ",".join(f"C{n}" for n in range(41))
+    bodies = ("".join(draw.choices(['"', '"', ",", "\n", "a"], k=40)) for _ in range(200))
+    texts = {str(number): f"{header}\n{body}\n" for number, body in enumerate(bodies)}
+    expected = {}
+    for name, text in texts.items():
+        *rows, last = filter(None, csv.reader(io.StringIO(text + "END\n")))
+        if last == ["END"]:
+            expected[name] = rows
+    assert 50 < len(expected) < len(texts)
+    source = archive_of(spark, tmp_path, texts)
+    assert rows_by_name(CsvScan(source, source.files, block_span=block_span)) == expected
+
+
 def test_a_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(folders, "MAX_SPLIT_BYTES", 64)
     records = [[str(n), "\n" * n] for n in (1, 0, 200, 3, 0, 70)]
@@ -120,7 +145,18 @@ def test_files_that_storage_cannot_serve_do_not_stop_the_others(spark, tmp_path)
     assert defects["FINE.csv"] is None
     assert "FAILED_READ_FILE" in defects["DAMAGED.csv"]
     assert "UTF-8" in defects["LATIN.csv"]
-    assert "rename" in defects["_HIDDEN.csv"]
+    assert defects["_HIDDEN.csv"] is None
+
+
+def test_plain_files_of_any_name_are_read_in_place_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "MAX_SPLIT_BYTES", 64)
+    names = ["_A.csv", ".B.csv", "[Q4] 09:30 C.csv", "_${d}, 100% é#?.csv", "E.csv"]
+    tables = {name: [["N"], *([f"{at}-{n}"] for n in range(30))] for at, name in enumerate(names)}
+    texts = {name: "".join(f"{value}\n" for (value,) in rows) for name, rows in tables.items()}
+    source = folder_of(spark, tmp_path, texts)
+    assert source.lines(source.files).rdd.getNumPartitions() > 2 * len(names)
+    assert rows_by_name(CsvScan(source, source.files)) == tables
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == texts
 
 
 def test_names_that_hadoop_treats_specially_are_listed_and_read(spark, tmp_path):
