@@ -5,13 +5,16 @@ import logging
 import sys
 from collections import Counter
 from collections.abc import Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from ledgerdock.errors import LedgerdockError, VerificationError
+from ledgerdock.errors import LedgerdockError
 from ledgerdock.functions.file_names import MANIFEST_NAME
 from ledgerdock.loading import loader
+from ledgerdock.loading.migration import migrate
+from ledgerdock.loading.outcome import require_verified
 from ledgerdock.loading.rules import LoadRules
 from ledgerdock.plans.registry import all_jobs
 from ledgerdock.reports import text
@@ -20,6 +23,7 @@ from ledgerdock.reports.standard import STANDARD_REPORTS
 from ledgerdock.runtime.session import session_builder
 from ledgerdock.sources.database import Database, configured_url
 from ledgerdock.sources.ledger import Ledger
+from ledgerdock.sources.manifest import read_manifest
 from ledgerdock.sources.warehouse import Warehouse
 
 _PREVIEW_ROWS = 20
@@ -46,8 +50,18 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
     outcomes = load(warehouse, manifest, arguments.folder, rules)
     statuses = Counter(outcome.status for outcome in outcomes)
     print(", ".join(f"{count} {status}" for status, count in statuses.items()) or "no data files")
-    if any(outcome.verified is False for outcome in outcomes):
-        raise VerificationError("Some files were sound but are not stored in full. See the log.")
+    require_verified(outcomes)
+
+
+def _migrate(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    manifest = read_manifest(spark, arguments.manifest)
+    migrate(Warehouse(spark, arguments.database), manifest)
+    print(f"{len(manifest.tables)} tables have the declared columns")
+
+
+def _withdraw(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    table = Warehouse(spark, arguments.database).table(arguments.table)
+    print(f"{table.withdraw(arguments.delivery).count()} rows withdrawn")
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -92,6 +106,17 @@ def _parser() -> argparse.ArgumentParser:
         "--fill-missing-columns", action="store_true", help="store null for absent columns"
     )
 
+    change = commands.add_parser("migrate", help="give stored tables the columns of a new manifest")
+    change.set_defaults(command=_migrate)
+    change.add_argument("database")
+    change.add_argument("manifest")
+
+    withdraw = commands.add_parser("withdraw", help="take one delivery's rows out of a table")
+    withdraw.set_defaults(command=_withdraw)
+    withdraw.add_argument("database")
+    withdraw.add_argument("table")
+    withdraw.add_argument("delivery", type=date.fromisoformat, help="the folder's date, yyyy-MM-dd")
+
     report = commands.add_parser("report", help="write the reports on the loaded tables")
     report.set_defaults(command=_report)
     report.add_argument("database")

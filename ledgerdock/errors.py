@@ -25,5 +25,9 @@ class IncompleteLoadError(LedgerdockError):
         self.outcomes = outcomes
 
 
+class MigrationError(LedgerdockError):
+    """Stored values do not fit the types of a new manifest, so no table was changed."""
+
+
 class VerificationError(LedgerdockError):
     """What was stored is not what was read."""

@@ -8,7 +8,7 @@ from enum import StrEnum, auto
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerdock.errors import IncompleteLoadError
+from ledgerdock.errors import IncompleteLoadError, VerificationError
 from ledgerdock.runtime.metadata import metadata_table
 from ledgerdock.sources.csv_file import CsvFile
 
@@ -86,6 +86,16 @@ def require_complete(outcomes: list[FileOutcome]) -> list[FileOutcome]:
     return outcomes
 
 
+def require_verified(outcomes: list[FileOutcome]) -> list[FileOutcome]:
+    """Pass the outcomes on if every loaded file is stored with exactly its records."""
+    if short := [outcome for outcome in outcomes if outcome.verified is False]:
+        raise VerificationError(
+            f"{len(short)} sound files are not stored in full. {short[0].file.label} has "
+            f"{short[0].rows_read} records, but its table gained {short[0].rows_inserted} rows."
+        )
+    return outcomes
+
+
 def log_outcome(outcome: FileOutcome) -> None:
     name = outcome.file.label
     if outcome.error:

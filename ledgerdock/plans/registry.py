@@ -11,6 +11,7 @@ from ledgerdock.plans import (
     exports,
     inspection,
     loads,
+    maintenance,
     monitoring,
     predictions,
     quality,
@@ -22,6 +23,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (
     loads,
+    maintenance,
     reporting,
     inspection,
     deliveries,

@@ -1,7 +1,8 @@
 """The warehouse: typed Parquet tables in one database of Spark's catalog.
 
 Tables are external, and each creation gets a folder of its own. Dropping a table therefore only
-changes the catalog. No earlier data is erased, and none can show up in a new table.
+changes the catalog. No earlier data is erased, and none can show up in a new table. Within that
+folder each delivery has one of its own, so its rows can be told from equal ones without a key.
 """
 
 import hashlib
@@ -14,7 +15,7 @@ from functools import cached_property
 from itertools import pairwise
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,7 +24,7 @@ from ledgerdock.functions.sql_text import identifier, string_literal
 from ledgerdock.runtime.concurrency import run_concurrently
 from ledgerdock.runtime.metadata import collect_metadata
 from ledgerdock.runtime.session import on_one_machine
-from ledgerdock.runtime.storage import Storage
+from ledgerdock.runtime.storage import Storage, TemporaryFolder
 from ledgerdock.runtime.workspace import output_folder
 
 # The catalog folds table names to lower case, so the declared spelling is kept as a property.
@@ -33,6 +34,11 @@ _FOLDER_PROPERTY = "ledgerdock.folder"
 
 _WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 
+_DELIVERY, _UNDATED = "ledgerdock_delivery", "undated"
+
+# A table bears this prefix while its successor is being created. No declared table's name can.
+_SET_ASIDE = "_ledgerdock_earlier_"
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -57,8 +63,8 @@ class StoredTable:
             return 0
         return self.read().count()
 
-    def append(self, staged: Sequence[str]) -> tuple[int, list[int]]:
-        """Add finished folders of Parquet files with the table's columns, each in one step.
+    def append(self, staged: Mapping[str, date | None]) -> tuple[int, list[int]]:
+        """Add finished folders of Parquet files, given with their delivery days, each in one step.
 
         Returns the rows that were there before and the rows that each folder added, all counted in
         the stored table. The folders are moved into the table's own, so that one count before and
@@ -71,8 +77,8 @@ class StoredTable:
         if not staged:
             return before, []
         storage, batch = Storage(self.spark, self.folder), uuid.uuid4().hex
-        for number, folder in enumerate(staged):
-            storage.rename(folder, f"{self.folder}/{batch}-{number}")
+        for number, (folder, delivery) in enumerate(staged.items()):
+            storage.rename(folder, f"{self._folder_of(delivery)}/{batch}-{number}")
         self.spark.catalog.refreshTable(self.qualified_name)
         number = F.regexp_extract("file_path", rf"/{batch}-(\d+)/", 1).try_cast("int")
         stored = self.read()
@@ -83,6 +89,33 @@ class StoredTable:
             raise VerificationError(f"Another writer changed {self.name} during the load.")
         return before, [counts.get(number, 0) for number in range(len(staged))]
 
+    def withdraw(self, delivery: date) -> DataFrame:
+        """Take out exactly the rows that were stored from one delivery folder, and return them.
+
+        One rename moves them beside the table, where they are kept. No data is rewritten, and the
+        delivery is wholly in or wholly out at any moment. One that has no rows changes nothing.
+        """
+        if not self.folder:
+            raise ConfigurationError(f"{self.name} has no deliveries, as no load created it.")
+        storage, stored = Storage(self.spark, self.folder), self._folder_of(delivery)
+        if not storage.exists(stored):
+            return self.read().limit(0)
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        self.spark.catalog.refreshTable(self.qualified_name)
+        expected = self.count() - reader.parquet(stored).count()
+        kept = f"{self.folder}-withdrawn/{delivery}-{uuid.uuid4().hex}"
+        storage.rename(stored, kept)
+        self.spark.catalog.refreshTable(self.qualified_name)
+        if (left := self.count()) != expected:
+            raise VerificationError(
+                f"{self.name} has {left} rows after the withdrawal, and should have {expected}. "
+                f"The withdrawn rows are in {kept}."
+            )
+        return reader.parquet(kept)
+
+    def _folder_of(self, delivery: date | None) -> str:
+        return f"{self.folder}/{_DELIVERY}={delivery or _UNDATED}"
+
     def _count_after_inserting(self, staged: str) -> int:
         self.spark.read.parquet(staged).write.insertInto(self.qualified_name)
         return self.count()
@@ -100,6 +133,8 @@ class Warehouse:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}{placed}")
         described = dict(spark.sql(f"DESCRIBE DATABASE {identifier(database)}").collect())
         self.location = unquote(described["Location"])
+        for name in self._catalog_names(f"{_SET_ASIDE}*"):
+            self._settle_replacement(name.removeprefix(_SET_ASIDE))
 
     @classmethod
     def new(cls, spark: SparkSession, label: str) -> "Warehouse":
@@ -114,16 +149,44 @@ class Warehouse:
         def replace(table: str) -> None:
             if _catalog_name(table) in existing:
                 self.spark.sql(f"DROP TABLE {self._qualified(table)}")
-            self._create(table, tables[table], declared_on)
+            self._create(table, tables[table], declared_on, self._new_folder(table))
 
         run_concurrently(self.spark, replace, tables)
 
+    def rewrite(self, table: str, values: Sequence[Column], declared_on: date | None) -> None:
+        """Give a table new columns, computed from its present ones. Rows keep their deliveries.
+
+        The new rows are written and counted before the catalog changes. If that last step breaks
+        off, the earlier table is put back: at once, or else when the warehouse is next opened.
+        """
+        self._require_external(table)
+        stored, folder = self._describe(table).read(), self._new_folder(table)
+        schema = stored.select(*values).schema
+        path = stored.metadataColumn("_metadata")["file_path"]
+        day = F.nullif(F.regexp_extract(path, f"/{_DELIVERY}=([^/]+)/", 1), F.lit(""))
+        rows = stored.select(*values, F.coalesce(day, F.lit(_UNDATED)).alias(_DELIVERY))
+        with TemporaryFolder(self.spark, self.location, "rewrite") as scratch:
+            rows.write.parquet(f"{scratch}/rows", partitionBy=_DELIVERY)
+            written = self.spark.read.schema(schema).parquet(f"{scratch}/rows").count()
+            if written != (before := stored.count()):
+                raise VerificationError(f"{table} has {before} rows, but {written} were rewritten.")
+            Storage(self.spark, folder).rename(f"{scratch}/rows", folder)
+        try:
+            self._rename(self._qualified(table), self._qualified(table, _SET_ASIDE))
+            self._create(table, schema, declared_on, folder)
+        finally:
+            self._settle_replacement(table)
+
     def has(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self._qualified(table))
 
+    def find(self, name: str) -> StoredTable | None:
+        """The table that has this name in the catalog, which ignores case, if there is one."""
+        return self._describe(name) if self.has(name) else None
+
     def table(self, name: str) -> StoredTable:
         """The table that was declared under exactly this name."""
-        if self.has(name) and (table := self._describe(name)).name == name:
+        if (table := self.find(name)) and table.name == name:
             return table
         raise NotLoadedError(f"Table {name} is not in {self.database}. Run the load first.")
 
@@ -133,8 +196,19 @@ class Warehouse:
     def tables(self) -> list[StoredTable]:
         return run_concurrently(self.spark, self._describe, sorted(self._catalog_names()))
 
-    def _catalog_names(self) -> set[str]:
-        listed = self.spark.sql(f"SHOW TABLES IN {identifier(self.database)}")
+    def _settle_replacement(self, table: str) -> None:
+        """Forget a table that was set aside if its successor exists, and else put it back."""
+        earlier = self._qualified(table, _SET_ASIDE)
+        if self.has(table):
+            self.spark.sql(f"DROP TABLE IF EXISTS {earlier}")
+        else:
+            self._rename(earlier, self._qualified(table))
+
+    def _rename(self, qualified: str, new_name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {qualified} RENAME TO {new_name}")
+
+    def _catalog_names(self, pattern: str = "*") -> set[str]:
+        listed = self.spark.sql(f"SHOW TABLES IN {identifier(self.database)} LIKE '{pattern}'")
         return {row.tableName for row in collect_metadata(listed, "tables") if not row.isTemporary}
 
     def _require_external(self, table: str) -> None:
@@ -144,8 +218,12 @@ class Warehouse:
                 "its data. Drop it yourself or load into another database."
             )
 
-    def _create(self, table: str, schema: StructType, declared_on: date | None) -> None:
-        folder = f"{self.location}/{_catalog_name(table)}-{uuid.uuid4().hex}"
+    def _new_folder(self, table: str) -> str:
+        return f"{self.location}/{_catalog_name(table)}-{uuid.uuid4().hex}"
+
+    def _create(
+        self, table: str, schema: StructType, declared_on: date | None, folder: str
+    ) -> None:
         Storage(self.spark, folder).make_folder(folder)
         columns = ", ".join(
             f"{identifier(name)} {field.dataType.simpleString()}"
@@ -175,8 +253,8 @@ class Warehouse:
             properties.get(_FOLDER_PROPERTY),
         )
 
-    def _qualified(self, table: str) -> str:
-        return f"{identifier(self.database)}.{identifier(_catalog_name(table))}"
+    def _qualified(self, table: str, prefix: str = "") -> str:
+        return f"{identifier(self.database)}.{identifier(prefix + _catalog_name(table))}"
 
 
 def storable_names(schema: StructType) -> list[str]:
