@@ -1,12 +1,14 @@
 """Folder operations through Hadoop, so that a path means the same here as it does to Spark."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 _CHECKSUM_LAYER = "org.apache.hadoop.fs.ChecksumFileSystem"
+_CAN_CONCATENATE = "fs.capability.paths.concat"
 
 
 @dataclass(frozen=True)
@@ -23,9 +25,10 @@ class Entry:
 
 
 class Storage:
-    """The file system that holds ``location``. Only names and tiny texts pass through it."""
+    """The file system that holds ``location``. Only names and tiny texts pass through Python."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._gateway = spark.sparkContext._gateway
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
         # The checksum layer of a local disk would hide delivered files with names like its own.
@@ -67,6 +70,24 @@ class Storage:
         finally:
             stream.close()
 
+    def concatenate(self, parts: Sequence[str], target: str) -> None:
+        """Make a new file out of parts that this run wrote into the same folder.
+
+        HDFS only relinks their blocks. A store that cannot do that has its bytes streamed across.
+        """
+        self.write_text(target, "")
+        whole = self._path(target)
+        sources = self._gateway.new_array(self._path, len(parts))
+        for place, part in enumerate(parts):
+            sources[place] = self._path(part)
+        if self._fs.hasPathCapability(whole, _CAN_CONCATENATE):
+            self._fs.concat(whole, sources)
+            return
+        with closing(self._fs.create(whole, True)) as sink:
+            for source in sources:
+                with closing(self._fs.open(source)) as stream:
+                    stream.transferTo(sink)
+
     def rename(self, source: str, target: str) -> None:
         """Give a finished file or folder its final name, which must still be free."""
         destination = self._path(target)

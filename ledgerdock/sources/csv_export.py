@@ -2,17 +2,20 @@
 
 import csv
 import io
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerdock.functions.conversion import canonical_text
+from ledgerdock.functions.csv_text import QUOTE, is_blank
 from ledgerdock.functions.file_names import CSV_SUFFIX, MANIFEST_NAME
 from ledgerdock.functions.sql_text import column_named
 from ledgerdock.runtime.concurrency import run_concurrently
-from ledgerdock.runtime.storage import Storage
-from ledgerdock.sources.folders import HEADED_PARTS_MARKER
+from ledgerdock.runtime.metadata import metadata_table
+from ledgerdock.runtime.storage import Storage, TemporaryFolder
+from ledgerdock.sources.folders import HEADED_PARTS_MARKER, PARTS_MARKER, spark_can_open
 from ledgerdock.sources.manifest import MANIFEST_COLUMNS
 
 # The dialect of the deliveries. By default Spark would escape with a backslash and trim values.
@@ -28,11 +31,42 @@ _WRITER_OPTIONS = {
 }
 
 
-def export_tables(tables: Mapping[str, DataFrame], folder: str) -> str:
+def write_headed_parts(table: DataFrame, path: str) -> None:
+    """Write a file as parts that each have the header, so that any CSV reader can use them."""
+    _as_text(table).write.options(**_WRITER_OPTIONS).csv(path)
+    Storage(table.sparkSession, path).write_text(f"{path}/{HEADED_PARTS_MARKER}", "")
+
+
+def write_lightly_quoted(table: DataFrame, path: str) -> None:
+    """Write a file in parts, leaving bare every quote that cannot be taken for a field's start."""
+    spark, texts = table.sparkSession, _as_text(table)
+    header = metadata_table(spark, [(0,)], "line int").select(_record(map(F.lit, table.columns)))
+    lines = header.union(texts.select(_record(map(column_named, table.columns))))
+    lines.write.option("maxRecordsPerFile", 0).text(path, compression="none", lineSep="\n")
+    Storage(spark, path).write_text(f"{path}/{PARTS_MARKER}", "")
+
+
+def write_plain_file(table: DataFrame, path: str) -> None:
+    """Write one plain file. Tasks write its parts side by side, and storage then joins them."""
+    scratch = TemporaryFolder(table.sparkSession, path.rpartition("/")[0], "export")
+    with scratch as folder:
+        write_lightly_quoted(table, f"{folder}/parts")
+        written = scratch.children(f"{folder}/parts")
+        parts = [entry for entry in written if entry.size and spark_can_open(entry.name)]
+        parts.sort(key=lambda part: int(part.name.split("-")[1]))
+        scratch.concatenate([part.path for part in parts], f"{folder}/parts/whole")
+        scratch.rename(f"{folder}/parts/whole", path)
+
+
+def export_tables(
+    tables: Mapping[str, DataFrame],
+    folder: str,
+    write: Callable[[DataFrame, str], None] = write_headed_parts,
+) -> str:
     """Write the tables into a folder that does not hold them yet, and return the manifest's path.
 
-    Every task writes its own part of a file, with a header, so nothing is shuffled and any CSV
-    reader can use the parts. The manifest comes last, so an export that broke off cannot be loaded.
+    ``write`` is one of this module's writers, none of which shuffles. The manifest comes last, so
+    an export that broke off cannot be loaded.
     """
     spark = next(iter(tables.values())).sparkSession
     storage = Storage(spark, folder)
@@ -43,19 +77,28 @@ def export_tables(tables: Mapping[str, DataFrame], folder: str) -> str:
     ]
     if any("\n" in column for _, column, _ in declarations):
         raise ValueError("A column name with a line break cannot be exported. Rename it first.")
-
-    def export(table: str) -> None:
-        frame, path = tables[table], f"{folder}/{table}{CSV_SUFFIX}"
-        texts = [canonical_text(column_named(f.name), f.dataType) for f in frame.schema]
-        frame.select(texts).toDF(*frame.columns).write.options(**_WRITER_OPTIONS).csv(path)
-        storage.write_text(f"{path}/{HEADED_PARTS_MARKER}", "")
-
-    run_concurrently(spark, export, tables)
+    run_concurrently(spark, lambda t: write(tables[t], f"{folder}/{t}{CSV_SUFFIX}"), tables)
     manifest_path = f"{folder}/{MANIFEST_NAME}"
     storage.write_text(manifest_path, _csv([list(MANIFEST_COLUMNS), *declarations]))
     return manifest_path
 
 
+def _as_text(table: DataFrame) -> DataFrame:
+    texts = [canonical_text(column_named(field.name), field.dataType) for field in table.schema]
+    return table.select(texts).toDF(*table.columns)
+
+
+def _record(texts: Iterable[Column]) -> Column:
+    """A CSV record. A lone blank field is quoted, since a blank line would be skipped."""
+    fields = (F.when(t.rlike(r'\A"|[,\r\n]'), _quoted(t)).otherwise(t) for t in texts)
+    record = F.concat_ws(",", *(F.coalesce(field, F.lit("")) for field in fields))
+    return F.when(is_blank(record), _quoted(record)).otherwise(record).alias("value")
+
+
+def _quoted(text: Column) -> Column:
+    return F.concat(F.lit(QUOTE), F.replace(text, F.lit(QUOTE), F.lit(2 * QUOTE)), F.lit(QUOTE))
+
+
 def _declared_type(data_type: T.DataType) -> str:
     match data_type:
         case T.DecimalType():
