@@ -4,18 +4,21 @@ A host's rate of bad pages has a beta prior that comes from the rest of its regi
 domain's prior comes from the rest of its public suffix, and the suffix's from all other pages. How
 far rates spread at each of these levels is estimated from the labelled pages by the method of
 moments. Only built-in functions are used, and just one row per level is collected.
+
+Rules are a table that pages meet by equi-joins, so a blocklist may have any number of entries.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
 from statistics import NormalDist
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerdock.operators.skew import lookup
+from ledgerdock.operators.skew import broadcast_if_small, lookup
+from ledgerdock.runtime.metadata import metadata_table
 from ledgerdock.runtime.workspace import materialize
 
 # Common public suffixes of two labels. Any other host's suffix is its last label.
@@ -25,6 +28,7 @@ COMPOUND_SUFFIXES = (
     "org.uk blogspot.com github.io"
 ).split()
 
+_RULES_DDL = "verdict string, host string, path string"
 _LEVELS = ("web", "suffix", "domain", "site")
 
 # The spread of a level is the correlation between two pages of one of its members.
@@ -32,31 +36,17 @@ _SPREAD_WITHOUT_EVIDENCE = 0.1
 _SPREAD_RANGE = (0.001, 0.9)
 
 
-@dataclass(frozen=True)
-class UrlRule:
+class UrlRule(NamedTuple):
     """Allows or blocks the paths that start with ``path``, on ``host`` and all its subdomains."""
 
     verdict: str
     host: str
     path: str = ""
 
-    def __post_init__(self):
-        if self.verdict not in ("allow", "block"):
-            raise ValueError(f"A rule must allow or block, not {self.verdict!r}.")
-
-    @property
-    def name(self) -> str:
-        return self.host + self.path
-
-    def fits(self, host: Column, path: Column) -> Column:
-        own = self.host.lower()
-        return ((host == own) | host.endswith(f".{own}")) & path.startswith(self.path)
-
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A-Z lower-cased; or empty."""
-    host = F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1)
-    return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return _ascii_lower(F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1))
 
 
 def url_path(url: Column) -> Column:
@@ -67,36 +57,34 @@ def url_path(url: Column) -> Column:
 def judge_urls(
     pages: DataFrame,
     outcomes: DataFrame,
-    rules: Sequence[UrlRule] = (),
+    rules: Sequence[UrlRule] | DataFrame = (),
     max_bad_rate: float = 0.5,
     confidence: float = 0.95,
     suffixes: Sequence[str] = COMPOUND_SUFFIXES,
 ) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the reputation of every page.
 
-    The longest rule that fits decides; of equally long ones, the first given. Without a rule, a
+    The longest rule that fits decides; of equally long ones, one that blocks. Without a rule, a
     page is blocked if its host's rate of bad pages exceeds ``max_bad_rate`` with this confidence.
+    A table of ``rules`` has the columns of ``UrlRule``; a null path fits all, a null host nothing.
+    ``suffixes`` are written as in the Public Suffix List, with ``*.`` and ``!`` entries.
 
     A null or hostless URL has an empty host and path, and the reputation of an unknown host.
     Repeated pages are judged each, other columns are ignored, and no pages give no rows.
     """
-    host, path = F.col("host"), F.col("path")
+    if not isinstance(rules, DataFrame):
+        rules = metadata_table(pages.sparkSession, rules, _RULES_DDL)
     located = pages.select(
         "page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")
     )
-    fitting = F.coalesce(
-        *(
-            F.when(rule.fits(host, path), F.lit([rule.name, rule.verdict]))
-            for rule in sorted(rules, key=lambda rule: -len(rule.name))
-        ),
-        F.lit(None).cast("array<string>"),
-    )
+    addressed = located.withColumn("address", F.struct("host", "path"))
+    ruled = lookup(addressed, _deciding_rules(addressed, rules), "address", "left")
     by_reputation = F.when(F.col("bad_rate_low") > max_bad_rate, "block").otherwise("allow")
     reputation = host_reputation(located, outcomes, confidence, suffixes)
-    return lookup(located, reputation, "host").select(
+    return lookup(ruled, reputation, "host").select(
         *located.columns,
-        fitting[0].alias("rule"),
-        F.coalesce(fitting[1], by_reputation).alias("verdict"),
+        F.col("decider.name").alias("rule"),
+        F.coalesce("decider.verdict", by_reputation).alias("verdict"),
         *reputation.columns[1:],
     )
 
@@ -146,23 +134,67 @@ def host_reputation(
     )
 
 
+def _ascii_lower(text: Column) -> Column:
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def _last_labels(host: Column, count: Column) -> Column:
+    return F.call_function("substring_index", host, F.lit("."), -count)
+
+
+def _deciding_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each ``address`` that some rule fits, with the ``decider`` among those rules.
+
+    An address looks up each ending of its host, with its path cut to each length that the rules of
+    that ending have. Its work thus depends on its own length and not on the number of rules.
+    """
+    rule_host, rule_path = _ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
+    rules = rules.select("verdict", rule_host.alias("rule_host"), rule_path.alias("rule_path"))
+    rules = materialize(rules.distinct(), "url-rules")
+    depth, unclear = rules.agg(
+        F.max(F.size(F.split("rule_host", r"\."))),
+        F.expr("count_if((verdict IN ('allow', 'block')) IS NOT TRUE)"),
+    ).first()
+    if unclear:
+        raise ValueError(f"A rule must allow or block, and {unclear} do neither.")
+    cuts = rules.groupBy("rule_host").agg(F.collect_set(F.length("rule_path")).alias("cuts"))
+    label_counts = F.sequence(F.lit(1), F.lit(max(depth or 1, 1)))
+    endings = F.array_distinct(F.transform(label_counts, lambda n: _last_labels(F.col("host"), n)))
+    path, name = F.col("address.path"), F.concat("rule_host", "rule_path")
+    starts = F.transform(F.filter("cuts", lambda n: n <= F.length(path)), lambda n: F.left(path, n))
+    return (
+        pages.select("address", F.explode(endings).alias("rule_host"))
+        .join(broadcast_if_small(materialize(cuts, "url-rule-cuts")), "rule_host")
+        .select("address", "rule_host", F.explode(starts).alias("rule_path"))
+        .join(broadcast_if_small(rules), ["rule_host", "rule_path"])
+        .groupBy("address")
+        .agg(F.max(F.struct(F.length(name), "verdict", name.alias("name"))).alias("decider"))
+    )
+
+
+def _suffix_labels(site: Column, suffixes: Sequence[str]) -> Column:
+    """The number of labels in a site's public suffix. An exception goes before any other entry."""
+    by_length: dict[int, list[str]] = {}
+    for entry in suffixes:
+        by_length.setdefault(entry.count(".") + 1, []).append(entry)
+    excepted, listed = [], []
+    for n, entries in sorted(by_length.items(), reverse=True):
+        ending, parent = (F.substring_index(site, ".", -count) for count in (n, n - 1))
+        excepted.append(F.when(ending.isin([e[1:] for e in entries if e.startswith("!")]), n - 1))
+        any_label = parent.isin([e[2:] for e in entries if e.startswith("*.")])
+        listed.append(F.when(ending.isin(entries) | any_label, n))
+    return F.coalesce(*excepted, *listed, F.lit(1))
+
+
 def _with_lineage(hosts: DataFrame, suffixes: Sequence[str]) -> DataFrame:
     """Add the levels. A site is a host without user, port and final dot."""
     site = F.col("site")
     is_address = site.rlike(r"^(\[.*\]|[0-9.]+)$")
-    longest_first = range(max((name.count(".") + 1 for name in suffixes), default=1), 1, -1)
-    suffix_labels = F.coalesce(
-        *(F.when(F.substring_index(site, ".", -n).isin(*suffixes), n) for n in longest_first),
-        F.lit(1),
-    )
-
-    def last_labels(count: Column) -> Column:
-        return F.call_function("substring_index", site, F.lit("."), -count)
-
+    labels = _suffix_labels(site, suffixes)
     return hosts.withColumn("site", F.regexp_replace("host", r"^.*@|\.?(:\d*)?$", "")).withColumns(
         {
-            "domain": F.when(is_address, site).otherwise(last_labels(suffix_labels + 1)),
-            "suffix": F.when(is_address, "[ip]").otherwise(last_labels(suffix_labels)),
+            "domain": F.when(is_address, site).otherwise(_last_labels(site, labels + 1)),
+            "suffix": F.when(is_address, "[ip]").otherwise(_last_labels(site, labels)),
             "web": F.lit(""),
         }
     )

@@ -5,11 +5,13 @@ import random
 import numpy as np
 import pytest
 
+from ledgerdock.llm import url_filter
 from ledgerdock.llm.jobs import URL_RULES
 from ledgerdock.llm.url_filter import UrlRule, host_reputation, judge_urls
+from ledgerdock.operators import skew
 from ledgerdock.runtime.metadata import metadata_table
 from tests.llm.corpus import plan_text, with_clashing_columns
-from tests.support import bag
+from tests.support import bag, evaluate
 
 
 def outcomes_of(spark, counts):
@@ -48,6 +50,43 @@ def test_hosts_paths_and_the_longest_rule(spark, capsys):
     assert judge_urls(pages.limit(0), outcomes).count() == 0
 
 
+def test_a_table_of_rules_too_large_to_broadcast_against_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    draw = random.Random(1)
+
+    def address(labels):
+        host = ".".join(draw.choices(["a", "b", "ab", "c", ""], k=draw.randint(*labels)))
+        return host, "/" + "".join(draw.choices("xé/", k=draw.randrange(5)))
+
+    def decision(host, path):
+        fitting = [r for r in rules if f".{host}".endswith(f".{r[1]}") and path.startswith(r[2])]
+        ranked = ((len(h + p), verdict, h + p) for verdict, h, p in fitting)
+        return max(ranked, default=(0, "allow", None))[1:]
+
+    rules = [(draw.choice(["allow", "block"]), *address((2, 4))) for _ in range(1500)]
+    addresses = [address((1, 5)) for _ in range(800)]
+    table = metadata_table(spark, rules, "verdict string, host string, path string")
+    pages = pages_of(spark, [f"https://{host}{path}" for host, path in addresses])
+    judged = sorted(judge_urls(pages, outcomes_of(spark, {}), table).collect())
+    assert [(row.verdict, row.rule) for row in judged] == [decision(*one) for one in addresses]
+
+
+def test_odd_rules(spark):
+    pages, outcomes = pages_of(spark, ["http://a.test", None]), outcomes_of(spark, {})
+    rules = [UrlRule("allow", "a.test"), UrlRule("block", "A.test", None), UrlRule("block", None)]
+    judged = judge_urls(pages, outcomes, rules).select("rule", "verdict")
+    assert bag(judged) == bag([("a.test", "block"), (None, "allow")])
+    with pytest.raises(ValueError, match="allow or block"):
+        judge_urls(pages, outcomes, [UrlRule("deny", "a.test")])
+
+
+def test_suffixes_may_have_wildcards_and_exceptions(spark):
+    suffixes = ["test", "*.test", "!www.test", "co.example", "a.co.example"]
+    expected = {"x.town.test": 2, "x.www.test": 1, "x.co.example": 2, "x.a.co.example": 3}
+    expected |= {"x.example": 1, "x.unlisted": 1, "": 1}
+    assert evaluate(spark, expected, lambda s: url_filter._suffix_labels(s, suffixes)) == expected
+
+
 @pytest.mark.parametrize("siblings_differ", [False, True])
 def test_reputation_passes_down_as_far_as_relatives_prove_alike(spark, siblings_differ):
     counts = {f"h{h}.good{d}.co.uk": (h % 2, 20) for d in range(8) for h in range(3)}
