@@ -32,6 +32,39 @@ URL_RULES = (
     UrlRule("block", "com", "/de/"),
 )
 
+# What ``benchmark_leaks`` returns, stated in plain DuckDB SQL without any sketch.
+BENCHMARK_LEAKS_SQL = r"""
+WITH texts AS (
+    SELECT false AS is_item, doc_id AS id, text FROM documents
+    UNION SELECT true, item_id, text FROM benchmark
+), spelt AS (
+    SELECT is_item, id, md5(text) AS version, regexp_extract_all(
+        regexp_replace(lower(text), '[\x{3040}-\x{30ff}\x{3400}-\x{9fff}]', ' \0 ', 'g'),
+        '[\pL\pM\pN\x{3040}-\x{30ff}\x{3400}-\x{9fff}]+'
+    ) AS words
+    FROM texts
+), shingles AS (
+    SELECT is_item, id, version, len(phrases) AS size, unnest(phrases) AS shingle
+    FROM (
+        SELECT *, list_distinct([
+            concat_ws(' ', w[1], w[2], w[3], w[4], w[5])
+            FOR w IN list_zip(words, words[2:], words[3:], words[4:], words[5:])
+        ][:greatest(len(words) - 4, 1)]) AS phrases
+        FROM spelt
+    )
+), leaks AS (
+    SELECT doc.id AS doc_id, item.id AS item_id, count(*) / item.size AS containment
+    FROM shingles doc JOIN shingles item USING (shingle)
+    WHERE item.is_item AND NOT doc.is_item
+    GROUP BY doc.id, item.id, item.version, item.size
+    HAVING containment >= 0.8
+)
+SELECT doc_id, count(containment) > 0 AS contaminated, coalesce(max(containment), 0) AS containment,
+    list_sort(list_distinct(list(item_id))) AS item_ids
+FROM documents LEFT JOIN leaks USING (doc_id)
+GROUP BY doc_id
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

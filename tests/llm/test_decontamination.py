@@ -1,6 +1,7 @@
 import random
 import re
 
+import duckdb
 import pytest
 
 from ledgerdock.llm import jobs
@@ -72,3 +73,13 @@ def test_the_sample_corpus_against_brute_force(spark, medium_dir):
     found = jobs.benchmark_leaks(spark, medium_dir).collect()
     assert expected and len(found) == len(rows)
     assert {(r.doc_id, item) for r in found for item in r.item_ids} == {row[:2] for row in expected}
+
+
+def test_the_sample_corpus_against_plain_sql(spark, medium_dir):
+    connection = duckdb.connect()
+    for table in ("documents", "benchmark"):
+        connection.execute(f"CREATE VIEW {table} AS FROM '{medium_dir}/{table}.parquet'")
+    stated = connection.sql(jobs.BENCHMARK_LEAKS_SQL)
+    found = jobs.benchmark_leaks(spark, medium_dir)
+    assert found.columns == stated.columns
+    assert sorted(map(tuple, found.collect())) == sorted(stated.fetchall())
