@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerdock.operators.skew import repeat_rows
+from ledgerdock.operators.skew import lookup, repeat_rows
 from ledgerdock.runtime.session import shuffle_partitions
 from ledgerdock.runtime.workspace import materialize
 
@@ -58,6 +58,39 @@ def pack_best_fit(
     )
 
 
+def fill_bins(placed: DataFrame, items: DataFrame) -> DataFrame:
+    """Carry a packing out: each ``bin_id`` with its ``input_ids``, ``doc_ids`` and ``doc_ends``.
+
+    ``placed`` comes from ``pack_best_fit``, and ``items`` has each document's ``doc_id``,
+    ``cluster`` and token ``ids``. ``doc_ends`` are the offsets after the pieces, from which a
+    trainer builds its attention mask. Sequences are not padded.
+
+    Items are found by id and cluster, nulls included, and those equal in both are taken for copies.
+    Null or empty ``ids`` give an empty piece, and a piece whose tokens are absent fails the job.
+    Other columns are ignored, and no rows give no rows.
+    """
+    document = F.struct("doc_id", "cluster").alias("document")
+    tokens = items.select(document, "ids").dropDuplicates(["document"])
+    pieces = placed.select(document, "doc_id", "n_tokens", "doc_offset", "bin_id", "bin_offset")
+    ids = F.expr("slice(coalesce(ids, array()), int(doc_offset) + 1, int(n_tokens))")
+    whole = F.when(F.size(ids) == F.col("n_tokens"), ids).otherwise(
+        F.raise_error(F.format_string("Document %s has fewer ids than were packed.", "doc_id"))
+    )
+    piece = F.struct("bin_offset", "n_tokens", "doc_id", whole.alias("ids"))
+    return (
+        lookup(pieces, tokens, "document", "left")
+        .select("bin_id", piece.alias("piece"))
+        .groupBy("bin_id")
+        .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+        .selectExpr(
+            "bin_id",
+            "flatten(pieces.ids) AS input_ids",
+            "pieces.doc_id AS doc_ids",
+            "transform(pieces, piece -> piece.bin_offset + piece.n_tokens) AS doc_ends",
+        )
+    )
+
+
 def _pieces(items: DataFrame, capacity: int) -> DataFrame:
     length = F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("length")
     alike = items.select("doc_id", length, "source", "cluster")

@@ -121,6 +121,19 @@ def token_count(vocabulary: Vocabulary, column: str = "text") -> Column:
     return count_tokens(whole_text(column))
 
 
+def token_ids(vocabulary: Vocabulary, column: str = "text") -> Column:
+    """The ids of a whole text as an array, which is empty for a null or empty text."""
+
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(vocabulary)
+        for texts in batches:
+            for _, ids, offsets in encoder.encode(texts):
+                yield pa.ListArray.from_arrays(offsets, ids)
+
+    return encode(whole_text(column))
+
+
 def _cut_at_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The pieces of all texts, and the offset of each text among them."""
     data, text_offsets = bytes_of(texts)

@@ -2,9 +2,14 @@ import random
 from collections import Counter, defaultdict
 from itertools import accumulate
 
-from ledgerdock.llm.packing import pack_best_fit
+import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
+from ledgerdock.llm.packing import fill_bins, pack_best_fit
+from ledgerdock.llm.tokenizing import read_vocabulary, token_ids
 from ledgerdock.runtime.metadata import metadata_table
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, with_clashing_columns
 from tests.support import bag
 
 
@@ -16,7 +21,7 @@ def items_of(spark, rows):
 def sound_bins(packed, capacity):
     """The bins, each checked for room, gaps and conflicts."""
     bins = defaultdict(list)
-    for piece in packed.sort("bin_offset", "n_tokens").collect():
+    for piece in packed.sort("bin_offset", "n_tokens", "doc_id").collect():
         bins[piece.bin_id].append(piece)
     for pieces in bins.values():
         *offsets, used = accumulate((piece.n_tokens for piece in pieces), initial=0)
@@ -67,3 +72,31 @@ def test_odd_rows_lose_no_token(spark):
         + [(6, copy, 0, 2) for copy in (1, 2, 3)]
     )
     assert pack_best_fit(items_of(spark, []), 10).count() == 0
+
+
+def test_filled_bins_hold_the_tokens_of_their_pieces(spark):
+    vocabulary = read_vocabulary()
+    tokenizer = Tokenizer.from_str(vocabulary.definition)
+    items = (
+        documents(spark, odd_rows())
+        .withColumns({"ids": token_ids(vocabulary), "cluster": F.xxhash64("text")})
+        .withColumn("n_tokens", F.size("ids"))
+    )
+    ids_of = {
+        cluster: tokenizer.encode(text or "", add_special_tokens=False).ids
+        for cluster, text in items.select("cluster", "text").collect()
+    }
+    placed = pack_best_fit(items, 500)
+    expected = [
+        (
+            held[0].bin_id,
+            [token for p in held for token in ids_of[p.cluster][p.doc_offset :][: p.n_tokens]],
+            [p.doc_id for p in held],
+            list(accumulate(p.n_tokens for p in held)),
+        )
+        for held in sound_bins(placed, 500)
+    ]
+    assert sorted(map(tuple, fill_bins(placed, items).collect())) == sorted(expected)
+    assert fill_bins(placed.limit(0), items).isEmpty()
+    with pytest.raises(Exception, match="fewer ids than were packed"):
+        fill_bins(placed, items.limit(0)).collect()
