@@ -160,6 +160,7 @@ def audit_sample(transactions: DataFrame, certain_size: int = 5000, seed: int =
 
     ``weight`` is the inverse of that chance. A draw is a hash of the seed, the row and its number
     among equal rows, so the sample does not depend on row order, partitioning or task retries.
+    Rows with a chance of 0 or 1 need no draw, and are not shuffled.
     """
     chance = F.least(F.abs(F.col("transaction_amount").cast("double")) / certain_size, F.lit(1.0))
 
@@ -168,9 +169,12 @@ def audit_sample(transactions: DataFrame, certain_size: int = 5000, seed: int =
         return F.shiftrightunsigned(bits, 11) / float(1 << 53) < chance
 
     copies = F.col("count")
-    counted = postings(transactions).groupBy(*TRANSACTION_COLUMNS).count()
+    rows = postings(transactions).select(*TRANSACTION_COLUMNS)
+    counted = rows.filter((chance > 0) & (chance < 1)).groupBy(*TRANSACTION_COLUMNS).count()
     return (
         repeat_rows(counted.filter((copies > 1) | drawn(F.lit(1))), copies)
         .filter(drawn(F.col("copy_no")))
-        .select(*TRANSACTION_COLUMNS, (1 / chance).alias("weight"))
+        .select(*TRANSACTION_COLUMNS)
+        .union(rows.filter(chance == 1))
+        .withColumn("weight", 1 / chance)
     )
