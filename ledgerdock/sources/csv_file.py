@@ -20,12 +20,14 @@ _CONTENTS = {
     "filled_lines": ("count", "filled_pos", "sum"),
     "most_fields": ("max", "field_count", "max"),
     "open_quote_pos": ("min", "open_pos", "min"),
+    "last_pos": ("max", "line_pos", "max"),
     "all_utf8": ("every", "is_utf8", "every"),
 }
 _CONCLUSIONS = {
     "record_count": "greatest(filled_lines - 1, 0)",
     "most_fields": "most_fields",
     "open_quote_pos": "open_quote_pos",
+    "cut_off_pos": "if(open_quote_pos = last_pos, last_pos, NULL)",
     "read_error": "if(all_utf8, NULL, 'the file is not UTF-8')",
 }
 
@@ -90,7 +92,8 @@ def describe_files(
 ) -> list[CsvFile]:
     """Fill in the files' layout, taking each line for a row. Only the summaries are shuffled.
 
-    A header at position 0 comes with that pass. Any other is then fetched by its position.
+    A header at position 0 comes with that pass. Any other is then fetched by its position. A
+    ``cut_off_pos`` is found here only if the last line is the first to leave a quote open.
     """
     described = _updated(files, file_summaries(lines_of(files), dialect, headers_only))
     if further_down := [file for file in described if file.header_pos]:

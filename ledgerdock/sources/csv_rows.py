@@ -9,6 +9,8 @@ is open. Each line is therefore read both ways. It ``opens`` if it ends inside q
 outside them, and it ``stays_open`` if it does so when begun inside. A block has the same two facts.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -34,11 +36,11 @@ def number_lines(lines: DataFrame, name: str, span: int = BLOCK_SPAN) -> DataFra
 
 
 def quote_blocks(lines: DataFrame, dialect: Dialect, span: int = BLOCK_SPAN) -> DataFrame:
-    """One row per block, with the positions of the CSV rows that are open at its two ends.
+    """One row per block, with ``open_before``: the position of a CSV row that runs into it.
 
-    ``open_before`` and ``open_after`` are null where the block begins or ends between rows.
+    A file's last block also has the ``cut_off_pos`` of a row that never closes. Both may be null.
     """
-    narrow = _read_both_ways(_blocked(lines, span), dialect).drop("line_text")
+    narrow = _blocked(lines, span).withColumns(_both_readings(dialect)).drop("line_text")
     outside, inside = F.lit(False), F.lit(True)
     summaries = (
         _with_earlier_effect(narrow, _earlier(_BLOCK, "line_pos"))
@@ -56,18 +58,15 @@ def quote_blocks(lines: DataFrame, dialect: Dialect, span: int = BLOCK_SPAN) ->
         F.col("last_row_if_outside")
     )
     row_before = F.max(last_row).over(earlier)
+    is_last = F.lead("block").over(Window.partitionBy("file_id").orderBy("block")).isNull()
+    cut_off = is_last & _ends_inside(outside)
     return _with_earlier_effect(summaries, earlier).select(
         *_BLOCK,
         F.when(begins_inside, row_before).alias("open_before"),
-        F.when(_ends_inside(outside), F.coalesce(last_row, row_before)).alias("open_after"),
+        F.when(cut_off, F.coalesce(last_row, row_before)).alias("cut_off_pos"),
     )
 
 
-def cut_off_rows(blocks: DataFrame) -> DataFrame:
-    """Each ``file_id`` of some :func:`quote_blocks`, and where a row starts that never closes."""
-    return blocks.groupBy("file_id").agg(F.max_by("open_after", "block").alias("cut_off_pos"))
-
-
 def join_quoted_lines(
     lines: DataFrame, blocks: DataFrame, dialect: Dialect, span: int = BLOCK_SPAN
 ) -> DataFrame:
@@ -79,7 +78,7 @@ def join_quoted_lines(
     opened = _opened_row(open_before.isNotNull())
     continued = F.coalesce(F.max(opened).over(earlier), open_before)
     row_pos = F.when(_begins_inside(open_before.isNotNull()), continued).otherwise(opened)
-    read = _read_both_ways(_blocked(lines, span), dialect).join(blocks, _BLOCK)
+    read = _blocked(lines, span).withColumns(_both_readings(dialect)).join(blocks, _BLOCK)
     placed = _with_earlier_effect(read, earlier).select(*lines.columns, row_pos.alias("row_pos"))
     text_in_order = "sort_array(collect_list(struct(line_pos, line_text))).line_text"
     joined = (
@@ -98,13 +97,14 @@ def _earlier(group: list[str], order: str) -> WindowSpec:
     return Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _read_both_ways(lines: DataFrame, dialect: Dialect) -> DataFrame:
+@cache
+def _both_readings(dialect: Dialect) -> dict[str, Column]:
     text = F.col("line_text")
     opens, stays_open = (
         dialect.ends_in_quotes(dialect.outline(line))
         for line in (text, F.concat(F.lit(QUOTE), text))
     )
-    return lines.withColumns({"opens": opens, "stays_open": ~text.contains(QUOTE) | stays_open})
+    return {"opens": opens, "stays_open": ~text.contains(QUOTE) | stays_open}
 
 
 def _with_earlier_effect(steps: DataFrame, earlier: WindowSpec) -> DataFrame:

@@ -18,13 +18,7 @@ from ledgerdock.runtime.metadata import attach_metadata, collect_metadata, metad
 from ledgerdock.runtime.storage import TemporaryFolder
 from ledgerdock.runtime.workspace import shared_folder, store
 from ledgerdock.sources.csv_file import CsvFile, describe_files, unmarked
-from ledgerdock.sources.csv_rows import (
-    BLOCK_SPAN,
-    cut_off_rows,
-    join_quoted_lines,
-    number_lines,
-    quote_blocks,
-)
+from ledgerdock.sources.csv_rows import BLOCK_SPAN, join_quoted_lines, number_lines, quote_blocks
 from ledgerdock.sources.landing import LandingFile, LandingSource, of_files
 
 
@@ -191,8 +185,9 @@ class CsvScan:
         folder = self._scratch.enter_context(scratch)
         blocks = quote_blocks(self._row_lines(files), self._dialect, self._block_span)
         blocks = store(blocks, f"{folder}/blocks")
-        cut_offs = dict(collect_metadata(cut_off_rows(blocks), "files"))
-        files = [replace(file, cut_off_pos=cut_offs[file.file_id]) for file in files]
+        ends = blocks.select("file_id", "cut_off_pos").dropna()
+        cut_offs = dict(collect_metadata(ends, "files"))
+        files = [replace(file, cut_off_pos=cut_offs.get(file.file_id)) for file in files]
         wanted = [file for file in files if self._needs_joining(file)]
         if not wanted:
             return files
