@@ -8,7 +8,8 @@ An item is contained in a document to the degree that the document holds its dis
 2. A document is sketched by keeping its hashes up to the ceiling of the partitions that it is large
    enough for. The share of an item's sketch found there estimates containment, however much longer
    the document is (Koslicki and Zabeti, "Improving MinHash via the containment index", 2019).
-3. Candidates are verified on the words of their shingles, so no false match remains.
+3. Candidates are verified on the words of their shingles, so no false match remains. A document
+   meets only its own candidates there, however many other items share a phrase with it.
 
 A sketch is longer than the number of shingles that a leaked item can lack. The search therefore
 misses nothing. Only built-in functions are used, and the text of clean documents is not shuffled.
@@ -50,17 +51,8 @@ def find_leaks(
     item_shingles = materialize(_item_shingles(benchmark, shingle_words), "item-shingles")
     sketches = materialize(_sketches(item_shingles, min_containment), "item-sketches")
     candidates = materialize(_candidates(docs, sketches, shingle_words), "leak-candidates")
-    suspects = docs.select(document_key().alias("document"), "text").join(
-        broadcast_if_small(candidates.select("document")), "document", "left_semi"
-    )
-    shared = (
-        suspects.select("document", F.explode(_phrases(shingle_words)).alias("shingle"))
-        .join(broadcast_if_small(item_shingles), "shingle")
-        .groupBy("document", "item", "item_id", "size")
-        .agg(F.size(F.collect_set("shingle_no")).alias("shared"))
-    )
     return (
-        shared.join(candidates, ["document", "item"], "left_semi")
+        _shared_shingles(docs, candidates, item_shingles, shingle_words)
         .selectExpr("document", "item_id", "shared / size AS containment")
         .filter(F.col("containment") >= min_containment)
     )
@@ -105,10 +97,7 @@ def _item_shingles(benchmark: DataFrame, width: int) -> DataFrame:
         F.xxhash64("item_id", "text").alias("item"), "item_id", _phrases(width).alias("phrases")
     )
     exploded = items.select(
-        "item",
-        "item_id",
-        F.size("phrases").alias("size"),
-        F.posexplode("phrases").alias("shingle_no", "shingle"),
+        "item", "item_id", F.size("phrases").alias("size"), F.explode("phrases").alias("shingle")
     )
     return exploded.withColumn("hash", shingles(F.split("shingle", " "), width, F.xxhash64)[0])
 
@@ -148,3 +137,26 @@ def _candidates(docs: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
         .filter("matches >= min_matches")
         .select("document", "item")
     )
+
+
+def _shared_shingles(
+    docs: DataFrame, candidates: DataFrame, item_shingles: DataFrame, width: int
+) -> DataFrame:
+    """How many of its item's shingles the document of each candidate pair has ``shared``.
+
+    Each pair looks up its item's shingles by document and shingle. A join on the shingle alone
+    would pair every document that has a stock phrase with every item that has it.
+    """
+    held = (
+        docs.select(document_key().alias("document"), "text")
+        .join(broadcast_if_small(candidates.select("document")), "document", "left_semi")
+        .select("document", F.explode(_phrases(width)).alias("shingle"))
+        .join(broadcast_if_small(item_shingles.select("shingle")), "shingle", "left_semi")
+        .distinct()
+    )
+    return (
+        candidates.join(broadcast_if_small(item_shingles), "item")
+        .join(held, ["document", "shingle"], "left_semi")
+        .groupBy("document", "item", "item_id", "size")
+        .agg(F.count("*").alias("shared"))
+    )

@@ -66,6 +66,16 @@ def test_odd_rows_are_judged_by_their_own_texts(spark, capsys):
     assert find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_a_phrase_that_all_items_share_pairs_no_document_with_them_all(spark):
+    size = 20_000
+    question = "concat('which of the following is true of ', concat_ws(' ', own)) AS text"
+    own_words = "transform(sequence(1, 12), n -> concat('w', n, 'x', id)) AS own"
+    items = spark.range(size).selectExpr("id", own_words).selectExpr("id AS item_id", question)
+    leaks = find_leaks(items.withColumnRenamed("item_id", "doc_id"), items)
+    found = leaks.select("document.doc_id", "item_id", "containment")
+    assert sorted(found.collect()) == [(n, n, 1.0) for n in range(size)]
+
+
 def test_the_sample_corpus_against_brute_force(spark, medium_dir):
     rows = jobs.read_table(spark, medium_dir, "documents").select("doc_id", "text").collect()
     items = jobs.read_table(spark, medium_dir, "benchmark").collect()
