@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.llm.columns import whole_text
+from ledgerdock.llm.copies import fold_copies
 from ledgerdock.llm.html_blocks import Block, page_blocks
 from ledgerdock.llm.suffix_array import PageStreams
 from ledgerdock.llm.url_filter import url_host
@@ -33,6 +34,7 @@ from ledgerdock.runtime.workspace import materialize
 _COVERED = 2 / 3
 _REPEAT_DISCOUNT = 4
 _PART = ("host", "part")
+_PAGE_FACTS = ["page_id", "url", "copies"]
 _HOST_FACTS = ["host", "parts", "for_repeat", "for_template"]
 _SIGHTINGS = "host string, parts long, for_repeat long, for_template long, stretch long, pages long"
 
@@ -64,18 +66,22 @@ def extract_main_text(pages: DataFrame, rules: RepeatRules = RepeatRules()) -> D
 
     ``text`` has the kept blocks of the whole ``html`` in page order, one to a line.
     ``repeated_chars`` counts the text that was removed and that the host repeats. A null or empty
-    page gives empty text. A page without a host is compared with no other. Repeated rows give a row
-    each, and of equally strong containers the first holds the article. Other columns are ignored,
-    and no rows give no rows. Only the blocks of a page are shuffled, never its HTML.
+    page gives empty text. A page without a host is compared with no other. Repeated rows count as
+    one page and give a row each. Of equally strong containers the first holds the article. Other
+    columns are ignored, and no rows give no rows. Only the blocks of a page are shuffled, and its
+    HTML only if another row has the same id and URL.
     """
     located = pages.select(
         "page_id", "url", url_host(F.col("url")).alias("host"), whole_text("html").alias("html")
     )
-    hosts = materialize(_hosts(located, rules), "hosts")
+    folded = fold_copies(located, "page_id", "url")
+    hosts = materialize(_hosts(folded.rows, rules), "hosts")
+    draw, blocks = F.xxhash64("page_id", "url", "html"), _blocks(F.col("html"))
     parts = (
-        located.select("page_id", "url", "host", _blocks(F.col("html")).alias("blocks"))
+        folded.rows.withColumns({"draw": draw, "blocks": blocks})
         .join(broadcast_if_small(hosts), "host")
-        .withColumn("part", F.pmod(F.xxhash64("page_id", "url"), "parts"))
+        .withColumn("part", F.pmod("draw", "parts"))
+        .drop("html", "draw")
         .repartition(*_PART)
     )
     length = rules.min_tokens
@@ -87,10 +93,11 @@ def extract_main_text(pages: DataFrame, rules: RepeatRules = RepeatRules()) -> D
         lambda part, stretches: _count_pages(part, stretches, length), _SIGHTINGS
     )
     repeats = _summed(sightings).filter("pages >= for_repeat")
-    result = located.selectExpr("page_id", "url", "'' AS text", "0L n_chars", "0L repeated_chars")
-    return _beside(parts, repeats).applyInArrow(
+    result = folded.rows.selectExpr(*_PAGE_FACTS, "'' AS text", "0L n_chars", "0L repeated_chars")
+    cleaned = _beside(parts, repeats).applyInArrow(
         lambda part, stretches: _clean(part, stretches, length), result.schema.toNullable()
     )
+    return folded.unfold(cleaned).drop("copy_no")
 
 
 def _hosts(located: DataFrame, rules: RepeatRules) -> DataFrame:
@@ -181,7 +188,7 @@ def _clean(part: pa.Table, repeats: pa.Table, length: int) -> pa.Table:
         gone = set(range(len(own))).difference(kept)
         removed.append(sum(len(own[n].text) for n in gone if own_repeated[n]))
     return (
-        part.select(["page_id", "url"])
+        part.select(_PAGE_FACTS)
         .append_column("text", pa.array(texts, pa.string()))
         .append_column("n_chars", pa.array(map(len, texts), pa.int64()))
         .append_column("repeated_chars", pa.array(removed, pa.int64()))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerdock.llm.columns import long_array
+from ledgerdock.llm.copies import fold_copies
 from ledgerdock.runtime.session import shuffle_partitions
 
 _LEAST_KEY = -(2**63)
@@ -38,17 +39,20 @@ def with_row_numbers(frame: DataFrame, key: str) -> tuple[DataFrame, int]:
     """Each ``row``, as a struct, with its ``row_number`` from 0 in key order; and the row count.
 
     Rows with equal keys are ordered by a hash of their content, so the numbers depend on neither
-    the partitioning nor the order of the input. The rows are shuffled once.
+    the partitioning nor the order of the input. The rows are shuffled once, and repeated ones as
+    one row that takes a run of numbers.
     """
     ranges = shuffle_partitions(frame.sparkSession)
-    rows = frame.select(F.col(key).alias("key"), F.struct("*").alias("row"))
+    folded = fold_copies(frame.select(F.col(key).alias("key"), F.struct("*").alias("row")), "key")
     content = F.xxhash64(F.col("row").cast("string"))
-    rows = rows.withColumn("range", key_range(rows, "key", content, ranges))
-    counts = dict(rows.groupBy("range").count().collect())
+    rows = folded.rows.withColumn("range", key_range(folded.rows, "key", content, ranges))
+    counts = dict(rows.groupBy("range").sum("copies").collect())
     *rows_before, total = accumulate((counts.get(n, 0) for n in range(ranges)), initial=0)
-    place = F.row_number().over(Window.partitionBy("range").orderBy("key", content))
-    number = long_array(rows_before)[F.col("range")] + place - 1
-    return rows.repartitionById(ranges, "range").select("row", number.alias("row_number")), total
+    in_order = Window.partitionBy("range").orderBy("key", content)
+    so_far = F.sum("copies").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    end = long_array(rows_before)[F.col("range")] + so_far
+    runs = rows.repartitionById(ranges, "range").select("row", "copies", end.alias("run_end"))
+    return folded.unfold(runs).selectExpr("row", "run_end - copy_no AS row_number"), total
 
 
 def _count_cuts(cuts: list[int], precedes: Callable, value: Column) -> Column:

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerdock.llm.columns import whole_text
+from ledgerdock.llm.copies import fold_copies
 from ledgerdock.llm.ordering import key_range
 from ledgerdock.llm.tokenizing import Encoder, Vocabulary
 from ledgerdock.runtime.session import shuffle_partitions
@@ -82,8 +83,8 @@ def write_token_files(
     shuffle partitions. A task names its file only when it is whole, and a retry writes the same.
 
     A null or empty text is just the end id, and a text of any length is written whole. Null ids
-    come first, equal ids are ordered by a hash of their text, and repeated rows are written each.
-    Other columns are ignored. No documents give an empty index.
+    come first, equal ids are ordered by a hash of their text, and repeated rows are written each,
+    by as many tasks as they fill. Other columns are ignored. No documents give an empty index.
     """
     spark = docs.sparkSession
     storage = Storage(spark, path)
@@ -93,10 +94,13 @@ def write_token_files(
     folder = storage.entry(path).path
     files = files or shuffle_partitions(spark)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    folded = fold_copies(texts, "doc_id")
+    tie_breaker = F.xxhash64("text", F.nullif("copy_no", F.lit(1)))
     written = (
-        texts.withColumn("file_no", key_range(texts, "doc_id", F.xxhash64("text"), files))
+        folded.unfold(folded.rows)
+        .withColumn("file_no", key_range(texts, "doc_id", tie_breaker, files))
         .repartitionById(files, "file_no")
-        .sortWithinPartitions("doc_id", F.xxhash64("text"))
+        .sortWithinPartitions("doc_id", tie_breaker)
         .mapInArrow(partial(_write_file, folder, vocabulary, layout), _FILE_FACTS)
     )
     # This window holds one row per file, so ``files`` bounds it.

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from ledgerdock.llm import jobs
+from ledgerdock.llm import html_extraction, jobs
 from ledgerdock.llm.html_blocks import page_blocks
 from ledgerdock.llm.html_extraction import RepeatRules, extract_main_text
 from ledgerdock.llm.suffix_array import sorted_suffixes
@@ -97,6 +97,21 @@ def test_odd_pages_and_copies(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_parts_stay_small_when_rows_share_their_id_and_url(spark, monkeypatch):
+    clean = html_extraction._clean
+
+    def clean_small_part(part, *rest):
+        if len(part) > 40:
+            raise MemoryError(f"A part holds {len(part)} pages.")
+        return clean(part, *rest)
+
+    monkeypatch.setattr(html_extraction, "_clean", clean_small_part)
+    stories = [prose(n, 30) for n in range(100)] + [prose(0, 30)] * 500
+    pages = pages_of(spark, [(None, "https://one.test/", f"<article>{text}") for text in stories])
+    found = extract_main_text(pages, replace(RepeatRules(), part_pages=10))
+    assert sorted(row.text for row in found.collect()) == sorted(stories)
+
+
 @pytest.mark.parametrize(
     "piece", ["<a ", '<a b="', "<!--", "<script>", "<div>", "</p>", "<![x", "&#9", "9", "<b><p>x"]
 )

@@ -65,6 +65,14 @@ def test_a_hot_key_is_divided_among_ranges(spark):
     assert max(Counter(ranges).values()) < 1100
 
 
+def test_a_row_that_fills_a_third_of_the_table_takes_a_run_of_numbers(spark):
+    rows = spark.range(33_000).selectExpr("if(id % 3 = 0, 15000, id) AS doc_id", "map(1, 2) tags")
+    assigned = assign_shards(rows, 7).selectExpr("row_number", "doc_id", "slot * 7 + shard")
+    numbers, ids, places = zip(*sorted(assigned.collect()))
+    assert list(numbers) == sorted(places) == list(range(33_000))
+    assert list(ids) == sorted(n if n % 3 else 15_000 for n in range(33_000))
+
+
 def test_the_shipping_list(spark, small_dir):
     texts = dict(jobs.read_table(spark, small_dir, "documents").select("doc_id", "text").collect())
     rows = jobs.shard_assignments(spark, small_dir).collect()

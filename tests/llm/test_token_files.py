@@ -102,3 +102,13 @@ def test_checksums_of_the_sample_corpus(spark, small_dir, encode):
     assert bag(jobs.token_file_checksums(spark, small_dir)) == bag(
         (doc.doc_id, start, len(own), zlib.crc32(own)) for doc, start, own in zip(docs, starts, ids)
     )
+
+
+def test_a_much_repeated_row_is_written_by_several_tasks(spark, tmp_path):
+    docs = spark.range(3000).selectExpr("if(id % 4 > 0, 1500, id) AS doc_id", "'one two' AS text")
+    path = str(tmp_path / "tokens")
+    index = write_token_files(docs, path, read_vocabulary(), SequenceLayout(2, 16), files=8)
+    assert max(file.documents for file in index.collect()) < 800
+    rows = read_token_files(spark, path).orderBy("start").collect()
+    assert [row.doc_id for row in rows] == sorted(row.doc_id for row in docs.collect())
+    assert [row.start for row in rows] == list(range(0, 9000, 3))
