@@ -6,7 +6,8 @@ how far to trust its forerunners on unseen text, not on text that they have memo
 
 Terms are whole words and their first few letters, so that inflected forms share their evidence.
 Spark counts them over the training sample and keeps those that go significantly with a category.
-The models are then fitted on that small vocabulary. Scoring reads whole texts without a shuffle.
+Each model is fitted on its own category's small vocabulary, and hears of the other categories only
+through their probabilities. Scoring reads whole texts without a shuffle.
 """
 
 from collections.abc import Iterator, Sequence
@@ -66,10 +67,12 @@ def fit_toxicity_chain(
     At most ``max_rows`` labelled documents are used, those with the least hash of their id. Equal
     texts count once, so no copy stands in another fold, and where labels disagree 1 wins. A null
     label leaves a row out of that one model; a null id or text leaves it out of all. A category
-    without a positive example is never predicted.
+    without a positive example is never predicted. Each has up to ``max_terms`` terms of its own, so
+    a common category cannot crowd out those of a rare one.
     """
     sample = materialize(_sample(docs, labels, categories, max_rows), "toxicity-sample")
-    terms = _telling_terms(sample, len(categories), max_terms)
+    vocabularies = _telling_terms(sample, len(categories), max_terms)
+    terms = np.unique(np.concatenate(vocabularies))
 
     @F.arrow_udf(SPARSE_ROW)
     def featurize(texts: pa.Array) -> pa.Array:
@@ -81,8 +84,9 @@ def fit_toxicity_chain(
     truths = np.array(table["labels"].to_pylist(), float).reshape(-1, len(categories))
     fold = table["draw"].to_numpy() % folds
     links, earlier = [], np.empty((len(rows), 0))
-    for truth in truths.T:
-        inputs = _inputs(rows, earlier)
+    for truth, vocabulary in zip(truths.T, vocabularies):
+        is_own = np.isin(terms, vocabulary)
+        inputs = _inputs(rows.with_values(rows.values * is_own[rows.columns]), earlier)
         links.append(_fit_link(inputs, truth, len(terms)))
         if len(links) < len(categories):
             earlier = np.column_stack([earlier, _out_of_fold(inputs, truth, len(terms), fold)])
@@ -122,8 +126,8 @@ def _sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], rows:
     )
 
 
-def _telling_terms(sample: DataFrame, categories: int, limit: int) -> np.ndarray:
-    """The terms that positive texts hold more often than their share of all terms explains."""
+def _telling_terms(sample: DataFrame, categories: int, limit: int) -> list[np.ndarray]:
+    """For each category, the terms that its texts hold more often than their size explains."""
     held = sample.select(
         "labels", F.explode(F.arrow_udf(_distinct_terms, "array<long>")("words")).alias("term")
     )
@@ -135,18 +139,15 @@ def _telling_terms(sample: DataFrame, categories: int, limit: int) -> np.ndarray
     counts = held.groupBy("term").agg(*(tally.alias(name) for name, tally in tallies.items()))
     counts = materialize(counts, "term-counts")
     totals = counts.agg(*(F.sum(name).alias(name) for name in tallies)).first()
-    evidence = [
-        _likelihood_ratio(F.col(yes), F.col(no), totals[yes] / (totals[yes] + totals[no]))
-        for yes, no in ((f"positive_{n}", f"negative_{n}") for n in range(categories))
-        if totals[yes] and totals[no]
-    ]
-    best = (
-        counts.select("term", F.array_max(F.array(F.lit(0.0), *evidence)).alias("evidence"))
-        .filter(F.col("evidence") >= _SIGNIFICANT)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(limit)
-    )
-    return np.array([row.term for row in best.collect()], np.int64)
+
+    def best(yes: str, no: str) -> list[int]:
+        if not (totals[yes] and totals[no]):
+            return []
+        ratio = _likelihood_ratio(F.col(yes), F.col(no), totals[yes] / (totals[yes] + totals[no]))
+        ranked = counts.filter(ratio >= _SIGNIFICANT).orderBy(ratio.desc(), "term")
+        return [row.term for row in ranked.limit(limit).collect()]
+
+    return [np.array(best(f"positive_{n}", f"negative_{n}"), np.int64) for n in range(categories)]
 
 
 def _likelihood_ratio(positive: Column, negative: Column, share: float) -> Column:

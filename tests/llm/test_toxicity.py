@@ -48,6 +48,20 @@ def test_the_filter_keeps_odd_but_harmless_rows(spark, chain):
     assert bag(kept) == bag(documents(spark, odd_rows()))
 
 
+def test_a_rare_category_keeps_its_terms_beside_a_common_one(spark):
+    flags = {n: (int(n % 2 == 0), int(n % 15 == 0)) for n in range(300)}
+    advert = prose(-5, 30)
+    rows = [
+        (n, f"{prose(n + 10, 40)} {advert * spam} {'blyx ' * 3 * rude}")
+        for n, (spam, rude) in flags.items()
+    ]
+    labelled = [(n, *own) for n, own in flags.items()]
+    labels = metadata_table(spark, labelled, "doc_id long, spam int, toxic int")
+    chain = fit_toxicity_chain(documents(spark, rows), labels, ["spam", "toxic"], max_terms=20)
+    unseen = documents(spark, [(1, f"{prose(900, 40)} blyx blyx blyx"), (2, advert)])
+    assert [row.doc_id for row in remove_toxic(unseen, chain, "toxic").collect()] == [2]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, odd_rows())
     untrained = fit_toxicity_chain(docs, metadata_table(spark, [], LABELS_DDL), CATEGORIES)
