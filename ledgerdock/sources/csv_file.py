@@ -89,13 +89,15 @@ def describe_files(
     lines_of: Callable[[Sequence[CsvFile]], DataFrame],
     dialect: Dialect,
     headers_only: bool = False,
+    marked: bool = True,
 ) -> list[CsvFile]:
     """Fill in the files' layout, taking each line for a row. Only the summaries are shuffled.
 
     A header at position 0 comes with that pass. Any other is then fetched by its position. A
     ``cut_off_pos`` is found here only if the last line is the first to leave a quote open.
+    ``marked`` says that a file may still begin with its byte-order mark.
     """
-    described = _updated(files, file_summaries(lines_of(files), dialect, headers_only))
+    described = _updated(files, file_summaries(lines_of(files), dialect, headers_only, marked))
     if further_down := [file for file in described if file.header_pos]:
         places = [(file.file_id, file.header_pos, file.first_pos) for file in further_down]
         ddl = "file_id bigint, header_pos bigint, first_pos bigint"
@@ -109,11 +111,14 @@ def describe_files(
     return described
 
 
-def file_summaries(lines: DataFrame, dialect: Dialect, headers_only: bool = False) -> DataFrame:
+def file_summaries(
+    lines: DataFrame, dialect: Dialect, headers_only: bool = False, marked: bool = True
+) -> DataFrame:
     """One row per file, with attributes of :class:`CsvFile`. ``headers_only`` parses no record."""
     facts, conclusions = (_PLACES, {}) if headers_only else (_PLACES | _CONTENTS, _CONCLUSIONS)
+    text = F.col("line_text")
     return (
-        lines.withColumn("bare_text", csv_text.without_byte_order_mark(F.col("line_text")))
+        lines.withColumn("bare_text", csv_text.without_byte_order_mark(text) if marked else text)
         .withColumn("outline", dialect.outline(F.col("bare_text")))
         .withColumns(_line_facts(dialect))
         .groupBy("file_id", F.expr("if(line_pos = 0, line_text, NULL) AS opening"))

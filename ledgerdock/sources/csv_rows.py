@@ -25,7 +25,7 @@ _BLOCK = ["file_id", "block"]
 def number_lines(lines: DataFrame, name: str, span: int = BLOCK_SPAN) -> DataFrame:
     """Number the rows of each file from 1."""
     blocked = _blocked(lines, span)
-    before = F.zeroifnull(F.sum(F.count("*")).over(_earlier(["file_id"], "block")))
+    before = F.zeroifnull(F.sum(F.count("*")).over(_earlier_blocks()))
     carried = blocked.groupBy(_BLOCK).agg(before.alias("lines_before"))
     place = F.row_number().over(Window.partitionBy(_BLOCK).orderBy("line_pos"))
     return (
@@ -35,66 +35,85 @@ def number_lines(lines: DataFrame, name: str, span: int = BLOCK_SPAN) -> DataFra
     )
 
 
-def quote_blocks(lines: DataFrame, dialect: Dialect, span: int = BLOCK_SPAN) -> DataFrame:
+def join_quoted_lines(lines: DataFrame, dialect: Dialect, span: int = BLOCK_SPAN) -> DataFrame:
+    """Join the lines of each CSV row, giving the row the position of its first line.
+
+    Rows of one line pass by the aggregation. Of a row that never closes, and so may be of any
+    length, only the first line stays.
+    """
+    read = _blocked(lines, span).withColumns(_both_readings(dialect))
+    # A task holds the summaries of its own blocks only, and the lines need no sort to meet them.
+    informed = read.join(_quote_blocks(read).hint("shuffle_hash"), _BLOCK)
+    placed = (
+        _with_earlier_effect(informed, _earlier_lines())
+        .filter("cut_off_pos IS NULL OR line_pos <= cut_off_pos")
+        .select(*lines.columns, _row_position())
+    )
+    text_in_order = "sort_array(collect_list(struct(line_pos, line_text))).line_text"
+    joined = (
+        placed.filter("row_pos IS NOT NULL")
+        .groupBy("file_id", "row_pos")
+        .agg(F.array_join(F.expr(text_in_order), "\n"))
+    )
+    return placed.filter("row_pos IS NULL").select("file_id", "line_pos", "line_text").union(joined)
+
+
+def _quote_blocks(read: DataFrame) -> DataFrame:
     """One row per block, with ``open_before``: the position of a CSV row that runs into it.
 
-    A file's last block also has the ``cut_off_pos`` of a row that never closes. Both may be null.
+    Each also has the ``cut_off_pos`` of a row of its file that never closes. Both may be null.
     """
-    narrow = _blocked(lines, span).withColumns(_both_readings(dialect)).drop("line_text")
+    summaries = _with_earlier_effect(read, _earlier_lines()).groupBy(_BLOCK).agg(*_block_summary())
+    return _with_earlier_effect(summaries, _earlier_blocks()).select(*_BLOCK, *_block_context())
+
+
+@cache
+def _block_summary() -> tuple[Column, ...]:
     outside, inside = F.lit(False), F.lit(True)
-    summaries = (
-        _with_earlier_effect(narrow, _earlier(_BLOCK, "line_pos"))
-        .groupBy(_BLOCK)
-        .agg(
-            F.max_by(_ends_inside(outside), "line_pos").alias("opens"),
-            F.max_by(_ends_inside(inside), "line_pos").alias("stays_open"),
-            F.max(_opened_row(outside)).alias("last_row_if_outside"),
-            F.max(_opened_row(inside)).alias("last_row_if_inside"),
-        )
+    return (
+        F.max_by(_ends_inside(outside), "line_pos").alias("opens"),
+        F.max_by(_ends_inside(inside), "line_pos").alias("stays_open"),
+        F.max(_opened_row(outside)).alias("last_row_if_outside"),
+        F.max(_opened_row(inside)).alias("last_row_if_inside"),
     )
-    earlier = _earlier(["file_id"], "block")
+
+
+@cache
+def _block_context() -> tuple[Column, ...]:
+    outside, whole_file = F.lit(False), Window.partitionBy("file_id")
     begins_inside = _begins_inside(outside)
     last_row = F.when(begins_inside, F.col("last_row_if_inside")).otherwise(
         F.col("last_row_if_outside")
     )
-    row_before = F.max(last_row).over(earlier)
-    is_last = F.lead("block").over(Window.partitionBy("file_id").orderBy("block")).isNull()
-    cut_off = is_last & _ends_inside(outside)
-    return _with_earlier_effect(summaries, earlier).select(
-        *_BLOCK,
-        F.when(begins_inside, row_before).alias("open_before"),
-        F.when(cut_off, F.coalesce(last_row, row_before)).alias("cut_off_pos"),
+    is_cut_off = F.max_by(_ends_inside(outside), "block").over(whole_file)
+    return (
+        F.when(begins_inside, F.max(last_row).over(_earlier_blocks())).alias("open_before"),
+        F.when(is_cut_off, F.max(last_row).over(whole_file)).alias("cut_off_pos"),
     )
 
 
-def join_quoted_lines(
-    lines: DataFrame, blocks: DataFrame, dialect: Dialect, span: int = BLOCK_SPAN
-) -> DataFrame:
-    """Join the lines of each CSV row, giving the row the position of its first line.
-
-    ``blocks`` are the :func:`quote_blocks` of the lines. Rows of one line pass by the aggregation.
-    """
-    earlier, open_before = _earlier(_BLOCK, "line_pos"), F.col("open_before")
+@cache
+def _row_position() -> Column:
+    """Where a line's row starts, or null if the line is a whole row."""
+    open_before = F.col("open_before")
     opened = _opened_row(open_before.isNotNull())
-    continued = F.coalesce(F.max(opened).over(earlier), open_before)
+    continued = F.coalesce(F.max(opened).over(_earlier_lines()), open_before)
     row_pos = F.when(_begins_inside(open_before.isNotNull()), continued).otherwise(opened)
-    read = _blocked(lines, span).withColumns(_both_readings(dialect)).join(blocks, _BLOCK)
-    placed = _with_earlier_effect(read, earlier).select(*lines.columns, row_pos.alias("row_pos"))
-    text_in_order = "sort_array(collect_list(struct(line_pos, line_text))).line_text"
-    joined = (
-        placed.filter("row_pos IS NOT NULL")
-        .groupBy("file_id", "row_pos")
-        .agg(F.array_join(F.expr(text_in_order), "\n"))
-    )
-    return placed.filter("row_pos IS NULL").select("file_id", "line_pos", "line_text").union(joined)
+    return row_pos.alias("row_pos")
 
 
 def _blocked(lines: DataFrame, span: int) -> DataFrame:
     return lines.withColumn("block", F.expr(f"line_pos div {span}"))
 
 
-def _earlier(group: list[str], order: str) -> WindowSpec:
-    return Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+@cache
+def _earlier_lines() -> WindowSpec:
+    return Window.partitionBy(_BLOCK).orderBy("line_pos").rowsBetween(Window.unboundedPreceding, -1)
+
+
+@cache
+def _earlier_blocks() -> WindowSpec:
+    return Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
 
 
 @cache

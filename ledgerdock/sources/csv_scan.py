@@ -14,11 +14,11 @@ from ledgerdock.functions import csv_text
 from ledgerdock.functions.conversion import MISSING_TOKENS, null_if_missing
 from ledgerdock.functions.csv_text import DATA_DIALECT, Dialect
 from ledgerdock.runtime.failures import SPARK_FAILURES, first_line, is_read_failure
-from ledgerdock.runtime.metadata import attach_metadata, collect_metadata, metadata_table
+from ledgerdock.runtime.metadata import attach_metadata, metadata_table
 from ledgerdock.runtime.storage import TemporaryFolder
 from ledgerdock.runtime.workspace import shared_folder, store
 from ledgerdock.sources.csv_file import CsvFile, describe_files, unmarked
-from ledgerdock.sources.csv_rows import BLOCK_SPAN, join_quoted_lines, number_lines, quote_blocks
+from ledgerdock.sources.csv_rows import BLOCK_SPAN, join_quoted_lines, number_lines
 from ledgerdock.sources.landing import LandingFile, LandingSource, of_files
 
 
@@ -180,22 +180,14 @@ class CsvScan:
         return [rejoined.get(file.file_id, file) for file in described]
 
     def _rejoined(self, files: list[CsvFile]) -> list[CsvFile]:
-        """Find where the files' rows end, and store the rows of those that will be read."""
+        """Store the files' rows, and describe the files anew by those."""
         scratch = TemporaryFolder(self.spark, shared_folder(self.spark), "scratch")
         folder = self._scratch.enter_context(scratch)
-        blocks = quote_blocks(self._row_lines(files), self._dialect, self._block_span)
-        blocks = store(blocks, f"{folder}/blocks")
-        ends = blocks.select("file_id", "cut_off_pos").dropna()
-        cut_offs = dict(collect_metadata(ends, "files"))
-        files = [replace(file, cut_off_pos=cut_offs.get(file.file_id)) for file in files]
-        wanted = [file for file in files if self._needs_joining(file)]
-        if not wanted:
-            return files
-        rows = join_quoted_lines(self._row_lines(wanted), blocks, self._dialect, self._block_span)
+        rows = join_quoted_lines(self._unmarked_lines(files), self._dialect, self._block_span)
         rows = store(rows, f"{folder}/rows")
-        by_rows = describe_files(wanted, partial(of_files, rows), self._dialect)
-        self._joined.append(({file.file_id for file in wanted}, rows))
-        return by_rows + [file for file in files if not self._needs_joining(file)]
+        by_rows = describe_files(files, partial(of_files, rows), self._dialect, marked=False)
+        self._joined.append(({file.file_id for file in files}, rows))
+        return by_rows
 
     def _needs_joining(self, file: CsvFile) -> bool:
         if file.header is None:
@@ -204,16 +196,11 @@ class CsvScan:
             return False
         return file.cut_off_pos is None or self._depth is Depth.DAMAGED_FILES
 
-    def _row_lines(self, files: list[CsvFile]) -> DataFrame:
-        """The files' lines. Of a cut-off row, which may be of any length, only the first stays."""
-        lines = attach_metadata(
-            self.source.lines(files),
-            [(file.file_id, file.first_pos, file.cut_off_pos) for file in files],
-            "file_id bigint, first_pos bigint, cut_off_pos bigint",
-        )
-        return lines.filter("cut_off_pos IS NULL OR line_pos <= cut_off_pos").select(
-            "file_id", "line_pos", unmarked("line_text", "line_pos").alias("line_text")
-        )
+    def _unmarked_lines(self, files: list[CsvFile]) -> DataFrame:
+        starts = [(file.file_id, file.first_pos) for file in files]
+        lines = attach_metadata(self.source.lines(files), starts, "file_id long, first_pos long")
+        text = unmarked("line_text", "line_pos")
+        return lines.select("file_id", "line_pos", text.alias("line_text"))
 
 
 def distinct_columns(files: Iterable[CsvFile]) -> list[FileColumn]:

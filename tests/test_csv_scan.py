@@ -28,6 +28,7 @@ READABLE = {
     "lone quotes": ('A\n"\n"\n"""\n"""\n', [["A"], ["\n"], ['"\n"']]),
     "blank lines": ('\n \t\nA\n\n""\n \r\n x\n', [["A"], [""], [" x"]]),
     "mark": (f'{BOM}"A,a",B\n{BOM}1\n{BOM}\n', [["A,a", "B"], [f"{BOM}1"], [BOM]]),
+    "later mark": (f'A\n{BOM}"x\ny\n', [["A"], [f'{BOM}"x'], ["y"]]),
     "mark alone": (f"{BOM}\nA\n1\n", [["A"], ["1"]]),
     "broken header": (f'{BOM}"A\na",B\n1,2\n', [["A\na", "B"], ["1", "2"]]),
     "header again": ("A,B\n1,2\nA,B\n", [["A", "B"], ["1", "2"], ["A", "B"]]),
@@ -55,6 +56,7 @@ UNREADABLE = {
     "cut off": ('A,B\n"a\nb",1\n2,"x\ny\nz\n', "ends inside"),
     "cut off header": ('"A\n', "ends inside"),
     "cut off after inches": ('A,B\n5",x\n7","y\nmore,rows\n', "ends inside"),
+    "cut off after a mark": (f'A,B\n"a\nb"\n{BOM}"x,"y\nmore,rows\n', "ends inside"),
     "reopened and cut off": ('A,B\n"a\nb","c\n', "ends inside"),
 }
 
