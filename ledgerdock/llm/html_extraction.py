@@ -49,8 +49,8 @@ class RepeatRules:
 
     Beside the article, it does if it is *repeated*: on ``repeat_share`` of the host's pages and on
     two at least. Articles may quote each other, so inside one it must be part of the *template*: on
-    ``template_share`` of the pages and on ``template_pages`` at least. Identical pages are no
-    evidence. The sizes of a part bound the work of a task and do not affect the result.
+    ``template_share`` of the pages and on ``template_pages`` at least. Identical pages count
+    once. The sizes of a part bound the work of a task and do not affect the result.
     """
 
     min_tokens: int = 8
@@ -75,10 +75,13 @@ def extract_main_text(pages: DataFrame, rules: RepeatRules = RepeatRules()) -> D
         "page_id", "url", url_host(F.col("url")).alias("host"), whole_text("html").alias("html")
     )
     folded = fold_copies(located, "page_id", "url")
-    hosts = materialize(_hosts(folded.rows, rules), "hosts")
+    versioned = folded.rows.withColumn("version", F.xxhash64("html"))
+    versions = materialize(_versions(versioned), "versions")
+    hosts = materialize(_hosts(versions, rules), "hosts")
     draw, blocks = F.xxhash64("page_id", "url", "html"), _blocks(F.col("html"))
     parts = (
-        folded.rows.withColumns({"draw": draw, "blocks": blocks})
+        _with_witnesses(versioned, versions)
+        .withColumns({"draw": draw, "blocks": blocks})
         .join(broadcast_if_small(hosts), "host")
         .withColumn("part", F.pmod("draw", "parts"))
         .drop("html", "draw")
@@ -100,20 +103,36 @@ def extract_main_text(pages: DataFrame, rules: RepeatRules = RepeatRules()) -> D
     return folded.unfold(cleaned).drop("copy_no")
 
 
-def _hosts(located: DataFrame, rules: RepeatRules) -> DataFrame:
-    """Each host's pages and parts, and the pages that make a substring a repeat or a template."""
-    versions = located.groupBy("host", F.xxhash64("html")).agg(
-        F.count("*").alias("pages"), F.sum(F.octet_length("html")).alias("bytes")
+def _versions(versioned: DataFrame) -> DataFrame:
+    """Each distinct page of a host, with the rows and bytes that it takes, and its first row."""
+    return versioned.groupBy("host", "version").agg(
+        F.count("*").alias("pages"),
+        F.sum(F.octet_length("html")).alias("bytes"),
+        F.min(F.xxhash64("page_id", "url")).alias("first_row"),
+    )
+
+
+def _with_witnesses(versioned: DataFrame, versions: DataFrame) -> DataFrame:
+    """Mark the rows on which repeats are counted: one for each distinct page of a host."""
+    copied = versions.filter("pages > 1").select("host", "version", "first_row")
+    is_first = F.coalesce(F.col("first_row") == F.xxhash64("page_id", "url"), F.lit(True))
+    return (
+        versioned.join(broadcast_if_small(copied), ["host", "version"], "left")
+        .withColumn("is_witness", is_first & (F.col("host") != ""))
+        .drop("version", "first_row")
     )
+
+
+def _hosts(versions: DataFrame, rules: RepeatRules) -> DataFrame:
+    """Each host's pages and parts, and the pages that make a substring a repeat or a template."""
     pages, distinct = F.sum("pages"), F.count("*")
 
     def needed(share: float, least: int) -> Column:
-        copies = F.when(F.col("host") == "", pages).otherwise(pages - distinct)
-        return F.greatest(F.ceil(distinct * share), F.lit(least)) + copies
+        return F.greatest(F.ceil(distinct * share), F.lit(least))
 
     parts = F.ceil(F.greatest(pages / rules.part_pages, F.sum("bytes") / rules.part_bytes))
     return versions.groupBy("host").agg(
-        pages.alias("host_pages"),
+        distinct.alias("host_pages"),
         parts.alias("parts"),
         needed(rules.repeat_share, 2).alias("for_repeat"),
         needed(rules.template_share, rules.template_pages).alias("for_template"),
@@ -159,14 +178,15 @@ def _listed(row: pa.Table, name: str) -> np.ndarray:
 
 
 def _find_repeats(part: pa.Table, length: int) -> pa.Table:
-    fair_share = part["for_repeat"][0].as_py() * len(part) / part["host_pages"][0].as_py()
-    streams = PageStreams(_unpacked(part), length)
+    witnesses = part.filter(part["is_witness"])
+    fair_share = part["for_repeat"][0].as_py() * len(witnesses) / part["host_pages"][0].as_py()
+    streams = PageStreams(_unpacked(witnesses), length)
     return _sightings(part, *streams.repeated_stretches(_REPORTED_FROM * fair_share))
 
 
 def _count_pages(part: pa.Table, candidates: pa.Table, length: int) -> pa.Table:
     stretches = _listed(candidates, "stretches")
-    pages = PageStreams(_unpacked(part), length).pages_with(stretches)
+    pages = PageStreams(_unpacked(part.filter(part["is_witness"])), length).pages_with(stretches)
     return _sightings(part, stretches[pages > 0], pages[pages > 0])
 
 

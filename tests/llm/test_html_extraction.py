@@ -86,6 +86,18 @@ def test_repeats_alone_reveal_the_boilerplate_however_a_host_is_divided(spark, p
     assert all((row.repeated_chars > 1000) == (row.page_id > 1) for row in found)
 
 
+@pytest.mark.parametrize("filler, left", [(None, ""), (f"<p>{prose(5, 12)}", prose(5, 12))])
+def test_identical_pages_count_once(spark, filler, left):
+    cases = list(unmarked_site("one.test", 1000, 30))
+    (_, _, quoting), text = cases[0]
+    cases += [((n, f"https://one.test/copy/{n}", quoting), text) for n in range(100, 120)]
+    cases += [((n, f"https://one.test/gone/{n}", filler), left) for n in range(25)]
+    rules = replace(RepeatRules(), part_pages=10)
+    found = extract_main_text(pages_of(spark, [row for row, _ in cases]), rules).collect()
+    assert {row.page_id: row.text for row in found} == {row[0]: text for row, text in cases}
+    assert all((row.repeated_chars > 0) == (row.page_id >= 100) for row in found)
+
+
 def test_odd_pages_and_copies(spark):
     cases = [((n, None, page), text) for n, (page, text) in enumerate(SINGLE_PAGES)]
     story = prose(1, 50)
