@@ -1,10 +1,9 @@
 """The main text of web pages, found by removing what the pages of a host have in common.
 
 1. Each page becomes a stream of tags and words. A host's pages are dealt into bounded parts.
-2. A suffix array over each part's concatenated streams finds the long substrings that it repeats on
-   distinct pages. Summed over the parts, these reports rule out all but a bounded number of them.
-3. Those are counted in every part, so the counts are exact however a host was divided (Cao and
-   Wang, "Efficient top-k query calculation in distributed networks", PODC 2004).
+2. A suffix array over each part's concatenated streams counts the distinct pages of every stretch.
+3. All these counts are summed by host and stretch, so they are exact however a host was divided.
+   The totals of the repeated stretches go back only to the parts that hold them.
 4. Blocks of text that they cover are removed, and the unique runs that hold the article are kept.
 
 No repeat can reveal a reader's comment, a one-off advert or the menu of a host's only page. Such
@@ -13,11 +12,14 @@ blocks go as well where the markup names them as furniture or they are just link
 
 import json
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import accumulate, groupby, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,36 +27,33 @@ from pyspark.sql import functions as F
 from ledgerdock.llm.columns import whole_text
 from ledgerdock.llm.copies import fold_copies
 from ledgerdock.llm.html_blocks import Block, page_blocks
-from ledgerdock.llm.suffix_array import PageStreams
+from ledgerdock.llm.suffix_array import PageStreams, pages_in, tally_marks
 from ledgerdock.llm.url_filter import url_host
 from ledgerdock.operators.skew import broadcast_if_small
 from ledgerdock.runtime.workspace import materialize
 
 # The share of its words that repeats must cover for a block to go with them.
 _COVERED = 2 / 3
-_REPEAT_DISCOUNT = 4
+# Text counts for less towards the body the more pages hold it, within these bounds.
+_LEAST_DISCOUNT, _MOST_DISCOUNT = 4, 20
 _PART = ("host", "part")
 _PAGE_FACTS = ["page_id", "url", "copies"]
-_HOST_FACTS = ["host", "parts", "for_repeat", "for_template"]
-_SIGHTINGS = "host string, parts long, for_repeat long, for_template long, stretch long, pages long"
-
-# A part reports what reaches this fraction of its fair share of a repeat. The silent parts together
-# then hold less than this fraction of a repeat, so the reports of a true one add up to the rest.
-_REPORTED_FROM = 0.75
+_COUNTS = "host string, part long, bucket long, stretches binary, tallies binary"
 
 
 @dataclass(frozen=True)
 class RepeatRules:
     """When a substring of at least ``min_tokens`` tags and words counts as boilerplate.
 
-    Beside the article, it does if it is *repeated*: on ``repeat_share`` of the host's pages and on
-    two at least. Articles may quote each other, so inside one it must be part of the *template*: on
-    ``template_share`` of the pages and on ``template_pages`` at least. Identical pages count
-    once. The sizes of a part bound the work of a task and do not affect the result.
+    Beside the article, it does if it is *repeated*: on ``repeat_pages`` of the host's pages.
+    Articles may quote each other, so inside one it must be part of a *template*: on
+    ``template_pages`` at least, and either on the very same pages as a block beside the article,
+    however large the host, or on ``template_share`` of all pages. Identical pages count once. The
+    sizes of a part bound the work of a task and do not affect the result.
     """
 
     min_tokens: int = 8
-    repeat_share: float = 0.01
+    repeat_pages: int = 2
     template_share: float = 0.6
     template_pages: int = 4
     part_pages: int = 200
@@ -68,8 +67,8 @@ def extract_main_text(pages: DataFrame, rules: RepeatRules = RepeatRules()) -> D
     ``repeated_chars`` counts the text that was removed and that the host repeats. A null or empty
     page gives empty text. A page without a host is compared with no other. Repeated rows count as
     one page and give a row each. Of equally strong containers the first holds the article. Other
-    columns are ignored, and no rows give no rows. Only the blocks of a page are shuffled, and its
-    HTML only if another row has the same id and URL.
+    columns are ignored, and no rows give no rows. A page's blocks and the hashes of its stretches
+    are shuffled, and its HTML only if another row has the same id and URL.
     """
     located = pages.select(
         "page_id", "url", url_host(F.col("url")).alias("host"), whole_text("html").alias("html")
@@ -87,18 +86,14 @@ def extract_main_text(pages: DataFrame, rules: RepeatRules = RepeatRules()) -> D
         .drop("html", "draw")
         .repartition(*_PART)
     )
-    length = rules.min_tokens
-    reports = parts.groupBy(*_PART).applyInArrow(
-        lambda part: _find_repeats(part, length), _SIGHTINGS
-    )
-    candidates = _summed(reports).filter(f"pages >= {1 - _REPORTED_FROM} * for_repeat")
-    sightings = _beside(parts, candidates).applyInArrow(
-        lambda part, stretches: _count_pages(part, stretches, length), _SIGHTINGS
+    counts = parts.groupBy(*_PART).applyInArrow(lambda part: _count_stretches(part, rules), _COUNTS)
+    repeats = counts.groupBy("host", "bucket").applyInArrow(
+        lambda bucket: _find_repeats(bucket, rules), _COUNTS
     )
-    repeats = _summed(sightings).filter("pages >= for_repeat")
     result = folded.rows.selectExpr(*_PAGE_FACTS, "'' AS text", "0L n_chars", "0L repeated_chars")
-    cleaned = _beside(parts, repeats).applyInArrow(
-        lambda part, stretches: _clean(part, stretches, length), result.schema.toNullable()
+    with_repeats = parts.groupBy(*_PART).cogroup(repeats.groupBy(*_PART))
+    cleaned = with_repeats.applyInArrow(
+        lambda part, found: _clean(part, found, rules), result.schema.toNullable()
     )
     return folded.unfold(cleaned).drop("copy_no")
 
@@ -119,28 +114,20 @@ def _with_witnesses(versioned: DataFrame, versions: DataFrame) -> DataFrame:
     return (
         versioned.join(broadcast_if_small(copied), ["host", "version"], "left")
         .withColumn("is_witness", is_first & (F.col("host") != ""))
-        .drop("version", "first_row")
+        .drop("first_row")
     )
 
 
 def _hosts(versions: DataFrame, rules: RepeatRules) -> DataFrame:
-    """Each host's pages and parts, and the pages that make a substring a repeat or a template."""
-    pages, distinct = F.sum("pages"), F.count("*")
-
-    def needed(share: float, least: int) -> Column:
-        return F.greatest(F.ceil(distinct * share), F.lit(least))
-
-    parts = F.ceil(F.greatest(pages / rules.part_pages, F.sum("bytes") / rules.part_bytes))
+    """Each host's distinct pages, and into how many parts its rows are divided."""
+    parts = F.greatest(F.sum("pages") / rules.part_pages, F.sum("bytes") / rules.part_bytes)
     return versions.groupBy("host").agg(
-        distinct.alias("host_pages"),
-        parts.alias("parts"),
-        needed(rules.repeat_share, 2).alias("for_repeat"),
-        needed(rules.template_share, rules.template_pages).alias("for_template"),
+        F.count("*").alias("host_pages"), F.ceil(parts).alias("parts")
     )
 
 
 def _blocks(html: Column) -> Column:
-    """A page's blocks, packed tightly because they are shuffled and then fetched three times."""
+    """A page's blocks, packed tightly because they are shuffled and then fetched twice."""
 
     @F.arrow_udf("binary")
     def parse(pages: pa.Array) -> pa.Array:
@@ -156,57 +143,68 @@ def _unpacked(part: pa.Table) -> list[list[Block]]:
     return [[Block(*block) for block in json.loads(blocks)] for blocks in parsed]
 
 
-def _summed(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy(*_HOST_FACTS, "stretch").agg(F.sum("pages").alias("pages"))
+def _count_stretches(part: pa.Table, rules: RepeatRules) -> pa.Table:
+    """A part's counts, dealt by stretch into as many buckets as its host has parts.
 
-
-def _beside(parts: DataFrame, stretches: DataFrame):
-    """Each part of a host together with one row that lists the host's stretches.
-
-    All of these are on a fixed share of its pages, so the list does not grow with the host.
+    A bucket thus receives about as much as one part sends, and one count at most from each part
+    for a stretch that is on every page.
     """
-    lists = stretches.groupBy(F.col("host").alias("host"), "parts").agg(
-        F.expr("collect_list(stretch) AS stretches"),
-        F.expr("collect_list(stretch) FILTER (WHERE pages >= for_template) AS template"),
+    streams = PageStreams(_unpacked(part), rules.min_tokens)
+    marks = tally_marks(part["version"].to_numpy()) * part["is_witness"].to_numpy()
+    stretches, tallies = streams.stretch_tallies(marks)
+    buckets = (stretches >> 32) % part["parts"][0].as_py()
+    order = np.argsort(buckets, kind="stable")
+    filled, starts = np.unique(buckets[order], return_index=True)
+    host, number = (part[name][0].as_py() for name in _PART)
+    return _packed_counts(
+        (host, number, bucket, stretches[chosen], tallies[chosen])
+        for bucket, chosen in zip(filled.tolist(), np.split(order, starts[1:]))
     )
-    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    return parts.groupBy(*_PART).cogroup(lists.withColumn("part", every_part).groupBy(*_PART))
-
 
-def _listed(row: pa.Table, name: str) -> np.ndarray:
-    return row[name].combine_chunks().flatten().to_numpy()
 
-
-def _find_repeats(part: pa.Table, length: int) -> pa.Table:
-    witnesses = part.filter(part["is_witness"])
-    fair_share = part["for_repeat"][0].as_py() * len(witnesses) / part["host_pages"][0].as_py()
-    streams = PageStreams(_unpacked(witnesses), length)
-    return _sightings(part, *streams.repeated_stretches(_REPORTED_FROM * fair_share))
+def _find_repeats(bucket: pa.Table, rules: RepeatRules) -> pa.Table:
+    """Sum a bucket's counts, and answer each part with the totals of the repeats that it holds."""
+    stretches, tallies = _unpacked_counts(bucket)
+    which, sums = pd.factorize(stretches)[0], np.zeros_like(tallies)
+    np.add.at(sums, which, tallies)
+    totals = sums[which]
+    repeats = np.flatnonzero(pages_in(totals) >= rules.repeat_pages)
+    ends = np.cumsum(pc.binary_length(bucket["stretches"]).to_numpy() // stretches.itemsize)
+    senders = zip(*(bucket[name].to_pylist() for name in (*_PART, "bucket")))
+    return _packed_counts(
+        (*sender, stretches[chosen], totals[chosen])
+        for sender, chosen in zip(senders, np.split(repeats, np.searchsorted(repeats, ends)))
+        if len(chosen)
+    )
 
 
-def _count_pages(part: pa.Table, candidates: pa.Table, length: int) -> pa.Table:
-    stretches = _listed(candidates, "stretches")
-    pages = PageStreams(_unpacked(part.filter(part["is_witness"])), length).pages_with(stretches)
-    return _sightings(part, stretches[pages > 0], pages[pages > 0])
+def _packed_counts(rows: Iterable[tuple[str, int, int, np.ndarray, np.ndarray]]) -> pa.Table:
+    """Many counts to a row, since there is a stretch for nearly every word of every page."""
+    compress = zstandard.ZstdCompressor().compress
+    packed = [(*key, found.tobytes(), compress(tally.tobytes())) for *key, found, tally in rows]
+    keys = {"host": pa.string(), "part": pa.int64(), "bucket": pa.int64()}
+    fields = pa.struct(keys | {"stretches": pa.binary(), "tallies": pa.binary()})
+    return pa.Table.from_struct_array(pa.array(packed, fields))
 
 
-def _sightings(part: pa.Table, stretches: np.ndarray, pages: np.ndarray) -> pa.Table:
-    facts = part.select(_HOST_FACTS).take(np.zeros_like(stretches))
-    return facts.append_column("stretch", [stretches]).append_column("pages", [pages])
+def _unpacked_counts(counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    stretches = counts["stretches"].to_pylist()
+    tallies = map(zstandard.ZstdDecompressor().decompress, counts["tallies"].to_pylist())
+    return np.frombuffer(b"".join(stretches), np.int64), np.frombuffer(b"".join(tallies), np.int64)
 
 
-def _clean(part: pa.Table, repeats: pa.Table, length: int) -> pa.Table:
-    pages, stretches = _unpacked(part), _listed(repeats, "stretches")
-    is_template = np.isin(stretches, _listed(repeats, "template"))
-    shares = PageStreams(pages, length).coverage(stretches, np.ones_like(is_template), is_template)
-    repeated, template = ((share > _COVERED).tolist() for share in shares)
+def _clean(part: pa.Table, repeats: pa.Table, rules: RepeatRules) -> pa.Table:
+    pages = _unpacked(part)
+    streams = PageStreams(pages, rules.min_tokens)
+    tallies = streams.block_tallies(*_unpacked_counts(repeats), _COVERED).tolist()
+    host_pages = part["host_pages"][0].as_py()
     texts, removed = [], []
     for own, (start, end) in zip(pages, pairwise(accumulate(map(len, pages), initial=0))):
-        own_repeated = repeated[start:end]
-        kept = _main_blocks(own, own_repeated, template[start:end])
+        own_tallies = tallies[start:end]
+        kept = _main_blocks(own, own_tallies, host_pages, rules)
         texts.append("\n".join(own[n].text for n in kept))
         gone = set(range(len(own))).difference(kept)
-        removed.append(sum(len(own[n].text) for n in gone if own_repeated[n]))
+        removed.append(sum(len(own[n].text) for n in gone if own_tallies[n]))
     return (
         part.select(_PAGE_FACTS)
         .append_column("text", pa.array(texts, pa.string()))
@@ -215,38 +213,82 @@ def _clean(part: pa.Table, repeats: pa.Table, length: int) -> pa.Table:
     )
 
 
-def _main_blocks(blocks: list[Block], repeated: list[bool], template: list[bool]) -> list[int]:
+def _main_blocks(
+    blocks: list[Block], tallies: list[int], host_pages: int, rules: RepeatRules
+) -> list[int]:
     """The numbers of one page's blocks that are its main text, a title of its own included."""
+
+    def chars(numbers: Iterable[int]) -> int:
+        return sum(len(blocks[n].text) for n in numbers)
+
+    reach = list(map(pages_in, tallies))
+    host_wide = max(rules.template_pages, rules.template_share * host_pages)
     content = [n for n, block in enumerate(blocks) if not block.is_furniture]
-    own = [n for n in content if not (template[n] or repeated[n] and blocks[n].is_links)]
+    own = [n for n in content if not (reach[n] >= host_wide or reach[n] and blocks[n].is_links)]
     if article := [n for n in content if blocks[n].in_article]:
         kept = [n for n in own if blocks[n].in_article]
-        kept_chars, all_chars = (sum(len(blocks[n].text) for n in ns) for ns in (kept, article))
         # An article with next to nothing of its own is a much-copied text, not a template.
-        kept = kept if 20 * kept_chars > all_chars else article
+        kept = kept if 20 * chars(kept) > chars(article) else article
     else:
-        kept = _unique_runs(blocks, repeated, [n for n in own if blocks[n].in_main] or own)
+        kept = _unique_runs(blocks, reach, [n for n in own if blocks[n].in_main] or own)
+    template = _section_template(blocks, tallies, kept, rules)
+    # Pages that share most of their body are versions of one article, not a section.
+    if 2 * chars(template) < chars(kept):
+        kept, own = ([n for n in numbers if n not in template] for numbers in (kept, own))
     if not kept or any(blocks[n].is_title for n in kept):
         return kept
     return [n for n in own if n < kept[0] and blocks[n].is_title][-1:] + kept
 
 
-def _unique_runs(blocks: list[Block], repeated: list[bool], candidates: list[int]) -> list[int]:
+def _section_template(
+    blocks: list[Block], tallies: list[int], body: list[int], rules: RepeatRules
+) -> set[int]:
+    """The blocks of the body that are on the very same pages as a block of the frame around it.
+
+    Blocks shorter than a stretch may repeat by chance, and excerpts of the body repeat because it
+    does, so neither counts as frame. A lone frame block can share a few pages with a line by
+    chance, and therefore needs twice ``template_pages``.
+    """
+    beside = [
+        n
+        for n in set(range(len(blocks))).difference(body)
+        if pages_in(tallies[n]) >= rules.template_pages
+        and len(blocks[n].text.split()) >= rules.min_tokens
+    ]
+    template = set()
+    for tally in {tallies[n] for n in beside}.intersection(tallies[n] for n in body):
+        inside = [n for n in body if tallies[n] == tally]
+        phrases = set().union(*(_phrases(blocks[n], rules) for n in inside))
+        frame = (blocks[n] for n in beside if tallies[n] == tally)
+        agreeing = sum(phrases.isdisjoint(_phrases(block, rules)) for block in frame)
+        if agreeing * pages_in(tally) >= 2 * rules.template_pages:
+            template.update(inside)
+    return template
+
+
+def _phrases(block: Block, rules: RepeatRules) -> set[tuple[str, ...]]:
+    """A block's runs of half a stretch's words, since the rest of a stretch may be markup."""
+    words = block.text.split()
+    return set(zip(*(words[n:] for n in range(rules.min_tokens // 2))))
+
+
+def _unique_runs(blocks: list[Block], reach: list[int], candidates: list[int]) -> list[int]:
     """Where no article is marked: the runs of unique text that touch the body.
 
     The body is the container richest in the page's own text, and the containers that look like it.
+    ``reach`` says on how many pages each block is repeated, and is 0 for the others.
     """
     prose = [n for n in candidates if not blocks[n].is_links]
     weights = Counter()
     for n in prose:
-        discount = _REPEAT_DISCOUNT if repeated[n] else 1
+        discount = min(max(reach[n], _LEAST_DISCOUNT), _MOST_DISCOUNT) if reach[n] else 1
         weights[blocks[n].container] += len(blocks[n].text) / discount
     if not weights:
         return []
     richest = max(weights, key=weights.get)
     core = [n for n in prose if blocks[n].container == richest]
-    is_copy = all(repeated[n] for n in core)
-    unique = {n for n in prose if is_copy or not repeated[n]}
+    is_copy = all(reach[n] for n in core)
+    unique = {n for n in prose if is_copy or not reach[n]}
     amid_core = (n for n in candidates if core[0] <= n <= core[-1])
     unique.update(n for n in amid_core if blocks[n].container == richest)
     path = blocks[core[0]].container_path

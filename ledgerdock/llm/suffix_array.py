@@ -24,6 +24,18 @@ def sorted_suffixes(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.nda
     return ordered & 0xFFFFFFFF, ordered >> 32
 
 
+def tally_marks(page_hashes: np.ndarray) -> np.ndarray:
+    """Numbers whose sum over some pages, their *tally*, both counts them and identifies the set.
+
+    The lower half of a tally is the count, and the upper half a wrapping sum of the hashes.
+    """
+    return page_hashes << 32 | 1
+
+
+def pages_in(tally: np.ndarray | int) -> np.ndarray | int:
+    return tally & 0xFFFFFFFF
+
+
 class PageStreams:
     """Tags and words of pages, concatenated. A *stretch* is ``length`` tokens within one page.
 
@@ -43,34 +55,38 @@ class PageStreams:
         self._page = np.repeat(np.arange(len(pages)), np.diff(page_starts))
         self._fits = np.arange(len(self._page)) + length <= page_starts[1:][self._page]
 
-    def repeated_stretches(self, min_pages: float) -> tuple[np.ndarray, np.ndarray]:
-        """The stretches whose interval of the suffix array spans enough pages, and how many."""
+    def stretch_tallies(self, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every stretch, and the tally of the pages that its interval of the suffix array spans.
+
+        They come in text order, in which neighbouring tallies are mostly equal and compress well.
+        """
         tokens = self._hasher.hashes(self._offsets[:-1], self._offsets[1:])
         suffixes, intervals = sorted_suffixes(tokens, self._length)
         whole = self._fits[suffixes]
         suffixes, intervals = suffixes[whole], intervals[whole]
-        opens = np.diff(intervals, prepend=-1) != 0
-        new_page = opens | (np.diff(self._page[suffixes], prepend=-1) != 0)
-        pages = np.bincount(np.cumsum(opens)[new_page] - 1)
-        return self._stretches(suffixes[opens][pages >= min_pages]), pages[pages >= min_pages]
-
-    def pages_with(self, stretches: np.ndarray) -> np.ndarray:
-        """On how many of these pages each of some distinct stretches occurs."""
-        starts, which = self._occurrences(stretches)
-        sightings = pd.unique(which << 32 | self._page[starts])
-        return np.bincount(sightings >> 32, minlength=len(stretches))
-
-    def coverage(self, stretches: np.ndarray, *choices: np.ndarray) -> list[np.ndarray]:
-        """For each choice among the stretches, the share of every block's words that it covers."""
-        starts, which = self._occurrences(stretches)
+        opens, page = np.diff(intervals, prepend=-1) != 0, self._page[suffixes]
+        new_page = opens | (np.diff(page, prepend=-1) != 0)
+        tallies = np.add.reduceat(marks[page] * new_page, np.flatnonzero(opens))
+        order = np.argsort(suffixes[opens])
+        return self._stretches(suffixes[opens][order]), tallies[order]
+
+    def block_tallies(self, stretches: np.ndarray, tallies: np.ndarray, share: float) -> np.ndarray:
+        """For each block, the tally of the rarest stretch needed to cover over ``share`` of it.
+
+        The given stretches are distinct. A block that they do not cover so far has the tally 0.
+        """
+        order = np.lexsort((tallies, pages_in(tallies)))
+        starts, which = self._occurrences(stretches[order])
+        commonest = np.full(len(self._page), -1)
+        for step in range(self._length):
+            commonest[starts + step] = np.maximum(commonest[starts + step], which)
         first, end = self._words
-        shares = []
-        for chosen in choices:
-            covered = np.zeros(len(self._page), bool)
-            covered[starts[chosen[which], None] + np.arange(self._length)] = True
-            so_far = offsets_of(covered)
-            shares.append((so_far[end] - so_far[first]) / (end - first))
-        return shares
+        needed = (share * (end - first)).astype(np.int64) + 1
+        covered = offsets_of(commonest >= 0)
+        blocks = np.zeros(len(first), np.int64)
+        for n in np.flatnonzero(covered[end] - covered[first] >= needed):
+            blocks[n] = tallies[order[np.sort(commonest[first[n] : end[n]])[-needed[n]]]]
+        return blocks
 
     def _occurrences(self, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts = np.flatnonzero(self._fits)

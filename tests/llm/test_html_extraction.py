@@ -98,6 +98,28 @@ def test_identical_pages_count_once(spark, filler, left):
     assert all((row.repeated_chars > 0) == (row.page_id >= 100) for row in found)
 
 
+@pytest.mark.parametrize("host_wide", ["", f"<div>{prose(9, 10)}</div>"], ids=["bare", "framed"])
+def test_a_section_gives_the_same_texts_however_large_its_host(spark, host_wide):
+    cases = [case for n in range(1, 111) for case in unmarked_site("one.test", 1000 * n, 30)]
+    rows = [(page_id, url, page + host_wide) for (page_id, url, page), _ in cases]
+    found = extract_main_text(pages_of(spark, rows)).collect()
+    texts = {row.page_id: row.text for row in found}
+    assert sum(texts[row[0]] == text for row, text in cases) == len(found) == 3300
+
+
+def test_a_repeat_is_found_on_two_pages_of_many_and_a_quotation_stays(spark):
+    masthead, advert, quotation = prose(1, 9), prose(2, 12), prose(3, 30)
+    rows, expected = [], {}
+    for n in range(400):
+        beside = [masthead, advert] if n < 2 else [masthead]
+        body = [prose(100 + n, 40), quotation if n >= 380 else prose(1000 + n, 30)]
+        page = "".join(f"<div>{text}</div>" for text in beside) + "<article><p>" + "<p>".join(body)
+        rows.append((n, f"https://one.test/{n}", page))
+        expected[n] = "\n".join(body), sum(map(len, beside))
+    found = extract_main_text(pages_of(spark, rows), replace(RepeatRules(), part_pages=10))
+    assert {row.page_id: (row.text, row.repeated_chars) for row in found.collect()} == expected
+
+
 def test_odd_pages_and_copies(spark):
     cases = [((n, None, page), text) for n, (page, text) in enumerate(SINGLE_PAGES)]
     story = prose(1, 50)
