@@ -147,20 +147,21 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFr
 
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A shipping list: each document's size and checksum, with its shard and slot.
+    """A shipping list: each document's shard and slot, and its size and checksum once there.
 
     The size counts the text's bytes, none for null, and 8 for the id. Shards are even in ``rows``,
     so their number is not meant to grow and ``grown_shard`` is null.
     """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     content = F.coalesce("text", F.lit("")).cast("binary")
-    listed = read_table(spark, data_dir, "documents").select(
+    return assign_shards(docs, SHARDS).select(
         "doc_id",
         (F.length(content).cast("long") + 8).alias("size"),
         F.crc32(content).alias("text_crc32"),
         F.lit("rows").alias("law"),
-    )
-    return assign_shards(listed, SHARDS).select(
-        *listed.columns, "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

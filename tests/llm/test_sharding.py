@@ -81,3 +81,16 @@ def test_the_shipping_list(spark, small_dir):
         for key, text in texts.items()
     )
     assert sorted(row.slot * 24 + row.shard for row in rows) == list(range(len(texts)))
+
+
+def test_the_shipping_list_describes_the_sharded_texts(spark, small_dir, monkeypatch):
+    def damaging(docs, shards):
+        # The damage is made up for the test.
+        return assign_shards(docs, shards).withColumn("text", F.concat("text", F.lit("!")))
+
+    monkeypatch.setattr(jobs, "assign_shards", damaging)
+    docs = jobs.read_table(spark, small_dir, "documents").collect()
+    damaged = [(doc.doc_id, f"{doc.text}!".encode()) for doc in docs]
+    assert bag(row[:3] for row in jobs.shard_assignments(spark, small_dir).collect()) == bag(
+        (key, len(text) + 8, zlib.crc32(text)) for key, text in damaged
+    )
