@@ -1,9 +1,11 @@
 """Folder operations through Hadoop, so that a path means the same here as it does to Spark."""
 
+import shutil
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import SparkSession
 
@@ -25,9 +27,10 @@ class Entry:
 
 
 class Storage:
-    """The file system that holds ``location``. Only names and tiny texts pass through Python."""
+    """The file system that holds ``location``. The caller handles only names and tiny texts."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._context = spark.sparkContext
         self._gateway = spark.sparkContext._gateway
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -73,9 +76,16 @@ class Storage:
     def concatenate(self, parts: Sequence[str], target: str) -> None:
         """Make a new file out of parts that this run wrote into the same folder.
 
-        HDFS only relinks their blocks. A store that cannot do that has its bytes streamed across.
+        HDFS only relinks their blocks. On a local or mounted disk, a task copies each part into its
+        own range of the file. A store that allows neither has its bytes streamed across.
         """
         self.write_text(target, "")
+        if not parts:
+            return
+        # A local disk claims that it can concatenate, but does so by copying in this process.
+        if self._fs.getUri().getScheme() == "file":
+            self._copy_in_tasks(parts, target)
+            return
         whole = self._path(target)
         sources = self._gateway.new_array(self._path, len(parts))
         for place, part in enumerate(parts):
@@ -97,6 +107,24 @@ class Storage:
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"Could not rename {source} to {target}")
 
+    def _copy_in_tasks(self, parts: Sequence[str], target: str) -> None:
+        """Fill an existing file. A retried task writes the same bytes to the same place."""
+        whole, *files = (
+            self._fs.pathToFile(self._path(path)).getAbsolutePath() for path in (target, *parts)
+        )
+        *offsets, total = accumulate((self.entry(part).size for part in parts), initial=0)
+
+        def copy(placed: tuple[str, int]) -> int:
+            file, offset = placed
+            with open(file, "rb") as source, open(whole, "r+b") as sink:
+                sink.seek(offset)
+                shutil.copyfileobj(source, sink)
+                return sink.tell() - offset
+
+        ranges = self._context.parallelize(list(zip(files, offsets)), len(files))
+        if (copied := ranges.map(copy).sum()) != total:
+            raise OSError(f"Copied {copied} of {total} bytes to {target}")
+
     def _existing(self, path: str):
         location = self._path(path)
         if not self._fs.exists(location):
