@@ -9,6 +9,9 @@ compared, and no match is lost.
 Many names may share a remainder, such as a common first name. They differ only in what was taken
 out, so that rest is cut up in the same way, again and again, until few names share a bucket or so
 little is left that all of them are near each other.
+
+Spark judges the size of cut names by the stored names that they come from, which are up to a
+hundred times fewer, and would broadcast them. The joins of names therefore ask for a shuffle.
 """
 
 from functools import reduce
@@ -18,6 +21,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerdock.operators.skew import tasks_for
 from ledgerdock.runtime.workspace import materialize
 
 MAX_EDITS = 2
@@ -48,8 +52,8 @@ def similar_members(members: DataFrame) -> DataFrame:
     others = people.withColumnsRenamed({"member_guid": "other_guid", "name": "other_name"})
     return (
         _near_names(names)
-        .join(people, ["dob", "name"])
-        .join(others, ["dob", "other_name"])
+        .join(people.hint("merge"), ["dob", "name"])
+        .join(others.hint("merge"), ["dob", "other_name"])
         .filter("member_guid <> other_guid")
         .groupBy(
             F.least("member_guid", "other_guid").alias("member_guid"),
@@ -67,12 +71,15 @@ def candidate_pairs(names: DataFrame) -> DataFrame:
     written = edited = names.selectExpr("name_id", "xxhash64(dob) AS bucket", "name AS rest")
     found = []
     while True:
-        written, edited = _cut(written, _AS_WRITTEN), _cut(edited, _AS_EDITED)
+        tasks = tasks_for(edited, len(_AS_EDITED))
+        written = _cut(written.repartition(tasks, "name_id"), _AS_WRITTEN)
+        edited = _cut(edited.repartition(tasks, "name_id"), _AS_EDITED)
         divisible = written.filter(F.length("rest") > MAX_EDITS).groupBy("bucket").count()
         crowded = materialize(divisible.filter(F.col("count") > _CROWDED), "crowded-buckets")
         settled = written.join(crowded, "bucket", "left_anti")
-        others = settled.selectExpr("bucket", "name_id AS other_id")
-        found.append(edited.join(others, "bucket").select("name_id", "other_id"))
+        others = settled.selectExpr("bucket", "name_id AS other_id").repartition(tasks, "bucket")
+        met = edited.repartition(tasks, "bucket").join(others.hint("shuffle_hash"), "bucket")
+        found.append(met.select("name_id", "other_id"))
         if crowded.isEmpty():
             return reduce(DataFrame.union, found)
         written, edited = (
@@ -93,8 +100,8 @@ def _near_names(names: DataFrame) -> DataFrame:
         candidate_pairs(names)
         .filter("name_id <> other_id")
         .distinct()
-        .join(names, "name_id")
-        .join(others, ["dob", "other_id"])
+        .join(names.hint("merge"), "name_id")
+        .join(others.hint("merge"), ["dob", "other_id"])
         .select("dob", "name", "other_name", distance.alias("distance"))
         .filter("distance >= 0")
         .union(names.selectExpr("dob", "name", "name", "0"))

@@ -1,14 +1,28 @@
 """Building blocks that stay balanced when one key holds much of a table."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerdock.runtime.session import shuffle_partitions
+
 COPIES_PER_CHUNK = 10_000
 BROADCAST_BYTES = 64 << 20
+ROWS_PER_TASK = 500_000
 
 _ROW_OVERHEAD_BYTES = 32
 
 
+def tasks_for(rows: DataFrame, fan_out: int = 1) -> int:
+    """Enough tasks to bound the share of each, if every row becomes ``fan_out`` rows.
+
+    The rows are counted for this, so they should be stored ones.
+    """
+    needed = math.ceil(rows.count() * fan_out / ROWS_PER_TASK)
+    return max(needed, shuffle_partitions(rows.sparkSession))
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows that may have a hot key to a table that was aggregated by that key.
 

@@ -167,3 +167,11 @@ def test_records_of_one_line_reach_their_typed_columns_without_a_shuffle(spark,
         records = conformed_records(scan, scan.files, StructType.fromDDL("X decimal(3,1)"))
         assert "hashpartitioning" not in plan_of(records, capsys)
         assert bag(records.select("value_0")) == bag([(1,), (4,)])
+
+
+def test_names_are_not_broadcast_however_small_they_are_when_stored(spark, tmp_path, capsys):
+    # The members are made up.
+    members = [(f"m{n}", "Ilo", name, "1980-01-01") for n, name in enumerate(["Brand", "Brant"])]
+    found = quality.similar_members(spark, write_tables(tmp_path, members=members))
+    assert found.collect() == [("m0", "m1", 1)]
+    assert "BroadcastHashJoin Inner" not in plan_of(found, capsys)
