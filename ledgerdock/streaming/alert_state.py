@@ -1,55 +1,95 @@
 """What the tasks of the overdraft alerts do with a batch and with the state of its accounts."""
 
 from collections.abc import Iterable, Iterator
-from decimal import Decimal, localcontext
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql.streaming.state import GroupState
 
-# An account's active days, counted from 1970 and in order, and the sum of each.
-STATE_DDL = "days array<int>, nets array<decimal(38,2)>"
+# The active days of a group's accounts, as an Arrow table ordered by account and day.
+STATE_DDL = "days binary"
 
-_CHANGE_COLUMNS = ["account_guid", "post_date", "balance_before", "balance_after", "deleted"]
-_EXACT_DIGITS = 60
+_ACCOUNT_DAY = ["account_guid", "post_date"]
+_CHANGE_COLUMNS = [*_ACCOUNT_DAY, "balance_before", "balance_after", "deleted"]
+_MONEY = pa.decimal128(38, 2)
+_DAYS = pa.schema(
+    dict(account_guid=pa.string(), post_date=pa.date32(), starting_balance=_MONEY, net=_MONEY)
+)
 
 
 def partial_day_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum by account and day ahead of the shuffle, so that a hot account sends few rows."""
     for batch in batches:
-        days = pa.table(batch).group_by(["account_guid", "post_date"], use_threads=False)
+        days = pa.table(batch).group_by(_ACCOUNT_DAY, use_threads=False)
         sums = days.aggregate([("transaction_amount", "sum")])
         yield from sums.rename_columns({"transaction_amount_sum": "net"}).to_batches()
 
 
 def alert_changes(
-    key: tuple[str, Decimal], batch: Iterable[pd.DataFrame], state: GroupState
+    key: tuple[int], batch: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Add a batch to one account's days, and return the alerts to store or to withdraw."""
-    account, opening = key
-    days, nets = state.get if state.exists else ([], [])
-    days, nets = np.array(days, np.int64), np.array(nets, object)
-    with localcontext(prec=_EXACT_DIGITS):
-        standing = _alerts(opening, days, nets)
-        for rows in batch:
-            new_days = pa.array(rows["post_date"]).view(pa.int32()).to_numpy()
-            amounts = np.append(nets, rows["net"])
-            days, places = np.unique(np.append(days, new_days), return_inverse=True)
-            nets = np.zeros(len(days), object)
-            np.add.at(nets, places, amounts)
-        due = _alerts(opening, days, nets)
-    state.update((days.tolist(), nets.tolist()))
-    changes = [(account, day, *due[day], False) for day in due if due[day] != standing.get(day)]
-    changes += [(account, day, None, None, True) for day in standing if day not in due]
+    """Add a batch to the days of a group of accounts. Return the alerts to store or to withdraw."""
+    days = pa.ipc.open_stream(state.get[0]).read_all() if state.exists else _DAYS.empty_table()
+    standing = _alerts(days)
+    for rows in batch:
+        days = _with_rows(days, rows)
+    due = _alerts(days)
+    state.update((_packed(days),))
+    changes = [(*day, *due[day], False) for day in due if due[day] != standing.get(day)]
+    changes += [(*day, None, None, True) for day in standing if day not in due]
     if changes:
         yield pd.DataFrame(changes, columns=_CHANGE_COLUMNS)
 
 
-def _alerts(opening: Decimal, days: np.ndarray, nets: np.ndarray) -> dict:
-    """The balances before and after each day that takes the account below zero."""
-    balances = np.cumsum(np.append(opening, nets))
-    overdrawn = balances < 0
-    falls = np.flatnonzero(overdrawn[1:] & ~overdrawn[:-1])
-    dates = days[falls].astype("datetime64[D]").tolist()
-    return dict(zip(dates, zip(balances[falls], balances[falls + 1])))
+def _with_rows(days: pa.Table, rows: pd.DataFrame) -> pa.Table:
+    arrived = pa.table({field.name: pa.array(rows[field.name]).cast(field.type) for field in _DAYS})
+    by_day = pa.concat_tables([days, arrived]).group_by(_ACCOUNT_DAY, use_threads=False)
+    sums = by_day.aggregate([("starting_balance", "one"), ("net", "sum")])
+    # Arrow's sum does not check that the digits still fit.
+    sums["net_sum"].validate(full=True)
+    return sums.rename_columns(_DAYS.names).sort_by([(name, "ascending") for name in _ACCOUNT_DAY])
+
+
+def _packed(days: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, _DAYS, options=options) as writer:
+        writer.write_table(days)
+    return sink.getvalue().to_pybytes()
+
+
+def _alerts(days: pa.Table) -> dict:
+    """The balances before and after each day that takes an account below zero, by both of these."""
+    if not len(days):
+        return {}
+    accounts, dates, openings, nets = (column.combine_chunks() for column in days.columns)
+    numbers = accounts.dictionary_encode().indices.to_numpy()
+    moved = _digits(nets)
+    earlier = np.cumsum(moved, axis=0) - moved
+    before = _carried(_digits(openings) + earlier - earlier[np.searchsorted(numbers, numbers)])
+    after = _carried(before + moved)
+    falls = np.flatnonzero((before[:, -1] >= 0) & (after[:, -1] < 0))
+    keys = zip(accounts.take(falls).to_pylist(), dates.take(falls).to_pylist())
+    return dict(zip(keys, zip(_amounts(before[falls]), _amounts(after[falls]))))
+
+
+def _digits(amounts: pa.Array) -> np.ndarray:
+    """Cents as four digits of 32 bits, which NumPy adds exactly. The last has the sign."""
+    stored = np.frombuffer(amounts.buffers()[1], "<u4", 4 * len(amounts), 16 * amounts.offset)
+    digits = stored.reshape(-1, 4).astype(np.int64)
+    digits[:, -1] = digits[:, -1].astype(np.int32)
+    return digits
+
+
+def _carried(digits: np.ndarray) -> np.ndarray:
+    for place in range(3):
+        digits[:, place + 1] += digits[:, place] >> 32
+        digits[:, place] &= 0xFFFFFFFF
+    return digits
+
+
+def _amounts(digits: np.ndarray) -> list[Decimal]:
+    stored = pa.py_buffer(digits.astype("<u4").tobytes())
+    return pa.Array.from_buffers(_MONEY, len(digits), [None, stored]).to_pylist()

@@ -2,12 +2,16 @@
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerdock.operators.postings import postings, starting_balances
 from ledgerdock.streaming import alert_state
 from ledgerdock.streaming.job import INITIAL_BATCH, STATE_ON_DISK, StreamJob, drain
 from ledgerdock.streaming.upserts import DELETED, UpsertTable
 
+# Part of the checkpoint's layout: a job cannot be resumed with another value.
+ACCOUNTS_PER_GROUP = 64
+
 _OPENING_DDL = "account_guid string, starting_balance decimal(38,2)"
 _DAY_DDL = "account_guid string, post_date date"
 _ALERT_DDL = f"{_DAY_DDL}, balance_before decimal(38,2), balance_after decimal(38,2)"
@@ -19,9 +23,10 @@ cloudpickle.register_pickle_by_value(alert_state)
 class OverdraftAlerts(StreamJob):
     """One alert for each day that takes a checking account from zero or more to below zero.
 
-    The state store keeps one sum per day for each account. A batch fetches the state of just its
-    own accounts, and passes on the alerts that its rows add, change or withdraw. No watermark is
-    needed, and no row is too late.
+    The state store keeps one sum per day for each account. Fetching a key's state costs far more
+    than an account's sums do, so accounts share keys in small groups, whose number grows with them.
+    A batch fetches just the groups of its own accounts, and passes on the alerts that its rows add,
+    change or withdraw. No watermark is needed, and no row is too late.
     """
 
     output_mode = "update"
@@ -32,6 +37,7 @@ class OverdraftAlerts(StreamJob):
         openings = self.batch_table("openings", _OPENING_DDL)
         openings.write(INITIAL_BATCH, starting_balances(checking))
         self._openings = openings.partition(INITIAL_BATCH)
+        self._groups = self._openings.count() // ACCOUNTS_PER_GROUP + 1
         self.alerts = UpsertTable(
             self.spark, f"{folder}/alerts", _ALERT_DDL, key=["account_guid", "post_date"]
         )
@@ -41,7 +47,15 @@ class OverdraftAlerts(StreamJob):
             postings(stream)
             .mapInArrow(alert_state.partial_day_sums, f"{_DAY_DDL}, net decimal(38,2)")
             .join(self._openings, "account_guid")
-            .groupBy("account_guid", "starting_balance")
+            .select(
+                F.pmod(F.xxhash64("account_guid"), F.lit(self._groups)).alias("account_group"),
+                "account_guid",
+                # Numbers and text pass through pandas much faster than dates and decimals.
+                F.unix_date("post_date").alias("post_date"),
+                F.col("starting_balance").cast("string"),
+                F.col("net").cast("string"),
+            )
+            .groupBy("account_group")
             .applyInPandasWithState(
                 alert_state.alert_changes,
                 f"{_ALERT_DDL}, {DELETED} boolean",

@@ -1,11 +1,13 @@
 """What the streaming jobs store between batches, and after a batch that has to run again."""
 
+import random
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgerdock.plans.sql import plain_sql
 from ledgerdock.plans.streams import stream_daily_close
 from ledgerdock.runtime.metadata import metadata_table
 from ledgerdock.runtime.storage import Storage
@@ -17,7 +19,7 @@ from ledgerdock.streaming.distinct import DistinctTransactions
 from ledgerdock.streaming.file_load import LandingWatcher
 from ledgerdock.streaming.upserts import UpsertTable
 from tests.awkward import LOANS
-from tests.support import arrow_table, bag, duck, ledger_of, settings_of, write_files
+from tests.support import arrow_table, bag, duck, ledger_of, settings_of, write_files, write_tables
 
 
 def day(number):
@@ -85,6 +87,29 @@ def test_late_rows_withdraw_change_and_add_alerts(spark, state, feed):
     assert bag(job.read()) == bag(alerts)
 
 
+def test_accounts_share_state_keys_and_keep_exact_alerts(spark, state, tmp_path):
+    draw = random.Random(0)
+    units = {f"a{n}": 10 ** draw.choice([0, 8, 17, 34]) for n in range(640)}
+    checking = [(account, draw.randint(-2, 5) * unit) for account, unit in units.items()]
+    rows = [
+        (account, f"{draw.randint(-5, 5) * unit}.0{draw.randrange(2)}", day(draw.randint(1, 9)))
+        for _ in range(8)
+        for account, unit in units.items()
+    ]
+    (tmp_path / "feed").mkdir()
+    for n, batch in enumerate([rows[:3000], rows[3000:]]):
+        pq.write_table(arrow_table("ledger_transactions", batch), tmp_path / f"feed/{n}.parquet")
+    books = ledger_of(spark, checking=checking)
+    job = OverdraftAlerts(books.checking, state)
+    reader = spark.readStream.schema(books.transactions.schema).option("maxFilesPerTrigger", 1)
+    query = job.start(reader.parquet(str(tmp_path / "feed")), availableNow=True)
+    query.awaitTermination()
+    data_dir = write_tables(tmp_path, checking=checking, ledger_transactions=rows)
+    expected = duck(data_dir).sql(plain_sql()["stream_overdraft_alerts"]).fetchall()
+    assert len(expected) > 200 and bag(job.read()) == bag(expected)
+    assert [p.stateOperators[0].numRowsUpdated for p in query.recentProgress] == [11, 11]
+
+
 def test_a_closed_day_never_changes(spark, state, feed):
     job = DailyClose(spark, state)
     feed(job, ("a", 1, day(1)), ("a", 2, day(2)), ("a", None, day(9)), ("a", 7, None))
