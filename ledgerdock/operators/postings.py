@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.money import credit_total, debit_total
+from ledgerdock.operators.skew import totals_by
 
 TRANSACTION_COLUMNS = ["account_guid", "transaction_amount", "post_date"]
 
@@ -43,20 +44,20 @@ def ownerships(accounts: DataFrame) -> DataFrame:
     return complete.select("account_guid", "member_guid").distinct()
 
 
-def activity(transactions: DataFrame, *grain: Column | str) -> DataFrame:
+def activity(transactions: DataFrame, grain: Column | str | None = None) -> DataFrame:
     """``posting_count``, ``net_amount``, ``credits`` and ``debits`` by account and ``grain``."""
     amount = F.col("transaction_amount")
-    return (
-        postings(transactions)
-        .groupBy("account_guid", *grain)
-        .agg(
-            F.count("*").alias("posting_count"),
-            F.sum(amount).alias("net_amount"),
-            F.count_if(amount > 0).alias("credit_count"),
-            credit_total(amount).alias("credits"),
-            debit_total(amount).alias("debits"),
-        )
-    )
+    totals = [
+        F.count("*").alias("posting_count"),
+        F.sum(amount).alias("net_amount"),
+        F.count_if(amount > 0).alias("credit_count"),
+        credit_total(amount).alias("credits"),
+        debit_total(amount).alias("debits"),
+    ]
+    if grain is None:
+        return postings(transactions).groupBy("account_guid").agg(*totals)
+    dated = postings(transactions).select("account_guid", amount, grain)
+    return totals_by(dated, ["account_guid"], dated.columns[-1], *totals)
 
 
 def post_month() -> Column:

@@ -1,6 +1,7 @@
 """Building blocks that stay balanced when one key holds much of a table."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,20 @@ def tasks_for(rows: DataFrame, fan_out: int = 1) -> int:
     return max(needed, shuffle_partitions(rows.sparkSession))
 
 
+def totals_by(rows: DataFrame, key: Sequence[str], step: str, *totals: Column) -> DataFrame:
+    """Sums or counts by ``key`` and ``step``, laid out for a join or a window on the key.
+
+    This is for groups that are nearly as many as the rows, of which a plain aggregation would hold
+    a whole input split in memory. Here rows are first dealt to tasks of bounded size. Those from
+    different splits are totalled apart, so a hot group is spread as well.
+    """
+    tasks, group = tasks_for(rows), [*key, step]
+    dealt = rows.withColumn("split", F.spark_partition_id()).repartition(tasks, *group, "split")
+    subtotals = dealt.groupBy(*group, "split").agg(*totals).drop("split")
+    sums = [F.sum(name).alias(name) for name in subtotals.columns if name not in group]
+    return subtotals.repartition(tasks, *key).groupBy(*group).agg(*sums)
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows that may have a hot key to a table that was aggregated by that key.
 

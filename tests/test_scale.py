@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from ledgerdock.errors import ConfigurationError
 from ledgerdock.functions.csv_text import DATA_DIALECT
 from ledgerdock.loading.conform import conformed_records
-from ledgerdock.operators import balances, skew
+from ledgerdock.operators import balances, checking, skew
 from ledgerdock.operators.skew import lookup, repeat_rows
 from ledgerdock.plans import accounts, inspection, quality, reporting
 from ledgerdock.plans.registry import all_jobs
@@ -175,3 +175,31 @@ def test_names_are_not_broadcast_however_small_they_are_when_stored(spark, tmp_p
     found = quality.similar_members(spark, write_tables(tmp_path, members=members))
     assert found.collect() == [("m0", "m1", 1)]
     assert "BroadcastHashJoin Inner" not in plan_of(found, capsys)
+
+
+def debit_then_credit(spark, account_count):
+    return spark.range(2 * account_count).selectExpr(
+        "string(id div 2) AS account_guid",
+        "if(id % 2 = 0, -5, 5)::decimal(38,2) AS transaction_amount",
+        "date'2024-01-01' + int(id % 2) AS post_date",
+    )
+
+
+def rows_by_task(frame):
+    return bag(frame.select(F.spark_partition_id())).values()
+
+
+@pytest.mark.parametrize("account_count", [1000, 3000])
+def test_more_accounts_give_episodes_more_tasks_not_larger_ones(spark, monkeypatch, account_count):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 200)
+    rows = debit_then_credit(spark, account_count)
+    openings = rows.selectExpr("account_guid", "0::decimal(38,2) AS starting_balance")
+    with settings_of(spark, NO_BROADCAST):
+        shares = rows_by_task(checking.overdraft_episodes(openings, rows))
+    assert sum(shares) == account_count and max(shares) < 150
+
+
+def test_totals_of_a_hot_group_and_of_null_keys_add_up_across_splits(spark):
+    rows = spark.range(600, numPartitions=6).selectExpr("nullif(id % 2, 0) AS key", "1 AS step")
+    totals = skew.totals_by(rows, ["key"], "step", F.count("*").alias("rows"))
+    assert bag(totals) == bag([(None, 1, 300), (1, 1, 300)])
