@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerdock.runtime.storage import Storage
 from ledgerdock.runtime.workspace import scratch_folder
-from ledgerdock.streaming.job import StreamJob
+from ledgerdock.streaming.job import StreamJob, starting_with
 
 REPLAY_BATCHES = 3
 
@@ -24,9 +24,10 @@ def replay_table(job: StreamJob, table: DataFrame, batches: int = REPLAY_BATCHES
     positioned = table.withColumn("position", F.monotonically_increasing_id())
     cuts = positioned.approxQuantile("position", [n / batches for n in range(1, batches)], 0.01)
     batch_no = sum(((F.col("position") > cut).cast("int") for cut in cuts), F.lit(0))
-    positioned.select(*table.columns, batch_no.alias("batch_no")).write.parquet(
-        staged, partitionBy="batch_no"
-    )
+    numbered = positioned.select(*table.columns, batch_no.alias("batch_no"))
+    # A task sorts all its rows by batch unless it may keep more files open than there are batches.
+    with starting_with(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(batches + 1)}):
+        numbered.write.parquet(staged, partitionBy="batch_no")
     storage = Storage(spark, scratch)
     storage.make_folder(watched)
     arrivals = [

@@ -6,6 +6,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from ledgerdock.plans.sql import plain_sql
 from ledgerdock.plans.streams import stream_daily_close
@@ -210,3 +211,34 @@ def test_upserts_read_the_same_across_snapshots(spark, state):
         table.upsert(batch_id, metadata_table(spark, rows, "k string, v int, deleted boolean"))
         expected |= {key: value for key, value, _ in rows}
         assert bag(table.read()) == bag(item for item in expected.items() if item[1])
+
+
+@pytest.fixture
+def staging_sorts(spark, tmp_path, monkeypatch):
+    """For each write of a feed's batches, whether Spark then plans a sort for such a write."""
+    write, sorts = DataFrameWriter.parquet, []
+
+    def explain_and_write(writer, path, **options):
+        if options.get("partitionBy") == "batch_no":
+            plan = spark.sql("EXPLAIN INSERT INTO probe SELECT id, id % 3 FROM range(9)").first()[0]
+            assert "WriteFiles" in plan
+            sorts.append("Sort [" in plan)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    layout = f"USING parquet PARTITIONED BY (batch_no) LOCATION '{tmp_path}/probe'"
+    spark.sql(f"CREATE TABLE probe (id bigint, batch_no bigint) {layout}")
+    yield sorts
+    spark.sql("DROP TABLE probe")
+
+
+@pytest.fixture
+def history_dir(tmp_path):
+    rows = [("a", 1, day(1)), ("a", 2, day(20))] * 3
+    return write_tables(tmp_path, checking=[("a", 10)], ledger_transactions=rows)
+
+
+def test_days_are_closed_without_sorting_the_history(spark, history_dir, staging_sorts):
+    days = stream_daily_close(spark, history_dir).select("post_date", "row_count", "net_amount")
+    assert bag(days) == bag([(day(1), 3, 3), (day(20), 3, 6)])
+    assert staging_sorts == [False]
