@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
 from ledgerdock.plans.sql import plain_sql
-from ledgerdock.plans.streams import stream_daily_close
+from ledgerdock.plans.streams import stream_daily_close, stream_distinct_transactions
 from ledgerdock.runtime.metadata import metadata_table
 from ledgerdock.runtime.storage import Storage
 from ledgerdock.sources.ledger import DELIVERED_SCHEMAS
@@ -242,3 +242,9 @@ def test_days_are_closed_without_sorting_the_history(spark, history_dir, staging
     days = stream_daily_close(spark, history_dir).select("post_date", "row_count", "net_amount")
     assert bag(days) == bag([(day(1), 3, 3), (day(20), 3, 6)])
     assert staging_sorts == [False]
+
+
+def test_repeats_are_dropped_without_sorting_the_history(spark, history_dir, staging_sorts):
+    stored = stream_distinct_transactions(spark, history_dir)
+    assert bag(stored) == bag([("a", 1, day(1)), ("a", 2, day(20))])
+    assert staging_sorts == [False]
