@@ -9,7 +9,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
 from ledgerdock.plans.sql import plain_sql
-from ledgerdock.plans.streams import stream_daily_close, stream_distinct_transactions
+from ledgerdock.plans.streams import (
+    stream_daily_close,
+    stream_distinct_transactions,
+    stream_total_assets,
+)
 from ledgerdock.runtime.metadata import metadata_table
 from ledgerdock.runtime.storage import Storage
 from ledgerdock.sources.ledger import DELIVERED_SCHEMAS
@@ -248,3 +252,8 @@ def test_repeats_are_dropped_without_sorting_the_history(spark, history_dir, sta
     stored = stream_distinct_transactions(spark, history_dir)
     assert bag(stored) == bag([("a", 1, day(1)), ("a", 2, day(20))])
     assert staging_sorts == [False]
+
+
+def test_assets_are_totalled_without_sorting_the_history(spark, history_dir, staging_sorts):
+    assert stream_total_assets(spark, history_dir).collect() == [(19, 6)]
+    assert staging_sorts == [False]
