@@ -12,7 +12,7 @@ from ledgerdock.operators.postings import (
     postings,
     so_far,
 )
-from ledgerdock.operators.skew import lookup
+from ledgerdock.operators.skew import lookup, totals_by
 from ledgerdock.runtime.workspace import materialize
 
 # Sizes within one band of the median search differ by less than a tenth.
@@ -42,10 +42,10 @@ def reversed_debits(transactions: DataFrame, within_days: int = 7) -> DataFrame:
     def of_next_credit(value: Column) -> Column:
         return F.last(F.when(credited, value), ignorenulls=True).over(from_the_end)
 
+    sized = postings(transactions).withColumn("amount", magnitude(signed))
+    counts = F.count_if(signed < 0).alias("debit_count"), F.count_if(signed > 0).alias("credits")
     return (
-        postings(transactions)
-        .groupBy("account_guid", day, magnitude(signed).alias("amount"))
-        .agg(F.count_if(signed < 0).alias("debit_count"), F.count_if(signed > 0).alias("credits"))
+        totals_by(sized, ["account_guid", "amount"], "post_date", *counts)
         .withColumns(
             {"credit_date": of_next_credit(day), "credit_count": of_next_credit(F.col("credits"))}
         )

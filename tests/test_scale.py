@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from ledgerdock.errors import ConfigurationError
 from ledgerdock.functions.csv_text import DATA_DIALECT
 from ledgerdock.loading.conform import conformed_records
-from ledgerdock.operators import balances, checking, skew
+from ledgerdock.operators import balances, checking, patterns, skew
 from ledgerdock.operators.skew import lookup, repeat_rows
 from ledgerdock.plans import accounts, inspection, quality, reporting
 from ledgerdock.plans.registry import all_jobs
@@ -203,3 +203,10 @@ def test_totals_of_a_hot_group_and_of_null_keys_add_up_across_splits(spark):
     rows = spark.range(600, numPartitions=6).selectExpr("nullif(id % 2, 0) AS key", "1 AS step")
     totals = skew.totals_by(rows, ["key"], "step", F.count("*").alias("rows"))
     assert bag(totals) == bag([(None, 1, 300), (1, 1, 300)])
+
+
+@pytest.mark.parametrize("account_count", [1000, 3000])
+def test_more_accounts_give_reversals_more_tasks_not_larger_ones(spark, monkeypatch, account_count):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 200)
+    shares = rows_by_task(patterns.reversed_debits(debit_then_credit(spark, account_count)))
+    assert sum(shares) == account_count and max(shares) < 150
