@@ -2,8 +2,9 @@
 
 1. Each page becomes a stream of tags and words. A host's pages are dealt into bounded parts.
 2. A suffix array over each part's concatenated streams counts the distinct pages of every stretch.
-3. All these counts are summed by host and stretch, so they are exact however a host was divided.
-   The totals of the repeated stretches go back only to the parts that hold them.
+3. Short hashes rule out most stretches that no other part has. All counts that can belong to a
+   repeat are summed by host and stretch, so they are exact however a host was divided. The totals
+   of the repeated stretches go back only to the parts that hold them.
 4. Blocks of text that they cover are removed, and the unique runs that hold the article are kept.
 
 No repeat can reveal a reader's comment, a one-off advert or the menu of a host's only page. Such
@@ -27,6 +28,13 @@ from pyspark.sql import functions as F
 from ledgerdock.llm.columns import whole_text
 from ledgerdock.llm.copies import fold_copies
 from ledgerdock.llm.html_blocks import Block, page_blocks
+from ledgerdock.llm.stretch_screen import (
+    ANCHORS_DDL,
+    anchor_keys,
+    announced,
+    keys_in,
+    shared_anchors,
+)
 from ledgerdock.llm.suffix_array import PageStreams, pages_in, tally_marks
 from ledgerdock.llm.url_filter import url_host
 from ledgerdock.operators.skew import broadcast_if_small
@@ -39,6 +47,8 @@ _LEAST_DISCOUNT, _MOST_DISCOUNT = 4, 20
 _PART = ("host", "part")
 _PAGE_FACTS = ["page_id", "url", "copies"]
 _COUNTS = "host string, part long, bucket long, stretches binary, tallies binary"
+_PRIMER_PAGES, _PRIMER_PAGE_CHARS, _PRIMER_BYTES = 128, 1 << 16, 512 << 10
+_PACKING_LEVEL = 9
 
 
 @dataclass(frozen=True)
@@ -67,8 +77,8 @@ def extract_main_text(pages: DataFrame, rules: RepeatRules = RepeatRules()) -> D
     ``repeated_chars`` counts the text that was removed and that the host repeats. A null or empty
     page gives empty text. A page without a host is compared with no other. Repeated rows count as
     one page and give a row each. Of equally strong containers the first holds the article. Other
-    columns are ignored, and no rows give no rows. A page's blocks and the hashes of its stretches
-    are shuffled, and its HTML only if another row has the same id and URL.
+    columns are ignored, and no rows give no rows. A page's blocks and hashes of some of its
+    stretches are shuffled, and its HTML only if another row has the same id and URL.
     """
     located = pages.select(
         "page_id", "url", url_host(F.col("url")).alias("host"), whole_text("html").alias("html")
@@ -77,7 +87,8 @@ def extract_main_text(pages: DataFrame, rules: RepeatRules = RepeatRules()) -> D
     versioned = folded.rows.withColumn("version", F.xxhash64("html"))
     versions = materialize(_versions(versioned), "versions")
     hosts = materialize(_hosts(versions, rules), "hosts")
-    draw, blocks = F.xxhash64("page_id", "url", "html"), _blocks(F.col("html"))
+    primer = _primer(located)
+    draw, blocks = F.xxhash64("page_id", "url", "html"), _blocks(F.col("html"), primer)
     parts = (
         _with_witnesses(versioned, versions)
         .withColumns({"draw": draw, "blocks": blocks})
@@ -86,14 +97,21 @@ def extract_main_text(pages: DataFrame, rules: RepeatRules = RepeatRules()) -> D
         .drop("html", "draw")
         .repartition(*_PART)
     )
-    counts = parts.groupBy(*_PART).applyInArrow(lambda part: _count_stretches(part, rules), _COUNTS)
+    anchors = parts.groupBy(*_PART).applyInArrow(
+        lambda part: _announce_anchors(part, rules, primer), ANCHORS_DDL
+    )
+    shared = anchors.groupBy("host", "bucket").applyInArrow(shared_anchors, ANCHORS_DDL)
+    with_shared = parts.groupBy(*_PART).cogroup(shared.groupBy(*_PART))
+    counts = with_shared.applyInArrow(
+        lambda part, found: _count_stretches(part, found, rules, primer), _COUNTS
+    )
     repeats = counts.groupBy("host", "bucket").applyInArrow(
         lambda bucket: _find_repeats(bucket, rules), _COUNTS
     )
     result = folded.rows.selectExpr(*_PAGE_FACTS, "'' AS text", "0L n_chars", "0L repeated_chars")
     with_repeats = parts.groupBy(*_PART).cogroup(repeats.groupBy(*_PART))
     cleaned = with_repeats.applyInArrow(
-        lambda part, found: _clean(part, found, rules), result.schema.toNullable()
+        lambda part, found: _clean(part, found, rules, primer), result.schema.toNullable()
     )
     return folded.unfold(cleaned).drop("copy_no")
 
@@ -126,36 +144,62 @@ def _hosts(versions: DataFrame, rules: RepeatRules) -> DataFrame:
     )
 
 
-def _blocks(html: Column) -> Column:
-    """A page's blocks, packed tightly because they are shuffled and then fetched twice."""
+def _primer(pages: DataFrame) -> bytes:
+    """Usual markup and words, against which single pages pack tighter. No result depends on it."""
+    examples = pages.select(F.substring("html", 1, _PRIMER_PAGE_CHARS)).take(_PRIMER_PAGES)
+    return b"".join(_serialized(page) for (page,) in examples)[:_PRIMER_BYTES]
+
+
+def _dictionary(primer: bytes) -> zstandard.ZstdCompressionDict:
+    return zstandard.ZstdCompressionDict(primer, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+
+
+def _serialized(page: str) -> bytes:
+    return json.dumps(page_blocks(page), ensure_ascii=False, separators=(",", ":")).encode()
+
+
+def _blocks(html: Column, primer: bytes) -> Column:
+    """A page's blocks, packed tightly because they are shuffled and then fetched three times."""
 
     @F.arrow_udf("binary")
     def parse(pages: pa.Array) -> pa.Array:
-        compress = zstandard.ZstdCompressor().compress
-        parsed = (json.dumps(page_blocks(page.as_py()), ensure_ascii=False) for page in pages)
-        return pa.array([compress(blocks.encode()) for blocks in parsed], pa.binary())
+        compress = zstandard.ZstdCompressor(_PACKING_LEVEL, _dictionary(primer)).compress
+        return pa.array([compress(_serialized(page.as_py())) for page in pages], pa.binary())
 
     return parse(html)
 
 
-def _unpacked(part: pa.Table) -> list[list[Block]]:
-    parsed = map(zstandard.ZstdDecompressor().decompress, part["blocks"].to_pylist())
+def _unpacked(part: pa.Table, primer: bytes) -> list[list[Block]]:
+    decompress = zstandard.ZstdDecompressor(_dictionary(primer)).decompress
+    parsed = map(decompress, part["blocks"].to_pylist())
     return [[Block(*block) for block in json.loads(blocks)] for blocks in parsed]
 
 
-def _count_stretches(part: pa.Table, rules: RepeatRules) -> pa.Table:
-    """A part's counts, dealt by stretch into as many buckets as its host has parts.
+def _announce_anchors(part: pa.Table, rules: RepeatRules, primer: bytes) -> pa.Table:
+    """The anchors to compare with those of the host's other parts, if it has any."""
+    host, number, parts = (part[name][0].as_py() for name in (*_PART, "parts"))
+    streams = PageStreams(_unpacked(part, primer) if parts > 1 else [], rules.min_tokens)
+    return announced(host, number, anchor_keys(streams.anchors(), parts))
+
+
+def _count_stretches(
+    part: pa.Table, shared: pa.Table, rules: RepeatRules, primer: bytes
+) -> pa.Table:
+    """A part's counts of possible repeats, dealt into as many buckets as its host has parts.
 
     A bucket thus receives about as much as one part sends, and one count at most from each part
     for a stretch that is on every page.
     """
-    streams = PageStreams(_unpacked(part), rules.min_tokens)
+    host, number, parts = (part[name][0].as_py() for name in (*_PART, "parts"))
+    streams = PageStreams(_unpacked(part, primer), rules.min_tokens)
     marks = tally_marks(part["version"].to_numpy()) * part["is_witness"].to_numpy()
-    stretches, tallies = streams.stretch_tallies(marks)
-    buckets = (stretches >> 32) % part["parts"][0].as_py()
+    stretches, anchors, tallies = streams.stretch_tallies(marks)
+    maybe_elsewhere = pd.Index(anchor_keys(anchors, parts)).isin(keys_in(shared))
+    may_repeat = maybe_elsewhere | (pages_in(tallies) >= rules.repeat_pages)
+    stretches, tallies = stretches[may_repeat], tallies[may_repeat]
+    buckets = (stretches >> 32) % parts
     order = np.argsort(buckets, kind="stable")
     filled, starts = np.unique(buckets[order], return_index=True)
-    host, number = (part[name][0].as_py() for name in _PART)
     return _packed_counts(
         (host, number, bucket, stretches[chosen], tallies[chosen])
         for bucket, chosen in zip(filled.tolist(), np.split(order, starts[1:]))
@@ -193,8 +237,8 @@ def _unpacked_counts(counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(stretches), np.int64), np.frombuffer(b"".join(tallies), np.int64)
 
 
-def _clean(part: pa.Table, repeats: pa.Table, rules: RepeatRules) -> pa.Table:
-    pages = _unpacked(part)
+def _clean(part: pa.Table, repeats: pa.Table, rules: RepeatRules, primer: bytes) -> pa.Table:
+    pages = _unpacked(part, primer)
     streams = PageStreams(pages, rules.min_tokens)
     tallies = streams.block_tallies(*_unpacked_counts(repeats), _COVERED).tolist()
     host_pages = part["host_pages"][0].as_py()

@@ -4,9 +4,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from ledgerdock.llm.arrays import RunHasher, bytes_of, offsets_of
+from ledgerdock.llm.arrays import RunHasher, bytes_of, offsets_of, scramble
 from ledgerdock.llm.html_blocks import Block
 
+_RUNS_PER_STRETCH = 4
+
 
 def sorted_suffixes(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array, sorted by the first ``depth`` symbols and then by position.
@@ -40,7 +42,8 @@ class PageStreams:
     """Tags and words of pages, concatenated. A *stretch* is ``length`` tokens within one page.
 
     A substring of at least that length repeats if and only if all its stretches do, so stretches
-    stand for the long repeats. They are named by a hash that is the same in every task.
+    stand for the long repeats. They are named by a hash that is the same in every task. A stretch's
+    *anchor* is the one of its slightly shorter runs that has the least hash.
     """
 
     def __init__(self, pages: list[list[Block]], length: int):
@@ -55,8 +58,8 @@ class PageStreams:
         self._page = np.repeat(np.arange(len(pages)), np.diff(page_starts))
         self._fits = np.arange(len(self._page)) + length <= page_starts[1:][self._page]
 
-    def stretch_tallies(self, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every stretch, and the tally of the pages that its interval of the suffix array spans.
+    def stretch_tallies(self, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every stretch, its anchor, and the tally of the pages in its interval of suffixes.
 
         They come in text order, in which neighbouring tallies are mostly equal and compress well.
         """
@@ -68,7 +71,12 @@ class PageStreams:
         new_page = opens | (np.diff(page, prepend=-1) != 0)
         tallies = np.add.reduceat(marks[page] * new_page, np.flatnonzero(opens))
         order = np.argsort(suffixes[opens])
-        return self._stretches(suffixes[opens][order]), tallies[order]
+        starts = suffixes[opens][order]
+        return self._stretches(starts), self._anchors(starts), tallies[order]
+
+    def anchors(self) -> np.ndarray:
+        """The anchor of the stretch at every position."""
+        return self._anchors(np.flatnonzero(self._fits))
 
     def block_tallies(self, stretches: np.ndarray, tallies: np.ndarray, share: float) -> np.ndarray:
         """For each block, the tally of the rarest stretch needed to cover over ``share`` of it.
@@ -96,3 +104,10 @@ class PageStreams:
     def _stretches(self, starts: np.ndarray) -> np.ndarray:
         ends = self._offsets[starts + self._length]
         return self._hasher.hashes(self._offsets[starts], ends).view(np.int64)
+
+    def _anchors(self, starts: np.ndarray) -> np.ndarray:
+        choices = min(_RUNS_PER_STRETCH, self._length)
+        length = self._length - choices + 1
+        runs = self._hasher.hashes(self._offsets[:-length], self._offsets[length:])
+        least = np.minimum.reduce([runs[starts + step] for step in range(choices)])
+        return scramble(least).view(np.int64)

@@ -120,6 +120,27 @@ def test_a_repeat_is_found_on_two_pages_of_many_and_a_quotation_stays(spark):
     assert {row.page_id: (row.text, row.repeated_chars) for row in found.collect()} == expected
 
 
+def test_stretches_of_a_single_page_are_not_sent_to_be_counted(spark, monkeypatch):
+    count = html_extraction._count_stretches
+
+    def count_few(part, *rest):
+        counts = count(part, *rest)
+        if (sent := sum(map(len, counts["stretches"].to_pylist()))) > 200 * len(part):
+            raise MemoryError(f"{len(part)} pages send {sent} bytes of hashes.")
+        return counts
+
+    monkeypatch.setattr(html_extraction, "_count_stretches", count_few)
+    masthead = prose(1, 9)
+    stories = [" ".join(f"w{n}x{place}" for place in range(300)) for n in range(40)]
+    rows = [
+        (n, f"https://one.test/{n}", f"<div>{masthead}</div><article>{story}")
+        for n, story in enumerate(stories)
+    ]
+    found = extract_main_text(pages_of(spark, rows), replace(RepeatRules(), part_pages=10))
+    expected = [(story, len(masthead)) for story in stories]
+    assert bag(found.select("text", "repeated_chars")) == bag(expected)
+
+
 def test_odd_pages_and_copies(spark):
     cases = [((n, None, page), text) for n, (page, text) in enumerate(SINGLE_PAGES)]
     story = prose(1, 50)
