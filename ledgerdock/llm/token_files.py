@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ledgerdock.llm.columns import whole_text
 from ledgerdock.llm.copies import fold_copies
 from ledgerdock.llm.ordering import key_range
-from ledgerdock.llm.tokenizing import Encoder, Vocabulary
+from ledgerdock.llm.tokenizing import Encoder, Vocabulary, worker_encoder
 from ledgerdock.runtime.session import shuffle_partitions
 from ledgerdock.runtime.storage import Storage
 
@@ -135,7 +135,7 @@ def _write_file(
     name = f"part-{first['file_no'][0].as_py():08d}.arrow"
     system, base = _file_system(folder)
     unfinished = f"{base}/.{name}-{uuid.uuid4().hex}"
-    sequences = _sequence_batches(chain([first], batches), Encoder(vocabulary), layout)
+    sequences = _sequence_batches(chain([first], batches), worker_encoder(vocabulary), layout)
     opening = next(sequences)
     facts = {"file": name, "documents": 0, "tokens": 0, "sequences": 0}
     with system.open_output_stream(unfinished) as sink:

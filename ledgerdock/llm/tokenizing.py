@@ -1,19 +1,22 @@
 """Turning texts into token ids with a ``tokenizers`` vocabulary.
 
-A byte-level vocabulary never merges across the space that starts a word. So a batch is cut there,
+A byte-level vocabulary never merges across the start or the end of a word. So a batch is cut there,
 each distinct piece is encoded once, and the ids are gathered. They are exactly the ids of the whole
 texts, at a fraction of the cost. Other kinds of vocabulary encode whole texts.
 """
 
 import json
 import os
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,13 +30,17 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # So much text shares one set of distinct pieces, is cut and gathered at once, and fills a call.
 _BYTES_PER_DICTIONARY = 1 << 25
 _BYTES_AT_ONCE = 1 << 19
-_BYTES_PER_CALL = 1 << 12
-_SPACE = 0x20
+_BYTES_PER_CALL = 1 << 9
+
+# The ids of the pieces seen last are kept for later batches, up to so many bytes of pieces.
+_BYTES_REMEMBERED = 1 << 23
+
+_SPACE, _LINE_FEED = 0x20, 0x0A
 
 # The bytes with which a white-space character can begin in UTF-8.
-_MAY_BE_BLANK = np.isin(
-    np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-)
+_MAY_BE_BLANK = {*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3}
+_MARKS = {*string.punctuation.replace("_", "").encode(), *b"\t\n\r"}
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 
 
 @dataclass(frozen=True)
@@ -52,7 +59,7 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
 
 
 class Encoder:
-    """Encodes batches of texts inside one task. It adds no special tokens and never truncates."""
+    """Encodes batches of texts inside tasks. It adds no special tokens and never truncates."""
 
     def __init__(self, vocabulary: Vocabulary):
         # Spark already runs a task on every core.
@@ -61,7 +68,11 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.size = self._tokenizer.get_vocab_size()
-        self._token_bytes = _token_bytes(json.loads(vocabulary.definition))
+        definition = json.loads(vocabulary.definition)
+        self._token_bytes = _token_bytes(definition)
+        self._cutter = _Cutter([token["content"] for token in definition.get("added_tokens", [])])
+        self._known = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.large_list(pa.int32()))
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For runs of bounded size: the run, its ids end to end, and each text's offset in them."""
@@ -77,35 +88,66 @@ class Encoder:
             yield from ((run, *result) for run, result in zip(runs, encoded))
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._tokenizer.encode_batch_fast
-        ids = [np.array(encode([t], add_special_tokens=False)[0].ids, np.int32) for t in texts]
+        ids = list(map(self._ids, texts))
         return np.concatenate([np.empty(0, np.int32), *ids]), offsets_of(list(map(len, ids)))
 
+    def _ids(self, text: str | list[str]) -> np.ndarray:
+        """The ids of a text, or end to end those of a list of pieces, each encoded on its own."""
+        (encoding,) = self._tokenizer.encode_batch_fast(
+            [text], is_pretokenized=isinstance(text, list), add_special_tokens=False
+        )
+        return np.array(encoding.ids, np.int32)
+
     def _encode_by_pieces(self, runs: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        pieces, first_pieces = zip(*map(_cut_at_words, runs))
-        pieces = pa.chunked_array(pieces).unify_dictionaries().chunks
+        pieces, first_pieces = zip(*map(self._cutter.cut, runs))
+        starts = offsets_of(list(map(len, pieces)))
+        distinct, numbers = _number_distinct(pieces)
+        del pieces
+        encoded = self._look_up(distinct)
         pa.default_memory_pool().release_unused()
-        distinct = pieces[0].dictionary
-        encoded = pa.concat_arrays(
-            [self._encode_distinct(distinct[run]) for run in small_runs(distinct, _BYTES_AT_ONCE)]
-            or [self._encode_distinct(distinct)]
-        )
-        for run, firsts in zip(pieces, first_pieces):
-            gathered = encoded.take(run.indices)
+        for (start, stop), firsts in zip(pairwise(starts), first_pieces):
+            gathered = _gather(encoded, numbers[start:stop])
             yield gathered.values.to_numpy(), gathered.offsets.to_numpy()[firsts]
 
-    def _encode_distinct(self, pieces: pa.Array) -> pa.Array:
-        """Words are encoded many to a call, and told apart again by the lengths of the tokens."""
+    def _look_up(self, pieces: pa.Array) -> pa.LargeListArray:
+        """The ids of distinct pieces. Only those that are not remembered are encoded."""
+        places = pc.index_in(self._known, pieces).fill_null(-1).to_numpy()
+        rows = np.full(len(pieces), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = pieces.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+        known = pa.concat_arrays([self._known, new])
+        known_ids = pa.concat_arrays([self._known_ids, self._encode_distinct(new)])
+        self._remember(known, known_ids, np.append(rows, np.flatnonzero(places < 0)[::-1]))
+        return _gather(known_ids, rows)
+
+    def _remember(self, pieces: pa.Array, ids: pa.Array, newest_first: np.ndarray) -> None:
+        offsets = bytes_of(pieces)[1]
+        if offsets[-1] > _BYTES_REMEMBERED:
+            fits = np.cumsum(np.diff(offsets)[newest_first]) <= _BYTES_REMEMBERED
+            kept = np.sort(newest_first[fits])
+            pieces, ids = pieces.take(kept), _gather(ids, kept)
+        self._known, self._known_ids = pieces, ids
+
+    def _encode_distinct(self, pieces: pa.Array) -> pa.LargeListArray:
+        """Pieces are encoded many to a call, and told apart again by the lengths of the tokens."""
         data, offsets = bytes_of(pieces)
-        is_word = _word_starts(data)[offsets[:-1]] & (np.diff(offsets) > 1)
-        data, offsets = bytes_of(pieces.filter(is_word))
-        runs = slices_by_size(np.diff(offsets), _BYTES_PER_CALL)
-        joined = texts_between(data, offsets[[0, *(run.stop for run in runs)]])
-        ids, _ = self._encode_each(joined.to_pylist())
-        words = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids
-        others = self._encode_each(pieces.filter(~is_word).to_pylist())[::-1]
-        both = pa.concat_arrays([pa.LargeListArray.from_arrays(*part) for part in (words, others)])
-        return both.take(np.argsort(np.argsort(~is_word, kind="stable")))
+        calls = [0, *(call.stop for call in slices_by_size(np.diff(offsets), _BYTES_PER_CALL))]
+        # The tokenizer itself parts a word from whatever is before it, and that is cheaper.
+        apart = np.append(~self._cutter.are_words(pieces), True)
+        apart[calls] = True
+        texts = texts_between(data, offsets[apart])
+        bounds = np.searchsorted(offsets[apart], offsets[calls])
+        ids = [self._ids(texts[start:stop].to_pylist()) for start, stop in pairwise(bounds)]
+        ids = np.concatenate([np.empty(0, np.int32), *ids])
+        firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return pa.LargeListArray.from_arrays(firsts, ids)
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(vocabulary: Vocabulary) -> Encoder:
+    """The encoder that successive tasks of a Python worker share, so that they start warm."""
+    return Encoder(vocabulary)
 
 
 def token_count(vocabulary: Vocabulary, column: str = "text") -> Column:
@@ -134,21 +176,58 @@ def token_ids(vocabulary: Vocabulary, column: str = "text") -> Column:
     return encode(whole_text(column))
 
 
-def _cut_at_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The pieces of all texts, and the offset of each text among them."""
-    data, text_offsets = bytes_of(texts)
-    is_cut = _word_starts(data)
-    is_cut[text_offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    return texts_between(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_offsets)
-
-
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """For each offset, the end included, whether a space and then no white space stand there."""
-    starts = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == _SPACE)
-    starts[spaces[~_MAY_BE_BLANK[data[spaces + 1]]]] = True
-    return starts
+class _Cutter:
+    """Cuts texts only where the byte-level pre-tokenizer would, whatever stands further off.
+
+    That is before a space and around a line feed that precede no white space, and between an ASCII
+    letter or digit and a mark. Added tokens are found before all else, so they stay in one piece
+    with the white space before them.
+    """
+
+    def __init__(self, added_tokens: list[str]):
+        added = [token.encode() for token in added_tokens if token]
+        self._opens_word = ~np.isin(np.arange(256), [*_MAY_BE_BLANK, *(t[0] for t in added)])
+        self._is_mark = np.isin(np.arange(256), list(_MARKS.difference(*added)))
+
+    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pieces of all texts, and the offset of each text among them."""
+        data, text_offsets = bytes_of(texts)
+        # What follows each byte within its own text. A space stands for the end.
+        following = np.roll(data, -1)
+        following[text_offsets[text_offsets > 0] - 1] = _SPACE
+        spaces = np.flatnonzero(data == _SPACE)
+        marks = np.flatnonzero(self._is_mark.take(data[1:])) + 1
+        breaks = marks[(data[marks] == _LINE_FEED) & self._opens_word[following[marks]]]
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[spaces] = self._opens_word.take(following[spaces])
+        is_cut[marks] = _IS_ALPHANUMERIC.take(data[marks - 1])
+        is_cut[breaks] = is_cut[breaks + 1] = is_cut[text_offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        return texts_between(data, cuts).cast(pa.string()), np.searchsorted(cuts, text_offsets)
+
+    def are_words(self, pieces: pa.Array) -> np.ndarray:
+        """Whether each piece starts with a space before which any text would be cut."""
+        data, offsets = bytes_of(pieces)
+        seconds = np.minimum(offsets[:-1] + 1, offsets[1:] - 1)
+        return (data[offsets[:-1]] == _SPACE) & self._opens_word[data[seconds]]
+
+
+def _number_distinct(runs: tuple[pa.Array, ...]) -> tuple[pa.Array, np.ndarray]:
+    """The distinct pieces of all runs, and for every piece its place among them."""
+    chunks = pa.chunked_array(runs).dictionary_encode().chunks or [runs[0].dictionary_encode()]
+    numbers = np.concatenate([chunk.indices.to_numpy() for chunk in chunks])
+    return chunks[-1].dictionary.cast(pa.large_string()), numbers
+
+
+def _gather(lists: pa.LargeListArray, rows: np.ndarray) -> pa.LargeListArray:
+    """The same as ``lists.take(rows)``, which is slow for many short lists."""
+    bounds = lists.offsets.to_numpy()
+    starts = bounds.take(rows)
+    lengths = bounds[1:].take(rows) - starts
+    offsets = offsets_of(lengths)
+    positions = np.repeat(starts - offsets[:-1], lengths)
+    positions += np.arange(len(positions))
+    return pa.LargeListArray.from_arrays(offsets, lists.values.to_numpy().take(positions))
 
 
 def _token_bytes(definition: dict) -> np.ndarray | None:

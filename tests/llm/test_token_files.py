@@ -1,22 +1,22 @@
 import os
 import zlib
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, chain, pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
-from ledgerdock.llm import jobs, token_files
+from ledgerdock.llm import jobs, token_files, tokenizing
 from ledgerdock.llm.token_files import (
     SequenceFile,
     SequenceLayout,
     read_token_files,
     write_token_files,
 )
-from ledgerdock.llm.tokenizing import Encoder, read_vocabulary
+from ledgerdock.llm.tokenizing import Encoder, Vocabulary, read_vocabulary
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import bag
 
@@ -54,6 +54,63 @@ def test_encoding_by_pieces_gives_the_ids_of_whole_texts(encoder, encode, texts)
     assert ids_by_text(encoder, texts) == [encode(text) for text in texts]
 
 
+@pytest.mark.parametrize("added", [[], ["a.", "s\n1"], [AddedToken("s", single_word=True)]])
+def test_no_cut_changes_the_ids_of_a_short_text(vocabulary, added):
+    tokenizer = Tokenizer.from_str(vocabulary.definition)
+    tokenizer.add_tokens(added)
+    parts = ["a", "s", "1", "'", ".", "_", " ", "\n", "\r", "\xa0", "é", "<|endoftext|>"]
+    texts = list(map("".join, product(parts, repeat=4)))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert ids_by_text(Encoder(Vocabulary(tokenizer.to_str())), texts) == expected
+
+
+@pytest.fixture
+def encoded_pieces(monkeypatch):
+    """The pieces that any encoder hands to its tokenizer."""
+    encode_distinct, handed = Encoder._encode_distinct, []
+
+    def note_and_encode(encoder, pieces):
+        handed.extend(pieces.to_pylist())
+        return encode_distinct(encoder, pieces)
+
+    monkeypatch.setattr(Encoder, "_encode_distinct", note_and_encode)
+    return handed
+
+
+def test_a_word_is_encoded_once_across_marks_and_batches(vocabulary, encode, encoded_pieces):
+    encoder = Encoder(vocabulary)
+    for text in ["A ledger, a ledger.\nOne ledger", "No ledger!", "The ledger\nEnds"]:
+        assert ids_by_text(encoder, [text]) == [encode(text)]
+    assert [piece for piece in encoded_pieces if "ledger" in piece] == [" ledger"]
+
+
+def test_an_encoder_forgets_the_pieces_it_has_not_seen_lately(
+    vocabulary, encode, encoded_pieces, monkeypatch
+):
+    monkeypatch.setattr(tokenizing, "_BYTES_REMEMBERED", 40)
+    encoder = Encoder(vocabulary)
+    for text in [*(f" ledger {n}" for n in range(1000, 1030)), " ledger " + "x" * 99, " 1000"]:
+        assert ids_by_text(encoder, [text]) == [encode(text)]
+        assert len("".join(encoder._known.to_pylist())) <= 40
+    assert encoded_pieces.count(" ledger") == 1 and encoded_pieces.count(" 1000") == 2
+
+
+def test_runs_of_empty_texts_keep_their_places(encoder, encode, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_BYTES_AT_ONCE", 8)
+    for texts in (["", "", "one two", "", "", "two, one", ""], ["", "", ""]):
+        assert ids_by_text(encoder, texts) == [encode(text) for text in texts]
+
+
+def test_a_worker_writes_its_second_file_with_the_words_of_its_first(
+    tmp_path, vocabulary, encoded_pieces
+):
+    for file_no in range(2):
+        batch = pa.record_batch({"doc_id": [1], "text": ["a quillwort"], "file_no": [file_no]})
+        shipped = Vocabulary(vocabulary.definition)
+        list(token_files._write_file(f"file:{tmp_path}", shipped, SequenceLayout(2), iter([batch])))
+    assert encoded_pieces.count(" quillwort") == 1
+
+
 def test_other_vocabularies_encode_whole_texts():
     vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     tokenizer, texts = Tokenizer.from_str(vocabulary.definition), ["Two  Words", "", " x"]
