@@ -33,7 +33,7 @@ _BYTES_AT_ONCE = 1 << 19
 _BYTES_PER_CALL = 1 << 9
 
 # The ids of the pieces seen last are kept for later batches, up to so many bytes of pieces.
-_BYTES_REMEMBERED = 1 << 23
+_BYTES_REMEMBERED = 1 << 22
 
 _SPACE, _LINE_FEED = 0x20, 0x0A
 
@@ -76,17 +76,24 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For runs of bounded size: the run, its ids end to end, and each text's offset in them."""
-        for group in small_runs(texts, _BYTES_PER_DICTIONARY):
-            runs = [
-                slice(group.start + run.start, group.start + run.stop)
-                for run in small_runs(texts[group], _BYTES_AT_ONCE)
-            ]
+        for runs in _groups_of_runs(texts):
             if self._token_bytes is None:
                 encoded = (self._encode_each(texts[run].to_pylist()) for run in runs)
             else:
                 encoded = self._encode_by_pieces([texts[run] for run in runs])
             yield from ((run, *result) for run, result in zip(runs, encoded))
 
+    def count(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """For runs of bounded size, how many ids each text has. The ids are not laid end to end."""
+        if self._token_bytes is None:
+            yield from (np.diff(offsets) for _, _, offsets in self.encode(texts))
+            return
+        for runs in _groups_of_runs(texts):
+            encoded, numbered = self._encode_pieces([texts[run] for run in runs])
+            lengths = np.diff(encoded.offsets.to_numpy()).astype(np.int32)
+            for numbers, firsts in numbered:
+                yield np.diff(offsets_of(lengths.take(numbers))[firsts])
+
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = list(map(self._ids, texts))
         return np.concatenate([np.empty(0, np.int32), *ids]), offsets_of(list(map(len, ids)))
@@ -99,15 +106,21 @@ class Encoder:
         return np.array(encoding.ids, np.int32)
 
     def _encode_by_pieces(self, runs: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        encoded, numbered = self._encode_pieces(runs)
+        for numbers, firsts in numbered:
+            gathered = _gather(encoded, numbers)
+            yield gathered.values.to_numpy(), gathered.offsets.to_numpy()[firsts]
+
+    def _encode_pieces(self, runs: list[pa.Array]) -> tuple[pa.LargeListArray, Iterator[tuple]]:
+        """The distinct pieces' ids, and by run each piece's row in them and each text's offset."""
         pieces, first_pieces = zip(*map(self._cutter.cut, runs))
         starts = offsets_of(list(map(len, pieces)))
         distinct, numbers = _number_distinct(pieces)
         del pieces
+        pa.default_memory_pool().release_unused()
         encoded = self._look_up(distinct)
         pa.default_memory_pool().release_unused()
-        for (start, stop), firsts in zip(pairwise(starts), first_pieces):
-            gathered = _gather(encoded, numbers[start:stop])
-            yield gathered.values.to_numpy(), gathered.offsets.to_numpy()[firsts]
+        return encoded, zip(np.split(numbers, starts[1:-1]), first_pieces)
 
     def _look_up(self, pieces: pa.Array) -> pa.LargeListArray:
         """The ids of distinct pieces. Only those that are not remembered are encoded."""
@@ -116,18 +129,20 @@ class Encoder:
         rows[places[places >= 0]] = np.flatnonzero(places >= 0)
         new = pieces.filter(rows < 0)
         rows[rows < 0] = len(self._known) + np.arange(len(new))
-        known = pa.concat_arrays([self._known, new])
-        known_ids = pa.concat_arrays([self._known_ids, self._encode_distinct(new)])
-        self._remember(known, known_ids, np.append(rows, np.flatnonzero(places < 0)[::-1]))
-        return _gather(known_ids, rows)
-
-    def _remember(self, pieces: pa.Array, ids: pa.Array, newest_first: np.ndarray) -> None:
-        offsets = bytes_of(pieces)[1]
-        if offsets[-1] > _BYTES_REMEMBERED:
-            fits = np.cumsum(np.diff(offsets)[newest_first]) <= _BYTES_REMEMBERED
-            kept = np.sort(newest_first[fits])
-            pieces, ids = pieces.take(kept), _gather(ids, kept)
-        self._known, self._known_ids = pieces, ids
+        self._known, self._known_ids = (
+            pa.concat_arrays([self._known, new]),
+            pa.concat_arrays([self._known_ids, self._encode_distinct(new)]),
+        )
+        ids = _gather(self._known_ids, rows)
+        self._forget_oldest(np.append(rows, np.flatnonzero(places < 0)[::-1]))
+        return ids
+
+    def _forget_oldest(self, newest_first: np.ndarray) -> None:
+        sizes = np.diff(bytes_of(self._known)[1])
+        kept = np.empty(len(sizes), bool)
+        kept[newest_first] = np.cumsum(sizes[newest_first]) <= _BYTES_REMEMBERED
+        if not kept.all():
+            self._known, self._known_ids = self._known.filter(kept), self._known_ids.filter(kept)
 
     def _encode_distinct(self, pieces: pa.Array) -> pa.LargeListArray:
         """Pieces are encoded many to a call, and told apart again by the lengths of the tokens."""
@@ -155,10 +170,9 @@ def token_count(vocabulary: Vocabulary, column: str = "text") -> Column:
 
     @F.arrow_udf("long")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary)
+        encoder = worker_encoder(vocabulary)
         for texts in batches:
-            for _, _, offsets in encoder.encode(texts):
-                yield pa.array(np.diff(offsets))
+            yield from map(pa.array, encoder.count(texts))
 
     return count_tokens(whole_text(column))
 
@@ -168,7 +182,7 @@ def token_ids(vocabulary: Vocabulary, column: str = "text") -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary)
+        encoder = worker_encoder(vocabulary)
         for texts in batches:
             for _, ids, offsets in encoder.encode(texts):
                 yield pa.ListArray.from_arrays(offsets, ids)
@@ -212,6 +226,15 @@ class _Cutter:
         return (data[offsets[:-1]] == _SPACE) & self._opens_word[data[seconds]]
 
 
+def _groups_of_runs(texts: pa.Array) -> Iterator[list[slice]]:
+    """Short runs of the texts, in groups that share one set of distinct pieces."""
+    for group in small_runs(texts, _BYTES_PER_DICTIONARY):
+        yield [
+            slice(group.start + run.start, group.start + run.stop)
+            for run in small_runs(texts[group], _BYTES_AT_ONCE)
+        ]
+
+
 def _number_distinct(runs: tuple[pa.Array, ...]) -> tuple[pa.Array, np.ndarray]:
     """The distinct pieces of all runs, and for every piece its place among them."""
     chunks = pa.chunked_array(runs).dictionary_encode().chunks or [runs[0].dictionary_encode()]
