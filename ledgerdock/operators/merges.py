Stream stored rows past deliveries in merge_new_transactions

Symptom: merge_new_transactions spilled to disk once the stored table grew.
Evidence: Every stored row, nearly all distinct, went through a hash aggregation, so a scan task held its whole split: 134 MB on 0.10 GB of input in the profiler. On a copy three times that size, Spark's event log shows 629 MB spilled.
Fix: Hold only the delivered rows, in a number of tasks that grows with them, and stream the stored rows past. Very frequent stored rows are counted before the shuffle, so they fill no single task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 986 -> 727 s, shuffle 2.18 -> 2.15 GB, spill 1.03 -> 0.00 GB, read 3.25 -> 3.83 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 671 -> 168 MB; at 6 GB of input CPU 3546 -> 2912 s, shuffle 13.04 -> 12.88 GB, spill 7.20 -> 0.00 GB, read 19.63 -> 23.06 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 872 -> 805 MB; with hot keys, at 1 GB of input CPU 847 -> 784 s, shuffle 2.09 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 3.77 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 671 -> 168 MB.

@@ -4,15 +4,21 @@ Delivered rows carry ``file_id`` and ``folder_date``, and are ordered by ``file_
 ``line_pos``.
 """
 
+import math
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerdock.operators.postings import TRANSACTION_COLUMNS
 from ledgerdock.operators.rows import ROW_KEY, keyed_by_row
-from ledgerdock.operators.skew import lookup, repeat_rows
+from ledgerdock.operators.skew import fold_hot_rows, lookup, repeat_rows
+from ledgerdock.runtime.session import shuffle_partitions
 
 MEMBER_DETAILS = ["first_name", "last_name", "dob"]
 
+DELIVERED_PER_TASK = 250_000
+
 
 def last_delivered(delivered: DataFrame, key: list[str], values: list[str]) -> DataFrame:
     """The ``values`` of the last delivered row of each key. Rows with a null key are ignored."""
@@ -45,20 +51,37 @@ def merge_members(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return replaced.unionByName(kept, allowMissingColumns=True)
 
 
-def new_transactions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+def new_transactions(
+    stored: DataFrame,
+    delivered: DataFrame,
+    stored_sizes: Mapping[int, int] | None = None,
+    delivered_count: int | None = None,
+) -> DataFrame:
     """The distinct rows of which some single folder holds more copies than the stored table.
 
     Copies within a folder are true repeats. Copies across folders are the same rows sent again.
+    A task holds a bounded share of the delivered rows, and the stored ones only stream past them.
+    The stored ``bucket_sizes`` and the number of delivered rows each cost a pass unless given.
     """
-    per_folder = (
+    records = delivered.count() if delivered_count is None else delivered_count
+    tasks = max(shuffle_partitions(stored.sparkSession), math.ceil(records / DELIVERED_PER_TASK))
+    # As one struct, rows join as equal even with nulls, and all steps share one partitioning.
+    row = F.struct(*TRANSACTION_COLUMNS).alias("row")
+    wanted = (
         delivered.groupBy(*TRANSACTION_COLUMNS, "folder_date")
         .count()
-        .selectExpr(*TRANSACTION_COLUMNS, "0L AS stored", "count AS delivered")
+        .select(row, "count")
+        .repartition(tasks, "row")
+        .groupBy("row")
+        .agg(F.max("count").alias("delivered_copies"))
     )
+    present = fold_hot_rows(stored.select(*TRANSACTION_COLUMNS), stored_sizes).select(row, "count")
     return (
-        per_folder.union(stored.selectExpr(*TRANSACTION_COLUMNS, "1L", "0L"))
-        .groupBy(*TRANSACTION_COLUMNS)
-        .agg(F.sum("stored").alias("stored_copies"), F.max("delivered").alias("delivered_copies"))
+        wanted.hint("shuffle_hash")
+        .join(present.repartition(tasks, "row"), "row", "left")
+        .groupBy("row", "delivered_copies")
+        .agg(F.zeroifnull(F.sum("count")).alias("stored_copies"))
+        .select("row.*", "stored_copies", "delivered_copies")
         .withColumn("added_copies", F.expr("delivered_copies - stored_copies"))
         .filter("added_copies > 0")
     )

@@ -1,16 +1,18 @@
 """Building blocks that stay balanced when one key holds much of a table."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerdock.runtime.metadata import collect_metadata
 from ledgerdock.runtime.session import shuffle_partitions
 
 COPIES_PER_CHUNK = 10_000
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_TASK = 500_000
+ROW_BUCKETS = 4096
 
 _ROW_OVERHEAD_BYTES = 32
 
@@ -24,6 +26,24 @@ def tasks_for(rows: DataFrame, fan_out: int = 1) -> int:
     return max(needed, shuffle_partitions(rows.sparkSession))
 
 
+def bucket_sizes(rows: DataFrame) -> dict[int, int]:
+    """The row count in each of a fixed number of hash buckets. Equal rows share a bucket."""
+    return dict(collect_metadata(rows.groupBy(_bucket(rows)).count(), "buckets"))
+
+
+def fold_hot_rows(rows: DataFrame, sizes: Mapping[int, int] | None = None) -> DataFrame:
+    """The rows with a ``count`` that sums to their copies, fit to be shuffled by all columns.
+
+    Only rows of crowded buckets are grouped, so a task holds few of them. All others pass with a
+    count of 1. ``sizes`` are the rows' :func:`bucket_sizes`, if those are known already.
+    """
+    sizes = bucket_sizes(rows) if sizes is None else sizes
+    limit = sum(sizes.values()) / ROW_BUCKETS + ROWS_PER_TASK
+    crowded = _bucket(rows).isin([bucket for bucket, size in sizes.items() if size > limit])
+    folded = rows.filter(crowded).groupBy(rows.columns).count()
+    return folded.union(rows.filter(~crowded).withColumn("count", F.lit(1)))
+
+
 def totals_by(rows: DataFrame, key: Sequence[str], step: str, *totals: Column) -> DataFrame:
     """Sums or counts by ``key`` and ``step``, laid out for a join or a window on the key.
 
@@ -69,3 +89,7 @@ def repeat_rows(rows: DataFrame, copies: Column, chunk: int = COPIES_PER_CHUNK)
     chunks = rows.withColumn("first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(chunk))))
     numbers = F.sequence(first, F.least(first + chunk - 1, copies))
     return chunks.hint("rebalance").withColumn("copy_no", F.explode(numbers)).drop("first_copy")
+
+
+def _bucket(rows: DataFrame) -> Column:
+    return F.pmod(F.xxhash64(*rows.columns), F.lit(ROW_BUCKETS))

@@ -12,6 +12,7 @@ from ledgerdock.loading.declared import DeclaredDeliveries
 from ledgerdock.loading.delivered import DeliveredTables
 from ledgerdock.loading.rules import LoadRules
 from ledgerdock.operators import merges, snapshots
+from ledgerdock.operators.skew import bucket_sizes
 from ledgerdock.runtime.concurrency import run_together
 from ledgerdock.runtime.metadata import metadata_table
 from ledgerdock.runtime.workspace import materialize, output_folder, store
@@ -55,13 +56,14 @@ def merge_new_transactions(
     """Write the transactions with the delivered rows that they lack, and return what was added."""
     stored = Ledger.in_folder(spark, data_dir).transactions
     delivered = DeliveredTables(LandingArchive(spark, data_dir), "TRANSACTIONS")
-    lacking = merges.new_transactions(stored, delivered.rows("TRANSACTIONS"))
+    sizes = bucket_sizes(stored)
+    records = sum(file.record_count for file in delivered.good_files("TRANSACTIONS"))
+    lacking = merges.new_transactions(stored, delivered.rows("TRANSACTIONS"), sizes, records)
     additions = materialize(lacking, "additions")
     destination = path or output_folder(spark, "transactions")
     merged = store(merges.with_new_transactions(stored, additions), destination)
-    before, after, (added,) = run_together(
-        spark, stored.count, merged.count, additions.agg(total("added_copies")).first
-    )
+    before = sum(sizes.values())
+    after, (added,) = run_together(spark, merged.count, additions.agg(total("added_copies")).first)
     if after - before != added:
         raise VerificationError(f"The table grew by {after - before} rows, not by {added}.")
     return additions
