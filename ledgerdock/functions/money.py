Total only new rows after each folder in migrate_stored_tables

Symptom: The cost of migrate_stored_tables grew with the number of folders times the stored rows.
Evidence: After every folder, all declared tables were scanned whole for their control totals. In the profiler's event log for its large input, those scans read 7.1 million rows and took 120 of 238 executor CPU seconds.
Fix: Total only the new delivery, unless the table was just created or rewritten. A window adds up the unrounded subtotals, so each sum is still rounded once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1404 -> 1050 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 3.70 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4730 -> 3410 s, shuffle 1.04 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 36.83 -> 21.81 GB, longest task 42 -> 38 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1338 -> 1064 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 3.70 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -52,7 +52,17 @@ def times(amount: Column, count: Column, amount_type: DecimalType = MONEY) -> Co
 
 def rounded_total(amount: Column, count: Column, amount_type: DecimalType, places: int) -> Column:
     """The sum of amounts times counts, rounded once, even where it overflows the amounts' type."""
-    units, fraction = map(F.sum, _products(amount, count, amount_type))
+    return rounded_sum(*split_total(amount, count, amount_type), places)
+
+
+def split_total(amount: Column, count: Column, amount_type: DecimalType) -> tuple[Column, Column]:
+    """The unrounded sum of amounts times counts, as that of whole units and that of fractions."""
+    units, fraction = _products(amount, count, amount_type)
+    return F.sum(units), F.sum(fraction)
+
+
+def rounded_sum(units: Column, fraction: Column, places: int) -> Column:
+    """The two parts of a :func:`split_total` together, rounded half away from zero."""
     towards_zero = F.when(units + fraction < 0, F.ceil(fraction, places + 1)).otherwise(
         F.floor(fraction, places + 1)
     )

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerdock.functions.money import total
@@ -14,7 +14,7 @@ from ledgerdock.loading.loader import load_scanned
 from ledgerdock.loading.migration import migrate
 from ledgerdock.loading.outcome import require_complete, require_verified
 from ledgerdock.loading.staging import staged_files
-from ledgerdock.operators.profile import column_totals
+from ledgerdock.operators.profile import column_totals, running_totals
 from ledgerdock.runtime.metadata import collect_metadata, metadata_table
 from ledgerdock.sources.archive import LandingArchive
 from ledgerdock.sources.csv_scan import CsvScan
@@ -30,12 +30,13 @@ def migrate_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load folder after folder into the same tables, migrating their rows to each new manifest.
 
     Returns every column that a folder declares, with its counts and sum as stored after that
-    folder. Folders without a usable manifest and files that do not fit are skipped.
+    folder. Folders without a usable manifest and files that do not fit are skipped. A row is
+    totalled when it arrives, and again only when a migration has rewritten it.
     """
     archive = LandingArchive(spark, data_dir)
     deliveries = DeclaredDeliveries(archive)
     outcomes = check_headers(deliveries.scan, deliveries.schema_of)
-    warehouse, history = Warehouse.new(spark, "migrated"), []
+    warehouse, history, totalled = Warehouse.new(spark, "migrated"), [], set()
     with deliveries.scan, staged_files(deliveries.scan, outcomes, warehouse.location) as staged:
         require_complete([file.outcome for file in staged])
         for manifest in deliveries.manifests:
@@ -43,14 +44,25 @@ def migrate_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
             migrate(warehouse, manifest)
             delivered = [file for file in staged if file.outcome.file.folder_date == day]
             require_verified(append_by_name(warehouse, delivered))
-            totals = column_totals(spark, {name: warehouse.read(name) for name in manifest.tables})
-            history += [(day, *row) for row in collect_metadata(totals, "columns")]
-    return metadata_table(
+            tables = {name: warehouse.table(name) for name in manifest.tables}
+            # A rewritten table lies in a new folder, so its totals start afresh.
+            written = {
+                name: table.read_delivery(day) if table.folder in totalled else table.read()
+                for name, table in tables.items()
+            }
+            totals = collect_metadata(column_totals(spark, written).drop("value_sum"), "columns")
+            history += [(day, tables[row.table_name].folder, *row) for row in totals]
+            totalled |= {table.folder for table in tables.values()}
+    subtotals = metadata_table(
         spark,
         history,
-        "folder_date date, table_name string, column_name string, column_no int, "
-        "column_type string, row_count bigint, null_count bigint, value_sum decimal(38,4)",
+        "folder_date date, table_folder string, table_name string, column_name string, "
+        "column_no int, column_type string, row_count bigint, null_count bigint, "
+        "unit_sum decimal(38,0), fraction_sum decimal(38,19)",
     )
+    so_far = Window.partitionBy("table_folder", "column_no").orderBy("folder_date")
+    described = ["folder_date", "table_name", "column_name", "column_no", "column_type"]
+    return subtotals.select(*described, *running_totals(so_far))
 
 
 def withdraw_delivery(

@@ -57,6 +57,15 @@ class StoredTable:
     def read(self) -> DataFrame:
         return self.spark.table(self.qualified_name)
 
+    def read_delivery(self, delivery: date | None) -> DataFrame:
+        """The rows that were stored from one delivery folder. No other file is opened."""
+        if not self.folder:
+            raise ConfigurationError(f"{self.name} has no deliveries, as no load created it.")
+        stored = self._folder_of(delivery)
+        if not Storage(self.spark, stored).exists(stored):
+            return self.read().limit(0)
+        return self.spark.read.schema(self.schema).parquet(stored, recursiveFileLookup=True)
+
     def count(self) -> int:
         """The stored rows. Parquet footers answer this, so no data is read."""
         if self.folder and Storage(self.spark, self.folder).is_empty(self.folder):

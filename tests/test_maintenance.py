@@ -9,6 +9,8 @@ from ledgerdock.cli import main
 from ledgerdock.errors import MigrationError
 from ledgerdock.loading.loader import load_folder
 from ledgerdock.loading.migration import migrate
+from ledgerdock.operators.profile import column_totals
+from ledgerdock.plans import maintenance
 from ledgerdock.plans.maintenance import migrate_stored_tables
 from ledgerdock.sources.manifest import read_manifest
 from ledgerdock.sources.warehouse import Warehouse
@@ -103,3 +105,37 @@ def test_the_job_describes_each_table_after_each_folder(spark, tmp_path):
 
 def test_the_job_gives_no_rows_without_deliveries(spark, empty_dir):
     assert migrate_stored_tables(spark, empty_dir).isEmpty()
+
+
+def test_a_row_is_totalled_again_only_after_a_migration(spark, tmp_path, monkeypatch):
+    totalled, files = [], {}
+
+    def watched_totals(session, tables):
+        totalled.append(tables["T"].count())
+        return column_totals(session, tables)
+
+    monkeypatch.setattr(maintenance, "column_totals", watched_totals)
+    retyped = {"FEE": "numeric(5,2)"}
+    declared = {JANUARY: COLUMNS, FEBRUARY: COLUMNS, MARCH: retyped, "2024-04-30": retyped}
+    for day, columns in declared.items():
+        files[f"{day}/{MANIFEST}"] = manifest_text(T=columns)
+        files[f"{day}/T.csv"] = "CODE,FEE\nx,1.005\n,\n"
+    history = migrate_stored_tables(spark, write_tables(tmp_path, files))
+    assert totalled == [2, 2, 6, 2]
+    fees = history.filter("column_name = 'FEE'")
+    assert bag(fees.selectExpr("row_count", "null_count", "string(value_sum)")) == bag(
+        [(2, 1, "1.0050"), (4, 2, "2.0100"), (6, 3, "3.0300"), (8, 4, "4.0400")]
+    )
+
+
+def test_running_sums_are_rounded_once_and_outlast_nulls_and_empty_folders(spark, tmp_path):
+    records = {1: ",\n,\n", 2: "0.00003,-1\n", 3: "", 4: "0.00003,0.99995\n"}
+    manifest, files = manifest_text(T={"A": "numeric", "B": "numeric(38,30)"}), {}
+    for day, text in records.items():
+        files[f"2024-01-0{day}/{MANIFEST}"] = manifest
+        files[f"2024-01-0{day}/T.csv"] = f"A,B\n{text}"
+    history = migrate_stored_tables(spark, write_tables(tmp_path, files))
+    rows = history.orderBy("column_name", "folder_date").collect()
+    assert [(row.row_count, row.null_count) for row in rows] == [(2, 2), (3, 2), (3, 2), (4, 2)] * 2
+    least = Decimal("0.0001")
+    assert [row.value_sum for row in rows] == [None, 0, 0, least, None, -1, -1, -least]
