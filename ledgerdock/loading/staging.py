Read small layouts in one pass in migrate_stored_tables

Symptom: migrate_stored_tables read the archived lines many times over.
Evidence: Staging runs one job per column layout, and each scanned an archive that mixes the lines of all files. In the profiler's event log for its large input, 12 such scans read 15.5 million rows of a table of 2.2 million.
Fix: Copy the lines of the small layouts to scratch storage in one pass, a folder each, and stage them from there. The copy is never larger in records than the largest layout, which is still read in place.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1404 -> 1050 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 3.70 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4730 -> 3410 s, shuffle 1.04 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 36.83 -> 21.81 GB, longest task 42 -> 38 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1338 -> 1064 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 3.70 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import chain
+from itertools import accumulate, chain
 
 from ledgerdock.loading.checks import check_values
 from ledgerdock.loading.conform import conformed_records, is_invalid, named_values
@@ -14,11 +14,15 @@ from ledgerdock.loading.rules import DEFAULT_RULES, LoadRules
 from ledgerdock.runtime.concurrency import run_concurrently
 from ledgerdock.runtime.failures import SPARK_FAILURES, first_line, is_cancellation
 from ledgerdock.runtime.storage import Storage, TemporaryFolder
+from ledgerdock.sources.csv_file import CsvFile
 from ledgerdock.sources.csv_scan import CsvScan
 from ledgerdock.sources.warehouse import storable_names
 
 _FILE_PARTITION, _VALID_PARTITION = "ledgerdock_file", "ledgerdock_valid"
 
+# A copy takes a scan and a write of its own, so it must replace more scans than two.
+_FEWEST_LAYOUTS_TO_COPY = 3
+
 
 @dataclass(frozen=True)
 class StagedFile:
@@ -51,6 +55,27 @@ def staged_files(
         yield [staged.get(o.file.file_id) or _without_rows(o) for o in outcomes]
 
 
+def set_small_layouts_apart(scan: CsvScan, outcomes: Sequence[FileOutcome]) -> None:
+    """Prepare for staging from an archive, which the job of every layout would else scan anew.
+
+    The smallest layouts are copied out in one pass. Together they have no more records than the
+    largest, so a task sorts no more of them than it does to stage that one.
+    """
+    layouts: dict[str, list[CsvFile]] = {}
+    for outcome in outcomes:
+        if outcome.accepted and outcome.rows_read and scan.lies_in_source(outcome.file):
+            layouts.setdefault(outcome.schema.json(), []).append(outcome.file)
+    by_size = sorted(layouts.values(), key=_record_count)
+    sizes = list(map(_record_count, by_size))
+    small = [files for files, total in zip(by_size, accumulate(sizes)) if total <= sizes[-1]]
+    if len(small) >= _FEWEST_LAYOUTS_TO_COPY:
+        scan.set_apart(small)
+
+
+def _record_count(files: Sequence[CsvFile]) -> int:
+    return sum(file.record_count for file in files)
+
+
 def _write_isolated(
     scan: CsvScan, group: list[FileOutcome], root: str, rules: LoadRules
 ) -> list[StagedFile]:

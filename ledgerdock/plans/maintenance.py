@@ -13,7 +13,7 @@ from ledgerdock.loading.delivered import ledger_schema
 from ledgerdock.loading.loader import load_scanned
 from ledgerdock.loading.migration import migrate
 from ledgerdock.loading.outcome import require_complete, require_verified
-from ledgerdock.loading.staging import staged_files
+from ledgerdock.loading.staging import set_small_layouts_apart, staged_files
 from ledgerdock.operators.profile import column_totals, running_totals
 from ledgerdock.runtime.metadata import collect_metadata, metadata_table
 from ledgerdock.sources.archive import LandingArchive
@@ -37,6 +37,7 @@ def migrate_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = DeclaredDeliveries(archive)
     outcomes = check_headers(deliveries.scan, deliveries.schema_of)
     warehouse, history, totalled = Warehouse.new(spark, "migrated"), [], set()
+    set_small_layouts_apart(deliveries.scan, outcomes)
     with deliveries.scan, staged_files(deliveries.scan, outcomes, warehouse.location) as staged:
         require_complete([file.outcome for file in staged])
         for manifest in deliveries.manifests:

@@ -150,6 +150,25 @@ class CsvScan:
             "header array<string>",
         )
 
+    def lies_in_source(self, file: CsvFile) -> bool:
+        """Whether the file's rows are read from the source, and not from scratch storage."""
+        return not any(file.file_id in file_ids for file_ids, _ in self._joined)
+
+    def set_apart(self, groups: Sequence[Sequence[CsvFile]]) -> None:
+        """Copy groups of files with records out of the source in one pass, each to its own folder.
+
+        Reading a group then reads no other lines, even where the source mixes those of all files.
+        """
+        scratch = TemporaryFolder(self.spark, shared_folder(self.spark), "scratch")
+        folder = f"{self._scratch.enter_context(scratch)}/rows"
+        lines = self.source.lines([file for group in groups for file in group])
+        numbers = [(file.file_id, number) for number, group in enumerate(groups) for file in group]
+        grouped = attach_metadata(lines, numbers, "file_id bigint, group_no int")
+        grouped.write.parquet(folder, partitionBy="group_no")
+        for number, group in enumerate(groups):
+            rows = self.spark.read.schema(lines.schema).parquet(f"{folder}/group_no={number}")
+            self._joined.append(({file.file_id for file in group}, rows))
+
     def _rows(self, files: Sequence[CsvFile]) -> DataFrame:
         frames, remaining = [], list(files)
         for file_ids, rows in self._joined:

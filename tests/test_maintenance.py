@@ -7,6 +7,8 @@ import pytest
 
 from ledgerdock.cli import main
 from ledgerdock.errors import MigrationError
+from ledgerdock.loading import staging
+from ledgerdock.loading.conform import conformed_records
 from ledgerdock.loading.loader import load_folder
 from ledgerdock.loading.migration import migrate
 from ledgerdock.operators.profile import column_totals
@@ -139,3 +141,31 @@ def test_running_sums_are_rounded_once_and_outlast_nulls_and_empty_folders(spark
     assert [(row.row_count, row.null_count) for row in rows] == [(2, 2), (3, 2), (3, 2), (4, 2)] * 2
     least = Decimal("0.0001")
     assert [row.value_sum for row in rows] == [None, 0, 0, least, None, -1, -1, -least]
+
+
+def test_small_layouts_are_staged_without_a_scan_of_the_archive_each(spark, tmp_path, monkeypatch):
+    from_archive = []
+
+    def watched_records(scan, files, *arguments):
+        records = conformed_records(scan, files, *arguments)
+        if any("landing_lines" in path for path in records.inputFiles()):
+            from_archive.append(files[0].table_name)
+        return records
+
+    monkeypatch.setattr(staging, "conformed_records", watched_records)
+    manifest = manifest_text(BIG={"Z": "text"}, A={"A": "text"}, B={"B": "date"}, T=COLUMNS)
+    # The odd and damaged records are made up for the test.
+    files = {
+        f"{JANUARY}/{MANIFEST}": manifest,
+        f"{JANUARY}/BIG.csv": "Z\n" + "z\n" * 20,
+        f"{JANUARY}/A.csv": "\N{BYTE ORDER MARK}A\r\nx\r\n\r\nx\r\nNULL\r\n",
+        f"{JANUARY}/B.csv": "B\n2024-01-01\nnot a day\n",
+        f"{JANUARY}/T.csv": "\nFEE,CODE\n1\n,\n",
+        f"{FEBRUARY}/{MANIFEST}": manifest_text(A={"A": "text"}),
+        f"{FEBRUARY}/A.csv": 'A\n"two\nlines"\n',
+    }
+    history = migrate_stored_tables(spark, write_tables(tmp_path, files))
+    assert bag(history.select("column_name", "row_count", "null_count")) == bag(
+        [("Z", 20, 0), ("A", 3, 1), ("B", 0, 0), ("CODE", 2, 2), ("FEE", 2, 1), ("A", 4, 1)]
+    )
+    assert from_archive == ["BIG"]
