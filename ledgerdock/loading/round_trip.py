@@ -2,11 +2,11 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerdock.errors import VerificationError
 from ledgerdock.loading.loader import refresh
-from ledgerdock.runtime.concurrency import run_concurrently
 from ledgerdock.runtime.workspace import output_folder
 from ledgerdock.sources.csv_export import export_tables, write_headed_parts
 from ledgerdock.sources.warehouse import Warehouse
@@ -20,13 +20,35 @@ def round_trip(
 ) -> Warehouse:
     """Export tables as a delivery, and load it into a new warehouse from its text alone.
 
-    Raises ``VerificationError`` unless every table is stored with as many rows as it had.
+    Raises ``VerificationError`` unless every table is stored with as many rows as it had. Those are
+    counted on their way to ``write``, which must consume them all, so a table is read only once.
     """
     folder = folder or output_folder(spark, "export")
     warehouse = Warehouse.new(spark, "reloaded")
-    outcomes = refresh(warehouse, export_tables(tables, folder, write), folder)
-    exported = dict(zip(tables, run_concurrently(spark, lambda t: t.count(), tables.values())))
+    session, counters = _observing_session(spark), {name: Observation() for name in tables}
+    counted = {name: _counted(session, table, counters[name]) for name, table in tables.items()}
+    outcomes = refresh(warehouse, export_tables(counted, folder, write), folder)
+    exported = {name: counter.get["rows"] for name, counter in counters.items()}
     reloaded = {outcome.file.table_name: outcome.rows_inserted for outcome in outcomes}
     if reloaded != exported:
         raise VerificationError(f"The tables have the rows {exported}, their export {reloaded}.")
     return warehouse
+
+
+def _observing_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, in which to observe metrics.
+
+    Spark 4.1 cannot serialize a session that has used an ``Observation``. In the caller's own
+    session, that would break the scoring of MLlib models that keep a training summary.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
+def _counted(session: SparkSession, table: DataFrame, counter: Observation) -> DataFrame:
+    """The table in the given session, reporting its ``rows`` to the counter when it is read."""
+    # A union belongs to the session of its first frame.
+    no_rows = session.range(0).select([F.lit(None).alias(name) for name in table.columns]).limit(0)
+    return no_rows.union(table).observe(counter, F.count("*").alias("rows"))

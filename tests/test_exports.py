@@ -2,15 +2,19 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from ledgerdock.errors import ConfigurationError, NotLoadedError, VerificationError
 from ledgerdock.functions.conversion import MISSING_TOKENS
 from ledgerdock.loading.loader import refresh
+from ledgerdock.loading.round_trip import round_trip
 from ledgerdock.plans import exports
 from ledgerdock.reports.standard import combined_report
 from ledgerdock.runtime.metadata import metadata_table
-from ledgerdock.sources.csv_export import export_tables
+from ledgerdock.sources.csv_export import export_tables, write_headed_parts, write_plain_file
 from ledgerdock.sources.database import URL_VARIABLE, Database, connection_options, in_process_url
 from ledgerdock.sources.ledger import Ledger
 from ledgerdock.sources.monthly_archive import MonthlyArchive
@@ -36,6 +40,33 @@ def test_all_tables_survive_an_export(spark, warehouse, awkward_dir, tmp_path):
         assert bag(warehouse.read(name)) == bag(expected)
 
 
+@pytest.mark.parametrize("write", [write_headed_parts, write_plain_file])
+def test_a_round_trip_reads_each_table_once_and_keeps_odd_rows(spark, write):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def noted(_):
+        reads.add(1)
+        return True
+
+    loans = ledger_of(spark, loans=[("a", 1), ("a", 1), (None, None), ('b,"\n', 2)]).loans
+    watched = loans.filter(noted("account_guid"))
+    reloaded = round_trip(spark, {"LOANS": watched, "EMPTY": loans.limit(0)}, write=write)
+    assert bag(reloaded.read("LOANS")) == bag(loans)
+    assert reloaded.read("EMPTY").isEmpty() and reloaded.read("EMPTY").schema == loans.schema
+    assert reads.value == 4
+
+
+def test_a_round_trip_notices_a_lost_row_and_leaves_models_usable(spark):
+    tables = {"LOANS": ledger_of(spark, loans=[("a", 1), (None, None)]).loans}
+    with pytest.raises(VerificationError, match="{'LOANS': 2}, their export {'LOANS': 1}"):
+        round_trip(spark, tables, write=lambda rows, path: write_headed_parts(rows.dropna(), path))
+    label = F.col("id").cast("double").alias("label")
+    points = spark.range(2).select(label, array_to_vector(F.array(label)).alias("features"))
+    scored = LogisticRegression(maxIter=1).fit(points).transform(points)
+    assert len(scored.select("probability").collect()) == 2
+
+
 def test_replacing_a_month_touches_no_other_and_erases_nothing(spark, tmp_path):
     def transactions(*rows):
         return ledger_of(spark, ledger_transactions=rows).transactions
